@@ -28,7 +28,7 @@ def round2(x: str | Column) -> Column:
     2.675 is stored as 2.67499999..., so it gives 2.67, while ``round`` and
     ``bround`` give 2.68. ``format_number`` with a pattern uses the exact value.
     """
-    return F.format_number(col_of(x), "0.##").try_cast("double")
+    return F.call_function("format_number", col_of(x), F.lit("0.##")).try_cast("double")
 
 
 def mask_card(card: str | Column) -> Column:
