@@ -1,7 +1,7 @@
 WITH r AS (
   SELECT * FROM topic_records
   WHERE topic = 'share-volume' AND rec_key IS NOT NULL
-    AND (rec_value IS NULL OR (json_valid(rec_value) AND json_type(rec_value) = 'OBJECT'))
+    AND (rec_value IS NULL OR (CASE WHEN json_valid(rec_value) THEN json_type(rec_value) = 'OBJECT' ELSE false END))
 ),
 latest AS (
   SELECT rec_key, arg_max(struct_pack(v := rec_value), seq).v AS rec_value FROM r GROUP BY rec_key
