@@ -124,3 +124,19 @@ def fanout_from(spark: SparkSession, raw: DataFrame, out_dir: str,
     written["archive"] = source
     written["departments"] = spark.read.parquet(f"{out_dir}/departments")
     return written
+
+
+def run_security_alerts(spark: SparkSession, source: DataFrame, table_dir: str,
+                        employee: str = ops.WATCHED_EMPLOYEE) -> DataFrame:
+    """Append alerts for the watched employee's purchases to the alert table, each
+    purchase once: alerts already in the table are not raised again on a rerun.
+    Returns the alerts added by this run."""
+    from tidemark.sources.jdbc import read_table_if_exists
+    alerts = ops.security_alerts(source, employee)
+    current = read_table_if_exists(spark, table_dir)
+    if current is not None:
+        alerts = alerts.join(current.select("seq"), on="seq", how="left_anti")
+    import uuid
+    run = uuid.uuid4().hex
+    alerts.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(table_dir)
+    return spark.read.parquet(table_dir).where(F.col("run") == run).drop("run")

@@ -140,3 +140,26 @@ def run_topic_purchase_rewards(spark: SparkSession, root: str, out_dir: str) ->
     rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     retail_ops.running_rewards(decoded).write.mode("overwrite").parquet(f"{out_dir}/rewards")
     return spark.read.parquet(f"{out_dir}/rewards")
+
+
+def labelled_lines(df: DataFrame, label: str, key_col: str, value: str | None = None) -> DataFrame:
+    """Add ``line``, ``[label]: key: K, value: V``, leaving every other column unchanged.
+
+    The value is the given column, or the whole row as JSON. Nulls print as 'null'.
+    """
+    value_col = F.col(value) if value else F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    line = F.format_string("[%s]: key: %s, value: %s", F.lit(label),
+                           F.coalesce(F.col(key_col).cast("string"), F.lit("null")),
+                           F.coalesce(value_col.cast("string"), F.lit("null")))
+    return df.withColumn("line", line)
+
+
+def labelled_print(spark: SparkSession, root: str, label: str = "trades") -> DataFrame:
+    """Trades passed through unchanged with their debug line, keyed by symbol."""
+    return labelled_lines(trades(spark, root), label, "symbol")
+
+
+def run_labelled_print(df: DataFrame, label: str, key_col: str, out_dir: str) -> DataFrame:
+    """Write the debug lines to a text folder and return the records unchanged."""
+    labelled_lines(df, label, key_col).select("line").write.mode("overwrite").text(out_dir)
+    return df

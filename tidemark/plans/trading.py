@@ -116,3 +116,42 @@ def imported_trades(spark: SparkSession, root: str) -> DataFrame:
 def imported_top_symbols(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Top ``n`` symbols per industry over the imported database transactions."""
     return ops.top_symbols_by_industry(imported_trades(spark, root), n)
+
+
+def approx_top_symbols_by_industry(spark: SparkSession, root: str, n: int = 3, eps: float = 0.001) -> DataFrame:
+    """Top ``n`` symbols per industry from bounded summaries, each volume within ``eps``
+    times the industry total of the true one."""
+    from tidemark.operators.approx import approx_top_by_industry
+    return approx_top_by_industry(trades(spark, root), n, eps)
+
+
+def run_trade_fanout(spark: SparkSession, root: str, out_dir: str) -> dict[str, DataFrame]:
+    """Read the trade source once and feed industry totals, windowed symbol totals and
+    customer session spend from it, each to its own output.
+
+    The de-duplicated source is written once and read back, so every output
+    reads the same rows without repeating the raw scan and shuffle.
+    """
+    from tidemark.operators import windows as wops
+    trades(spark, root).write.mode("overwrite").parquet(f"{out_dir}/source")
+    source = spark.read.parquet(f"{out_dir}/source")
+    outputs = {
+        "industry_totals": ops.industry_share_totals(source),
+        "symbol_windows": wops.tumbling_share_totals(source),
+        "session_spend": wops.customer_session_spend(source),
+    }
+    for name, df in outputs.items():
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in ["source", *outputs]}
+
+
+def trade_fanout_shared_source(spark: SparkSession, root: str) -> DataFrame:
+    """Run the trade fan-out into a fresh folder under the shared folder and report
+    each output's row count."""
+    from tidemark.session import job_dir
+    written = run_trade_fanout(spark, root, job_dir(spark, "trade-fanout"))
+    counts = [df.select(F.lit(name).alias("output"), F.count(F.lit(1)).alias("rows")) for name, df in written.items()]
+    out = counts[0]
+    for df in counts[1:]:
+        out = out.unionByName(df)
+    return out

@@ -87,3 +87,22 @@ def window_state_lookup(spark: SparkSession, root: str, keys: Sequence[str] = ()
     table = spark.read.parquet(window_table) if window_table else tumbling_shares_by_symbol(spark, root)
     return ops.window_lookup(table, "symbol", list(keys), start_from, start_to).select(
         "symbol", "window_start", "window_end", "total_shares", "trade_count")
+
+
+def session_trade_counts_with_grace(spark: SparkSession, root: str, gap_s: float = 10.0,
+                                    grace_s: float = 1.0) -> DataFrame:
+    """Session trade counts as a live job computes them: records arriving after their
+    session closed by more than the grace period are dropped."""
+    from tidemark.operators.keyed import session_counts_with_grace
+    sessions, _ = session_counts_with_grace(trades(spark, root), gap_s, grace_s)
+    return sessions
+
+
+def run_session_trade_counts_with_grace(spark: SparkSession, root: str, out_dir: str, gap_s: float = 10.0,
+                                        grace_s: float = 1.0) -> DataFrame:
+    """Write the sessions and, as a side output, the number of dropped records per key."""
+    from tidemark.operators.keyed import session_counts_with_grace
+    sessions, dropped = session_counts_with_grace(trades(spark, root), gap_s, grace_s)
+    sessions.write.mode("overwrite").parquet(f"{out_dir}/sessions")
+    dropped.write.mode("overwrite").parquet(f"{out_dir}/dropped")
+    return spark.read.parquet(f"{out_dir}/sessions")
