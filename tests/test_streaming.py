@@ -111,3 +111,48 @@ def test_retail_fanout(spark, sf_small, tmp_path):
     reward_cols = ["seq", "total_points", "days_from_last_purchase"]
     assert_same_rows(spark_rows(jobs.retail_fanout_result(spark, work, "rewards"), reward_cols),
                      spark_rows(retail.running_rewards(spark, sf_small), reward_cols), [0])
+
+
+def test_session_counts(spark, sf_small, tmp_path):
+    folder, parts = _split_source(spark, sf_small, "trades", tmp_path)
+    work = str(tmp_path / "job")
+    _run_with_restart(spark, folder, parts, "trades", lambda s: jobs.session_counts_job(s, work))
+    cols = ["customer_id", "symbol", "industry", "session_start", "session_end", "trade_count"]
+    assert_same_rows(spark_rows(jobs.drain_sessions(spark, work), cols),
+                     spark_rows(windows.session_trade_counts(spark, sf_small), cols), [0, 1, 2, 3])
+
+
+def test_correlated_purchases(spark, sf_small, tmp_path):
+    folder, parts = _split_source(spark, sf_small, "purchases", tmp_path)
+    work = str(tmp_path / "job")
+    _run_with_restart(spark, folder, parts, "purchases", lambda s: jobs.correlated_purchases_job(s, work))
+    cols = ["beer_seq", "book_seq", "customer_id", "customer_name", "purchase_ts1", "purchase_ts2", "items",
+            "total_amount"]
+    assert_same_rows(spark_rows(jobs.correlated_purchases_result(spark, work), cols),
+                     spark_rows(retail.correlated_purchases(spark, sf_small), cols), [0, 1])
+
+
+def test_click_trade_cogroup(spark, sf_small, tmp_path):
+    from tidemark.plans import cogroup
+    cfolder, cparts = _split_source(spark, sf_small, "page_clicks", tmp_path)
+    tfolder, tparts = _split_source(spark, sf_small, "trades", tmp_path)
+    work = str(tmp_path / "job")
+    os.makedirs(cfolder, exist_ok=True)
+    os.makedirs(tfolder, exist_ok=True)
+
+    def start():
+        jobs.click_trade_cogroup_job(read_table_stream(spark, cfolder, "page_clicks", 1),
+                                     read_table_stream(spark, tfolder, "trades", 1), work)
+    for p in cparts[:2]:
+        p.coalesce(1).write.mode("append").parquet(cfolder)
+    for p in tparts[:2]:
+        p.coalesce(1).write.mode("append").parquet(tfolder)
+    start()
+    for p in cparts[2:]:
+        p.coalesce(1).write.mode("append").parquet(cfolder)
+    for p in tparts[2:]:
+        p.coalesce(1).write.mode("append").parquet(tfolder)
+    start()
+    cols = ["symbol", "bucket_start", "bucket_end", "clicks", "trades"]
+    assert_same_rows(spark_rows(jobs.drain_cogroup(spark, work), cols),
+                     spark_rows(cogroup.click_trade_cogroup(spark, sf_small), cols), [0, 1])

@@ -21,6 +21,7 @@ from tidemark.operators import trades as tops
 from tidemark.operators import windows as wops
 from tidemark.operators.sizing import broadcast_if_small
 from tidemark.sources import topics
+from tidemark.sources.tables import PAGE_CLICKS, PURCHASES, TRADES
 from tidemark.streaming.runner import BatchContext, read_output, read_state, run_stream
 
 INDUSTRY_TOTALS = T.StructType([T.StructField("industry", T.StringType()),
@@ -287,3 +288,182 @@ def retail_fanout_job(purchases: DataFrame, work_dir: str, branches: Sequence[st
 
 def retail_fanout_result(spark: SparkSession, work_dir: str, output: str = "archive") -> DataFrame:
     return read_output(spark, work_dir, output)
+
+
+# Sessions closed by event time ---------------------------------------------------
+
+OPEN_SESSIONS = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("symbol", T.StringType()),
+                              T.StructField("industry", T.StringType()),
+                              T.StructField("session_start", T.TimestampType()),
+                              T.StructField("session_end", T.TimestampType()),
+                              T.StructField("trade_count", T.LongType())])
+
+
+def merge_sessions(intervals: DataFrame, keys: Sequence[str], gap_us: int) -> DataFrame:
+    """Merge (start, end, count) intervals of each key lying at most ``gap_us`` apart.
+
+    Intervals are ordered by start; one starts a new session when its start is
+    more than the gap after the highest end before it. Both scans are blocked
+    prefix scans, so a busy key is split over tasks.
+    """
+    from tidemark.operators.prefix import Running, running_aggregates
+    staged = intervals.withColumn("_s", F.unix_micros("session_start")).withColumn("_e", F.unix_micros("session_end"))
+    prev = running_aggregates(staged, list(keys), ["_s", "_e"], [Running("_e", "max", "_prev_end", False)])
+    flagged = prev.withColumn("_new", F.when(F.col("_prev_end").isNull()
+                                             | (F.col("_s") - F.col("_prev_end") > gap_us), 1).otherwise(0))
+    numbered = running_aggregates(flagged, list(keys), ["_s", "_e"], [Running("_new", "sum", "_sid")])
+    return (numbered.groupBy(*keys, "_sid")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("trade_count").alias("trade_count"))
+            .drop("_sid"))
+
+
+def session_counts_job(trades: DataFrame, work_dir: str, gap_s: float = 10.0, lateness_s: float = 6 * 3600.0,
+                       keys: Sequence[str] = wops.TRADE_KEY, **run) -> None:
+    """Count trades per key and session; a session is appended once the stream's event
+    time passes its end plus the gap plus the allowed lateness, and stays in state until then."""
+    gap = wops.seconds(gap_s)
+    hold = gap + wops.seconds(lateness_s)
+
+    def handle(ctx: BatchContext, batch: DataFrame) -> None:
+        fresh = wops.with_event_time(ctx.fresh(batch)).persist()
+        points_ = fresh.select(*keys, F.col("event_ts").alias("session_start"), F.col("event_ts").alias("session_end"),
+                               F.lit(1).cast("long").alias("trade_count"))
+        merged = merge_sessions(ctx.state("open", OPEN_SESSIONS).unionByName(points_), keys, gap).persist()
+        ctx.put_progress(fresh, time_col="event_ts")
+        now = ctx.spark.read.parquet(f"{ctx.work_dir}/state/progress/v={ctx.batch_id}").first()["max_time"]
+        closed = F.timestamp_add("MICROSECOND", F.lit(hold), F.col("session_end")) <= F.lit(now).cast("timestamp")
+        ctx.emit("sessions", merged.where(closed))
+        ctx.put_state("open", merged.where(~closed))
+        ctx.commit()
+        merged.unpersist()
+        fresh.unpersist()
+    return run_stream(trades, work_dir, handle, name="session_counts", **run)
+
+
+def drain_sessions(spark: SparkSession, work_dir: str) -> DataFrame:
+    """At the end of input, emit the sessions still open, once, and return every emitted session."""
+    open_now = read_state(spark, work_dir, "open", OPEN_SESSIONS)
+    open_now.write.mode("overwrite").parquet(f"{work_dir.rstrip('/')}/out/sessions/batch={1 << 40}")
+    return read_output(spark, work_dir, "sessions", OPEN_SESSIONS)
+
+
+# Correlated purchases ------------------------------------------------------------
+
+BUFFERED_PURCHASE = PURCHASES
+
+
+def correlated_purchases_job(purchases: DataFrame, work_dir: str, window_minutes: float = 20.0,
+                             lateness_s: float = 6 * 3600.0, **run) -> None:
+    """Pair beer and book purchases of one customer within the window as they arrive.
+
+    Each batch pairs its new rows with each other and with the rows kept from
+    earlier batches; a pair is emitted in the batch that brings its later side,
+    so exactly once. Kept rows are bounded: a row leaves state once the stream
+    time passes its own time plus the window plus the allowed lateness.
+    """
+    from tidemark.functions.scalar import ntz_micros
+    keep_us = wops.seconds(window_minutes * 60 + lateness_s)
+
+    def handle(ctx: BatchContext, batch: DataFrame) -> None:
+        last_seq, _ = ctx.progress()
+        fresh = ctx.fresh(batch)
+        dept = F.lower(F.col("department"))
+        relevant = fresh.where(F.col("customer_id").isNotNull() & F.col("ts").isNotNull()
+                               & dept.isin("beer", "book"))
+        buffered = ctx.state("buffer", BUFFERED_PURCHASE)
+        both = buffered.unionByName(relevant).persist()
+        pairs = rops.correlated_purchases(both, window_minutes)
+        if last_seq is not None:
+            pairs = pairs.where((F.col("beer_seq") > last_seq) | (F.col("book_seq") > last_seq))
+        ctx.emit("pairs", pairs)
+        newest = both.agg(F.max(ntz_micros("ts"))).first()[0]
+        kept = both if newest is None else both.where(ntz_micros("ts") >= F.lit(newest - keep_us))
+        ctx.put_state("buffer", kept)
+        ctx.put_progress(fresh)
+        ctx.commit()
+        both.unpersist()
+    return run_stream(purchases, work_dir, handle, name="correlated_purchases", **run)
+
+
+def correlated_purchases_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    return read_output(spark, work_dir, "pairs")
+
+
+# Click and trade cogroup -----------------------------------------------------------
+
+def click_trade_cogroup_job(clicks: DataFrame, trades: DataFrame, work_dir: str, interval_s: float = 3.0,
+                            lateness_s: float = 6 * 3600.0, **run) -> None:
+    """Cogroup streaming clicks and trades per symbol and time bucket; a bucket is emitted
+    once, complete, when the stream's event time passes its end plus the allowed lateness.
+
+    Both sources are merged into one tagged stream; each keeps its own highest
+    seq for removing replayed copies. Buffered rows of open buckets are state.
+    """
+    from tidemark.operators.joins import cogroup_buckets
+    from tidemark.plans.cogroup import CLICK_FIELDS, TRADE_FIELDS
+    interval = wops.seconds(interval_s)
+    hold = wops.seconds(lateness_s)
+    tagged_schema = cogroup_buffer_schema(clicks.schema, trades.schema)
+    click_struct, trade_struct = tagged_schema["click"].dataType, tagged_schema["trade"].dataType
+    seen_schema = T.StructType([T.StructField("source", T.StringType()), T.StructField("max_seq", T.LongType())])
+    clock_schema = T.StructType([T.StructField("max_time", T.TimestampType())])
+    tagged = clicks.select("symbol", "ts", F.lit("click").alias("source"), "seq",
+                           F.struct(*CLICK_FIELDS).alias("click"),
+                           F.lit(None).cast(trade_struct).alias("trade")).unionByName(
+        trades.select("symbol", "ts", F.lit("trade").alias("source"), "seq",
+                      F.lit(None).cast(click_struct).alias("click"), F.struct(*TRADE_FIELDS).alias("trade")))
+
+    def handle(ctx: BatchContext, batch: DataFrame) -> None:
+        seen = ctx.state("seen", seen_schema)
+        fresh = (batch.dropDuplicates(["source", "seq"]).join(seen, "source", "left")
+                 .where(F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq"))).drop("max_seq")).persist()
+        ctx.put_state("seen", seen.unionByName(fresh.groupBy("source").agg(F.max("seq").alias("max_seq")))
+                      .groupBy("source").agg(F.max("max_seq").alias("max_seq")))
+        usable = fresh.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
+        buffered = ctx.state("buffer", tagged_schema).unionByName(usable).persist()
+        previous = ctx.state("clock", clock_schema).first()
+        newest = usable.agg(F.max("ts")).first()[0]
+        candidates = [t for t in (previous["max_time"] if previous else None, newest) if t is not None]
+        now = max(candidates) if candidates else None
+        ctx.put_state("clock", ctx.spark.createDataFrame([(now,)], clock_schema))
+        us = F.unix_micros("ts")
+        bucket_end = us - F.pmod(us, F.lit(interval)) + F.lit(interval)
+        ready = F.lit(False) if now is None else (
+            bucket_end + F.lit(hold) <= F.unix_micros(F.lit(now).cast("timestamp")))
+        done = buffered.where(ready)
+        ctx.emit("cogroups", _cogroup(done, cogroup_buckets, CLICK_FIELDS, TRADE_FIELDS))
+        ctx.put_state("buffer", buffered.where(~ready))
+        ctx.commit()
+        buffered.unpersist()
+        fresh.unpersist()
+
+    def _cogroup(rows, fn, cf, tf):
+        c = rows.where("source = 'click'").select("symbol", "click.*")
+        t = rows.where("source = 'trade'").select("symbol", "trade.*")
+        return fn(c, t, "symbol", "ts", interval_s, cf, tf, "clicks", "trades")
+
+    run_stream(tagged, work_dir, handle, name="click_trade_cogroup", **run)
+    return None
+
+
+def cogroup_buffer_schema(click_schema: T.StructType, trade_schema: T.StructType) -> T.StructType:
+    """Rows buffered by the cogroup job: the bucket key columns and one side's record."""
+    from tidemark.plans.cogroup import CLICK_FIELDS, TRADE_FIELDS
+    click_struct = T.StructType([click_schema[c] for c in CLICK_FIELDS])
+    trade_struct = T.StructType([trade_schema[c] for c in TRADE_FIELDS])
+    return T.StructType([T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType()),
+                         T.StructField("source", T.StringType()), T.StructField("seq", T.LongType()),
+                         T.StructField("click", click_struct), T.StructField("trade", trade_struct)])
+
+
+def drain_cogroup(spark: SparkSession, work_dir: str, interval_s: float = 3.0) -> DataFrame:
+    """At the end of input, emit the buckets still open, once, and return every emitted bucket."""
+    from tidemark.operators.joins import cogroup_buckets
+    from tidemark.plans.cogroup import CLICK_FIELDS, TRADE_FIELDS
+    rows = read_state(spark, work_dir, "buffer", cogroup_buffer_schema(PAGE_CLICKS, TRADES))
+    c = rows.where("source = 'click'").select("symbol", "click.*")
+    t = rows.where("source = 'trade'").select("symbol", "trade.*")
+    cogroup_buckets(c, t, "symbol", "ts", interval_s, CLICK_FIELDS, TRADE_FIELDS, "clicks", "trades") \
+        .write.mode("overwrite").parquet(f"{work_dir.rstrip('/')}/out/cogroups/batch={1 << 40}")
+    return read_output(spark, work_dir, "cogroups")

@@ -59,3 +59,21 @@ def retail_fanout_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "retail-fanout")
     jobs.retail_fanout_job(_stream(spark, root, "purchases"), work)
     return jobs.retail_fanout_result(spark, work)
+
+
+def session_counts_streaming(spark: SparkSession, root: str) -> DataFrame:
+    work = job_dir(spark, "session-counts")
+    jobs.session_counts_job(_stream(spark, root, "trades"), work)
+    return jobs.drain_sessions(spark, work)
+
+
+def correlated_purchases_streaming(spark: SparkSession, root: str) -> DataFrame:
+    work = job_dir(spark, "correlated-purchases")
+    jobs.correlated_purchases_job(_stream(spark, root, "purchases"), work)
+    return jobs.correlated_purchases_result(spark, work)
+
+
+def click_trade_cogroup_streaming(spark: SparkSession, root: str) -> DataFrame:
+    work = job_dir(spark, "click-trade-cogroup")
+    jobs.click_trade_cogroup_job(_stream(spark, root, "page_clicks"), _stream(spark, root, "trades"), work)
+    return jobs.drain_cogroup(spark, work)
