@@ -156,3 +156,31 @@ def test_click_trade_cogroup(spark, sf_small, tmp_path):
     cols = ["symbol", "bucket_start", "bucket_end", "clicks", "trades"]
     assert_same_rows(spark_rows(jobs.drain_cogroup(spark, work), cols),
                      spark_rows(cogroup.click_trade_cogroup(spark, sf_small), cols), [0, 1])
+
+
+def test_trend_alerts_single_check_equals_batch_rule(spark, sf_small, tmp_path):
+    """With all input in one check, the alerts are the latest row per symbol that is far off."""
+    from tidemark.operators import performance as pops
+    work = str(tmp_path / "job")
+    src = str(tmp_path / "trades-in")
+    trading.trades(spark, sf_small).coalesce(1).write.parquet(src)
+    jobs.trend_alerts_job(read_table_stream(spark, src, "trades"), work)
+    got = {(r.symbol, r.seq) for r in jobs.trend_alerts_result(spark, work).collect()}
+    perf = pops.stock_performance(trading.trades(spark, sf_small), 3)
+    latest = perf.groupBy("symbol").agg(F.max_by(F.struct("seq", "price_change_pct", "volume_change_pct"), "seq")
+                                        .alias("r")).select("symbol", "r.*")
+    want = {(r.symbol, r.seq) for r in latest.where("abs(price_change_pct) >= 50 or abs(volume_change_pct) >= 50")
+            .collect()}
+    assert got == want
+
+
+def test_session_news_messages(spark, sf_small, tmp_path):
+    work = str(tmp_path / "job")
+    tsrc, nsrc = str(tmp_path / "t"), str(tmp_path / "n")
+    trading.trades(spark, sf_small).coalesce(1).write.parquet(tsrc)
+    read_table(spark, sf_small, "industry_news").coalesce(1).write.parquet(nsrc)
+    jobs.session_news_job(read_table_stream(spark, tsrc, "trades"), read_table_stream(spark, nsrc, "industry_news"),
+                          work)
+    out = jobs.session_news_result(spark, work)
+    assert out.count() > 0
+    assert out.where("message not like 'Customer: %'").count() == 0

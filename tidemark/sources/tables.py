@@ -110,13 +110,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that holds it (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def read_table_stream(spark: SparkSession, path: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landing table folder as a stream of appended Parquet files."""
+    """Read a landing table as a stream of appended Parquet files.
+
+    A folder is watched for new files; a single file is read through its parent
+    folder with a filter on its name, since a file source watches folders.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    parent, _, file_name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", file_name).parquet(parent or ".")
 
 
 def distinct_records(df: DataFrame, key: str = "seq") -> DataFrame:

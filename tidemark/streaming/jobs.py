@@ -467,3 +467,131 @@ def drain_cogroup(spark: SparkSession, work_dir: str, interval_s: float = 3.0) -
     cogroup_buckets(c, t, "symbol", "ts", interval_s, CLICK_FIELDS, TRADE_FIELDS, "clicks", "trades") \
         .write.mode("overwrite").parquet(f"{work_dir.rstrip('/')}/out/cogroups/batch={1 << 40}")
     return read_output(spark, work_dir, "cogroups")
+
+
+# Trend alerts on a schedule ----------------------------------------------------------
+
+PERF_HISTORY = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("seq", T.LongType()),
+                             T.StructField("share_price", T.DoubleType()), T.StructField("shares", T.IntegerType()),
+                             T.StructField("k", T.LongType())])
+
+
+def trend_alerts_job(trades: DataFrame, work_dir: str, n: int = 3, threshold: float = 50.0,
+                     interval_ms: int = 600, available_now: bool = True) -> object:
+    """Check symbol performance at every trigger (one check per ``interval_ms`` when live)
+    and alert on symbols whose latest price or volume is far off its moving average.
+
+    Each symbol's last ``n - 1`` samples and its sample count are state, so the
+    moving averages continue across batches and restarts.
+    """
+    from pyspark.sql import Window
+    from tidemark.operators.performance import _pct, sample_size
+    from tidemark.functions.scalar import round2
+    n = sample_size(n)
+
+    def handle(ctx: BatchContext, batch: DataFrame) -> None:
+        fresh = ctx.fresh(batch)
+        history = ctx.state("history", PERF_HISTORY)
+        counts = history.groupBy("symbol").agg(F.max("k").alias("_k0"))
+        new = (fresh.where(F.col("symbol").isNotNull())
+               .select("symbol", "seq", "share_price", "shares")
+               .join(counts, "symbol", "left")
+               .withColumn("k", F.coalesce("_k0", F.lit(0)) + F.row_number().over(
+                   Window.partitionBy("symbol").orderBy("seq")))
+               .drop("_k0"))
+        both = history.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True))).persist()
+        w = Window.partitionBy("symbol").orderBy("seq").rowsBetween(-(n - 1), 0)
+        perf = (both.withColumn("price_average", F.when(F.col("k") >= n, round2(F.avg("share_price").over(w)))
+                                .otherwise(F.lit(0.0)))
+                .withColumn("volume_average", F.when(F.col("k") >= n, round2(F.avg(F.col("shares").cast("double"))
+                                                                               .over(w))).otherwise(F.lit(0.0)))
+                .withColumn("price_change_pct", _pct(F.col("share_price"), F.col("price_average")))
+                .withColumn("volume_change_pct", _pct(F.col("shares").cast("double"), F.col("volume_average")))
+                .where("_new"))
+        latest = perf.groupBy("symbol").agg(F.max_by(F.struct(*[c for c in perf.columns if c not in ("symbol",)]),
+                                                     "seq").alias("r")).select("symbol", "r.*")
+        alerts = latest.where((F.abs("price_change_pct") >= threshold) | (F.abs("volume_change_pct") >= threshold))
+        ctx.emit("alerts", alerts.drop("_new", "k").withColumn("check", F.lit(ctx.batch_id)))
+        keep = both.withColumn("_r", F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("seq").desc())))
+        ctx.put_state("history", keep.where(F.col("_r") <= max(n - 1, 1)).select(*PERF_HISTORY.fieldNames()))
+        ctx.put_progress(fresh)
+        ctx.commit()
+        both.unpersist()
+
+    run = {"available_now": True} if available_now else {"available_now": False,
+                                                          "processing_time": f"{int(interval_ms)} milliseconds"}
+    return run_stream(trades, work_dir, handle, name="trend_alerts", **run)
+
+
+def trend_alerts_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    return read_output(spark, work_dir, "alerts")
+
+
+# Sessions joined to the news table as both change ------------------------------------
+
+NEWS_TABLE = T.StructType([T.StructField("industry", T.StringType()), T.StructField("news", T.StringType()),
+                           T.StructField("seq", T.LongType())])
+
+
+def session_news_job(trades: DataFrame, news: DataFrame, work_dir: str, gap_s: float = 10.0,
+                     lateness_s: float = 6 * 3600.0, **run) -> None:
+    """Close trade sessions as in :func:`session_counts_job` and enrich each closing
+    session with the industry's news as the news table stands in that batch.
+
+    Both streams are merged into one tagged stream; news records update the
+    news table (latest per industry, a null news deleting it) before the
+    batch's closing sessions read it.
+    """
+    from tidemark.plans.news import session_message
+    keys = list(wops.TRADE_KEY)
+    gap = wops.seconds(gap_s)
+    hold = gap + wops.seconds(lateness_s)
+    seen_schema = T.StructType([T.StructField("source", T.StringType()), T.StructField("max_seq", T.LongType())])
+    merged_stream = (trades.select(F.lit("trade").alias("source"), "seq", "customer_id", "symbol", "industry",
+                                   wops.event_time().alias("event_ts"),
+                                   F.lit(None).cast("string").alias("news"))
+                     .unionByName(news.select(F.lit("news").alias("source"), "seq",
+                                              F.lit(None).cast("string").alias("customer_id"),
+                                              F.lit(None).cast("string").alias("symbol"), "industry",
+                                              F.col("ts").alias("event_ts"), "news")))
+
+    def handle(ctx: BatchContext, batch: DataFrame) -> None:
+        seen = ctx.state("seen", seen_schema)
+        fresh = (batch.dropDuplicates(["source", "seq"]).join(seen, "source", "left")
+                 .where(F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq"))).drop("max_seq")).persist()
+        ctx.put_state("seen", seen.unionByName(fresh.groupBy("source").agg(F.max("seq").alias("max_seq")))
+                      .groupBy("source").agg(F.max("max_seq").alias("max_seq")))
+        updates = fresh.where((F.col("source") == "news") & F.col("industry").isNotNull()).select(
+            "industry", "news", "seq")
+        table = (ctx.state("news", NEWS_TABLE).withColumn("_del", F.lit(False))
+                 .unionByName(updates.withColumn("_del", F.col("news").isNull()))
+                 .groupBy("industry").agg(F.max_by(F.struct("news", "seq", "_del"), "seq").alias("r"))
+                 .where(~F.col("r._del")).select("industry", "r.news", "r.seq"))
+        ctx.put_state("news", table)
+        table = ctx.spark.read.schema(NEWS_TABLE).parquet(f"{ctx.work_dir}/state/news/v={ctx.batch_id}")
+        trade_rows = fresh.where(F.col("source") == "trade")
+        points_ = trade_rows.select(*keys, F.col("event_ts").alias("session_start"),
+                                   F.col("event_ts").alias("session_end"), F.lit(1).cast("long").alias("trade_count"))
+        merged = merge_sessions(ctx.state("open", OPEN_SESSIONS).unionByName(points_), keys, gap).persist()
+        clock = ctx.state("clock", T.StructType([T.StructField("max_time", T.TimestampType())])).first()
+        newest = trade_rows.agg(F.max("event_ts")).first()[0]
+        times = [t for t in ((clock["max_time"] if clock else None), newest) if t is not None]
+        now = max(times) if times else None
+        ctx.put_state("clock", ctx.spark.createDataFrame(
+            [(now,)], T.StructType([T.StructField("max_time", T.TimestampType())])))
+        closed = F.lit(False) if now is None else (
+            F.timestamp_add("MICROSECOND", F.lit(hold), F.col("session_end")) <= F.lit(now).cast("timestamp"))
+        done = merged.where(closed & F.col("industry").isNotNull())
+        enriched = (done.join(table.select("industry", "news"), "industry", "left")
+                    .withColumn("message", session_message(F.col("customer_id"), F.col("symbol"),
+                                                           F.col("trade_count"), F.col("news"))))
+        ctx.emit("messages", enriched)
+        ctx.put_state("open", merged.where(~closed))
+        ctx.commit()
+        merged.unpersist()
+        fresh.unpersist()
+    return run_stream(merged_stream, work_dir, handle, name="session_news", **run)
+
+
+def session_news_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    return read_output(spark, work_dir, "messages")

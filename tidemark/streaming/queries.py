@@ -77,3 +77,15 @@ def click_trade_cogroup_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "click-trade-cogroup")
     jobs.click_trade_cogroup_job(_stream(spark, root, "page_clicks"), _stream(spark, root, "trades"), work)
     return jobs.drain_cogroup(spark, work)
+
+
+def trend_alerts_streaming(spark: SparkSession, root: str) -> DataFrame:
+    work = job_dir(spark, "trend-alerts")
+    jobs.trend_alerts_job(_stream(spark, root, "trades"), work)
+    return jobs.trend_alerts_result(spark, work)
+
+
+def session_news_streaming(spark: SparkSession, root: str) -> DataFrame:
+    work = job_dir(spark, "session-news")
+    jobs.session_news_job(_stream(spark, root, "trades"), _stream(spark, root, "industry_news"), work)
+    return jobs.session_news_result(spark, work)
