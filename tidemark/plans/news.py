@@ -38,7 +38,8 @@ def enrich_sessions(sessions: DataFrame, news: DataFrame) -> DataFrame:
 
 def session_news_enrichment(spark: SparkSession, root: str, gap_s: float = 10.0) -> DataFrame:
     """Trade sessions per customer, symbol and industry with the industry news current at their end."""
-    sessions = wops.session_counts(trades(spark, root), gap_s)
+    sessions = wops.session_counts(trades(spark, root, ["seq", "customer_id", "symbol", "industry", "ts", "arrived"]),
+                                   gap_s)
     out = enrich_sessions(sessions, read_table(spark, root, "industry_news"))
     return out.select("customer_id", "symbol", "industry", "session_start", "session_end", "trade_count",
                       "news", "message")

@@ -10,22 +10,25 @@ from tidemark.operators.joins import asof_latest
 from tidemark.plans.trading import trades
 from tidemark.sources.tables import read_table
 
+PERFORMANCE_INPUT = ["seq", "symbol", "industry", "share_price", "shares", "arrived"]
+
 ALERT_COLUMNS = ["symbol", "tick_end", "seq", "share_price", "shares", "price_average", "price_change_pct",
                  "volume_average", "volume_change_pct"]
 
 
 def stock_performance(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Each trade with its symbol's moving averages of price and volume and the distance from each."""
-    return ops.stock_performance(trades(spark, root), n).select(*ops.PERFORMANCE_COLUMNS)
+    return ops.stock_performance(trades(spark, root, PERFORMANCE_INPUT), n).select(*ops.PERFORMANCE_COLUMNS)
 
 
 def stock_performance_carry_rounding(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Moving averages as the alert job keeps them, rounding carried from one average to the next."""
-    return ops.stock_performance_carry_rounding(trades(spark, root), n).select(*ops.PERFORMANCE_COLUMNS)
+    return ops.stock_performance_carry_rounding(trades(spark, root, PERFORMANCE_INPUT), n).select(
+        *ops.PERFORMANCE_COLUMNS)
 
 
 def _alerts(spark: SparkSession, root: str, n: int, threshold: float, interval_ms: int) -> DataFrame:
-    perf = ops.stock_performance(trades(spark, root), n)
+    perf = ops.stock_performance(trades(spark, root, PERFORMANCE_INPUT), n)
     return ops.trend_alerts(perf.select(*ops.PERFORMANCE_COLUMNS, "industry", "arrived"),
                             threshold, interval_ms)
 

@@ -63,7 +63,7 @@ def keyed_stateful_map(spark: SparkSession, root: str) -> DataFrame:
     trades, both computed by per-key logic in arrival order."""
     rewards = keyed_stateful_map_over(purchases(spark, root).where(F.col("customer_id").isNotNull()),
                                       "customer_id", RewardPoints())
-    highs = keyed_stateful_map_over(trades(spark, root).where(F.col("symbol").isNotNull()), "symbol", NewHighs())
+    highs = keyed_stateful_map_over(trades(spark, root, ["seq", "symbol", "share_price"]).where(F.col("symbol").isNotNull()), "symbol", NewHighs())
     return rewards.unionByName(highs)
 
 

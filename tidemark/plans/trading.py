@@ -12,19 +12,23 @@ from tidemark.sources import topics
 from tidemark.sources.tables import distinct_records, read_table
 
 
-def trades(spark: SparkSession, root: str) -> DataFrame:
-    """The trade table, one row per record."""
-    return distinct_records(read_table(spark, root, "trades"))
+def trades(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The trade table, one row per record, keeping ``columns`` (all when None)."""
+    return distinct_records(read_table(spark, root, "trades"), columns)
+
+
+VOLUME_COLUMNS = ["seq", "symbol", "industry", "shares"]
 
 
 def volume_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     """Total shares per symbol, with the industry of its first trade and its trade count."""
-    return ops.volume_by_symbol(trades(spark, root)).select("symbol", "industry", "volume", "trade_count")
+    return ops.volume_by_symbol(trades(spark, root, VOLUME_COLUMNS)).select("symbol", "industry", "volume",
+                                                                             "trade_count")
 
 
 def top_symbols_by_industry(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The ``n`` highest-volume symbols of each industry."""
-    return ops.top_symbols_by_industry(trades(spark, root), n)
+    return ops.top_symbols_by_industry(trades(spark, root, VOLUME_COLUMNS), n)
 
 
 def top_symbols_report(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
@@ -43,7 +47,7 @@ def run_top_symbols(spark: SparkSession, root: str, out_dir: str, n: int = 3) ->
 
 def industry_share_totals(spark: SparkSession, root: str) -> DataFrame:
     """Total shares and trade count per industry."""
-    return ops.industry_share_totals(trades(spark, root))
+    return ops.industry_share_totals(trades(spark, root, ["seq", "industry", "shares"]))
 
 
 def run_industry_share_totals(spark: SparkSession, root: str, table_dir: str) -> DataFrame:
@@ -54,7 +58,7 @@ def run_industry_share_totals(spark: SparkSession, root: str, table_dir: str) ->
 
 def industry_share_changelog(spark: SparkSession, root: str) -> DataFrame:
     """The industry's running share total after each trade."""
-    return ops.industry_share_changelog(trades(spark, root))
+    return ops.industry_share_changelog(trades(spark, root, ["seq", "industry", "shares"]))
 
 
 def industry_total_lookup(spark: SparkSession, root: str, keys: Sequence[str] = (),
@@ -122,7 +126,7 @@ def approx_top_symbols_by_industry(spark: SparkSession, root: str, n: int = 3, e
     """Top ``n`` symbols per industry from bounded summaries, each volume within ``eps``
     times the industry total of the true one."""
     from tidemark.operators.approx import approx_top_by_industry
-    return approx_top_by_industry(trades(spark, root), n, eps)
+    return approx_top_by_industry(trades(spark, root, VOLUME_COLUMNS), n, eps)
 
 
 def run_trade_fanout(spark: SparkSession, root: str, out_dir: str) -> dict[str, DataFrame]:

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from tidemark.operators import windows as ops
 from tidemark.plans.trading import trades
 
+KEYED_COLUMNS = ["seq", "customer_id", "symbol", "industry", "ts", "arrived"]
+
 
 def assign_event_time(spark: SparkSession, root: str) -> DataFrame:
     """Each trade's event time: payload time, else broker record time."""
-    return ops.with_event_time(trades(spark, root)).select("seq", "event_ts", "time_source")
+    return ops.with_event_time(trades(spark, root, ["seq", "ts", "arrived"])).select("seq", "event_ts", "time_source")
 
 
 def late_trade_flags(spark: SparkSession, root: str, size_s: float = 3.0, grace_s: float = 2.0) -> DataFrame:
     """Lateness audit: each trade's window, the stream time before it, and whether it is late."""
-    return ops.late_flags(trades(spark, root), size_s, grace_s).select(
+    return ops.late_flags(trades(spark, root, ["seq", "ts", "arrived"]), size_s, grace_s).select(
         "seq", "event_ts", "window_start", "window_end", "stream_time", "is_late")
 
 
@@ -35,23 +37,24 @@ def run_late_trade_flags(spark: SparkSession, root: str, out_dir: str,
 def tumbling_trade_counts(spark: SparkSession, root: str, size_s: float = 20.0,
                           grace_s: float = 86400.0) -> DataFrame:
     """Trades per customer, symbol and industry in tumbling event-time windows."""
-    return ops.tumbling_counts(trades(spark, root), size_s, grace_s)
+    return ops.tumbling_counts(trades(spark, root, KEYED_COLUMNS), size_s, grace_s)
 
 
 def hopping_trade_counts(spark: SparkSession, root: str, size_s: float = 20.0, advance_s: float = 5.0,
                          grace_s: float = 86400.0) -> DataFrame:
     """Trades per customer, symbol and industry in hopping event-time windows."""
-    return ops.hopping_counts(trades(spark, root), size_s, advance_s, grace_s)
+    return ops.hopping_counts(trades(spark, root, KEYED_COLUMNS), size_s, advance_s, grace_s)
 
 
 def session_trade_counts(spark: SparkSession, root: str, gap_s: float = 10.0) -> DataFrame:
     """Trades per customer, symbol and industry activity session."""
-    return ops.session_counts(trades(spark, root), gap_s)
+    return ops.session_counts(trades(spark, root, KEYED_COLUMNS), gap_s)
 
 
 def customer_session_spend(spark: SparkSession, root: str, gap_s: float = 5.0) -> DataFrame:
     """Per customer trading session: shares, price paid and share-weighted average price."""
-    return ops.customer_session_spend(trades(spark, root), gap_s)
+    return ops.customer_session_spend(
+        trades(spark, root, ["seq", "customer_id", "shares", "share_price", "ts", "arrived"]), gap_s)
 
 
 def run_customer_session_spend(spark: SparkSession, root: str, table_dir: str, gap_s: float = 5.0) -> DataFrame:
@@ -63,7 +66,7 @@ def run_customer_session_spend(spark: SparkSession, root: str, table_dir: str, g
 def tumbling_shares_by_symbol(spark: SparkSession, root: str, size_s: float = 3.0,
                               grace_s: float = 2.0) -> DataFrame:
     """Shares per symbol in tumbling windows, honouring the grace period for late trades."""
-    return ops.tumbling_share_totals(trades(spark, root), size_s, grace_s)
+    return ops.tumbling_share_totals(trades(spark, root, ["seq", "symbol", "shares", "ts", "arrived"]), size_s, grace_s)
 
 
 def run_tumbling_shares_by_symbol(spark: SparkSession, root: str, table_dir: str,
@@ -94,7 +97,7 @@ def session_trade_counts_with_grace(spark: SparkSession, root: str, gap_s: float
     """Session trade counts as a live job computes them: records arriving after their
     session closed by more than the grace period are dropped."""
     from tidemark.operators.keyed import session_counts_with_grace
-    sessions, _ = session_counts_with_grace(trades(spark, root), gap_s, grace_s)
+    sessions, _ = session_counts_with_grace(trades(spark, root, KEYED_COLUMNS), gap_s, grace_s)
     return sessions
 
 

@@ -134,10 +134,14 @@ def read_table_stream(spark: SparkSession, path: str, name: str,
     return reader.option("pathGlobFilter", file_name).parquet(parent or ".")
 
 
-def distinct_records(df: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per record: a replayed ingest appends exact copies under the same key.
-
-    The shuffle is hashed on the record key, which is close to unique, so no
-    task receives more than its share even when one symbol or customer is hot.
+def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per record: a replayed ingest appends exact copies of whole rows.
+
+    Because copies are exact, dropping repeated rows over the columns a job
+    needs (the record key among them) is the same as keeping one row per key,
+    and it runs as a hash aggregate with map-side combining; ``dropDuplicates``
+    on the key alone would carry the other columns through a sort-based
+    ``first()``. Filters on the kept columns move below the de-duplication.
+    The shuffle hashes whole rows, which spreads a hot symbol or customer.
     """
-    return df.dropDuplicates([key])
+    return (df.select(*columns) if columns else df).distinct()
