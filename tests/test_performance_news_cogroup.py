@@ -136,3 +136,20 @@ def test_routing_rounding_examples(spark):
     got = {r.seq: (r.route, r.total_sales_usd, r.currency) for r in convert_and_route(df, rates).collect()}
     assert got == {1: ("international", 91.74, "DOLLARS"), 2: ("international", 77.35, "DOLLARS"),
                    3: ("domestic", 2.67, "DOLLARS")}
+
+
+def test_blocked_frames_agree_with_single_block(spark, sf_small):
+    from tidemark.plans.trading import trades
+    base = trades(spark, sf_small)
+    cols = ["seq", "price_average", "price_change_pct", "volume_average", "volume_change_pct"]
+    one = pops.stock_performance(base, 3)
+    many = pops.stock_performance(base, 3, rows_per_block=250)
+    assert_same_rows(spark_rows(many, cols), spark_rows(one, cols), [0], tol=0)
+    five = pops.stock_performance(base, 5, rows_per_block=100)
+    w = __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("symbol").orderBy("seq").rowsBetween(-4, 0)
+    from pyspark.sql import functions as F
+    plain = (base.where("symbol is not null").withColumn("_n", F.count(F.lit(1)).over(w))
+             .withColumn("a", F.when(F.col("_n") >= 5, F.avg("share_price").over(w)).otherwise(0.0)))
+    got = {r.seq: r.price_average for r in five.collect()}
+    want = {r.seq: (round(r.a, 2) if r.a else 0.0) for r in plain.collect()}
+    assert got == want

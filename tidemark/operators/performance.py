@@ -24,20 +24,33 @@ def _pct(value, average):
     return F.when(average <= 0, F.lit(0.0)).otherwise(round2((value / average - F.lit(1.0)) * F.lit(100.0)))
 
 
-def stock_performance(trades: DataFrame, n: int = 3) -> DataFrame:
+def _frame_mean(frame: str, n: int):
+    # Added oldest first from zero, as a window average adds its frame.
+    total = F.aggregate(F.col(frame), F.lit(0.0), lambda acc, x: acc + x.cast("double"))
+    return total / F.lit(float(n))
+
+
+def stock_performance(trades: DataFrame, n: int = 3, rows_per_block: int | None = None) -> DataFrame:
     """Per record, the symbol's ``n``-sample moving averages of price and shares (0 until
-    ``n`` samples exist) and the current value's percent distance from each."""
+    ``n`` samples exist) and the current value's percent distance from each.
+
+    The frames come from :func:`sliding_frames`, so a symbol with a huge share
+    of the trades is split by seq range rather than held by one task.
+    """
+    from tidemark.operators.sliding import sliding_frames
     n = sample_size(n)
-    w = Window.partitionBy("symbol").orderBy("seq").rowsBetween(-(n - 1), 0)
-    staged = (trades.where(F.col("symbol").isNotNull())
-              .withColumn("_n", F.count(F.lit(1)).over(w))
-              .withColumn("price_average", F.when(F.col("_n") >= n, round2(F.avg("share_price").over(w)))
+    kwargs = {"rows_per_block": rows_per_block} if rows_per_block else {}
+    framed = sliding_frames(trades.where(F.col("symbol").isNotNull()), "symbol", "seq",
+                            ["share_price", "shares"], n, **kwargs)
+    ready = F.col("_k") >= n
+    staged = (framed
+              .withColumn("price_average", F.when(ready, round2(_frame_mean("_frame_share_price", n)))
                           .otherwise(F.lit(0.0)))
-              .withColumn("volume_average", F.when(F.col("_n") >= n, round2(F.avg(F.col("shares").cast("double"))
-                                                                              .over(w))).otherwise(F.lit(0.0))))
+              .withColumn("volume_average", F.when(ready, round2(_frame_mean("_frame_shares", n)))
+                          .otherwise(F.lit(0.0))))
     return (staged.withColumn("price_change_pct", _pct(F.col("share_price"), F.col("price_average")))
             .withColumn("volume_change_pct", _pct(F.col("shares").cast("double"), F.col("volume_average")))
-            .drop("_n"))
+            .drop("_k", "_frame_share_price", "_frame_shares"))
 
 
 def _round2(x: float) -> float:
