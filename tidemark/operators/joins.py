@@ -13,7 +13,8 @@ from tidemark.operators.prefix import running_aggregates, Running
 
 def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
                 right_order: str, value_cols: Sequence[str], out: str = "_asof",
-                rows_per_block: int | None = None) -> DataFrame:
+                rows_per_block: int | None = None,
+                bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
     """Attach to each left row the right row with the same ``key`` that is latest in
     (``right_time``, ``right_order``) among those at or before ``left_time``.
 
@@ -21,7 +22,8 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
     prefix scan, so neither side is broadcast and a hot key is split by time.
     A right row at exactly the left row's time counts. The match is a struct
     column ``out`` holding ``value_cols`` (null when nothing matches); left rows
-    with a null key match nothing.
+    with a null key match nothing. ``bounds`` (microseconds and a row count, see
+    ``prefix.order_bounds``) sizes the time ranges without a pass over the inputs.
     """
     left_cols = left.columns
     lhs = left.select(F.col(key).alias("_k"), F.unix_micros(left_time).alias("_t"), F.lit(1).alias("_kind"),
@@ -34,7 +36,7 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
                    F.struct(*value_cols).alias("_val")))
     kwargs = {"rows_per_block": rows_per_block} if rows_per_block else {}
     scanned = running_aggregates(lhs.unionByName(rhs), ["_k"], ["_t", "_kind", "_o"],
-                                 [Running("_val", "last", out)], **kwargs)
+                                 [Running("_val", "last", out)], bounds=bounds, **kwargs)
     matched = F.when(F.col("_k").isNotNull(), F.col(out))
     return scanned.where(F.col("_kind") == 1).select("_row.*", matched.alias(out))
 

@@ -128,8 +128,8 @@ class _GraceSessions(KeyedLogic):
 
 
 def session_counts_with_grace(trades: DataFrame, gap_s: float = 10.0, grace_s: float = 1.0,
-                              keys: Sequence[str] = TRADE_KEY,
-                              rows_per_block: int | None = None) -> tuple[DataFrame, DataFrame]:
+                              keys: Sequence[str] = TRADE_KEY, rows_per_block: int | None = None,
+                              seq_bounds=None, time_bounds=None) -> tuple[DataFrame, DataFrame]:
     """Sessions per key built in arrival order with late records dropped, and the
     per-key count of dropped records.
 
@@ -141,11 +141,14 @@ def session_counts_with_grace(trades: DataFrame, gap_s: float = 10.0, grace_s: f
     gap = seconds(gap_s)
     kwargs = {"rows_per_block": rows_per_block} if rows_per_block else {}
     staged = with_event_time(trades).withColumn("_e", F.unix_micros("event_ts"))
-    staged = with_stream_time(staged, "_e", out_col="_st", include_current=True, rows_per_block=rows_per_block)
-    prev = running_aggregates(staged, list(keys), ["_e", "seq"], [Running("_e", "max", "_prev", False)], **kwargs)
+    staged = with_stream_time(staged, "_e", out_col="_st", include_current=True, rows_per_block=rows_per_block,
+                              bounds=seq_bounds)
+    prev = running_aggregates(staged, list(keys), ["_e", "seq"], [Running("_e", "max", "_prev", False)],
+                              bounds=time_bounds, **kwargs)
     flagged = prev.withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("_e") - F.col("_prev") > gap), 1)
                               .otherwise(0))
-    islands = running_aggregates(flagged, list(keys), ["_e", "seq"], [Running("_start", "sum", "_island")], **kwargs)
+    islands = running_aggregates(flagged, list(keys), ["_e", "seq"], [Running("_start", "sum", "_island")],
+                                 bounds=time_bounds, **kwargs)
     schema = T.StructType([*(T.StructField(k, T.StringType()) for k in keys),
                            T.StructField("kind", T.StringType()), T.StructField("start_us", T.LongType()),
                            T.StructField("end_us", T.LongType()), T.StructField("n", T.LongType())])

@@ -30,7 +30,7 @@ def _frame_mean(frame: str, n: int):
     return total / F.lit(float(n))
 
 
-def stock_performance(trades: DataFrame, n: int = 3, rows_per_block: int | None = None) -> DataFrame:
+def stock_performance(trades: DataFrame, n: int = 3, rows_per_block: int | None = None, bounds=None) -> DataFrame:
     """Per record, the symbol's ``n``-sample moving averages of price and shares (0 until
     ``n`` samples exist) and the current value's percent distance from each.
 
@@ -41,7 +41,7 @@ def stock_performance(trades: DataFrame, n: int = 3, rows_per_block: int | None
     n = sample_size(n)
     kwargs = {"rows_per_block": rows_per_block} if rows_per_block else {}
     framed = sliding_frames(trades.where(F.col("symbol").isNotNull()), "symbol", "seq",
-                            ["share_price", "shares"], n, **kwargs)
+                            ["share_price", "shares"], n, bounds=bounds, **kwargs)
     ready = F.col("_k") >= n
     staged = (framed
               .withColumn("price_average", F.when(ready, round2(_frame_mean("_frame_share_price", n)))

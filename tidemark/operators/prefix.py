@@ -40,17 +40,29 @@ class Running:
     include_current: bool = True
 
 
-def add_order_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def order_bounds(values: DataFrame) -> tuple[int | None, int | None, int]:
+    """(lowest, highest, row count) of the single numeric column of ``values``.
+
+    Pass a cheap projection of a raw table (one pruned column, no shuffle) to
+    size the ranges of a scan over data derived from it.
+    """
+    col = values.columns[0]
+    row = values.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    return row["lo"], row["hi"], row["n"]
+
+
+def add_order_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                     bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
     """Tag each row with ``_block``, a range of the numeric ``order_col`` holding about
     ``rows_per_block`` rows.
 
-    One aggregate pass over the order column fetches its bounds and row count
-    (three numbers) to size the ranges; the ranges are deterministic, so a
-    recomputed task assigns the same blocks.
+    Without ``bounds``, one aggregate pass over the order column fetches its
+    range and row count (three numbers) to size the ranges. The ranges only
+    need to be about right: values outside the bounds fall into further
+    ranges. Ranges are deterministic, so a recomputed task assigns the same
+    blocks.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
+    lo, hi, n = bounds if bounds is not None else order_bounds(df.select(order_col))
     if lo is None or n == 0:
         return df.withColumn(_BLOCK, F.lit(0).cast("long"))
     blocks = max(1, math.ceil(n / max(1, rows_per_block)))
@@ -94,7 +106,8 @@ def _combine(how: str, carried: Column, within: Column) -> Column:
 
 
 def running_aggregates(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
-                       specs: Sequence[Running], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                       specs: Sequence[Running], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                       bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
     """Add one column per spec: the aggregate of its value over the rows of the same
     ``keys`` that come before this one in ``order_cols`` order (and this row too
     when ``include_current``). The order must be total within a key; its first
@@ -108,7 +121,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_cols: Sequence[
     for i, spec in enumerate(specs):
         value = F.col(spec.value) if isinstance(spec.value, str) else spec.value
         staged = staged.withColumn(f"_v{i}", value)
-    blocked = add_order_blocks(staged, lead, rows_per_block)
+    blocked = add_order_blocks(staged, lead, rows_per_block, bounds)
 
     order_struct = F.struct(*[F.col(c) for c in order_cols])
     with_within = blocked
@@ -134,8 +147,9 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_cols: Sequence[
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order_col: str | Sequence[str], value: str | Column,
                       how: str, out_col: str, include_current: bool = True,
-                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                      bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
     """Single-aggregate form of :func:`running_aggregates`."""
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
     return running_aggregates(df, keys, order_cols, [Running(value, how, out_col, include_current)],
-                              rows_per_block)
+                              rows_per_block, bounds)

@@ -68,7 +68,7 @@ def department_routing(purchases: DataFrame, branches: Sequence[str] = DEFAULT_B
             .select("seq", "route", "department", "customer_id", "item", "quantity", "price"))
 
 
-def running_rewards(purchases: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+def running_rewards(purchases: DataFrame, rows_per_block: int | None = None, bounds=None) -> DataFrame:
     """Each purchase's points, the customer's running point total in seq order, and the
     calendar days since the customer's previous purchase.
 
@@ -83,7 +83,7 @@ def running_rewards(purchases: DataFrame, rows_per_block: int | None = None) ->
     scanned = running_aggregates(kept, ["customer_id"], ["seq"], [
         Running("points", "sum", "total_points"),
         Running(F.struct(F.col("ts").alias("ts")), "last", "_previous", include_current=False),
-    ], **kwargs)
+    ], bounds=bounds, **kwargs)
     prev_ts = F.col("_previous.ts")
     days = F.when(prev_ts.isNotNull() & F.col("ts").isNotNull(),
                   F.datediff(F.to_date("ts"), F.to_date(prev_ts))).otherwise(F.lit(0))

@@ -17,7 +17,7 @@ INTERNATIONAL_CURRENCIES = ("EUROS", "POUNDS")
 TARGET_CURRENCY = "DOLLARS"
 
 
-def repair_record_time(shipments: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+def repair_record_time(shipments: DataFrame, rows_per_block: int | None = None, bounds=None) -> DataFrame:
     """Replace record times before 1970 with the last valid time of the same source partition.
 
     Partitions are few, so the "last valid time so far" runs as a blocked prefix
@@ -25,7 +25,7 @@ def repair_record_time(shipments: DataFrame, rows_per_block: int | None = None)
     """
     valid = F.when(F.unix_micros("record_ts") >= 0, F.col("record_ts"))
     kwargs = {"rows_per_block": rows_per_block} if rows_per_block else {}
-    out = running_aggregate(shipments, ["partition_id"], "seq", valid, "last", "event_ts", **kwargs)
+    out = running_aggregate(shipments, ["partition_id"], "seq", valid, "last", "event_ts", bounds=bounds, **kwargs)
     return out.withColumn("repaired", (F.unix_micros("record_ts") < 0) & F.col("event_ts").isNotNull())
 
 

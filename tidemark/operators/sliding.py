@@ -25,11 +25,11 @@ def _field(name: str):
 
 
 def sliding_frames(df: DataFrame, key: str, order_col: str, value_cols: Sequence[str], n: int,
-                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, bounds=None) -> DataFrame:
     """Add ``_frame_<col>`` (the values of this row and up to n-1 rows before it with the
     same non-null ``key``, oldest first) for each value column, and ``_k``, the row's
     1-based position within its key."""
-    blocked = add_order_blocks(df, order_col, rows_per_block)
+    blocked = add_order_blocks(df, order_col, rows_per_block, bounds)
     in_block = Window.partitionBy(key, _BLOCK).orderBy(order_col)
     frame_w = in_block.rowsBetween(-(n - 1), 0)
     staged = blocked.withColumn("_p", F.row_number().over(in_block))

@@ -66,7 +66,7 @@ def industry_share_totals(trades: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("trade_count")))
 
 
-def industry_share_changelog(trades: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+def industry_share_changelog(trades: DataFrame, rows_per_block: int | None = None, bounds=None) -> DataFrame:
     """After each record, its industry's running share total in seq order.
 
     Industries are few, so the running sum is computed per (industry, seq range)
@@ -75,7 +75,7 @@ def industry_share_changelog(trades: DataFrame, rows_per_block: int | None = Non
     kept = trades.where(F.col("industry").isNotNull()).select("seq", "industry", "shares")
     kwargs = {"rows_per_block": rows_per_block} if rows_per_block else {}
     out = running_aggregate(kept, ["industry"], "seq", F.col("shares").cast("long"), "sum",
-                            "total_shares", **kwargs)
+                            "total_shares", bounds=bounds, **kwargs)
     return out.select("seq", "industry", "shares", "total_shares")
 
 

@@ -42,37 +42,38 @@ def tumbling_start(ts: str | Column, size_us: int) -> Column:
 
 def with_stream_time(df: DataFrame, event_col: str = "event_ts", order_col: str = "seq",
                      out_col: str = "stream_time", include_current: bool = False,
-                     rows_per_block: int | None = None) -> DataFrame:
+                     rows_per_block: int | None = None, bounds=None) -> DataFrame:
     """Add the highest event time among records earlier in ``order_col`` (and this one
     too when ``include_current``); null for the first record."""
     kwargs = {"rows_per_block": rows_per_block} if rows_per_block else {}
-    return running_aggregate(df, [], order_col, event_col, "max", out_col, include_current, **kwargs)
+    return running_aggregate(df, [], order_col, event_col, "max", out_col, include_current, bounds=bounds,
+                             **kwargs)
 
 
 def late_flags(trades: DataFrame, size_s: float = 3.0, grace_s: float = 2.0,
-               rows_per_block: int | None = None) -> DataFrame:
+               rows_per_block: int | None = None, bounds=None) -> DataFrame:
     """Per record: event time, its tumbling window, the stream time before it and whether it is late."""
     size = seconds(size_s)
     staged = with_event_time(trades).withColumn("window_start", tumbling_start("event_ts", size))
     staged = staged.withColumn("window_end", F.timestamp_add("MICROSECOND", F.lit(size), F.col("window_start")))
-    flagged = with_stream_time(staged, rows_per_block=rows_per_block)
+    flagged = with_stream_time(staged, rows_per_block=rows_per_block, bounds=bounds)
     late = F.col("stream_time").isNotNull() & (
         F.timestamp_add("MICROSECOND", F.lit(seconds(grace_s)), F.col("window_end")) <= F.col("stream_time"))
     return flagged.withColumn("is_late", late)
 
 
 def tumbling_counts(trades: DataFrame, size_s: float = 20.0, grace_s: float = 86400.0,
-                    keys: Sequence[str] = TRADE_KEY) -> DataFrame:
+                    keys: Sequence[str] = TRADE_KEY, bounds=None) -> DataFrame:
     """Records per key and tumbling window, leaving out records late for their window."""
-    flagged = late_flags(trades, size_s, grace_s).where(~F.col("is_late"))
+    flagged = late_flags(trades, size_s, grace_s, bounds=bounds).where(~F.col("is_late"))
     return (flagged.groupBy(*keys, "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("trade_count")))
 
 
 def hopping_counts(trades: DataFrame, size_s: float = 20.0, advance_s: float = 5.0, grace_s: float = 86400.0,
-                   keys: Sequence[str] = TRADE_KEY) -> DataFrame:
+                   keys: Sequence[str] = TRADE_KEY, bounds=None) -> DataFrame:
     """Records per key and hopping window; each window judges lateness on its own end."""
-    staged = with_stream_time(with_event_time(trades))
+    staged = with_stream_time(with_event_time(trades), bounds=bounds)
     windows = staged.withColumn("_w", F.window("event_ts", f"{seconds(size_s)} microseconds",
                                                f"{seconds(advance_s)} microseconds"))
     end = F.col("_w.end")
@@ -114,13 +115,13 @@ def customer_session_spend(trades: DataFrame, gap_s: float = 5.0) -> DataFrame:
                       avg.alias("average_price"), "trade_count")
 
 
-def tumbling_share_totals(trades: DataFrame, size_s: float = 3.0, grace_s: float = 2.0) -> DataFrame:
+def tumbling_share_totals(trades: DataFrame, size_s: float = 3.0, grace_s: float = 2.0, bounds=None) -> DataFrame:
     """Shares and trade count per symbol and tumbling window, without late records.
 
     Lateness is judged against every earlier record, null symbols included;
     only then are null symbols left out.
     """
-    flagged = late_flags(trades, size_s, grace_s)
+    flagged = late_flags(trades, size_s, grace_s, bounds=bounds)
     kept = flagged.where(~F.col("is_late") & F.col("symbol").isNotNull())
     return (kept.groupBy("symbol", "window_start", "window_end")
             .agg(F.sum(F.col("shares").cast("long")).alias("total_shares"),

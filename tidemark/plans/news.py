@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import windows as wops
 from tidemark.operators.joins import asof_latest
+from tidemark.operators.prefix import order_bounds
 from tidemark.plans.trading import trades
 from tidemark.sources.tables import read_table
 from tidemark.sources.topics import latest_by_key
@@ -27,10 +28,10 @@ def session_message(customer, symbol, count, news):
                     F.lit(" - Purchased: "), text(count), F.lit("\n\tNews: "), text(news), F.lit("\n"))
 
 
-def enrich_sessions(sessions: DataFrame, news: DataFrame) -> DataFrame:
+def enrich_sessions(sessions: DataFrame, news: DataFrame, bounds=None) -> DataFrame:
     """Attach to each finished session the news of its industry current at the session's end."""
     kept = sessions.where(F.col("industry").isNotNull())
-    joined = asof_latest(kept, news, "industry", "session_end", "ts", "seq", ["news"])
+    joined = asof_latest(kept, news, "industry", "session_end", "ts", "seq", ["news"], bounds=bounds)
     out = joined.withColumn("news", F.col("_asof.news")).drop("_asof")
     return out.withColumn("message", session_message(F.col("customer_id"), F.col("symbol"),
                                                      F.col("trade_count"), F.col("news")))
@@ -40,7 +41,11 @@ def session_news_enrichment(spark: SparkSession, root: str, gap_s: float = 10.0)
     """Trade sessions per customer, symbol and industry with the industry news current at their end."""
     sessions = wops.session_counts(trades(spark, root, ["seq", "customer_id", "symbol", "industry", "ts", "arrived"]),
                                    gap_s)
-    out = enrich_sessions(sessions, read_table(spark, root, "industry_news"))
+    news = read_table(spark, root, "industry_news")
+    raw = read_table(spark, root, "trades")
+    times = raw.select(F.unix_micros(F.coalesce("ts", "arrived")).alias("t")).unionByName(
+        news.select(F.unix_micros("ts").alias("t")))
+    out = enrich_sessions(sessions, news, order_bounds(times))
     return out.select("customer_id", "symbol", "industry", "session_start", "session_end", "trade_count",
                       "news", "message")
 

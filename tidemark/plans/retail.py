@@ -48,7 +48,8 @@ def department_routing(spark: SparkSession, root: str,
 
 def running_rewards(spark: SparkSession, root: str) -> DataFrame:
     """Each purchase's points and the customer's running total, with days since the last purchase."""
-    return ops.running_rewards(purchases(spark, root))
+    from tidemark.plans.trading import seq_bounds
+    return ops.running_rewards(purchases(spark, root), bounds=seq_bounds(spark, root, "purchases"))
 
 
 def correlated_purchases(spark: SparkSession, root: str, window_minutes: float = 20.0) -> DataFrame:

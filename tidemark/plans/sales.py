@@ -16,13 +16,16 @@ def shipments(spark: SparkSession, root: str) -> DataFrame:
 
 def repair_record_time(spark: SparkSession, root: str) -> DataFrame:
     """Each shipment's record time, repaired from its partition's last valid time when invalid."""
-    return ops.repair_record_time(shipments(spark, root)).select(
+    from tidemark.plans.trading import seq_bounds
+    return ops.repair_record_time(shipments(spark, root), bounds=seq_bounds(spark, root, "beer_shipments")).select(
         "seq", "partition_id", "record_ts", "event_ts", "repaired")
 
 
 def beer_sales_routing(spark: SparkSession, root: str) -> DataFrame:
     """Shipments with a usable time, converted to dollars and routed domestic or international."""
-    repaired = ops.repair_record_time(shipments(spark, root)).where(F.col("event_ts").isNotNull())
+    from tidemark.plans.trading import seq_bounds
+    repaired = ops.repair_record_time(shipments(spark, root), bounds=seq_bounds(spark, root, "beer_shipments")) \
+        .where(F.col("event_ts").isNotNull())
     return ops.convert_and_route(repaired, read_table(spark, root, "currency_rates"))
 
 

@@ -130,8 +130,10 @@ def parse_import_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_purchase_rewards(spark: SparkSession, root: str) -> DataFrame:
     """Running reward points straight from raw JSON purchase records."""
-    decoded, _ = topics.decode_purchases(topics.topic(records(spark, root), "purchases"))
-    return retail_ops.running_rewards(decoded)
+    from tidemark.operators.prefix import order_bounds
+    raw = topics.topic(records(spark, root), "purchases")
+    decoded, _ = topics.decode_purchases(raw)
+    return retail_ops.running_rewards(decoded, bounds=order_bounds(raw.select("seq")))
 
 
 def run_topic_purchase_rewards(spark: SparkSession, root: str, out_dir: str) -> DataFrame:

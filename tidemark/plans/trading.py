@@ -12,6 +12,12 @@ from tidemark.sources import topics
 from tidemark.sources.tables import distinct_records, read_table
 
 
+def seq_bounds(spark: SparkSession, root: str, table: str = "trades"):
+    """Range and row count of a landing table's seq, from a scan of that one column."""
+    from tidemark.operators.prefix import order_bounds
+    return order_bounds(read_table(spark, root, table).select("seq"))
+
+
 def trades(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """The trade table, one row per record, keeping ``columns`` (all when None)."""
     return distinct_records(read_table(spark, root, "trades"), columns)
@@ -58,7 +64,8 @@ def run_industry_share_totals(spark: SparkSession, root: str, table_dir: str) ->
 
 def industry_share_changelog(spark: SparkSession, root: str) -> DataFrame:
     """The industry's running share total after each trade."""
-    return ops.industry_share_changelog(trades(spark, root, ["seq", "industry", "shares"]))
+    return ops.industry_share_changelog(trades(spark, root, ["seq", "industry", "shares"]),
+                                        bounds=seq_bounds(spark, root))
 
 
 def industry_total_lookup(spark: SparkSession, root: str, keys: Sequence[str] = (),

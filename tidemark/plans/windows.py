@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import windows as ops
-from tidemark.plans.trading import trades
+from tidemark.sources.tables import read_table
+from tidemark.plans.trading import seq_bounds, trades
 
 KEYED_COLUMNS = ["seq", "customer_id", "symbol", "industry", "ts", "arrived"]
 
@@ -20,7 +21,8 @@ def assign_event_time(spark: SparkSession, root: str) -> DataFrame:
 
 def late_trade_flags(spark: SparkSession, root: str, size_s: float = 3.0, grace_s: float = 2.0) -> DataFrame:
     """Lateness audit: each trade's window, the stream time before it, and whether it is late."""
-    return ops.late_flags(trades(spark, root, ["seq", "ts", "arrived"]), size_s, grace_s).select(
+    return ops.late_flags(trades(spark, root, ["seq", "ts", "arrived"]), size_s, grace_s,
+                          bounds=seq_bounds(spark, root)).select(
         "seq", "event_ts", "window_start", "window_end", "stream_time", "is_late")
 
 
@@ -37,13 +39,14 @@ def run_late_trade_flags(spark: SparkSession, root: str, out_dir: str,
 def tumbling_trade_counts(spark: SparkSession, root: str, size_s: float = 20.0,
                           grace_s: float = 86400.0) -> DataFrame:
     """Trades per customer, symbol and industry in tumbling event-time windows."""
-    return ops.tumbling_counts(trades(spark, root, KEYED_COLUMNS), size_s, grace_s)
+    return ops.tumbling_counts(trades(spark, root, KEYED_COLUMNS), size_s, grace_s, bounds=seq_bounds(spark, root))
 
 
 def hopping_trade_counts(spark: SparkSession, root: str, size_s: float = 20.0, advance_s: float = 5.0,
                          grace_s: float = 86400.0) -> DataFrame:
     """Trades per customer, symbol and industry in hopping event-time windows."""
-    return ops.hopping_counts(trades(spark, root, KEYED_COLUMNS), size_s, advance_s, grace_s)
+    return ops.hopping_counts(trades(spark, root, KEYED_COLUMNS), size_s, advance_s, grace_s,
+                              bounds=seq_bounds(spark, root))
 
 
 def session_trade_counts(spark: SparkSession, root: str, gap_s: float = 10.0) -> DataFrame:
@@ -66,7 +69,8 @@ def run_customer_session_spend(spark: SparkSession, root: str, table_dir: str, g
 def tumbling_shares_by_symbol(spark: SparkSession, root: str, size_s: float = 3.0,
                               grace_s: float = 2.0) -> DataFrame:
     """Shares per symbol in tumbling windows, honouring the grace period for late trades."""
-    return ops.tumbling_share_totals(trades(spark, root, ["seq", "symbol", "shares", "ts", "arrived"]), size_s, grace_s)
+    return ops.tumbling_share_totals(trades(spark, root, ["seq", "symbol", "shares", "ts", "arrived"]), size_s, grace_s,
+                                     bounds=seq_bounds(spark, root))
 
 
 def run_tumbling_shares_by_symbol(spark: SparkSession, root: str, table_dir: str,
@@ -97,10 +101,18 @@ def session_trade_counts_with_grace(spark: SparkSession, root: str, gap_s: float
     """Session trade counts as a live job computes them: records arriving after their
     session closed by more than the grace period are dropped."""
     from tidemark.operators.keyed import session_counts_with_grace
-    sessions, _ = session_counts_with_grace(trades(spark, root, KEYED_COLUMNS), gap_s, grace_s)
+    sessions, _ = session_counts_with_grace(trades(spark, root, KEYED_COLUMNS), gap_s, grace_s,
+                                            seq_bounds=seq_bounds(spark, root), time_bounds=event_time_bounds(spark, root))
     return sessions
 
 
+def event_time_bounds(spark: SparkSession, root: str):
+    """Range (microseconds) and row count of trade event times, from a scan of two columns."""
+    from tidemark.operators.prefix import order_bounds
+    raw = read_table(spark, root, "trades")
+    return order_bounds(raw.select(F.unix_micros(F.coalesce("ts", "arrived")).alias("e")))
+
+
 def run_session_trade_counts_with_grace(spark: SparkSession, root: str, out_dir: str, gap_s: float = 10.0,
                                         grace_s: float = 1.0) -> DataFrame:
     """Write the sessions and, as a side output, the number of dropped records per key."""
