@@ -62,15 +62,25 @@ def add_order_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAUL
     ranges. Ranges are deterministic, so a recomputed task assigns the same
     blocks.
     """
-    lo, hi, n = bounds if bounds is not None else order_bounds(df.select(order_col))
-    if lo is None or n == 0:
+    lo, width, blocks = block_plan(df, order_col, rows_per_block, bounds)
+    if blocks == 1:
         return df.withColumn(_BLOCK, F.lit(0).cast("long"))
-    blocks = max(1, math.ceil(n / max(1, rows_per_block)))
-    width = max(1, math.ceil((hi - lo + 1) / blocks))
     block = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
     return df.withColumn(_BLOCK, F.coalesce(block, F.lit(-1).cast("long")))
 
 
+def block_plan(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+               bounds: tuple[int | None, int | None, int] | None = None) -> tuple[int, int, int]:
+    """(origin, width, number of ranges) for cutting ``order_col`` into ranges of about
+    ``rows_per_block`` rows."""
+    lo, hi, n = bounds if bounds is not None else order_bounds(df.select(order_col))
+    if lo is None or not n:
+        return 0, 1, 1
+    blocks = max(1, math.ceil(n / max(1, rows_per_block)))
+    width = max(1, math.ceil((hi - lo + 1) / blocks))
+    return lo, width, blocks
+
+
 def _block_agg(how: str, value: Column, order: Column) -> Column:
     if how == "sum":
         return F.sum(value)
@@ -116,6 +126,10 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_cols: Sequence[
     """
     order_cols = list(order_cols)
     lead = order_cols[0]
+    if bounds is None:
+        bounds = order_bounds(df.select(lead))
+    if block_plan(df, lead, rows_per_block, bounds)[2] == 1:
+        return _single_range(df, keys, order_cols, specs)
     group = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     staged = df.withColumn(_GROUP, group)
     for i, spec in enumerate(specs):
@@ -145,6 +159,19 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_cols: Sequence[
     return out.drop(*drop)
 
 
+def _single_range(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
+                  specs: Sequence[Running]) -> DataFrame:
+    """The whole input fits one range: one window per key does the scan."""
+    out = df
+    for spec in specs:
+        value = F.col(spec.value) if isinstance(spec.value, str) else spec.value
+        end = Window.currentRow if spec.include_current else -1
+        w = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+        w = w.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
+        out = out.withColumn(spec.out, _window_agg(spec.how, value).over(w))
+    return out
+
+
 def running_aggregate(df: DataFrame, keys: Sequence[str], order_col: str | Sequence[str], value: str | Column,
                       how: str, out_col: str, include_current: bool = True,
                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,

@@ -15,11 +15,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.prefix import DEFAULT_ROWS_PER_BLOCK, add_order_blocks
+from tidemark.operators.prefix import DEFAULT_ROWS_PER_BLOCK, add_order_blocks, block_plan
 
 _BLOCK = "_block"
 
 
+def _single_range(df: DataFrame, key: str, order_col: str, value_cols: Sequence[str], n: int) -> DataFrame:
+    """The whole input fits one range: one window per key gives the frames."""
+    w = Window.partitionBy(key).orderBy(order_col)
+    out = df.withColumn("_k", F.row_number().over(w))
+    for c in value_cols:
+        out = out.withColumn(f"_frame_{c}", F.collect_list(c).over(w.rowsBetween(-(n - 1), 0)))
+    return out
+
+
 def _field(name: str):
     return lambda h: h[name]
 
@@ -29,6 +38,8 @@ def sliding_frames(df: DataFrame, key: str, order_col: str, value_cols: Sequence
     """Add ``_frame_<col>`` (the values of this row and up to n-1 rows before it with the
     same non-null ``key``, oldest first) for each value column, and ``_k``, the row's
     1-based position within its key."""
+    if block_plan(df, order_col, rows_per_block, bounds)[2] == 1:
+        return _single_range(df, key, order_col, value_cols, n)
     blocked = add_order_blocks(df, order_col, rows_per_block, bounds)
     in_block = Window.partitionBy(key, _BLOCK).orderBy(order_col)
     frame_w = in_block.rowsBetween(-(n - 1), 0)
