@@ -18,15 +18,19 @@ def share_volume(trades: DataFrame) -> DataFrame:
 def volume_by_symbol(trades: DataFrame) -> DataFrame:
     """Total volume per symbol, the industry of its first record (lowest seq) and its record count.
 
-    ``trades`` must already hold one row per record. The aggregate is partial
-    (map-side) on every column, so a hot symbol costs one row per task in the
-    shuffle.
+    ``trades`` must already hold one row per record. The records are first
+    summed per (symbol, industry) with hash aggregates, partial on the map
+    side, so a hot symbol costs a handful of rows per task in the shuffle; the
+    industry of the lowest seq is then picked from those few rows per symbol.
     """
-    return (trades.where(F.col("symbol").isNotNull())
-            .groupBy("symbol")
-            .agg(F.min_by("industry", "seq").alias("industry"),
-                 F.sum(F.col("shares").cast("long")).alias("volume"),
-                 F.count(F.lit(1)).alias("trade_count")))
+    per_industry = (trades.where(F.col("symbol").isNotNull())
+                    .groupBy("symbol", "industry")
+                    .agg(F.min("seq").alias("_first"), F.sum(F.col("shares").cast("long")).alias("_volume"),
+                         F.count(F.lit(1)).alias("_count")))
+    return (per_industry.groupBy("symbol")
+            .agg(F.min_by("industry", "_first").alias("industry"),
+                 F.sum("_volume").alias("volume"),
+                 F.sum("_count").alias("trade_count")))
 
 
 def top_n_by_group(df: DataFrame, group: str, value: str, tie: str, n: int, rank_col: str = "rank") -> DataFrame:

@@ -54,7 +54,8 @@ def running_rewards(spark: SparkSession, root: str) -> DataFrame:
 
 def correlated_purchases(spark: SparkSession, root: str, window_minutes: float = 20.0) -> DataFrame:
     """Beer and book purchases of one customer within the window, paired for cross-selling."""
-    return ops.correlated_purchases(purchases(spark, root), window_minutes)
+    columns = ["seq", "customer_id", "first_name", "last_name", "item", "department", "quantity", "price", "ts"]
+    return ops.correlated_purchases(distinct_records(read_table(spark, root, "purchases"), columns), window_minutes)
 
 
 def purchase_epoch_seconds(spark: SparkSession, root: str, zone: str = DEFAULT_PURCHASE_ZONE) -> DataFrame:
