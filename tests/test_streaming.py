@@ -184,3 +184,13 @@ def test_session_news_messages(spark, sf_small, tmp_path):
     out = jobs.session_news_result(spark, work)
     assert out.count() > 0
     assert out.where("message not like 'Customer: %'").count() == 0
+
+
+def test_running_rewards_keyed_state(spark, sf_small, tmp_path):
+    folder, parts = _split_source(spark, sf_small, "purchases", tmp_path)
+    work = str(tmp_path / "job")
+    _run_with_restart(spark, folder, parts, "purchases", lambda s: jobs.running_rewards_keyed_job(s, work))
+    cols = ["seq", "customer_id", "customer_name", "purchase_total", "points", "total_points",
+            "days_from_last_purchase"]
+    assert_same_rows(spark_rows(jobs.running_rewards_result(spark, work), cols),
+                     spark_rows(retail.running_rewards(spark, sf_small), cols), [0])

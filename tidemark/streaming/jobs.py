@@ -595,3 +595,61 @@ def session_news_job(trades: DataFrame, news: DataFrame, work_dir: str, gap_s: f
 
 def session_news_result(spark: SparkSession, work_dir: str) -> DataFrame:
     return read_output(spark, work_dir, "messages")
+
+
+# Running rewards on Spark's keyed state store -------------------------------------------
+
+REWARD_STATE = T.StructType([T.StructField("total_points", T.LongType()), T.StructField("last_seq", T.LongType()),
+                             T.StructField("has_last", T.BooleanType()),
+                             T.StructField("last_day", T.LongType())])
+
+
+def _reward_rows(key, pdfs, state):
+    """Per customer and micro-batch: continue the running total from the keyed state."""
+    import math
+
+    import pandas as pd
+
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return
+    rows = pd.concat(frames).drop_duplicates("seq").sort_values("seq")
+    if state.exists:
+        total, last_seq, has_last, last_day = state.get
+    else:
+        total, last_seq, has_last, last_day = 0, None, False, None
+    out = []
+    for r in rows.itertuples(index=False):
+        if last_seq is not None and r.seq <= last_seq:
+            continue
+        purchase_total = float(r.quantity) * float(r.price)
+        pts = math.trunc(purchase_total)
+        total += pts
+        day = None if pd.isna(r.day) else int(r.day)
+        days = day - last_day if (has_last and day is not None and last_day is not None) else 0
+        out.append((int(r.seq), key[0], r.customer_name, purchase_total, pts, total, days))
+        last_seq, has_last, last_day = int(r.seq), True, day
+    state.update((total, last_seq, has_last, last_day))
+    if out:
+        yield pd.DataFrame(out, columns=REWARDS.fieldNames())
+
+
+def running_rewards_keyed_job(purchases: DataFrame, work_dir: str, **run):
+    """Running rewards with each customer's total, last seq and last purchase day kept in
+    Spark's checkpointed keyed state (only customers seen in a batch are touched).
+
+    Rows reach the state function grouped by customer; a batch's rows of one
+    customer are sorted by seq there, and any seq at or below the customer's
+    last one is a replayed copy and is skipped.
+    """
+    staged = (purchases.where(F.col("customer_id").isNotNull())
+              .select("seq", "customer_id", "quantity", "price",
+                      customer_name("last_name", "first_name").alias("customer_name"),
+                      F.datediff(F.to_date("ts"), F.lit("1970-01-01").cast("date")).cast("long").alias("day")))
+    rewards = staged.groupBy("customer_id").applyInPandasWithState(
+        _reward_rows, REWARDS, REWARD_STATE, "append", "NoTimeout")
+
+    def handle(ctx: BatchContext, batch: DataFrame) -> None:
+        ctx.emit("rewards", batch)
+
+    return run_stream(rewards, work_dir, handle, name="running_rewards_keyed", **run)

@@ -38,7 +38,7 @@ def latest_ticker_streaming(spark: SparkSession, root: str) -> DataFrame:
 
 def running_rewards_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "running-rewards")
-    jobs.running_rewards_job(_stream(spark, root, "purchases"), work)
+    jobs.running_rewards_keyed_job(_stream(spark, root, "purchases"), work)
     return jobs.running_rewards_result(spark, work)
 
 
