@@ -194,3 +194,26 @@ def test_running_rewards_keyed_state(spark, sf_small, tmp_path):
             "days_from_last_purchase"]
     assert_same_rows(spark_rows(jobs.running_rewards_result(spark, work), cols),
                      spark_rows(retail.running_rewards(spark, sf_small), cols), [0])
+
+
+def test_topic_replay_resumes_and_starts_latest(spark, sf_small, tmp_path):
+    folder, parts = _split_source(spark, sf_small, "topic_records", tmp_path)
+    work = str(tmp_path / "job")
+    _run_with_restart(spark, folder, parts, "topic_records",
+                      lambda s: jobs.topic_replay_job(s, work, "stock-transactions"))
+    cols = ["seq", "partition_id", "rec_offset", "rec_key", "rec_value", "rec_ts"]
+    got = spark_rows(jobs.topic_replay_result(spark, work), cols)
+    assert_same_rows(got, spark_rows(topics.topic_replay(spark, sf_small), cols), [0])
+
+    latest_work = str(tmp_path / "latest")
+    jobs.topic_replay_job(read_table_stream(spark, folder, "topic_records", 1), latest_work, "stock-transactions",
+                          start="latest", existing=spark.read.parquet(folder))
+    assert jobs.topic_replay_result(spark, latest_work).count() == 0
+    # A record appended after the first start is delivered; this one is made up for the test.
+    extra = spark.createDataFrame([(10**18, "stock-transactions", 0, 10**9, "K", "{}", None)],
+                                  "seq long, topic string, partition_id int, rec_offset long, rec_key string, "
+                                  "rec_value string, rec_ts timestamp")
+    extra.write.mode("append").parquet(folder)
+    jobs.topic_replay_job(read_table_stream(spark, folder, "topic_records", 1), latest_work, "stock-transactions",
+                          start="latest", existing=spark.read.parquet(folder))
+    assert [r.seq for r in jobs.topic_replay_result(spark, latest_work).collect()] == [10**18]

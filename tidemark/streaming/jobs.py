@@ -653,3 +653,52 @@ def running_rewards_keyed_job(purchases: DataFrame, work_dir: str, **run):
         ctx.emit("rewards", batch)
 
     return run_stream(rewards, work_dir, handle, name="running_rewards_keyed", **run)
+
+
+# Topic replay with stored read positions ----------------------------------------------------
+
+POSITIONS = T.StructType([T.StructField("partition_id", T.IntegerType()), T.StructField("last_offset", T.LongType())])
+REPLAY_COLUMNS = ["seq", "partition_id", "rec_offset", "rec_key", "rec_value", "rec_ts"]
+
+
+def topic_replay_job(records: DataFrame, work_dir: str, topic: str, start: str = "earliest",
+                     existing: DataFrame | None = None, **run) -> None:
+    """Deliver one topic's records exactly once, keeping the read position of every partition.
+
+    Each batch delivers the records above its partition's stored offset and
+    then stores the new offsets. With ``start='latest'`` the job, on its first
+    start, stores where each partition of ``existing`` (a batch read of the
+    same source) ends, so records present then are never delivered.
+    """
+    spark = records.sparkSession
+    if start == "latest":
+        if existing is None:
+            raise ValueError("start='latest' needs a batch read of the source as 'existing'")
+        init = BatchContext(spark, work_dir, -1)
+        if init._committed_before() is None:
+            ends = (existing.where(F.col("topic") == F.lit(topic)).groupBy("partition_id")
+                    .agg(F.max("rec_offset").alias("last_offset")))
+            init.put_state("positions", ends)
+            init.commit()
+
+    def handle(ctx: BatchContext, batch: DataFrame) -> None:
+        rows = batch.where(F.col("topic") == F.lit(topic)).select(*REPLAY_COLUMNS).dropDuplicates(["seq"])
+        positions = ctx.state("positions", POSITIONS)
+        fresh = (rows.join(positions, "partition_id", "left")
+                 .where(F.col("last_offset").isNull() | (F.col("rec_offset") > F.col("last_offset")))
+                 .drop("last_offset")).persist()
+        ctx.emit("records", fresh)
+        ends = fresh.groupBy("partition_id").agg(F.max("rec_offset").alias("last_offset"))
+        merged = (positions.unionByName(ends).groupBy("partition_id")
+                  .agg(F.max("last_offset").alias("last_offset")))
+        ctx.put_state("positions", merged)
+        ctx.commit()
+        fresh.unpersist()
+    return run_stream(records, work_dir, handle, name=f"replay-{topic}", **run)
+
+
+def topic_replay_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("partition_id", T.IntegerType()),
+                           T.StructField("rec_offset", T.LongType()), T.StructField("rec_key", T.StringType()),
+                           T.StructField("rec_value", T.StringType()), T.StructField("rec_ts", T.TimestampType())])
+    return read_output(spark, work_dir, "records", schema)

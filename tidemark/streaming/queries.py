@@ -89,3 +89,13 @@ def session_news_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "session-news")
     jobs.session_news_job(_stream(spark, root, "trades"), _stream(spark, root, "industry_news"), work)
     return jobs.session_news_result(spark, work)
+
+
+def topic_replay(spark: SparkSession, root: str, topic: str = "stock-transactions",
+                 start: str = "earliest") -> DataFrame:
+    """Replay one topic from the earliest (or latest) position with stored read positions."""
+    work = job_dir(spark, "topic-replay")
+    source = table_path(root, "topic_records")
+    existing = read_table(spark, root, "topic_records") if start == "latest" else None
+    jobs.topic_replay_job(read_table_stream(spark, source, "topic_records", 1), work, topic, start, existing)
+    return jobs.topic_replay_result(spark, work)
