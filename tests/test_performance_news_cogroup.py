@@ -1,4 +1,4 @@
-"""Performance, alerts, news and cogroup jobs against reference SQL and brute force."""
+"""Performance, alerts, news and cogroup jobs against expected SQL and brute force."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pytest
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 from tidemark.operators import performance as pops
 from tidemark.operators.joins import asof_latest
-from tidemark.plans import cogroup, news, performance, reference_sql, sales
+from tidemark.plans import cogroup, news, performance, expected_sql, sales
 
 PERF = ["seq", "symbol", "share_price", "shares", "price_average", "price_change_pct", "volume_average",
         "volume_change_pct"]
@@ -36,9 +36,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,fn,columns,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_small, duck, name, fn, columns, key):
+def test_matches_expected_sql(spark, sf_small, duck, name, fn, columns, key):
     got = spark_rows(fn(spark, sf_small), columns)
-    want = duck_rows(duck, reference_sql(name), columns)
+    want = duck_rows(duck, expected_sql(name), columns)
     assert_same_rows(got, want, key)
 
 

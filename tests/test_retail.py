@@ -1,4 +1,4 @@
-"""Retail jobs compared with their reference SQL, plus hand-worked cases."""
+"""Retail jobs compared with their expected SQL, plus hand-worked cases."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 from tidemark.operators import retail as ops
-from tidemark.plans import reference_sql, retail
+from tidemark.plans import expected_sql, retail
 
 PURCHASE_SCHEMA = ("seq long, customer_id string, first_name string, last_name string, card_number string, "
                    "item string, department string, employee_id string, quantity int, price double, "
@@ -37,9 +37,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,fn,columns", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_small, duck, name, fn, columns):
+def test_matches_expected_sql(spark, sf_small, duck, name, fn, columns):
     got = spark_rows(fn(spark, sf_small), columns)
-    want = duck_rows(duck, reference_sql(name), columns)
+    want = duck_rows(duck, expected_sql(name), columns)
     assert_same_rows(got, want, [0, 1] if name == "correlated_purchases" else [0])
 
 

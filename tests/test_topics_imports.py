@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
-from tidemark.plans import imports, reference_sql, topics, trading
+from tidemark.plans import imports, expected_sql, topics, trading
 from tidemark.sources import jdbc
 from tidemark.sources import topics as topic_src
 from tidemark.sources.tables import read_table
@@ -36,9 +36,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,fn,columns,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_small, duck, name, fn, columns, key):
+def test_matches_expected_sql(spark, sf_small, duck, name, fn, columns, key):
     got = spark_rows(fn(spark, sf_small), columns)
-    want = duck_rows(duck, reference_sql(name), columns)
+    want = duck_rows(duck, expected_sql(name), columns)
     assert_same_rows(got, want, key)
 
 

@@ -1,4 +1,4 @@
-"""Trade jobs compared with their reference SQL, plus hand-worked cases."""
+"""Trade jobs compared with their expected SQL, plus hand-worked cases."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 from tidemark.operators import trades as ops
-from tidemark.plans import reference_sql, trading
+from tidemark.plans import expected_sql, trading
 
 CASES = [
     ("volume_by_symbol", trading.volume_by_symbol, ["symbol", "industry", "volume", "trade_count"], [0]),
@@ -22,9 +22,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,fn,columns,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_small, duck, name, fn, columns, key):
+def test_matches_expected_sql(spark, sf_small, duck, name, fn, columns, key):
     got = spark_rows(fn(spark, sf_small), columns)
-    want = duck_rows(duck, reference_sql(name), columns)
+    want = duck_rows(duck, expected_sql(name), columns)
     assert_same_rows(got, want, key)
 
 

@@ -1,4 +1,4 @@
-"""Windowed trade jobs compared with their reference SQL, plus boundary cases."""
+"""Windowed trade jobs compared with their expected SQL, plus boundary cases."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 from tidemark.operators import windows as ops
-from tidemark.plans import reference_sql, windows
+from tidemark.plans import expected_sql, windows
 
 KEY3 = ["customer_id", "symbol", "industry"]
 CASES = [
@@ -34,9 +34,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,fn,columns,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_small, duck, name, fn, columns, key):
+def test_matches_expected_sql(spark, sf_small, duck, name, fn, columns, key):
     got = spark_rows(fn(spark, sf_small), columns)
-    want = duck_rows(duck, reference_sql(name), columns)
+    want = duck_rows(duck, expected_sql(name), columns)
     assert_same_rows(got, want, key, tol=1e-9)
 
 
