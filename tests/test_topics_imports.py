@@ -118,3 +118,32 @@ def test_append_is_idempotent(spark, sf_small, tmp_path):
     again = imports.db_trade_append(spark, sf_small, table)
     assert again.count() == 0
     assert spark.read.parquet(table).count() == n
+
+
+def test_topic_sink_round_trip(spark, tmp_path):
+    # A made-up ticker record, written to a topic folder and read back unchanged.
+    df = spark.createDataFrame([(1, "xyZ", 30.0)], "seq long, symbol string, price double")
+    out = str(tmp_path / "topics")
+    topic_src.write_topic(topic_src.as_topic_records(df, "stock-ticker", F.col("symbol")), out)
+    back = spark.read.parquet(out).where("topic = 'stock-ticker'")
+    row = back.first()
+    assert (row.rec_key, row.rec_value) == ("xyZ", '{"symbol":"xyZ","price":30.0}')
+    parsed = back.select(F.from_json("rec_value", topic_src.TICKER_PAYLOAD).alias("p")).first().p
+    assert (parsed.symbol, parsed.price) == ("xyZ", 30.0)
+
+
+def test_topic_stream_sink_is_exactly_once(spark, sf_small, tmp_path):
+    src = str(tmp_path / "src")
+    trading.trades(spark, sf_small).limit(50).coalesce(1).write.parquet(src)
+    from tidemark.sources.tables import read_table_stream
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for _ in range(2):
+        stream = read_table_stream(spark, src, "trades")
+        topic_src.write_topic_stream(topic_src.as_topic_records(stream, "trades", F.col("symbol")), out, ckpt)
+    assert spark.read.parquet(out).count() == 50
+
+
+def test_rekey_composite(spark):
+    df = spark.createDataFrame([("c1", "S")], "customer_id string, symbol string")
+    got = topic_src.rekey(df, F.concat_ws("|", "customer_id", "symbol")).first().rec_key
+    assert got == "c1|S"

@@ -202,3 +202,32 @@ def latest_by_key(records: DataFrame, key: str, order: str, value_cols: list[str
                             order).alias("_latest")))
     return latest.select(key, *[F.col(f"_latest.{c}").alias(c) for c in value_cols],
                          F.col("_latest._order").alias(order))
+
+
+def rekey(df: DataFrame, key: Column, name: str = "rec_key") -> DataFrame:
+    """Give each record a new key derived from its values (symbol, customer, a composite...)."""
+    return df.withColumn(name, key.cast("string"))
+
+
+def as_topic_records(df: DataFrame, topic_name: str, key: Column, seq_col: str = "seq",
+                     value_cols: list[str] | None = None) -> DataFrame:
+    """Shape rows as keyed topic records: the key as text and the row (or ``value_cols``) as JSON."""
+    cols = value_cols or [c for c in df.columns if c != seq_col]
+    return df.select(F.col(seq_col).alias("seq"), F.lit(topic_name).alias("topic"),
+                     key.cast("string").alias("rec_key"), F.to_json(F.struct(*cols)).alias("rec_value"))
+
+
+def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:
+    """Append keyed records to a topic folder (Parquet, one sub-folder per topic)."""
+    records.write.mode(mode).partitionBy("topic").parquet(path)
+
+
+def write_topic_stream(records: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Append a stream of keyed records to a topic folder; the file sink's log makes it exactly once."""
+    writer = (records.writeStream.format("parquet").option("path", path)
+              .option("checkpointLocation", checkpoint).partitionBy("topic").outputMode("append"))
+    if available_now:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return None
+    return writer.start()
