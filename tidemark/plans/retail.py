@@ -82,14 +82,18 @@ def run_customer_colocation(spark: SparkSession, root: str, out_dir: str, files:
     return spark.read.parquet(out_dir).select(*ops.PURCHASE_COLUMNS)
 
 
-def customer_colocation(spark: SparkSession, root: str) -> DataFrame:
-    """The purchases the co-location job writes: one row per record, every column as stored."""
-    return purchases(spark, root).select(*ops.PURCHASE_COLUMNS)
+def customer_colocation(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+    """Run the co-location job into a fresh folder under the shared folder and return the
+    rows as written: every customer in one file, in seq order within it."""
+    from tidemark.session import job_dir
+    return run_customer_colocation(spark, root, job_dir(spark, "customer-colocation"), files)
 
 
 def retail_purchase_fanout(spark: SparkSession, root: str) -> DataFrame:
-    """The masked purchase archive that every retail output is fed from."""
-    return ops.masked(purchases(spark, root))
+    """Run the retail job into a fresh folder under the shared folder and return the masked
+    archive every output was fed from."""
+    from tidemark.session import job_dir
+    return run_retail_fanout(spark, root, job_dir(spark, "retail-fanout"))["archive"]
 
 
 def run_retail_fanout(spark: SparkSession, root: str, out_dir: str,
