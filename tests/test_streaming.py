@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, spark_rows
+from tidemark.operators.retail import masked
 from tidemark.plans import retail, sales, topics, trading, windows
 from tidemark.sources.tables import read_table, read_table_stream
 from tidemark.streaming import jobs
@@ -217,3 +218,20 @@ def test_topic_replay_resumes_and_starts_latest(spark, sf_small, tmp_path):
     jobs.topic_replay_job(read_table_stream(spark, folder, "topic_records", 1), latest_work, "stock-transactions",
                           start="latest", existing=spark.read.parquet(folder))
     assert [r.seq for r in jobs.topic_replay_result(spark, latest_work).collect()] == [10**18]
+
+
+def test_retail_fanout_keyed_state(spark, sf_small, tmp_path):
+    folder, parts = _split_source(spark, sf_small, "purchases", tmp_path)
+    work = str(tmp_path / "job")
+    _run_with_restart(spark, folder, parts, "purchases", lambda s: jobs.retail_fanout_keyed_job(s, work))
+    cols = ["seq", "customer_id", "first_name", "last_name", "card_number", "item", "department", "employee_id",
+            "quantity", "price", "ts", "zip_code", "store_id"]
+    assert_same_rows(spark_rows(jobs.retail_fanout_result(spark, work), cols),
+                     spark_rows(masked(retail.purchases(spark, sf_small)), cols), [0])
+    reward_cols = ["seq", "customer_id", "customer_name", "purchase_total", "points", "total_points",
+                   "days_from_last_purchase"]
+    assert_same_rows(spark_rows(jobs.retail_fanout_result(spark, work, "rewards"), reward_cols),
+                     spark_rows(retail.running_rewards(spark, sf_small), reward_cols), [0])
+    route_cols = ["seq", "route", "department"]
+    assert_same_rows(spark_rows(jobs.retail_fanout_result(spark, work, "departments"), route_cols),
+                     spark_rows(retail.department_routing(spark, sf_small), route_cols), [0])

@@ -702,3 +702,74 @@ def topic_replay_result(spark: SparkSession, work_dir: str) -> DataFrame:
                            T.StructField("rec_offset", T.LongType()), T.StructField("rec_key", T.StringType()),
                            T.StructField("rec_value", T.StringType()), T.StructField("rec_ts", T.TimestampType())])
     return read_output(spark, work_dir, "records", schema)
+
+
+# Retail fan-out with keyed reward state ---------------------------------------------------
+
+FANOUT_ROWS = T.StructType(list(PURCHASES.fields) + [
+    T.StructField("customer_name", T.StringType()), T.StructField("purchase_total", T.DoubleType()),
+    T.StructField("points", T.LongType()), T.StructField("total_points", T.LongType()),
+    T.StructField("days_from_last_purchase", T.IntegerType())])
+
+
+def _fanout_rows(key, pdfs, state):
+    """Per customer and micro-batch: drop replayed copies and add running reward fields."""
+    import math
+
+    import pandas as pd
+
+    from tidemark.operators.keyed import frame
+
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return
+    rows = pd.concat(frames).drop_duplicates("seq").sort_values("seq")
+    if state.exists:
+        total, last_seq, has_last, last_day = state.get
+    else:
+        total, last_seq, has_last, last_day = 0, None, False, None
+    out = []
+    for r in rows.to_dict("records"):
+        if last_seq is not None and r["seq"] <= last_seq:
+            continue
+        day = None if pd.isna(r["_day"]) else int(r["_day"])
+        if key[0] is not None:
+            purchase_total = float(r["quantity"]) * float(r["price"])
+            pts = math.trunc(purchase_total)
+            total += pts
+            days = day - last_day if (has_last and day is not None and last_day is not None) else 0
+            r.update(purchase_total=purchase_total, points=pts, total_points=total, days_from_last_purchase=days)
+        last_seq, has_last, last_day = int(r["seq"]), True, day
+        r.pop("_day")
+        out.append({k: (None if (not isinstance(v, str) and pd.isna(v)) else v) for k, v in r.items()})
+    state.update((total, last_seq, has_last, last_day))
+    if out:
+        yield frame(out, FANOUT_ROWS)
+
+
+def retail_fanout_keyed_job(purchases: DataFrame, work_dir: str, branches: Sequence[str] = rops.DEFAULT_BRANCHES,
+                            employee: str = rops.WATCHED_EMPLOYEE, minimum: float = rops.LARGE_PURCHASE_MINIMUM,
+                            **run) -> None:
+    """The retail job on a stream, with each customer's reward total in Spark's keyed state.
+
+    Each batch is masked once in the stream itself; a keyed state step drops
+    replayed copies (a seq at or below the customer's last one) and adds the
+    running reward fields; every output of the batch is then written from
+    that one masked, rewarded batch.
+    """
+    masked = (rops.masked(purchases)
+              .withColumn("customer_name", customer_name("last_name", "first_name"))
+              .withColumn("_day", F.datediff(F.to_date("ts"), F.lit("1970-01-01").cast("date")).cast("long")))
+    rewarded = masked.groupBy("customer_id").applyInPandasWithState(
+        _fanout_rows, FANOUT_ROWS, REWARD_STATE, "append", "NoTimeout")
+
+    def handle(ctx: BatchContext, batch: DataFrame) -> None:
+        source = batch.select(*rops.PURCHASE_COLUMNS)
+        ctx.emit("archive", source)
+        ctx.emit("patterns", rops.purchase_patterns(source))
+        ctx.emit("large_purchases", rops.large_purchases(source, minimum))
+        ctx.emit("security_alerts", rops.security_alerts(source, employee))
+        ctx.emit("departments", rops.department_routing(source, branches))
+        ctx.emit("rewards", batch.where(F.col("customer_id").isNotNull()).select(*REWARDS.fieldNames()))
+
+    return run_stream(rewarded, work_dir, handle, name="retail_fanout_keyed", **run)
