@@ -146,8 +146,9 @@ def test_blocked_frames_agree_with_single_block(spark, sf_small):
     many = pops.stock_performance(base, 3, rows_per_block=250)
     assert_same_rows(spark_rows(many, cols), spark_rows(one, cols), [0], tol=0)
     five = pops.stock_performance(base, 5, rows_per_block=100)
-    w = __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("symbol").orderBy("seq").rowsBetween(-4, 0)
+    from pyspark.sql import Window
     from pyspark.sql import functions as F
+    w = Window.partitionBy("symbol").orderBy("seq").rowsBetween(-4, 0)
     plain = (base.where("symbol is not null").withColumn("_n", F.count(F.lit(1)).over(w))
              .withColumn("a", F.when(F.col("_n") >= 5, F.avg("share_price").over(w)).otherwise(0.0)))
     got = {r.seq: r.price_average for r in five.collect()}
