@@ -675,7 +675,7 @@ def topic_replay_job(records: DataFrame, work_dir: str, topic: str, start: str =
         if existing is None:
             raise ValueError("start='latest' needs a batch read of the source as 'existing'")
         init = BatchContext(spark, work_dir, -1)
-        if init._committed_before() is None:
+        if init.committed_before() is None:
             ends = (existing.where(F.col("topic") == F.lit(topic)).groupBy("partition_id")
                     .agg(F.max("rec_offset").alias("last_offset")))
             init.put_state("positions", ends)

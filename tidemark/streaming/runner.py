@@ -31,8 +31,10 @@ class BatchContext:
 
     def __init__(self, spark: SparkSession, work_dir: str, batch_id: int):
         self.spark, self.work_dir, self.batch_id = spark, work_dir.rstrip("/"), batch_id
+        self.written: list[str] = []
 
-    def _committed_before(self) -> int | None:
+    def committed_before(self) -> int | None:
+        """The newest batch id below this one whose state is committed; None before the first."""
         try:
             marks = self.spark.read.parquet(f"{self.work_dir}/state/_commits")
         except AnalysisException:
@@ -43,7 +45,7 @@ class BatchContext:
         """The state table ``name`` as the previous committed batch left it (empty at first)."""
         version = getattr(self, "_version", "unset")
         if version == "unset":
-            version = self._version = self._committed_before()
+            version = self._version = self.committed_before()
         if version is None:
             return self.spark.createDataFrame([], schema)
         try:
@@ -53,11 +55,13 @@ class BatchContext:
 
     def put_state(self, name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.work_dir}/state/{name}/v={self.batch_id}")
+        self.written.append(f"{self.work_dir}/state/{name}/v={self.batch_id}")
 
     def commit(self) -> None:
         """Mark this batch's state complete; later batches read it from now on."""
         self.spark.createDataFrame([(self.batch_id,)], "b long").coalesce(1).write.mode("overwrite") \
             .parquet(f"{self.work_dir}/state/_commits/v={self.batch_id}")
+        self.written.append(f"{self.work_dir}/state/_commits/v={self.batch_id}")
 
     def emit(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("overwrite")
@@ -108,6 +112,13 @@ def read_state(spark: SparkSession, work_dir: str, name: str, schema: T.StructTy
     return ctx.state(name, schema)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run wrote, through the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def run_stream(source: DataFrame, work_dir: str, handle: Callable[[BatchContext, DataFrame], None],
                available_now: bool = True, processing_time: str | None = None, name: str = "job"):
     """Run ``handle`` on every micro-batch of ``source``, checkpointed under ``work_dir``.
@@ -117,12 +128,21 @@ def run_stream(source: DataFrame, work_dir: str, handle: Callable[[BatchContext,
     """
     spark = source.sparkSession
 
+    made_here: list[tuple[int, list[str]]] = []
+
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        ctx = BatchContext(spark, work_dir, batch_id)
         try:
-            handle(BatchContext(spark, work_dir, batch_id), batch)
+            handle(ctx, batch)
         finally:
             batch.unpersist()
+        made_here.append((batch_id, ctx.written))
+        # Keep the state of the two newest batches; older versions written by this run are no longer read.
+        while len(made_here) > 2:
+            _, paths = made_here.pop(0)
+            for path in paths:
+                _delete(spark, path)
 
     writer = (source.writeStream.foreachBatch(each)
               .option("checkpointLocation", f"{work_dir.rstrip('/')}/checkpoint/{name}"))
