@@ -149,7 +149,7 @@ def labelled_lines(df: DataFrame, label: str, key_col: str, value: str | None =
 
     The value is the given column, or the whole row as JSON. Nulls print as 'null'.
     """
-    value_col = F.col(value) if value else F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    value_col = F.col(value) if value else F.to_json(F.struct(*[F.col(c) for c in df.columns]), topics.JSON_UTC)
     line = F.format_string("[%s]: key: %s, value: %s", F.lit(label),
                            F.coalesce(F.col(key_col).cast("string"), F.lit("null")),
                            F.coalesce(value_col.cast("string"), F.lit("null")))

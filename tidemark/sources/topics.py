@@ -68,6 +68,9 @@ IMPORTED_TRADE_PAYLOAD = T.StructType([T.StructField("transactionTimestamp", T.S
 
 QUARANTINE_COLUMNS = ["seq", "topic", "partition_id", "rec_offset", "rec_value"]
 
+# JSON written by the jobs states instants in UTC, whatever the session's zone.
+JSON_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def topic(records: DataFrame, name: str) -> DataFrame:
     """The records of one topic (exact, case-sensitive name)."""
@@ -214,7 +217,7 @@ def as_topic_records(df: DataFrame, topic_name: str, key: Column, seq_col: str =
     """Shape rows as keyed topic records: the key as text and the row (or ``value_cols``) as JSON."""
     cols = value_cols or [c for c in df.columns if c != seq_col]
     return df.select(F.col(seq_col).alias("seq"), F.lit(topic_name).alias("topic"),
-                     key.cast("string").alias("rec_key"), F.to_json(F.struct(*cols)).alias("rec_value"))
+                     key.cast("string").alias("rec_key"), F.to_json(F.struct(*cols), JSON_UTC).alias("rec_value"))
 
 
 def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:
