@@ -235,3 +235,14 @@ def test_retail_fanout_keyed_state(spark, sf_small, tmp_path):
     route_cols = ["seq", "route", "department"]
     assert_same_rows(spark_rows(jobs.retail_fanout_result(spark, work, "departments"), route_cols),
                      spark_rows(retail.department_routing(spark, sf_small), route_cols), [0])
+
+
+def test_lookup_reads_running_totals_stream(spark, sf_small, tmp_path):
+    work = str(tmp_path / "job")
+    src = str(tmp_path / "trades-in")
+    trading.trades(spark, sf_small).coalesce(1).write.parquet(src)
+    jobs.industry_totals_job(read_table_stream(spark, src, "trades"), work)
+    via_stream = {r.industry: r.answer for r in
+                  trading.industry_total_lookup(spark, sf_small, streaming_job_dir=work).collect()}
+    direct = {r.industry: r.answer for r in trading.industry_total_lookup(spark, sf_small).collect()}
+    assert via_stream == direct and direct

@@ -69,10 +69,14 @@ def industry_share_changelog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def industry_total_lookup(spark: SparkSession, root: str, keys: Sequence[str] = (),
-                          totals_table: str | None = None) -> DataFrame:
-    """Answer lookups of industry totals as ``key:value``, reading the maintained
-    totals table when one is given and computing the totals otherwise."""
-    if totals_table:
+                          totals_table: str | None = None, streaming_job_dir: str | None = None) -> DataFrame:
+    """Answer lookups of industry totals as ``key:value``, reading the maintained totals
+    (a written totals table, or the state of a running totals stream) when one is given
+    and computing the totals from the trades otherwise."""
+    if streaming_job_dir:
+        from tidemark.streaming.jobs import industry_totals_result
+        totals = industry_totals_result(spark, streaming_job_dir)
+    elif totals_table:
         totals = spark.read.parquet(totals_table)
     else:
         totals = industry_share_totals(spark, root)
