@@ -246,3 +246,13 @@ def test_lookup_reads_running_totals_stream(spark, sf_small, tmp_path):
                   trading.industry_total_lookup(spark, sf_small, streaming_job_dir=work).collect()}
     direct = {r.industry: r.answer for r in trading.industry_total_lookup(spark, sf_small).collect()}
     assert via_stream == direct and direct
+
+
+def test_window_lookup_reads_stream_table(spark, sf_small, tmp_path):
+    work = str(tmp_path / "job")
+    src = str(tmp_path / "trades-in")
+    trading.trades(spark, sf_small).coalesce(1).write.parquet(src)
+    jobs.tumbling_shares_job(read_table_stream(spark, src, "trades"), work)
+    cols = ["symbol", "window_start", "window_end", "total_shares", "trade_count"]
+    assert_same_rows(spark_rows(windows.window_state_lookup(spark, sf_small, keys=["VQX"], streaming_job_dir=work), cols),
+                     spark_rows(windows.window_state_lookup(spark, sf_small, keys=["VQX"]), cols), [0, 1])

@@ -88,10 +88,17 @@ def window_key_label(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_state_lookup(spark: SparkSession, root: str, keys: Sequence[str] = (), start_from=None,
-                        start_to=None, window_table: str | None = None) -> DataFrame:
-    """Windowed share totals of the given symbols within an optional start range,
-    read from the maintained window table when one is given."""
-    table = spark.read.parquet(window_table) if window_table else tumbling_shares_by_symbol(spark, root)
+                        start_to=None, window_table: str | None = None,
+                        streaming_job_dir: str | None = None) -> DataFrame:
+    """Windowed share totals of the given symbols within an optional start range, read
+    from the maintained window table (written, or kept by a running stream) when one is given."""
+    if streaming_job_dir:
+        from tidemark.streaming.jobs import tumbling_shares_result
+        table = tumbling_shares_result(spark, streaming_job_dir)
+    elif window_table:
+        table = spark.read.parquet(window_table)
+    else:
+        table = tumbling_shares_by_symbol(spark, root)
     return ops.window_lookup(table, "symbol", list(keys), start_from, start_to).select(
         "symbol", "window_start", "window_end", "total_shares", "trade_count")
 
