@@ -256,3 +256,17 @@ def test_window_lookup_reads_stream_table(spark, sf_small, tmp_path):
     cols = ["symbol", "window_start", "window_end", "total_shares", "trade_count"]
     assert_same_rows(spark_rows(windows.window_state_lookup(spark, sf_small, keys=["VQX"], streaming_job_dir=work), cols),
                      spark_rows(windows.window_state_lookup(spark, sf_small, keys=["VQX"]), cols), [0, 1])
+
+
+def test_record_audit_stream_adds_up(spark, sf_small, tmp_path):
+    folder, parts = _split_source(spark, sf_small, "topic_records", tmp_path)
+    work = str(tmp_path / "job")
+    _run_with_restart(spark, folder, parts[:4], "topic_records", lambda s: jobs.record_audit_job(s, work))
+    per_batch = jobs.record_audit_result(spark, work)
+    assert per_batch.select("batch_id").distinct().count() == 4
+    totals = {(r.topic, r.partition_id): (r.n, r.nk, r.t, r.rj) for r in per_batch.groupBy("topic", "partition_id")
+              .agg(F.sum("records").alias("n"), F.sum("null_keys").alias("nk"), F.sum("tombstones").alias("t"),
+                   F.sum("rejects").alias("rj")).collect()}
+    want = {(r.topic, r.partition_id): (r.records, r.null_keys, r.tombstones, r.rejects)
+            for r in topics.record_audit(spark, sf_small).collect()}
+    assert totals == want

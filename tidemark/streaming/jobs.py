@@ -772,3 +772,21 @@ def retail_fanout_keyed_job(purchases: DataFrame, work_dir: str, branches: Seque
         ctx.emit("rewards", batch.where(F.col("customer_id").isNotNull()).select(*REWARDS.fieldNames()))
 
     return run_stream(rewarded, work_dir, handle, name="retail_fanout_keyed", **run)
+
+
+# Audit of consumed records ------------------------------------------------------------------
+
+def record_audit_job(records: DataFrame, work_dir: str, **run) -> None:
+    """Append, for every micro-batch, one audit row per topic and partition (counts,
+    offset range, null keys, tombstones, undecodable payloads); records are not altered."""
+    from tidemark.plans.topics import audit
+
+    def handle(ctx: BatchContext, batch: DataFrame) -> None:
+        ctx.emit("audit", audit(batch).withColumn("batch_id", F.lit(ctx.batch_id).cast("long")))
+
+    return run_stream(records, work_dir, handle, name="record_audit", **run)
+
+
+def record_audit_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Audit rows of every batch so far."""
+    return read_output(spark, work_dir, "audit")
