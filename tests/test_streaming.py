@@ -270,3 +270,12 @@ def test_record_audit_stream_adds_up(spark, sf_small, tmp_path):
     want = {(r.topic, r.partition_id): (r.records, r.null_keys, r.tombstones, r.rejects)
             for r in topics.record_audit(spark, sf_small).collect()}
     assert totals == want
+
+
+def test_uppercase_copy_stream_once(spark, sf_small, tmp_path):
+    folder, parts = _split_source(spark, sf_small, "topic_records", tmp_path)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _run_with_restart(spark, folder, parts[:4], "topic_records", lambda s: jobs.uppercase_copy_job(s, out, ckpt))
+    got = {r.seq: r.rec_value for r in spark.read.parquet(out).collect()}
+    want = {r.seq: r.value for r in topics.uppercase_topic_copy(spark, sf_small).collect()}
+    assert got == want

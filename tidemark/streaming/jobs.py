@@ -790,3 +790,14 @@ def record_audit_job(records: DataFrame, work_dir: str, **run) -> None:
 def record_audit_result(spark: SparkSession, work_dir: str) -> DataFrame:
     """Audit rows of every batch so far."""
     return read_output(spark, work_dir, "audit")
+
+
+# Upper-cased topic copy ---------------------------------------------------------------------
+
+def uppercase_copy_job(records: DataFrame, out_dir: str, checkpoint: str, source_topic: str = "src-topic",
+                       target_topic: str = "out-topic", available_now: bool = True):
+    """Copy a plain-text topic to another topic with values upper-cased and keys kept,
+    through the file sink, whose log writes each record exactly once across restarts."""
+    copied = (records.where(F.col("topic") == F.lit(source_topic))
+              .select("seq", F.lit(target_topic).alias("topic"), "rec_key", F.upper("rec_value").alias("rec_value")))
+    return topics.write_topic_stream(copied, out_dir, checkpoint, available_now)
