@@ -147,3 +147,17 @@ def test_rekey_composite(spark):
     df = spark.createDataFrame([("c1", "S")], "customer_id string, symbol string")
     got = topic_src.rekey(df, F.concat_ws("|", "customer_id", "symbol")).first().rec_key
     assert got == "c1|S"
+
+
+def test_record_event_time_sources(spark):
+    # Made-up records: a readable trade, an unreadable one, and a ticker without a record time.
+    rows = [(1, "stock-transactions", 0, 1, "A", '{"transactionTimestamp":"Jun 2, 2025, 1:05:09 PM"}',
+             dt.datetime(2025, 6, 2, 14, 0)),
+            (2, "stock-transactions", 0, 2, "A", '{"symbol":"A"', dt.datetime(2025, 6, 2, 14, 0)),
+            (3, "stock-ticker", 0, 3, "A", '{"price":1.0}', None)]
+    df = spark.createDataFrame(rows, "seq long, topic string, partition_id int, rec_offset long, rec_key string, "
+                                     "rec_value string, rec_ts timestamp")
+    got = {r.seq: (r.time_source, r.event_ts) for r in topic_src.record_event_time(df).collect()}
+    assert got[1] == ("payload", dt.datetime(2025, 6, 2, 13, 5, 9))
+    assert got[2] == ("record", dt.datetime(2025, 6, 2, 14, 0))
+    assert got[3][0] == "ingest" and got[3][1] is not None

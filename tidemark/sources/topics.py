@@ -234,3 +234,14 @@ def write_topic_stream(records: DataFrame, path: str, checkpoint: str, available
         query.awaitTermination()
         return None
     return writer.start()
+
+
+def record_event_time(records: DataFrame, trade_topic: str = "stock-transactions") -> DataFrame:
+    """Give each raw record an event time and say where it came from: a trade's payload
+    time when readable, else the broker record time, else the time the job read it."""
+    payload = F.when((F.col("topic") == F.lit(trade_topic)) & is_json_object("rec_value"),
+                     parse_trade_time(F.from_json("rec_value", TRADE_PAYLOAD)["transactionTimestamp"]))
+    event = F.coalesce(payload, F.col("rec_ts"), F.current_timestamp())
+    source = (F.when(payload.isNotNull(), F.lit("payload"))
+              .when(F.col("rec_ts").isNotNull(), F.lit("record")).otherwise(F.lit("ingest")))
+    return records.withColumn("event_ts", event).withColumn("time_source", source)
