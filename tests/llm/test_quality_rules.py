@@ -39,7 +39,7 @@ def test_rules_name_what_failed(spark):
     docs = spark.createDataFrame([(1, prose), (2, prose.replace(" ", " ### ")), (3, prose.upper())],
                                  "doc_id long, text string")
     got = {r.doc_id: (r.kept, r.failed_rules) for r in apply_rules(docs).collect()}
-    assert got == {1: (True, []), 2: (False, ["symbols"]), 3: (False, ["shouting"])}
+    assert got == {1: (True, []), 2: (False, ["symbols"]), 3: (False, ["stop_words", "shouting"])}
     strict = apply_rules(docs, (Rule("long", "n_words", least=1000),)).collect()
     assert all(r.failed_rules == ["long"] for r in strict)
     assert all(r.failed_rules == [] for r in apply_rules(docs, ()).collect())

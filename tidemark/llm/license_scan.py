@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.words import split_words
+
 #: Phrases that name a license wherever they stand.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -35,15 +37,6 @@ NOTICES = {
                 "is hereby granted",
 }
 
-#: Lower-cases A-Z and turns every other ASCII byte that is no letter or digit into a blank.
-_WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
-
-
-def split_words(text: bytes) -> list[bytes]:
-    """Words of UTF-8 text: runs of letters, digits and non-ASCII characters, A-Z in lower case."""
-    return text.translate(_WORD_BYTES).split()
-
-
 def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
 

@@ -8,19 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 
-#: Frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the", "of", "and", "to", "in", "is", "that", "it", "for", "was", "on", "with", "as", "be", "by", "at", "this",
-    "le", "la", "les", "de", "des", "du", "et", "un", "une", "que", "qui", "dans", "pour", "sur", "par", "est",
-    "der", "die", "das", "und", "den", "von", "zu", "mit", "sich", "nicht", "ein", "eine", "ist", "im", "dem", "auf",
-    "el", "los", "las", "en", "y", "por", "con", "para", "una", "se", "del", "al", "su", "no", "lo", "como",
-)
+#: The most frequent function words of English, French, German and Spanish.
+STOP_WORDS = ("the", "of", "and", "to", "in", "is", "le", "la", "les", "de", "et", "un", "der", "die", "und", "den",
+              "von", "el", "los", "que", "en", "y")
+#: A stop word within a line or sentence, where it stands in lower case between blanks.
+_STOP_PATTERN = rf"[\x20\x09-\x0D](?:{'|'.join(STOP_WORDS)})(?=[\x20\x09-\x0D])"
 
 
 @dataclass(frozen=True)
@@ -37,8 +37,8 @@ class Rule:
 RULES = (
     Rule("word_length", "mean_word_length", least=2, most=15),
     Rule("symbols", "symbol_ratio", most=0.1),
-    Rule("stop_words", "stop_word_ratio", least=0.05),
-    Rule("repeated_lines", "dup_line_ratio", most=0.3),
+    Rule("stop_words", "stop_word_ratio", least=0.03),
+    Rule("repeated_lines", "dup_line_ratio", most=0.5),
     Rule("shouting", "shout_ratio", most=0.3),
 )
 
@@ -49,21 +49,36 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def repeated_words(words: Column, window: int = 3) -> Column:
-    """How many words lie in a window of ``window`` words that the array holds at least twice."""
-    starts = F.slice(words, 1, F.greatest(F.size(words) - (window - 1), F.lit(0)))
-    windows = F.transform(starts, lambda w, i: F.struct(
-        F.concat_ws(" ", w, *[F.get(words, i + k) for k in range(1, window)]).alias("text"), i.alias("at")))
+    """How many words lie in a window of ``window`` words that the array holds at least twice.
+
+    Windows are sorted by hash with their place in the low bits, equal neighbours are compared word by word. Most
+    texts repeat no window, which the number of distinct hashes tells before any sorting.
+    """
+    last = F.size(words) - window
+    starts = F.slice(words, 1, F.greatest(last + 1, F.lit(0)))
+    hashes = F.transform(starts, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, window)]))
+
+    def covered(hashes: Column, places: Column) -> Column:
+        marked = F.sort_array(F.transform(hashes, lambda h, i: h - F.pmod(h, places) + i))
+
+        def same(a: Column, b: Column) -> Column:
+            i, j = F.pmod(a, places).cast("int"), F.pmod(b, places).cast("int")
+            equal = [F.get(words, i + k) == F.get(words, j + k) for k in range(window)]
+            return F.coalesce((a - i == b - j) & reduce(and_, equal), F.lit(False))
+
+        def positions(marked: Column) -> Column:
+            twice = F.filter(marked, lambda m, i: same(m, F.get(marked, i - 1)) | same(m, F.get(marked, i + 1)))
+            return F.sort_array(F.transform(twice, lambda m: F.pmod(m, places).cast("int")))
 
-    def positions(ordered: Column) -> Column:
-        def same(w: Column, i: Column) -> Column:
-            return F.coalesce(w["text"] == F.get(ordered, i - 1)["text"], F.lit(False)) | F.coalesce(
-                w["text"] == F.get(ordered, i + 1)["text"], F.lit(False))
-        return F.sort_array(F.transform(F.filter(ordered, same), lambda w: w["at"]))
+        return F.aggregate(
+            _with(marked, positions), F.struct(F.lit(-window).alias("last"), F.lit(0).alias("n")),
+            lambda done, at: F.struct(at.alias("last"),
+                                      (done["n"] + F.least(F.lit(window), at - done["last"])).alias("n")),
+            lambda done: done["n"].cast("long"))
 
-    return _with(F.sort_array(windows), lambda ordered: F.aggregate(
-        positions(ordered), F.struct(F.lit(-window).alias("last"), F.lit(0).alias("n")),
-        lambda done, at: F.struct(at.alias("last"), (done["n"] + F.least(F.lit(window), at - done["last"])).alias("n")),
-        lambda done: done["n"].cast("long")))
+    room = F.pow(F.lit(2), F.length(F.bin(last + 1))).cast("long")
+    return _with(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), _with(room, lambda p: covered(h, p)))
+                 .otherwise(F.lit(0).cast("long")))
 
 
 def statistics(text: Column) -> Column:
@@ -76,7 +91,7 @@ def statistics(text: Column) -> Column:
         chars = F.length(F.array_join(words, ""))
         symbols = F.length(F.regexp_replace(pair["text"], r"[^#*$%&|<>]+", ""))
         dup = F.size(lines) - F.size(F.array_distinct(lines))
-        stop = F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS)))
+        stop = F.regexp_count(pair["text"], F.lit(_STOP_PATTERN))
         shout = F.length(F.regexp_replace(pair["text"], r"[^\p{Lu}]+", ""))
         ratio = lambda a, b: F.coalesce(F.try_divide(a.cast("double"), b), F.lit(0.0))
         return F.struct(
