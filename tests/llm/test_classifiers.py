@@ -8,7 +8,7 @@ from tidemark.llm.language_id import fit_languages, identify_languages
 from tidemark.llm.toxicity import fit_toxicity, rising_curve, score_toxicity, segments
 
 SYLLABLES = {"xx": ["ka", "ro", "mi", "tu"], "yy": ["sche", "ung", "ber", "ach"], "zz": ["éau", "oi", "que", "là"]}
-ODD = [(-1, None), (-2, ""), (-3, " \n1234 !!"), (-4, "漢字かな"), (-5, "karomitu " * 30_000), (-5, "karomitu")]
+ODD = [(-1, None), (-2, ""), (-3, " \n1234 !!"), (-4, "漢字かな混じり文 " * 20), (-5, "karomitu " * 30_000), (-5, "karomitu")]
 
 
 def make(rng, lang, n, extra=()):

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_id, lexicon_bpe, license_scan, quality_rules, source_mix, toxicity
+from tidemark.llm import (language_id, lexicon_bpe, license_scan, lsh_forest, quality_rules, source_mix, toxicity,
+                          warc)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -60,3 +61,15 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language_id.fit_languages(docs.where(_fold(4) != 2))
     found = language_id.identify_languages(docs, model)
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group of near duplicates of each document, and whether it is the one to keep."""
+    return lsh_forest.near_duplicates(spark, _table(spark, sf_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archives all pages and returns what reading the archives back gives for each."""
+    files = warc.write_archives(spark, _table(spark, sf_dir, "pages"))
+    return warc.read_archives(files).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
