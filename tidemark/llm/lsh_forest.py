@@ -30,6 +30,8 @@ LEAST_DEPTH = 3
 DEPTH = 8
 #: Neighbours looked at on each side.
 NEIGHBOURS = 4
+#: Orders whose direct neighbours are compared first.
+EARLY_ORDERS = 12
 #: Agreement of signatures that is 4.5 standard deviations below the threshold.
 SUPPORT = 0.57
 #: Shingles in a block of a group.
@@ -90,8 +92,8 @@ def _supported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
 
 
-def candidates(classes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Pairs (``a`` < ``b``) that are neighbours in some order and whose signatures agree enough.
+def neighbours(classes: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
+    """Pairs (``a`` < ``b``) that are neighbours in some order; ``close`` if next to each other in an early one.
 
     ``classes`` has ``doc_id``, ``n_shingles`` and ``signature``, one row for each distinct set.
     """
@@ -101,13 +103,18 @@ def candidates(classes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     path = F.substring(F.col("ring"), F.col("order") * (2 * LEAST_DEPTH) + 1, F.lit(2 * DEPTH))
     orders = orders.select("order", "doc_id", "n_shingles", path.alias("path"))
     region = Window.partitionBy("order", F.substring("path", 1, 2 * LEAST_DEPTH)).orderBy("path", "n_shingles", "doc_id")
-    after = [F.lead(F.struct("doc_id", "n_shingles"), k).over(region) for k in range(1, neighbours + 1)]
-    near = (orders.select("doc_id", "n_shingles", F.array(*after).alias("after"))
+    after = [F.lead(F.struct("doc_id", "n_shingles"), k).over(region) for k in range(1, count + 1)]
+    near = (orders.select("order", "doc_id", "n_shingles", F.array(*after).alias("after"))
             .where(F.get("after", F.lit(0)).isNotNull())
-            .select("doc_id", "n_shingles", F.explode("after").alias("other")).where("other is not null"))
+            .select("order", "doc_id", "n_shingles", F.posexplode("after").alias("k", "other")).where("other is not null"))
     ratio = F.least("n_shingles", "other.n_shingles") >= SIMILARITY * F.greatest("n_shingles", "other.n_shingles")
-    pairs = near.where(ratio).select(F.least("doc_id", "other.doc_id").alias("a"),
-                                     F.greatest("doc_id", "other.doc_id").alias("b")).distinct()
+    return near.where(ratio).groupBy(F.least("doc_id", "other.doc_id").alias("a"),
+                                     F.greatest("doc_id", "other.doc_id").alias("b")).agg(
+        F.max((F.col("k") == 0) & (F.col("order") < EARLY_ORDERS)).alias("close"))
+
+
+def supported(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose whole signatures agree enough."""
     left = classes.select(F.col("doc_id").alias("a"), F.col("signature").alias("sa"))
     right = classes.select(F.col("doc_id").alias("b"), F.col("signature").alias("sb"))
     kind = classes.schema["doc_id"].dataType.simpleString()
@@ -115,6 +122,21 @@ def candidates(classes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
             .mapInArrow(_supported, f"a {kind}, b {kind}"))
 
 
+def groups_of(spark: SparkSession, classes: DataFrame) -> DataFrame:
+    """Groups (``doc_id``, ``root``) that hold every supported pair of neighbours.
+
+    Close neighbours join most copies already; of the other pairs only those between two groups are looked at.
+    """
+    pairs = materialize(spark, neighbours(classes), "near-pairs")
+    links = materialize(spark, supported(pairs.where("close"), classes), "near-close")
+    known = components(spark, links, "near-close")
+    for side in "ab":
+        own = known.select(F.col("doc_id").alias(side), F.col("root").alias(f"root_{side}"))
+        pairs = pairs.join(own, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
+    apart = pairs.where("not close and root_a != root_b").select("a", "b")
+    return components(spark, links.union(supported(apart, classes)), "near-groups")
+
+
 def components(spark: SparkSession, links: DataFrame, name: str) -> DataFrame:
     """Connected components of ``links`` (``a``, ``b``): ``doc_id`` and ``root``, the smallest id of each.
 
@@ -216,6 +238,21 @@ def _large_groups(spark: SparkSession, members: DataFrame) -> DataFrame:
     return first.union(_exact_links(members, rest))
 
 
+def _with_texts(spark: SparkSession, docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Join the texts of the members, a small part of all documents.
+
+    Spark's own Bloom filter keeps the other texts out of the shuffle; here it is used whatever the size of the scan.
+    """
+    name = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1b")
+    try:
+        texts = docs.join(members.where("blocks > 0"), "doc_id").dropDuplicates(["doc_id"])
+        return materialize(spark, texts, "near-texts")
+    finally:
+        spark.conf.set(name, before)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -229,11 +266,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, block_shingles: int =
     first = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     classes = materialize(spark, sketches.join(first, ["set_key", "doc_id"], "left_semi")
                           .dropDuplicates(["set_key"]), "near-classes")
-    groups = components(spark, candidates(classes), "near-groups").withColumnRenamed("root", "cluster")
+    groups = groups_of(spark, classes).withColumnRenamed("root", "cluster")
     groups = materialize(spark, groups.join(classes.select("doc_id", "n_shingles"), "doc_id"), "near-groups")
     blocks = groups.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
     members = groups.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    members = materialize(spark, docs.join(members, "doc_id").dropDuplicates(["doc_id"]), "near-members")
+    members = _with_texts(spark, docs, materialize(spark, members, "near-members"))
     links = _exact_links(members.where("blocks = 1"))
     large = members.where("blocks > 1")
     if not large.isEmpty():
