@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import materialize
 from tidemark.llm.words import split_words
 
 #: Weight of the prior, in documents.
@@ -156,7 +157,8 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     Counts cover all labelled rows and are summed by Spark. Only the significant toxic words and a curve of a few
     dozen points come back. Without any toxic row, every text scores 0.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    rows = materialize(labelled.sparkSession, labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
+                       .where("toxic in (0, 1)"), "toxicity-labelled")
     sizes = {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic:
