@@ -42,6 +42,9 @@ def approx_top_by_industry(trades: DataFrame, n: int = 3, eps: float = 0.001) ->
     k = math.ceil(1.0 / eps)
     base = trades.where(F.col("symbol").isNotNull()).select(
         "symbol", "seq", "industry", F.col("shares").cast("long").alias("volume"))
+    # A symbol belongs to the industry of its first record, for good; one without any there isn't ranked.
+    first = base.groupBy("symbol").agg(F.min(F.struct("seq", "industry"))["industry"].alias("industry"))
+    base = base.drop("industry").join(first.where("industry is not null"), "symbol")
 
     def summarise(batches):
         acc = None

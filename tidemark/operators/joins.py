@@ -15,8 +15,8 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
                 right_order: str, value_cols: Sequence[str], out: str = "_asof",
                 rows_per_block: int | None = None,
                 bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
-    """Attach to each left row the right row with the same ``key`` that is latest in
-    (``right_time``, ``right_order``) among those at or before ``left_time``.
+    """Attach to each left row the right row with the same ``key`` and the highest
+    ``right_order`` among those whose ``right_time`` is at or before ``left_time``.
 
     Both sides are unioned and scanned in time order per key as a blocked
     prefix scan, so neither side is broadcast and a hot key is split by time.
@@ -36,8 +36,9 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
                    F.struct(*value_cols).alias("_val")))
     kwargs = {"rows_per_block": rows_per_block} if rows_per_block else {}
     scanned = running_aggregates(lhs.unionByName(rhs), ["_k"], ["_t", "_kind", "_o"],
-                                 [Running("_val", "last", out)], bounds=bounds, **kwargs)
-    matched = F.when(F.col("_k").isNotNull(), F.col(out))
+                                 [Running(F.when(F.col("_kind") == 0, F.struct("_o", "_val")), "max", out)],
+                                 bounds=bounds, **kwargs)
+    matched = F.when(F.col("_k").isNotNull(), F.col(out)["_val"])
     return scanned.where(F.col("_kind") == 1).select("_row.*", matched.alias(out))
 
 

@@ -12,9 +12,11 @@ from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark.operators.prefix import Running, running_aggregates
 from tidemark.operators.windows import seconds, with_event_time, with_stream_time, TRADE_KEY
@@ -44,31 +46,29 @@ def keyed_stateful_map(df: DataFrame, keys: Sequence[str], order_cols: Sequence[
     keys = list(keys)
     parts = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartition(parts, *keys).sortWithinPartitions(*keys, *order_cols)
-    names = schema.fieldNames()
+    arrow = to_arrow_schema(schema)
 
     def run(batches):
         current_key = None
         state = None
         started = False
-        for pdf in batches:
+        for batch in batches:
             out: list[dict] = []
-            key_values = [pdf[k].tolist() for k in keys]
-            records = pdf.to_dict("records")
-            for i, row in enumerate(records):
-                key = tuple(_clean(v[i]) for v in key_values)
+            for row in batch.to_pylist():
+                key = tuple(row[k] for k in keys)
                 if not started or key != current_key:
                     if started:
                         out.extend(logic.finish(state, current_key))
                     current_key, state, started = key, logic.start(key), True
-                out.extend(logic.process(state, key, {k: _clean(v) for k, v in row.items()}))
+                out.extend(logic.process(state, key, row))
             if out:
-                yield frame(out, schema)
+                yield pa.RecordBatch.from_pylist(out, arrow)
         if started:
             tail = list(logic.finish(state, current_key))
             if tail:
-                yield frame(tail, schema)
+                yield pa.RecordBatch.from_pylist(tail, arrow)
 
-    return ordered.mapInPandas(run, schema)
+    return ordered.mapInArrow(run, schema)
 
 
 _NULLABLE = {T.LongType: "Int64", T.IntegerType: "Int32", T.ShortType: "Int16", T.BooleanType: "boolean"}
@@ -84,17 +84,6 @@ def frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame(data, columns=schema.fieldNames())
 
 
-def _clean(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v.item() if hasattr(v, "item") else v
-
-
 class _GraceSessions(KeyedLogic):
     """Session merging as a live windowing job does it, dropping records whose merged
     session already closed more than the grace period before the stream time."""

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BLOCK = 4_000_000
+LEAST_RANGES = 8
 
 _BLOCK = "_block"
 _GROUP = "_group"
@@ -41,14 +42,18 @@ class Running:
 
 
 def order_bounds(values: DataFrame) -> tuple[int | None, int | None, int]:
-    """(lowest, highest, row count) of the single numeric column of ``values``.
+    """(1st percentile, 99th percentile, row count) of the single numeric column of ``values``.
+
+    The few rows beyond them fall into further ranges, so one stray value far from
+    all others doesn't widen the ranges that hold the rest.
 
     Pass a cheap projection of a raw table (one pruned column, no shuffle) to
     size the ranges of a scan over data derived from it.
     """
     col = values.columns[0]
-    row = values.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    return row["lo"], row["hi"], row["n"]
+    row = values.agg(F.percentile_approx(col, [0.01, 0.99], 1000).alias("span"), F.count(F.lit(1)).alias("n")).first()
+    lo, hi = row["span"] or (None, None)
+    return lo, hi, row["n"]
 
 
 def add_order_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
@@ -62,9 +67,7 @@ def add_order_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAUL
     ranges. Ranges are deterministic, so a recomputed task assigns the same
     blocks.
     """
-    lo, width, blocks = block_plan(df, order_col, rows_per_block, bounds)
-    if blocks == 1:
-        return df.withColumn(_BLOCK, F.lit(0).cast("long"))
+    lo, width, _ = block_plan(df, order_col, rows_per_block, bounds)
     block = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
     return df.withColumn(_BLOCK, F.coalesce(block, F.lit(-1).cast("long")))
 
@@ -76,7 +79,7 @@ def block_plan(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS
     lo, hi, n = bounds if bounds is not None else order_bounds(df.select(order_col))
     if lo is None or not n:
         return 0, 1, 1
-    blocks = max(1, math.ceil(n / max(1, rows_per_block)))
+    blocks = max(LEAST_RANGES, math.ceil(n / max(1, rows_per_block)))
     width = max(1, math.ceil((hi - lo + 1) / blocks))
     return lo, width, blocks
 
@@ -128,8 +131,6 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_cols: Sequence[
     lead = order_cols[0]
     if bounds is None:
         bounds = order_bounds(df.select(lead))
-    if block_plan(df, lead, rows_per_block, bounds)[2] == 1:
-        return _single_range(df, keys, order_cols, specs)
     group = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     staged = df.withColumn(_GROUP, group)
     for i, spec in enumerate(specs):
@@ -159,19 +160,6 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_cols: Sequence[
     return out.drop(*drop)
 
 
-def _single_range(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
-                  specs: Sequence[Running]) -> DataFrame:
-    """The whole input fits one range: one window per key does the scan."""
-    out = df
-    for spec in specs:
-        value = F.col(spec.value) if isinstance(spec.value, str) else spec.value
-        end = Window.currentRow if spec.include_current else -1
-        w = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-        w = w.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
-        out = out.withColumn(spec.out, _window_agg(spec.how, value).over(w))
-    return out
-
-
 def running_aggregate(df: DataFrame, keys: Sequence[str], order_col: str | Sequence[str], value: str | Column,
                       how: str, out_col: str, include_current: bool = True,
                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,

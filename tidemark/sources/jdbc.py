@@ -20,7 +20,10 @@ IMPORT_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
 def read_jdbc_range(spark: SparkSession, url: str, table: str, id_col: str, lower_exclusive: int | None,
                     upper_inclusive: int, partitions: int = 8, properties: dict | None = None) -> DataFrame:
-    """Read ``lower < id <= upper`` from a database table, split into id ranges read in parallel."""
+    """Read ``lower < id <= upper`` from a database table, split into id ranges read in parallel.
+
+    Without a lower mark every row up to ``upper`` is read. The bounds given to the reader only set the ranges' width.
+    """
     lower = (lower_exclusive if lower_exclusive is not None else -1) + 1
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for key, value in (properties or {}).items():
@@ -29,7 +32,8 @@ def read_jdbc_range(spark: SparkSession, url: str, table: str, id_col: str, lowe
         reader = (reader.option("partitionColumn", id_col).option("lowerBound", str(lower))
                   .option("upperBound", str(upper_inclusive + 1)).option("numPartitions", str(partitions)))
     df = reader.load()
-    return df.where((F.col(id_col) >= lower) & (F.col(id_col) <= upper_inclusive))
+    wanted = df.where(F.col(id_col) <= upper_inclusive)
+    return wanted if lower_exclusive is None else wanted.where(F.col(id_col) > lower_exclusive)
 
 
 def zone_offset_text(local_ts: str | Column, zone: str) -> Column:

@@ -66,6 +66,10 @@ SHARE_VOLUME_PAYLOAD = T.StructType([
 
 IMPORTED_TRADE_PAYLOAD = T.StructType([T.StructField("transactionTimestamp", T.StringType())])
 
+# What the two time formats look like; the parser alone would take looser texts.
+TRADE_TIME_SHAPE = r"^[A-Z][a-z]{2} [1-9]\d?, \d{4}, (1[0-2]|[1-9]):\d{2}:\d{2} [AP]M$"
+IMPORT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}(Z|[+-]\d{4})$"
+
 QUARANTINE_COLUMNS = ["seq", "topic", "partition_id", "rec_offset", "rec_value"]
 
 # JSON written by the jobs states instants in UTC, whatever the session's zone.
@@ -78,9 +82,16 @@ def topic(records: DataFrame, name: str) -> DataFrame:
 
 
 def is_json_object(value: str | Column) -> Column:
-    """True when the text parses as a JSON object; false for empty text, arrays and scalars."""
+    """True when the whole text is one JSON object; false for empty text, arrays and scalars.
+
+    Spark's parsers stop at the end of the first value. Inside brackets, and inside an
+    object, text after it breaks the parse, so trailing text and second objects are refused.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.json_object_keys(v).isNotNull()
+    listed = F.concat(F.lit("["), v, F.lit("]"))
+    return (F.json_object_keys(v).isNotNull() & F.coalesce(F.json_array_length(listed) == 1, F.lit(False))
+            & F.try_parse_json(listed).isNotNull()
+            & F.try_parse_json(F.concat(F.lit('{"w":'), v, F.lit("}"))).isNotNull())
 
 
 def _split(records: DataFrame, good: Column) -> tuple[DataFrame, DataFrame]:
@@ -94,7 +105,8 @@ def _split(records: DataFrame, good: Column) -> tuple[DataFrame, DataFrame]:
 def parse_trade_time(text: str | Column) -> Column:
     """Read ``Jun 2, 2025, 1:05:09 PM`` as a UTC time; null when the text does not match."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit(TRADE_TIME_FORMAT + " Z"))
+    return F.when(t.rlike(TRADE_TIME_SHAPE),
+                  F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit(TRADE_TIME_FORMAT + " Z")))
 
 
 def format_trade_time(ts: str | Column) -> Column:
@@ -170,7 +182,7 @@ def decode_clicks(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def parse_import_time(text: str | Column) -> Column:
     """Read ``2025-06-02T10:00:00.000-0400`` (or a 'Z' offset) as an instant; null when unreadable."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(t, F.lit(IMPORT_TIME_FORMAT))
+    return F.when(t.rlike(IMPORT_TIME_SHAPE), F.try_to_timestamp(t, F.lit(IMPORT_TIME_FORMAT)))
 
 
 def import_timestamps(records: DataFrame) -> DataFrame:
