@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import materialize
+from tidemark.llm.storage import bloom_filters, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -239,18 +239,9 @@ def _large_groups(spark: SparkSession, members: DataFrame) -> DataFrame:
 
 
 def _with_texts(spark: SparkSession, docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Join the texts of the members, a small part of all documents.
-
-    Spark's own Bloom filter keeps the other texts out of the shuffle; here it is used whatever the size of the scan.
-    """
-    name = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "1b")
-    try:
-        texts = docs.join(members.where("blocks > 0"), "doc_id").dropDuplicates(["doc_id"])
-        return materialize(spark, texts, "near-texts")
-    finally:
-        spark.conf.set(name, before)
+    """Join the texts of the members, a small part of all documents."""
+    with bloom_filters(spark):
+        return materialize(spark, docs.join(members.where("blocks > 0"), "doc_id").dropDuplicates(["doc_id"]), "near-texts")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:

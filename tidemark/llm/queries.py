@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (language_id, lexicon_bpe, license_scan, lsh_forest, quality_rules, source_mix, toxicity,
                           warc)
+from tidemark.llm.storage import bloom_filters
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -34,9 +35,10 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
-    """Learnt from the labelled documents outside fold 1 of 3."""
-    labels = _table(spark, sf_dir, "labels").where(_fold(3) != 1).select("doc_id", "toxic").distinct()
-    return toxicity.fit_toxicity(_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    """Learnt from the labelled documents outside fold 1 of 3; a label given twice counts twice."""
+    labels = _table(spark, sf_dir, "labels").where(_fold(3) != 1).select("doc_id", "toxic")
+    with bloom_filters(spark):
+        return toxicity.fit_toxicity(_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

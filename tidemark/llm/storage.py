@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,21 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def bloom_filters(spark: SparkSession) -> Iterator[None]:
+    """While this is open, joins with a few selected rows keep the other rows out of the shuffle.
+
+    Spark does so by its own Bloom filter, by default only for scans of many gigabytes.
+    """
+    name = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1b")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder or file named by URI or by plain path."""
     return fs.FileSystem.from_uri(uri)
