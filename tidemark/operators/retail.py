@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalar import amount, customer_name, mask_card, ntz_micros, points
@@ -26,6 +26,14 @@ def masked(purchases: DataFrame) -> DataFrame:
     return purchases.withColumn("card_number", mask_card("card_number")).select(*PURCHASE_COLUMNS)
 
 
+def is_large(minimum: float = LARGE_PURCHASE_MINIMUM) -> Column:
+    return amount() > F.lit(float(minimum))
+
+
+def is_watched(employee: str = WATCHED_EMPLOYEE) -> Column:
+    return F.lower(F.col("employee_id")) == F.lower(F.lit(employee))
+
+
 def purchase_patterns(purchases: DataFrame) -> DataFrame:
     """Zip code, item, time and amount of each purchase."""
     return purchases.select("seq", "zip_code", "item", F.col("ts").alias("purchase_ts"),
@@ -41,15 +49,14 @@ def purchase_rewards(purchases: DataFrame) -> DataFrame:
 
 def large_purchases(purchases: DataFrame, minimum: float = LARGE_PURCHASE_MINIMUM) -> DataFrame:
     """Purchases whose amount is strictly above ``minimum``, with the card masked."""
-    return (purchases.withColumn("amount", amount())
-            .where(F.col("amount") > F.lit(float(minimum)))
+    return (purchases.where(is_large(minimum)).withColumn("amount", amount())
             .select("seq", "customer_id", "item", "department", "quantity", "price", "amount", "ts",
                     mask_card("card_number").alias("card_number")))
 
 
 def security_alerts(purchases: DataFrame, employee: str = WATCHED_EMPLOYEE) -> DataFrame:
     """Purchases handled by ``employee``: whole-string match ignoring case, no trimming."""
-    return (purchases.where(F.lower(F.col("employee_id")) == F.lower(F.lit(employee)))
+    return (purchases.where(is_watched(employee))
             .select("seq", "employee_id", F.col("ts").alias("purchase_ts"), "item", "store_id", "customer_id"))
 
 
@@ -121,3 +128,65 @@ def correlated_purchases(purchases: DataFrame, window_minutes: float = 20.0,
         F.col("b.ts").alias("purchase_ts1"), F.col("k.ts").alias("purchase_ts2"),
         F.array_compact(F.array(F.col("b.item"), F.col("k.item"))).alias("items"),
         (F.col("b._amount") + F.col("k._amount")).alias("total_amount"))
+
+
+def department_affinity(purchases: DataFrame, window_minutes: float = 20.0) -> DataFrame:
+    """For each two departments, the purchases of one customer in both at most ``window_minutes``
+    apart, bound included: ``purchase_pairs`` counts every combination, ``customers`` who made one.
+
+    Pairs are counted, not formed. Time is cut into spans as long as the window: two purchases
+    in one span always match, so their numbers are multiplied. For a purchase in the next span,
+    moved back by the window, a running count finds the earlier ones it still reaches.
+    """
+    width = int(window_minutes * 60 * 1_000_000)
+    us = ntz_micros("ts")
+    bought = (purchases.where("customer_id is not null and department is not null and ts is not null")
+              .select("customer_id", F.lower("department").alias("a"), us.alias("us"),
+                      (us - F.pmod(us, F.lit(width))).alias("span"))
+              .groupBy("customer_id", "span", "a", "us").agg(F.count(F.lit(1)).alias("n")))
+    totals = bought.groupBy("customer_id", "span", "a").agg(F.sum("n").alias("n"))
+    within = (totals.join(totals.select("customer_id", "span", F.col("a").alias("b"), F.col("n").alias("m")),
+                          ["customer_id", "span"]).where("a < b")
+              .select("customer_id", "a", "b", (F.col("n") * F.col("m")).alias("pairs")))
+
+    later = bought.select("customer_id", (F.col("span") - width).alias("span"), F.col("a").alias("b"),
+                          (F.col("us") - width).alias("us"), F.col("n").alias("m"))
+    present = totals.select("customer_id", (F.col("span") - width).alias("span"), F.col("a").alias("b"))
+    asked = bought.join(present, ["customer_id", "span"]).where("a != b")
+    so_far = Window.partitionBy("customer_id", "span", "b").orderBy("us").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    across = (asked.unionByName(later, allowMissingColumns=True).withColumn("reached", F.sum("m").over(so_far))
+              .where("a is not null and reached > 0")
+              .select("customer_id", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+                      (F.col("n") * F.col("reached")).alias("pairs")))
+    return (within.unionByName(across).groupBy("customer_id", "a", "b").agg(F.sum("pairs").alias("pairs"))
+            .groupBy(F.col("a").alias("department_a"), F.col("b").alias("department_b"))
+            .agg(F.sum("pairs").alias("purchase_pairs"), F.count(F.lit(1)).alias("customers")))
+
+
+def audit_outputs(archive: DataFrame, outputs: dict[str, DataFrame]) -> DataFrame:
+    """Per purchase date and output, the rows that belong there by the output's rule against those it holds.
+
+    Rows are matched by ``seq``. Output rows whose seq the archive lacks count as extra rows of the null date.
+    """
+    route = route_column("department", DEFAULT_BRANCHES)
+    rules = {"patterns": F.lit(True), "rewards": F.lit(True), "large_purchases": is_large(),
+             "security_alerts": is_watched(), **{b: route.eqNullSafe(F.lit(b)) for b in DEFAULT_BRANCHES}}
+    names = list(outputs)
+    rows = archive.select("seq", F.to_date("ts").alias("batch_date"), F.lit(1).alias("archived"), *[
+        F.coalesce(rules[n], F.lit(False)).cast("int").alias(f"due_{n}") for n in names])
+    for name, df in outputs.items():
+        rows = rows.unionByName(df.select("seq", F.lit(1).alias(f"has_{name}")), allowMissingColumns=True)
+    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in
+              ["archived", *[f"{kind}_{n}" for n in names for kind in ("due", "has")]]]
+    by_seq = rows.groupBy("seq").agg(F.max("batch_date").alias("batch_date"), *counts)
+    each = by_seq.select("batch_date", "archived", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("output"), F.col(f"due_{n}").alias("due"), F.col(f"has_{n}").alias("has"))
+        for n in names])).alias("o")).select("batch_date", "archived", "o.*")
+    zero = F.lit(0).cast("long")
+    return (each.groupBy("batch_date", "output")
+            .agg(F.sum("archived").alias("archive_rows"), F.sum("due").alias("expected_rows"),
+                 F.sum("has").alias("output_rows"),
+                 F.sum(F.greatest(F.col("due") - F.col("has"), zero)).alias("missing_rows"),
+                 F.sum(F.greatest(F.col("has") - F.col("due"), zero)).alias("extra_rows"))
+            .withColumn("reconciled", (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0)))

@@ -18,6 +18,8 @@ from tidemark.functions.scalar import col_of, utc_wall_clock
 from tidemark.operators.prefix import running_aggregate
 
 TRADE_KEY = ("customer_id", "symbol", "industry")
+# Length of the time ranges in which sessions are built before those at the edges are merged.
+SESSION_RANGE_S = 3600.0
 
 
 def seconds(x: float) -> int:
@@ -85,18 +87,28 @@ def hopping_counts(trades: DataFrame, size_s: float = 20.0, advance_s: float = 5
 
 
 def sessions(df: DataFrame, keys: Sequence[str], gap_s: float, event_col: str = "event_ts",
-             aggs: Sequence[Column] = ()) -> DataFrame:
+             totals: dict[str, Column] | None = None, range_s: float = SESSION_RANGE_S) -> DataFrame:
     """Sessions per key: rows at most ``gap_s`` apart (gap included) in event time share one.
 
-    Spark's session windows merge partial sessions inside each task before the
-    shuffle, so a hot key sends few rows. The reported end is the last event,
-    not the last event plus the gap.
+    Sessions are first built within ranges of time, so a key with very many rows is spread
+    over tasks. Only those within the gap of a range's edge are then merged per key. The
+    reported end is the last event, not the last event plus the gap. ``totals`` are summed.
     """
-    gap = f"{seconds(gap_s)} microseconds"
-    grouped = df.groupBy(*keys, F.session_window(event_col, gap).alias("_s"))
-    return (grouped.agg(F.min(event_col).alias("session_start"), F.max(event_col).alias("session_end"),
-                        F.count(F.lit(1)).alias("trade_count"), *aggs)
-            .drop("_s"))
+    gap, width = seconds(gap_s), seconds(max(range_s, 100 * gap_s))
+    us = F.unix_micros(event_col)
+    parts = (df.withColumn("_range", us - F.pmod(us, F.lit(width)))
+             .groupBy(*keys, "_range", F.session_window(event_col, f"{gap} microseconds").alias("_s"))
+             .agg(F.min(event_col).alias("session_start"), F.max(event_col).alias("session_end"),
+                  F.count(F.lit(1)).alias("trade_count"), *[F.sum(c).alias(n) for n, c in (totals or {}).items()])
+             .drop("_s"))
+    start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
+    inside = (start - F.col("_range") > gap) & (F.col("_range") + width - end > gap)
+    reach = F.make_interval(secs=((end - start + gap) / F.lit(1_000_000)).cast("decimal(18,6)"))
+    return (parts.withColumn("_range", F.when(inside, F.col("_range"))).withColumn("_reach", reach)
+            .groupBy(*keys, "_range", F.session_window("session_start", F.col("_reach")).alias("_s"))
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 *[F.sum(n).alias(n) for n in ("trade_count", *(totals or {}))])
+            .drop("_range", "_s"))
 
 
 def session_counts(trades: DataFrame, gap_s: float = 10.0, keys: Sequence[str] = TRADE_KEY) -> DataFrame:
@@ -107,9 +119,9 @@ def session_counts(trades: DataFrame, gap_s: float = 10.0, keys: Sequence[str] =
 def customer_session_spend(trades: DataFrame, gap_s: float = 5.0) -> DataFrame:
     """Per customer session: total shares, total price paid and the share-weighted average price."""
     staged = with_event_time(trades.where(F.col("customer_id").isNotNull()))
-    out = sessions(staged, ["customer_id"], gap_s, aggs=[
-        F.sum(F.col("shares").cast("long")).alias("total_shares"),
-        F.sum(F.col("shares").cast("double") * F.col("share_price")).alias("total_price")])
+    out = sessions(staged, ["customer_id"], gap_s, totals={
+        "total_shares": F.col("shares").cast("long"),
+        "total_price": F.col("shares").cast("double") * F.col("share_price")})
     avg = F.when(F.col("total_shares") != 0, F.col("total_price") / F.col("total_shares"))
     return out.select("customer_id", "session_start", "session_end", "total_shares", "total_price",
                       avg.alias("average_price"), "trade_count")
@@ -128,6 +140,19 @@ def tumbling_share_totals(trades: DataFrame, size_s: float = 3.0, grace_s: float
                  F.count(F.lit(1)).alias("trade_count")))
 
 
+def late_corrections(trades: DataFrame, size_s: float = 3.0, grace_s: float = 2.0, bounds=None) -> DataFrame:
+    """Per symbol and tumbling window that lost late trades: its live total, what it lost and the complete total."""
+    late, shares = F.col("is_late"), F.coalesce(F.col("shares").cast("long"), F.lit(0))
+    return (late_flags(trades, size_s, grace_s, bounds=bounds).where("symbol is not null")
+            .groupBy("symbol", "window_start", "window_end")
+            .agg(F.sum(F.when(~late, shares).otherwise(0)).alias("live_shares"),
+                 F.count(F.when(~late, 1)).alias("live_trades"),
+                 F.sum(F.when(late, shares).otherwise(0)).alias("late_shares"),
+                 F.count(F.when(late, 1)).alias("late_trades"))
+            .where("late_trades > 0")
+            .withColumn("corrected_shares", F.col("live_shares") + F.col("late_shares")))
+
+
 def iso_instant(ts: str | Column) -> Column:
     """ISO-8601 UTC text, ``yyyy-MM-ddTHH:mm:ssZ``, with a 3- or 6-digit fraction only when non-zero."""
     wall = utc_wall_clock(ts)

@@ -21,7 +21,7 @@ def clicks(spark: SparkSession, root: str) -> DataFrame:
 
 def click_trade_cogroup(spark: SparkSession, root: str, interval_s: float = 3.0) -> DataFrame:
     """Each symbol's clicks and trades per time bucket, as two lists in rising seq."""
-    return cogroup_buckets(clicks(spark, root), trades(spark, root), "symbol", "ts", interval_s,
+    return cogroup_buckets(clicks(spark, root), trades(spark, root, ["symbol", *TRADE_FIELDS]), "symbol", "ts", interval_s,
                            CLICK_FIELDS, TRADE_FIELDS, "clicks", "trades")
 
 
@@ -33,7 +33,7 @@ def run_click_trade_cogroup(spark: SparkSession, root: str, out_dir: str, interv
 
 def tagged_click_trade_union(spark: SparkSession, root: str) -> DataFrame:
     """Clicks and trades merged into one keyed stream, each row carrying one of them."""
-    return tagged_union(clicks(spark, root), trades(spark, root), "symbol", "click", "trade",
+    return tagged_union(clicks(spark, root), trades(spark, root, ["symbol", *TRADE_FIELDS]), "symbol", "click", "trade",
                         ["ts", "page_link"], TRADE_FIELDS[1:], "click", "trade")
 
 

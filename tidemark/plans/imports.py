@@ -48,14 +48,35 @@ def run_import_with_totals(spark: SparkSession, source: DataFrame, work_dir: str
     per-symbol totals; returns the totals after the run."""
     totals_root = f"{work_dir}/totals"
     before = jdbc.read_mark(spark, f"{work_dir}/state")
-    new_rows = jdbc.run_incremental_import(spark, source, f"{work_dir}/records", f"{work_dir}/state", zone)
-    after = jdbc.read_mark(spark, f"{work_dir}/state")
     previous = None if before is None else spark.read.parquet(f"{totals_root}/upto={before}")
-    if after == before:
-        return previous
-    merged = merge_totals(previous, imported_totals(new_rows))
-    merged.write.mode("overwrite").parquet(f"{totals_root}/upto={after}")
-    return spark.read.parquet(f"{totals_root}/upto={after}")
+
+    def add_totals(new_rows: DataFrame, upto: int) -> None:
+        merge_totals(previous, imported_totals(new_rows)).write.mode("overwrite").parquet(f"{totals_root}/upto={upto}")
+
+    rows = jdbc.run_incremental_import(spark, source, f"{work_dir}/records", f"{work_dir}/state", zone, add_totals)
+    after = jdbc.read_mark(spark, f"{work_dir}/state")
+    return imported_totals(rows) if after is None else spark.read.parquet(f"{totals_root}/upto={after}")
+
+
+def resumable_import_totals(spark: SparkSession, root: str, cut: int | None = None,
+                            work_dir: str | None = None) -> DataFrame:
+    """Import the transactions in two runs and keep totals per symbol, with the part the second run added.
+
+    The first run finds ids up to ``cut`` (by default halfway) in the table; the second finds
+    all and resumes from the mark that the first stored under ``work_dir``.
+    """
+    table = read_table(spark, root, "db_transactions")
+    work = work_dir or job_dir(spark, "import-totals")
+    if cut is None:
+        low, high = table.agg(F.min("txn_id"), F.max("txn_id")).first()
+        cut = 0 if low is None else (low + high) // 2
+    first = run_import_with_totals(spark, table.where(F.col("txn_id") <= cut), work).select(
+        "symbol", F.col("total_shares").alias("shares_before"), F.col("trade_count").alias("trades_before"))
+    totals = run_import_with_totals(spark, table, work).join(first, "symbol", "left")
+    return totals.select(
+        "symbol", "total_shares", "trade_count",
+        (F.col("total_shares") - F.coalesce("shares_before", F.lit(0))).alias("new_shares"),
+        (F.col("trade_count") - F.coalesce("trades_before", F.lit(0))).alias("new_trades"))
 
 
 def db_trade_append(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:

@@ -15,65 +15,78 @@ from tidemark.sources.tables import distinct_records, read_table
 DEFAULT_PURCHASE_ZONE = "America/Los_Angeles"
 
 
-def purchases(spark: SparkSession, root: str) -> DataFrame:
-    """The purchase table, one row per record."""
-    return distinct_records(read_table(spark, root, "purchases"))
+def purchases(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The purchase table, one row per record, keeping ``columns`` (all when None)."""
+    return distinct_records(read_table(spark, root, "purchases"), columns)
 
 
 def purchase_patterns(spark: SparkSession, root: str) -> DataFrame:
     """Zip code, item, time and amount of each purchase, for basket-pattern analysis."""
-    return ops.purchase_patterns(purchases(spark, root))
+    return ops.purchase_patterns(purchases(spark, root, ["seq", "zip_code", "item", "ts", "quantity", "price"]))
 
 
 def purchase_rewards(spark: SparkSession, root: str) -> DataFrame:
     """Points earned by each purchase on its own."""
-    return ops.purchase_rewards(purchases(spark, root))
+    return ops.purchase_rewards(purchases(
+        spark, root, ["seq", "customer_id", "first_name", "last_name", "quantity", "price"]))
 
 
 def large_purchases(spark: SparkSession, root: str, minimum: float = ops.LARGE_PURCHASE_MINIMUM) -> DataFrame:
     """Purchases above ``minimum``, masked."""
-    return ops.large_purchases(purchases(spark, root), minimum)
+    return ops.large_purchases(purchases(spark, root, [
+        "seq", "customer_id", "item", "department", "quantity", "price", "ts", "card_number"]), minimum)
 
 
 def security_alerts(spark: SparkSession, root: str, employee: str = ops.WATCHED_EMPLOYEE) -> DataFrame:
     """Purchases handled by the watched employee."""
-    return ops.security_alerts(purchases(spark, root), employee)
+    return ops.security_alerts(purchases(
+        spark, root, ["seq", "employee_id", "ts", "item", "store_id", "customer_id"]), employee)
 
 
 def department_routing(spark: SparkSession, root: str,
                        branches: Sequence[str] = ops.DEFAULT_BRANCHES) -> DataFrame:
     """Purchases routed to their department branch."""
-    return ops.department_routing(purchases(spark, root), branches)
+    return ops.department_routing(purchases(
+        spark, root, ["seq", "department", "customer_id", "item", "quantity", "price"]), branches)
 
 
 def running_rewards(spark: SparkSession, root: str) -> DataFrame:
     """Each purchase's points and the customer's running total, with days since the last purchase."""
     from tidemark.plans.trading import seq_bounds
-    return ops.running_rewards(purchases(spark, root), bounds=seq_bounds(spark, root, "purchases"))
+    columns = ["seq", "customer_id", "first_name", "last_name", "quantity", "price", "ts"]
+    return ops.running_rewards(purchases(spark, root, columns), bounds=seq_bounds(spark, root, "purchases"))
 
 
 def correlated_purchases(spark: SparkSession, root: str, window_minutes: float = 20.0) -> DataFrame:
     """Beer and book purchases of one customer within the window, paired for cross-selling."""
     columns = ["seq", "customer_id", "first_name", "last_name", "item", "department", "quantity", "price", "ts"]
-    return ops.correlated_purchases(distinct_records(read_table(spark, root, "purchases"), columns), window_minutes)
+    return ops.correlated_purchases(purchases(spark, root, columns), window_minutes)
+
+
+def department_affinity(spark: SparkSession, root: str, window_minutes: float = 20.0) -> DataFrame:
+    """How often one customer buys in two departments within the window, to choose pairs for cross-selling."""
+    return ops.department_affinity(purchases(spark, root, ["seq", "customer_id", "department", "ts"]), window_minutes)
 
 
 def purchase_epoch_seconds(spark: SparkSession, root: str, zone: str = DEFAULT_PURCHASE_ZONE) -> DataFrame:
     """Epoch seconds of each zone-less purchase time read in ``zone``."""
-    return purchases(spark, root).select("seq", F.col("ts").alias("purchase_ts"),
-                                         local_to_epoch_seconds("ts", zone).alias("epoch_seconds"))
+    return purchases(spark, root, ["seq", "ts"]).select(
+        "seq", F.col("ts").alias("purchase_ts"), local_to_epoch_seconds("ts", zone).alias("epoch_seconds"))
 
 
 def next_workday(spark: SparkSession, root: str) -> DataFrame:
     """The next working day after each purchase's date."""
     d = F.to_date(F.col("ts"))
-    return purchases(spark, root).select("seq", d.alias("purchase_date"), next_workday_of(d).alias("next_workday"))
+    return purchases(spark, root, ["seq", "ts"]).select(
+        "seq", d.alias("purchase_date"), next_workday_of(d).alias("next_workday"))
 
 
 def colocate_by_customer(df: DataFrame, files: int) -> DataFrame:
     """Hash rows on customer into ``files`` partitions, each sorted by customer and seq,
-    so one written file holds all of a customer's rows in arrival order."""
-    return df.repartition(files, "customer_id").sortWithinPartitions("customer_id", "seq")
+    so one written file holds all of a customer's rows in arrival order. Rows without a
+    customer have nothing to stay together with and are spread by seq."""
+    place = F.when(F.col("customer_id").isNull(), F.xxhash64("seq")).otherwise(F.xxhash64("customer_id"))
+    return df.repartition(files, place).sortWithinPartitions("customer_id", "seq")
 
 
 def run_customer_colocation(spark: SparkSession, root: str, out_dir: str, files: int = 4) -> DataFrame:
@@ -146,3 +159,12 @@ def run_security_alerts(spark: SparkSession, source: DataFrame, table_dir: str,
     run = uuid.uuid4().hex
     alerts.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(table_dir)
     return spark.read.parquet(table_dir).where(F.col("run") == run).drop("run")
+
+
+def retail_output_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Run the retail job, then reconcile each written output with the written archive, day by day."""
+    from tidemark.session import job_dir
+    written = run_retail_fanout(spark, root, job_dir(spark, "retail-audit"))
+    outputs = {name: written[name] for name in ("patterns", "rewards", "large_purchases", "security_alerts")}
+    outputs |= {branch: written["departments"].where(F.col("route") == branch) for branch in ops.DEFAULT_BRANCHES}
+    return ops.audit_outputs(written["archive"], outputs)

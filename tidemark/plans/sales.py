@@ -9,15 +9,16 @@ from tidemark.operators import sales as ops
 from tidemark.sources.tables import distinct_records, read_table
 
 
-def shipments(spark: SparkSession, root: str) -> DataFrame:
-    """The beer shipment table, one row per record."""
-    return distinct_records(read_table(spark, root, "beer_shipments"))
+def shipments(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The beer shipment table, one row per record, keeping ``columns`` (all when None)."""
+    return distinct_records(read_table(spark, root, "beer_shipments"), columns)
 
 
 def repair_record_time(spark: SparkSession, root: str) -> DataFrame:
     """Each shipment's record time, repaired from its partition's last valid time when invalid."""
     from tidemark.plans.trading import seq_bounds
-    return ops.repair_record_time(shipments(spark, root), bounds=seq_bounds(spark, root, "beer_shipments")).select(
+    rows = shipments(spark, root, ["seq", "partition_id", "record_ts"])
+    return ops.repair_record_time(rows, bounds=seq_bounds(spark, root, "beer_shipments")).select(
         "seq", "partition_id", "record_ts", "event_ts", "repaired")
 
 

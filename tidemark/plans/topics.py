@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import retail as retail_ops
 from tidemark.plans.trading import trades
+from tidemark.session import job_dir
 from tidemark.sources import topics
 from tidemark.sources.tables import read_table
 
@@ -56,6 +59,24 @@ def run_encode_trade_records(spark: SparkSession, root: str, out_dir: str) -> Da
     return spark.read.parquet(out_dir)
 
 
+def topic_sink_round_trip(spark: SparkSession, root: str, topic_dir: str | None = None,
+                          name: str = "trades-by-symbol") -> DataFrame:
+    """Append the trades to a topic as records keyed by symbol; return this run's records, read back from there.
+
+    The topic's time text has whole seconds. What the topic held before stays in it.
+    """
+    target, run = topic_dir or job_dir(spark, "trade-topic"), uuid.uuid4().hex
+    topics.write_topic(encode_trade_records(spark, root).select(
+        "*", F.lit(name).alias("topic"), F.lit(run).alias("run")), target)
+    written = (spark.read.schema("seq long, rec_key string, rec_value string, run string, topic string")
+               .parquet(target).where((F.col("topic") == name) & (F.col("run") == run)))
+    p = F.from_json("rec_value", topics.TRADE_PAYLOAD)
+    return written.withColumn("p", p).select(
+        "seq", "rec_key", "p.symbol", "p.sector", "p.industry", "p.shares", F.col("p.sharePrice").alias("share_price"),
+        F.col("p.customerId").alias("customer_id"), F.col("p.purchase").alias("is_purchase"),
+        topics.parse_trade_time("p.transactionTimestamp").alias("ts"))
+
+
 def ticker_updates(spark: SparkSession, root: str) -> DataFrame:
     """The ticker topic as a stream of updates: keyed records whose value is a JSON object or a tombstone."""
     ticks = topics.topic(records(spark, root), "stock-ticker")

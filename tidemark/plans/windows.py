@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import windows as ops
+from tidemark.session import job_dir
 from tidemark.sources.tables import read_table
 from tidemark.plans.trading import seq_bounds, trades
 
@@ -66,6 +68,33 @@ def run_customer_session_spend(spark: SparkSession, root: str, table_dir: str, g
     return spark.read.parquet(table_dir)
 
 
+def customer_session_lookup(spark: SparkSession, root: str, customers: Sequence[str] = (),
+                            start: str | datetime | None = "2025-06-09T00:00:00Z",
+                            end: str | datetime | None = "2025-06-16T00:00:00Z",
+                            session_table: str | None = None) -> DataFrame:
+    """Trading sessions of the given customers (all when none) that touch the time from ``start`` to ``end``.
+
+    Reads the maintained session table; without one, the session job writes it first.
+    """
+    if session_table:
+        found = spark.read.parquet(session_table)
+    else:
+        found = run_customer_session_spend(spark, root, job_dir(spark, "customer-sessions"))
+    if customers:
+        found = found.where(F.col("customer_id").isin(list(dict.fromkeys(customers))))
+    if start is not None:
+        found = found.where(F.col("session_end") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        found = found.where(F.col("session_start") <= F.lit(end).cast("timestamp"))
+    return found
+
+
+def window_total_corrections(spark: SparkSession, root: str, size_s: float = 3.0, grace_s: float = 2.0) -> DataFrame:
+    """Symbol windows that lost late trades, with their live and their complete share totals."""
+    return ops.late_corrections(trades(spark, root, ["seq", "symbol", "shares", "ts", "arrived"]), size_s, grace_s,
+                                bounds=seq_bounds(spark, root)).drop("window_end")
+
+
 def tumbling_shares_by_symbol(spark: SparkSession, root: str, size_s: float = 3.0,
                               grace_s: float = 2.0) -> DataFrame:
     """Shares per symbol in tumbling windows, honouring the grace period for late trades."""

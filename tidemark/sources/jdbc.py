@@ -8,6 +8,8 @@ failed run leaves the old mark and is simply repeated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,17 +104,24 @@ def incremental_import(source: DataFrame, mark: int | None, zone: str = "UTC",
 
 
 def run_incremental_import(spark: SparkSession, source: DataFrame, out_dir: str, state_dir: str,
-                           zone: str = "UTC") -> DataFrame:
+                           zone: str = "UTC", follow_up: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """One import run: read above the stored mark, append the records to ``out_dir``
-    under this run's range, then store the new mark. Returns this run's records."""
+    under this run's range, then store the new mark. Returns this run's records.
+
+    ``follow_up`` gets the written records and the new mark before that is stored, so a run
+    that fails in it is repeated as a whole; what it writes must replace an earlier try's.
+    """
     mark = read_mark(spark, state_dir)
     rows, upper = incremental_import(source, mark, zone)
     if upper is None or upper == mark:
         return rows
     run_dir = f"{out_dir}/range={mark if mark is not None else -1}-{upper}"
     rows.write.mode("overwrite").parquet(run_dir)
+    written = spark.read.parquet(run_dir)
+    if follow_up:
+        follow_up(written, upper)
     store_mark(spark, state_dir, upper)
-    return spark.read.parquet(run_dir)
+    return written
 
 
 def append_trades(spark: SparkSession, trades: DataFrame, table_dir: str) -> DataFrame:
