@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 import pytest
@@ -81,6 +82,16 @@ def test_carry_rounding_example(spark):
     assert got == [0.0, 0.0, 1.33, 1.66, 1.99]
 
 
+@pytest.mark.parametrize("n", [2, 4])
+def test_carry_rounding_across_ranges_with_steps_midway_between_cents(spark, n):
+    rng = random.Random(n)
+    rows = [(i, rng.choice("SSST"), rng.randrange(0, 400) / 100, rng.randrange(0, 50)) for i in range(600)]
+    df = spark.createDataFrame(rows, "seq long, symbol string, share_price double, shares int")
+    got = {r.seq: (r.price_average, r.price_change_pct, r.volume_average, r.volume_change_pct)
+           for r in pops.stock_performance_carry_rounding(df, n, rows_per_block=40).collect()}
+    assert got == _carry_brute_force(rows, n)
+
+
 def test_true_average_example(spark):
     df = spark.createDataFrame([(i, "S", float(p), p * 10) for i, p in enumerate([10, 20, 30, 40, 50])],
                                "seq long, symbol string, share_price double, shares int")

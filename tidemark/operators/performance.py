@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections import deque
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.scalar import round2
+from tidemark.operators.prefix import DEFAULT_ROWS_PER_BLOCK, add_order_blocks, order_bounds
+from tidemark.operators.sliding import sliding_frames
+from tidemark.session import job_dir
 
 PERFORMANCE_COLUMNS = ["seq", "symbol", "share_price", "shares", "price_average", "price_change_pct",
                        "volume_average", "volume_change_pct"]
@@ -37,7 +40,6 @@ def stock_performance(trades: DataFrame, n: int = 3, rows_per_block: int | None
     The frames come from :func:`sliding_frames`, so a symbol with a huge share
     of the trades is split by seq range rather than held by one task.
     """
-    from tidemark.operators.sliding import sliding_frames
     n = sample_size(n)
     kwargs = {"rows_per_block": rows_per_block} if rows_per_block else {}
     framed = sliding_frames(trades.where(F.col("symbol").isNotNull()), "symbol", "seq",
@@ -53,77 +55,84 @@ def stock_performance(trades: DataFrame, n: int = 3, rows_per_block: int | None
             .drop("_k", "_frame_share_price", "_frame_shares"))
 
 
-def _round2(x: float) -> float:
-    # Python rounds the exact binary value half to even, like the JVM's decimal formatting.
-    return round(x, 2)
-
-
-def _pct_py(value: float, average: float) -> float:
-    return 0.0 if average <= 0 else _round2((value / average - 1.0) * 100.0)
-
-
-class _CarriedAverage:
-    """Moving average that derives each value from the previous rounded one."""
-
-    def __init__(self, n: int):
-        self.n = n
-        self.window: deque[float] = deque()
-        self.count = 0
-        self.average = 0.0
-
-    def add(self, value: float) -> float:
-        self.count += 1
-        self.window.append(value)
-        if self.count < self.n:
-            return 0.0
-        if self.count == self.n:
-            self.average = _round2(sum(self.window) / self.n)
-        else:
-            oldest = self.window.popleft()
-            self.average = _round2(self.average + (value - oldest) / self.n)
-        return self.average
-
-
-def _carry_schema(extra: T.StructType) -> T.StructType:
-    fields = list(extra.fields) + [T.StructField(c, T.DoubleType()) for c in
-                                   ("price_average", "price_change_pct", "volume_average", "volume_change_pct")]
-    return T.StructType(fields)
-
-
-def stock_performance_carry_rounding(trades: DataFrame, n: int = 3, partitions: int | None = None) -> DataFrame:
+def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Carry both averages through the rows of each (symbol, range), from the range's starting averages."""
+    key, price, volume = None, 0.0, 0.0
+    for batch in batches:
+        prices, volumes = [], []
+        names = ("symbol", "_block", "_price_start", "_volume_start", "_price_step", "_volume_step")
+        for symbol, block, price_start, volume_start, price_step, volume_step in zip(
+                *(batch.column(name).to_pylist() for name in names)):
+            if (symbol, block) != key:
+                key, price, volume = (symbol, block), price_start, volume_start
+            # Python rounds the exact binary value half to even, like the JVM's decimal formatting.
+            price, volume = round(price + price_step, 2), round(volume + volume_step, 2)
+            prices.append(price)
+            volumes.append(volume)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(prices, pa.float64()), pa.array(volumes, pa.float64())],
+                                         [*batch.schema.names, "price_average", "volume_average"])
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stock_performance_carry_rounding(trades: DataFrame, n: int = 3, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                                     bounds=None) -> DataFrame:
     """As :func:`stock_performance`, but each average after the ``n``-th is the previous
     rounded average plus (new - oldest) / n, rounded again, so rounding carries forward.
 
-    The recurrence is sequential per symbol. Rows are hashed on symbol, sorted
-    by (symbol, seq) inside each task, and streamed through Arrow batches with
-    a small per-symbol state, so no symbol's history is ever held in memory.
+    A symbol's rows are cut into seq ranges that are replayed in parallel. A range starts
+    from the sum of the rounded steps before it. That is off only where a step falls midway
+    between two cents, so each range's end is then held against the next one's start; where
+    they differ, all are replayed from corrected starts. Every replay settles at least one
+    more range of each symbol, and mostly all of them at once.
     """
     n = sample_size(n)
-    cols = ["seq", "symbol", "share_price", "shares"]
-    base = trades.where(F.col("symbol").isNotNull()).select(*cols)
-    parts = partitions or base.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = base.repartition(int(parts), "symbol").sortWithinPartitions("symbol", "seq")
-    schema = _carry_schema(ordered.schema)
-
-    def run(batches):
-        states: dict[str, tuple[_CarriedAverage, _CarriedAverage]] = {}
-        for pdf in batches:
-            price_avg, price_pct, vol_avg, vol_pct = [], [], [], []
-            for sym, price, shares in zip(pdf["symbol"], pdf["share_price"], pdf["shares"]):
-                st = states.get(sym)
-                if st is None:
-                    states.clear()
-                    st = states[sym] = (_CarriedAverage(n), _CarriedAverage(n))
-                pa = st[0].add(float(price))
-                va = st[1].add(float(shares))
-                price_avg.append(pa)
-                price_pct.append(_pct_py(float(price), pa))
-                vol_avg.append(va)
-                vol_pct.append(_pct_py(float(shares), va))
-            yield pdf.assign(price_average=price_avg, price_change_pct=price_pct,
-                             volume_average=vol_avg, volume_change_pct=vol_pct)
-
-    return ordered.mapInPandas(run, schema)
+    base = trades.where(F.col("symbol").isNotNull()).select("seq", "symbol", "share_price", "shares")
+    bounds = bounds if bounds is not None else order_bounds(base.select("seq"))
+    framed = sliding_frames(base, "symbol", "seq", ["share_price", "shares"], n + 1, rows_per_block, bounds)
+
+    def step(value: str) -> Column:
+        frame = f"_frame_{value}"
+        moved = (F.col(value).cast("double") - F.get(frame, F.lit(0)).cast("double")) / F.lit(float(n))
+        return F.when(F.col("_k") > n, moved).when(F.col("_k") == n, _frame_mean(frame, n)).otherwise(F.lit(0.0))
+
+    steps = _written(add_order_blocks(framed, "seq", rows_per_block, bounds).select(
+        *base.columns, "_block", step("share_price").alias("_price_step"), step("shares").alias("_volume_step")),
+        "carried-steps")
+    kinds = ("price", "volume")
+    by_range = Window.partitionBy("symbol").orderBy("_block")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    cents = steps.groupBy("symbol", "_block").agg(
+        *[F.sum(F.round(round2(F.col(f"_{k}_step")) * 100)).alias(k) for k in kinds])
+    starts = cents.select("symbol", "_block", *[
+        (F.coalesce(F.sum(k).over(earlier), F.lit(0.0)) / 100).alias(f"_{k}_start") for k in kinds])
+    schema = T.StructType([*steps.schema.fields, *[T.StructField(f"_{k}_start", T.DoubleType()) for k in kinds],
+                           *[T.StructField(f"{k}_average", T.DoubleType()) for k in kinds]])
+    parts = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while True:
+        ordered = (steps.join(starts, ["symbol", "_block"]).select(*schema.fieldNames()[:-2])
+                   .repartition(parts, "symbol", "_block").sortWithinPartitions("symbol", "_block", "seq"))
+        replayed = _written(ordered.mapInArrow(_replay, schema), "carried-averages")
+        ends = replayed.groupBy("symbol", "_block").agg(
+            *[F.max(f"_{k}_start").alias(f"_{k}_start") for k in kinds],
+            *[F.max_by(f"{k}_average", "seq").alias(f"_{k}_end") for k in kinds])
+        for k in kinds:
+            before, start = F.col(f"_{k}_before"), F.col(f"_{k}_start")
+            ends = ends.withColumn(f"_{k}_before", F.coalesce(F.lag(f"_{k}_end").over(by_range), F.lit(0.0)))
+            ends = ends.withColumn(f"_{k}_gap", F.when(before == start, 0.0).otherwise(before - start))
+        ends = _written(ends, "carried-ends")
+        if ends.where("_price_gap != 0 or _volume_gap != 0").isEmpty():
+            break
+        starts = ends.select("symbol", "_block", *[
+            F.round(F.col(f"_{k}_before") + F.coalesce(F.sum(f"_{k}_gap").over(earlier), F.lit(0.0)), 2)
+            .alias(f"_{k}_start") for k in kinds])
+    return replayed.select(
+        *base.columns, "price_average", _pct(F.col("share_price"), F.col("price_average")).alias("price_change_pct"),
+        "volume_average", _pct(F.col("shares").cast("double"), F.col("volume_average")).alias("volume_change_pct"))
 
 
 def trend_alerts(performance: DataFrame, threshold: float = 50.0, interval_ms: int = 600,

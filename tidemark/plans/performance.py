@@ -25,8 +25,8 @@ def stock_performance(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 
 def stock_performance_carry_rounding(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Moving averages as the alert job keeps them, rounding carried from one average to the next."""
-    return ops.stock_performance_carry_rounding(trades(spark, root, PERFORMANCE_INPUT), n).select(
-        *ops.PERFORMANCE_COLUMNS)
+    return ops.stock_performance_carry_rounding(trades(spark, root, PERFORMANCE_INPUT), n,
+                                                bounds=seq_bounds(spark, root)).select(*ops.PERFORMANCE_COLUMNS)
 
 
 def _alerts(spark: SparkSession, root: str, n: int, threshold: float, interval_ms: int) -> DataFrame:
