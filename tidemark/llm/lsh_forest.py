@@ -140,25 +140,31 @@ def groups_of(spark: SparkSession, classes: DataFrame) -> DataFrame:
 def components(spark: SparkSession, links: DataFrame, name: str) -> DataFrame:
     """Connected components of ``links`` (``a``, ``b``): ``doc_id`` and ``root``, the smallest id of each.
 
-    In every round each node joins the neighbour that a fresh random order puts first, and links are rewritten to the
-    joined nodes, so the number of rounds grows with the logarithm of the number of nodes, for chains as well.
+    In every round each node joins whichever node within two links a fresh random order puts first, and links are
+    rewritten to the joined nodes. Stars and cliques take one round; for chains the number of rounds grows with the
+    logarithm of their length.
     """
     links = materialize(spark, links.where("a != b").distinct(), f"{name}-links")
-    both = lambda x: x.select("a", "b").union(x.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = materialize(spark, both(links).select(F.col("a").alias("doc_id"), F.col("a").alias("label")).distinct(),
-                         f"{name}-labels")
+    labels = links.select(F.col("a").alias("doc_id"), F.col("a").alias("label"))
     turn = 0
     while not links.isEmpty():
         turn += 1
+        both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         rank = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("rank"), F.col(c).alias("id"))
-        joined = both(links).groupBy("a").agg(F.min(F.least(rank("a"), rank("b")))["id"].alias("to"))
+        best = both.groupBy("a").agg(F.min(F.least(rank("a"), rank("b"))).alias("best"))
+        best = materialize(spark, best, f"{name}-best").withColumnRenamed("a", "b")
+        joined = both.join(best, "b").groupBy("a").agg(F.min("best")["id"].alias("to"))
         joined = materialize(spark, joined, f"{name}-joined")
         other = joined.select(F.col("a").alias("b"), F.col("to").alias("to_b"))
         links = materialize(spark, links.join(joined, "a").join(other, "b").where("to != to_b")
                             .select(F.least("to", "to_b").alias("a"), F.greatest("to", "to_b").alias("b")).distinct(),
                             f"{name}-links")
-        labels = labels.join(joined.withColumnRenamed("a", "label"), "label", "left")
-        labels = materialize(spark, labels.select("doc_id", F.coalesce("to", "label").alias("label")), f"{name}-labels")
+        if turn == 1:
+            labels = joined.select(F.col("a").alias("doc_id"), F.col("to").alias("label"))
+        else:
+            labels = labels.join(joined.withColumnRenamed("a", "label"), "label", "left").select(
+                "doc_id", F.coalesce("to", "label").alias("label"))
+    labels = materialize(spark, labels, f"{name}-labels")
     roots = labels.groupBy("label").agg(F.min("doc_id").alias("root"))
     return labels.join(roots, "label").select("doc_id", "root")
 
