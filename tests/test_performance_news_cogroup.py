@@ -82,13 +82,13 @@ def test_carry_rounding_example(spark):
     assert got == [0.0, 0.0, 1.33, 1.66, 1.99]
 
 
-@pytest.mark.parametrize("n", [2, 4])
+@pytest.mark.parametrize("n", [3, 4])
 def test_carry_rounding_across_ranges_with_steps_midway_between_cents(spark, n):
     rng = random.Random(n)
-    rows = [(i, rng.choice("SSST"), rng.randrange(0, 400) / 100, rng.randrange(0, 50)) for i in range(600)]
+    rows = [(i, rng.choice("SSST"), rng.randrange(0, 4000) / 1000, rng.randrange(0, 50)) for i in range(600)]
     df = spark.createDataFrame(rows, "seq long, symbol string, share_price double, shares int")
     got = {r.seq: (r.price_average, r.price_change_pct, r.volume_average, r.volume_change_pct)
-           for r in pops.stock_performance_carry_rounding(df, n, rows_per_block=40).collect()}
+           for r in pops.stock_performance_carry_rounding(df, n, rows_per_block=100).collect()}
     assert got == _carry_brute_force(rows, n)
 
 

@@ -88,7 +88,10 @@ def stock_performance_carry_rounding(trades: DataFrame, n: int = 3, rows_per_blo
     from the sum of the rounded steps before it. That is off only where a step falls midway
     between two cents, so each range's end is then held against the next one's start; where
     they differ, all are replayed from corrected starts. Every replay settles at least one
-    more range of each symbol, and mostly all of them at once.
+    more range of each symbol; prices in whole cents need just one.
+
+    With an even ``n`` many steps fall midway, and each average then hangs on the one before.
+    So a symbol's rows are one range, streamed through one task in bounded memory.
     """
     n = sample_size(n)
     base = trades.where(F.col("symbol").isNotNull()).select("seq", "symbol", "share_price", "shares")
@@ -100,8 +103,10 @@ def stock_performance_carry_rounding(trades: DataFrame, n: int = 3, rows_per_blo
         moved = (F.col(value).cast("double") - F.get(frame, F.lit(0)).cast("double")) / F.lit(float(n))
         return F.when(F.col("_k") > n, moved).when(F.col("_k") == n, _frame_mean(frame, n)).otherwise(F.lit(0.0))
 
-    steps = _written(add_order_blocks(framed, "seq", rows_per_block, bounds).select(
-        *base.columns, "_block", step("share_price").alias("_price_step"), step("shares").alias("_volume_step")),
+    cut = add_order_blocks(framed, "seq", rows_per_block, bounds)
+    block = F.col("_block") if n % 2 else F.lit(0).cast("long")
+    steps = _written(cut.select(
+        *base.columns, block.alias("_block"), step("share_price").alias("_price_step"), step("shares").alias("_volume_step")),
         "carried-steps")
     kinds = ("price", "volume")
     by_range = Window.partitionBy("symbol").orderBy("_block")
