@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tidemark.llm import lsh_forest
 from tidemark.llm.lsh_forest import near_duplicates
 
 
@@ -53,6 +54,29 @@ def test_components_equal_comparing_all_pairs(spark, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_pages_of_one_template_stay_in_small_blocks(spark, monkeypatch):
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(160)]
+    rows = []
+    for n in range(0, 400, 2):
+        own = [f"p{n}-{i}" for i in range(rng.randrange(34, 50))]
+        rows.append((n, " ".join(template + own)))
+        if n % 10 == 0:
+            rows.append((n + 1, " ".join(template + own[:-3] + ["end"])))
+    compared = []
+    whole = lsh_forest._exact_links
+
+    def watched(members, guests=None):
+        if guests is not None:
+            compared.append(guests.count())
+        return whole(members, guests)
+
+    monkeypatch.setattr(lsh_forest, "_exact_links", watched)
+    found = near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), block_shingles=5_000).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain(rows)
+    assert compared and max(compared) <= 32
+
+
 def test_repeated_rows_and_empty_table(spark):
     schema = "doc_id long, text string"
     rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "a b c"), (None, None)]

@@ -4,8 +4,8 @@ A document is its set of distinct five-word shingles. Documents with equal sets
 stands for it from then on. Its MinHash signature is sorted in many orders, each starting at another part of the
 signature. Similar sets share long beginnings in some orders, so the neighbours in an order are the candidates: the
 depth to which two neighbours agree adapts to how crowded their region is. Candidates that the whole signatures
-support are gathered into groups, and within a group the full sets decide which documents are linked. Groups of any
-size are dealt with in blocks of bounded size.
+support are gathered into groups, and within a group the full sets decide which documents are linked. A large group is
+dealt with in blocks of bounded size, and links between its blocks are found by a join on rare shingles.
 """
 
 from __future__ import annotations
@@ -36,6 +36,13 @@ EARLY_ORDERS = 12
 SUPPORT = 0.57
 #: Shingles in a block of a group.
 BLOCK_SHINGLES = 2_000_000
+#: Documents of each block, and blocks of each group, that are compared with all blocks of the group at first.
+SCOUTS = 2
+SCOUT_BLOCKS = 16
+#: Counters that shingles share by their hash, to tell rare from frequent ones.
+COUNTERS = 2**18
+#: Documents with the same shingle that one task compares with as many others.
+SHINGLE_BLOCK = 20_000
 
 _FACTORS = np.random.default_rng(1).integers(0, 2**32, (2, ORDERS * LEAST_DEPTH), np.uint32) | np.uint32(1)
 _PLACES = np.random.default_rng(2).integers(0, 2**63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -169,6 +176,11 @@ def components(spark: SparkSession, links: DataFrame, name: str) -> DataFrame:
     return labels.join(roots, "label").select("doc_id", "root")
 
 
+def similar(common, size, other):
+    """Whether sets of these sizes with so many common shingles reach the threshold."""
+    return 100 * common >= 100 * SIMILARITY * (size + other - common)
+
+
 def link_sets(sets: list[np.ndarray], queries: list[int] | None = None) -> list[int]:
     """For each set the number of one it is connected with, by exact similarity; connected sets get the same number.
 
@@ -190,6 +202,11 @@ def link_sets(sets: list[np.ndarray], queries: list[int] | None = None) -> list[
             x = parent[x]
         return x
 
+    def shared(some: np.ndarray) -> np.ndarray:
+        n = often[some]
+        places = np.repeat(start[some] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        return np.bincount(by_shingle[places], minlength=len(sets))
+
     hub = -1
     if queries is None:
         hub = int(np.argmax(np.bincount(owner, often[shingle], len(sets)) / np.maximum(sizes, 1)))
@@ -198,10 +215,13 @@ def link_sets(sets: list[np.ndarray], queries: list[int] | None = None) -> list[
         if turn and hub >= 0 and find(q) == find(hub):
             continue
         own = shingle[ends[q] - sizes[q]:ends[q]]
-        n = often[own]
-        places = np.repeat(start[own] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        common = np.bincount(by_shingle[places], minlength=len(sets))
-        for x in np.flatnonzero(100 * common >= 100 * SIMILARITY * (sizes[q] + sizes - common)):
+        own = own[np.argsort(often[own], kind="stable")]
+        # What two sets share among the rarest shingles bounds what they share at all.
+        rare = int(sizes[q] * (1 - SIMILARITY)) + 1
+        most = np.minimum(shared(own[:rare]) + sizes[q] - rare, sizes)
+        if np.count_nonzero(similar(most, sizes[q], sizes)) < 2:
+            continue
+        for x in np.flatnonzero(similar(shared(own), sizes[q], sizes)):
             parent[find(int(x))] = find(q)
     return [find(x) for x in range(len(sets))]
 
@@ -227,21 +247,108 @@ def _exact_links(members: DataFrame, guests: DataFrame | None = None) -> DataFra
     return rows.groupBy("cluster", "block").applyInArrow(_link_block, f"a {kind}, b {kind}")
 
 
-def _large_groups(spark: SparkSession, members: DataFrame) -> DataFrame:
-    """Exact links of groups of several blocks.
+def _scouts(members: DataFrame) -> DataFrame:
+    """A few documents of each group of several blocks; compared with all blocks, they join what is alike."""
+    place = Window.partitionBy("cluster", "block").orderBy(F.xxhash64("doc_id"))
+    few = members.where((F.col("blocks") > 1) & (F.col("block") < SCOUT_BLOCKS))
+    return few.withColumn("n", F.row_number().over(place)).where(F.col("n") <= SCOUTS).drop("n")
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    memory: dict[bytes, int] = {}
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for text in batch.column("text").cast(pa.binary()).to_pylist():
+            np.add.at(counts, shingles(text, memory) % np.uint64(COUNTERS), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each set, so many that a similar set has one of them, and the parts each is dealt in."""
+    memory: dict[bytes, int] = {}
+    for batch in batches:
+        sizes, found, often = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for text in batch.column("text").cast(pa.binary()).to_pylist():
+            own = shingles(text, memory)
+            n = counts[own % np.uint64(COUNTERS)]
+            first = np.lexsort((own, n))[:int(len(own) * (1 - SIMILARITY)) + 1]
+            sizes.append(len(own))
+            found.append(own[first])
+            often.append(n[first])
+        ends = np.cumsum([len(f) for f in found]).astype(np.int32)
+        rare = pa.StructArray.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(
+            (np.concatenate(often) // SHINGLE_BLOCK + 1).astype(np.int32))], ["shingle", "parts"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("root"), pa.array(sizes, pa.int64()),
+             pa.ListArray.from_arrays(pa.array(ends), rare)], ["doc_id", "root", "size", "rare"])
 
-    First each block is linked within itself, and a few documents of the group with all its blocks. What is then not
-    in the group's largest part is compared with every block, so each link between two parts is seen from one side.
+
+def rare_pairs(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """All pairs of ``docs`` (``doc_id``, ``root``, ``text``) with different roots that can reach the threshold.
+
+    With shingles in one order for all sets, rarest first, the first common shingle of two similar sets stands early
+    in both: what follows it must still hold all that they share. A frequent shingle is dealt out in parts, each part
+    of the longer sets meeting each part of the shorter ones in a task of its own.
     """
-    place = Window.partitionBy("cluster", "block").orderBy(F.xxhash64("doc_id"))
-    few = members.withColumn("n", F.row_number().over(place)).where("n <= 2").drop("n")
-    first = materialize(spark, _exact_links(members).union(_exact_links(members, few)), "near-first")
-    parts = members.join(components(spark, first, "near-first"), "doc_id", "left").withColumn(
-        "root", F.coalesce("root", "doc_id"))
-    sizes = parts.groupBy("cluster", "root").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("cluster").agg(F.max(F.struct("n", "root"))["root"].alias("largest"))
-    rest = parts.join(largest, "cluster").where("root != largest").drop("root", "largest")
-    return first.union(_exact_links(members, rest))
+    counts = np.zeros(COUNTERS, np.int64)
+    found = docs.select("text").mapInArrow(_count_shingles, "counter bigint, n bigint")
+    found = found.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts[found.column("counter").to_numpy()] = found.column("n").to_numpy()
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rare = materialize(spark, docs.select("doc_id", "root", "text").mapInArrow(
+        lambda b: _rarest(b, counts),
+        f"doc_id {kind}, root {kind}, size bigint, rare array<struct<shingle: bigint, parts: int>>"), "near-rare")
+    rows = rare.select("doc_id", "root", "size", F.posexplode("rare").alias("place", "rare")).select(
+        "doc_id", "root", "size", (F.col("size") - F.col("place")).alias("left"), "rare.shingle", "rare.parts")
+    own = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    enough = lambda left, sizes: (1 + SIMILARITY) * left >= SIMILARITY * sizes
+    a = rows.select("shingle", own.alias("part_a"), every.alias("part_b"), F.col("doc_id").alias("a"),
+                    F.col("root").alias("root_a"), F.col("size").alias("size_a"), F.col("left").alias("left_a"))
+    b = rows.where(enough(F.col("left"), 2 * F.col("size"))).select(
+        "shingle", every.alias("part_a"), own.alias("part_b"), F.col("doc_id").alias("b"),
+        F.col("root").alias("root_b"), F.col("size").alias("size_b"), F.col("left").alias("left_b"))
+    longer = F.expr("root_a != root_b and (size_a > size_b or size_a = size_b and a > b)")
+    both = enough(F.least("left_a", "left_b"), F.col("size_a") + F.col("size_b"))
+    return a.join(b, ["shingle", "part_a", "part_b"]).where(longer & both).select("a", "b", "root_a", "root_b").distinct()
+
+
+def _similar_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    memory: dict[bytes, int] = {}
+    for batch in batches:
+        keep = []
+        for texts in zip(*(batch.column(c).cast(pa.binary()).to_pylist() for c in ("text_a", "text_b"))):
+            a, b = (shingles(t, memory) for t in texts)
+            keep.append(bool(similar(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))))
+        yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(keep, pa.bool_())) for c in ("root_a", "root_b")],
+                                         ["a", "b"])
+
+
+def join_parts(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Parts (``doc_id``) that similar sets of ``docs`` (``doc_id``, ``root``, ``text``) join, and their new ``root``.
+
+    Of the pairs between the same two parts one is compared first, which joins most; then those still apart.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+        return materialize(spark, pairs.select("root_a", "root_b", "text_a", "text_b").mapInArrow(
+            _similar_texts, f"a {kind}, b {kind}"), name)
+
+    pairs = materialize(spark, rare_pairs(spark, docs), "near-rare-pairs")
+    one = pairs.groupBy(F.least("root_a", "root_b").alias("x"), F.greatest("root_a", "root_b").alias("y")).agg(
+        F.min(F.struct("a", "b", "root_a", "root_b")).alias("pair")).select("pair.*")
+    links = linked(one, "near-joined")
+    known = components(spark, links, "near-joined")
+    apart = pairs
+    for side in "ab":
+        new = known.select(F.col("doc_id").alias(f"root_{side}"), F.col("root").alias(f"new_{side}"))
+        apart = apart.join(new, f"root_{side}", "left").withColumn(f"new_{side}", F.coalesce(f"new_{side}", f"root_{side}"))
+    apart = apart.where("new_a != new_b").join(one.select("a", "b"), ["a", "b"], "left_anti")
+    return components(spark, links.union(linked(apart, "near-apart")), "near-joined-all")
 
 
 def _with_texts(spark: SparkSession, docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -268,11 +375,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, block_shingles: int =
     blocks = groups.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
     members = groups.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     members = _with_texts(spark, docs, materialize(spark, members, "near-members"))
-    links = _exact_links(members.where("blocks = 1"))
+    links = _exact_links(members)
     large = members.where("blocks > 1")
-    if not large.isEmpty():
-        links = links.union(_large_groups(spark, large))
+    split = not large.isEmpty()
+    if split:
+        links = links.union(_exact_links(large, _scouts(large)))
     parts = components(spark, links, "near-parts")
+    if split:
+        own = large.select("doc_id", "text").join(parts, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        joined = join_parts(spark, materialize(spark, own, "near-large")).toDF("part", "joined")
+        roots = parts.select("doc_id", "root").union(large.join(parts, "doc_id", "left_anti").select("doc_id", "doc_id"))
+        parts = roots.join(joined, F.col("root") == F.col("part"), "left").select(
+            "doc_id", F.coalesce("joined", "root").alias("root"))
     known = classes.select("set_key", "doc_id").join(parts, "doc_id", "left").select(
         "set_key", F.coalesce("root", "doc_id").alias("root"))
     return (sketches.select("doc_id", "n_shingles", "set_key").join(known, "set_key", "left")
