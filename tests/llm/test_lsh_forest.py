@@ -77,6 +77,17 @@ def test_pages_of_one_template_stay_in_small_blocks(spark, monkeypatch):
     assert compared and max(compared) <= 32
 
 
+def test_crowded_regions_need_no_neighbours(spark, monkeypatch):
+    """Similar sets are found where all that is known is that more sets stand around them than are looked at."""
+    words = [f"w{i}" for i in range(120)]
+    rows = [(n, " ".join(words[:5 * n] + ["new"] + words[5 * n + 1:])) for n in range(20)]
+    rows += [(n, f"{n} " * n) for n in range(30, 34)]
+    near = lsh_forest.neighbours
+    monkeypatch.setattr(lsh_forest, "neighbours", lambda classes: near(classes).where("a = b"))
+    found = near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain(rows)
+
+
 def test_repeated_rows_and_empty_table(spark):
     schema = "doc_id long, text string"
     rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "a b c"), (None, None)]

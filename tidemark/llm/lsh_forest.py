@@ -5,7 +5,8 @@ stands for it from then on. Its MinHash signature is sorted in many orders, each
 signature. Similar sets share long beginnings in some orders, so the neighbours in an order are the candidates: the
 depth to which two neighbours agree adapts to how crowded their region is. Candidates that the whole signatures
 support are gathered into groups, and within a group the full sets decide which documents are linked. A large group is
-dealt with in blocks of bounded size, and links between its blocks are found by a join on rare shingles.
+dealt with in blocks of bounded size, and links between its blocks are found by a join on rare shingles. So are links
+between documents of crowded regions, where a similar set can stand further off than the neighbours looked at.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from tidemark.llm.storage import bloom_filters, materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 #: Orders of the forest and the values that neighbours must share at least. Two sets as similar as the threshold share
-#: that many values in no order with a probability below one in a billion.
+#: that many values in no order with a probability below one in a billion. Sets that share them but stand further apart
+#: than ``NEIGHBOURS`` are both in a crowded region, and the exact join of those misses none.
 ORDERS = 42
 LEAST_DEPTH = 3
 #: Values that an order sorts by.
@@ -102,6 +104,7 @@ def _supported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def neighbours(classes: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     """Pairs (``a`` < ``b``) that are neighbours in some order; ``close`` if next to each other in an early one.
 
+    A set that has more sets on one side of it in a region than are looked at is also paired with itself.
     ``classes`` has ``doc_id``, ``n_shingles`` and ``signature``, one row for each distinct set.
     """
     ring = F.concat("signature", "signature")
@@ -111,8 +114,10 @@ def neighbours(classes: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     orders = orders.select("order", "doc_id", "n_shingles", path.alias("path"))
     region = Window.partitionBy("order", F.substring("path", 1, 2 * LEAST_DEPTH)).orderBy("path", "n_shingles", "doc_id")
     after = [F.lead(F.struct("doc_id", "n_shingles"), k).over(region) for k in range(1, count + 1)]
-    near = (orders.select("order", "doc_id", "n_shingles", F.array(*after).alias("after"))
-            .where(F.get("after", F.lit(0)).isNotNull())
+    beyond = F.lead("doc_id", count + 1).over(region).isNotNull() | F.lag("doc_id", count + 1).over(region).isNotNull()
+    itself = F.when(beyond, F.struct("doc_id", "n_shingles"))
+    near = (orders.select("order", "doc_id", "n_shingles", F.array(*after, itself).alias("after"))
+            .where(F.get("after", F.lit(0)).isNotNull() | F.get("after", F.lit(count)).isNotNull())
             .select("order", "doc_id", "n_shingles", F.posexplode("after").alias("k", "other")).where("other is not null"))
     ratio = F.least("n_shingles", "other.n_shingles") >= SIMILARITY * F.greatest("n_shingles", "other.n_shingles")
     return near.where(ratio).groupBy(F.least("doc_id", "other.doc_id").alias("a"),
@@ -129,19 +134,20 @@ def supported(pairs: DataFrame, classes: DataFrame) -> DataFrame:
             .mapInArrow(_supported, f"a {kind}, b {kind}"))
 
 
-def groups_of(spark: SparkSession, classes: DataFrame) -> DataFrame:
-    """Groups (``doc_id``, ``root``) that hold every supported pair of neighbours.
+def groups_of(spark: SparkSession, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Groups (``doc_id``, ``root``) that hold every supported pair of neighbours, and the sets in crowded regions.
 
     Close neighbours join most copies already; of the other pairs only those between two groups are looked at.
     """
     pairs = materialize(spark, neighbours(classes), "near-pairs")
+    crowded = pairs.where("a = b").select(F.col("a").alias("doc_id"))
     links = materialize(spark, supported(pairs.where("close"), classes), "near-close")
     known = components(spark, links, "near-close")
     for side in "ab":
         own = known.select(F.col("doc_id").alias(side), F.col("root").alias(f"root_{side}"))
         pairs = pairs.join(own, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
     apart = pairs.where("not close and root_a != root_b").select("a", "b")
-    return components(spark, links.union(supported(apart, classes)), "near-groups")
+    return components(spark, links.union(supported(apart, classes)), "near-groups"), crowded
 
 
 def components(spark: SparkSession, links: DataFrame, name: str) -> DataFrame:
@@ -370,22 +376,24 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, block_shingles: int =
     first = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     classes = materialize(spark, sketches.join(first, ["set_key", "doc_id"], "left_semi")
                           .dropDuplicates(["set_key"]), "near-classes")
-    groups = groups_of(spark, classes).withColumnRenamed("root", "cluster")
+    groups, crowded = groups_of(spark, classes)
+    groups = groups.withColumnRenamed("root", "cluster")
     groups = materialize(spark, groups.join(classes.select("doc_id", "n_shingles"), "doc_id"), "near-groups")
     blocks = groups.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
     members = groups.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    # Sets of crowded regions that are in no group have no block.
+    members = members.join(crowded.withColumn("crowded", F.lit(True)), "doc_id", "full").withColumn(
+        "blocks", F.coalesce("blocks", F.lit(1)))
     members = _with_texts(spark, docs, materialize(spark, members, "near-members"))
-    links = _exact_links(members)
-    large = members.where("blocks > 1")
-    split = not large.isEmpty()
-    if split:
-        links = links.union(_exact_links(large, _scouts(large)))
+    grouped = members.where("block is not null")
+    links = _exact_links(grouped).union(_exact_links(grouped.where("blocks > 1"), _scouts(grouped)))
     parts = components(spark, links, "near-parts")
-    if split:
-        own = large.select("doc_id", "text").join(parts, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        joined = join_parts(spark, materialize(spark, own, "near-large")).toDF("part", "joined")
-        roots = parts.select("doc_id", "root").union(large.join(parts, "doc_id", "left_anti").select("doc_id", "doc_id"))
-        parts = roots.join(joined, F.col("root") == F.col("part"), "left").select(
+    wide = members.where("blocks > 1 or crowded").select("doc_id", "text").join(parts, "doc_id", "left")
+    wide = materialize(spark, wide.withColumn("root", F.coalesce("root", "doc_id")), "near-wide")
+    if not wide.isEmpty():
+        joined = join_parts(spark, wide).toDF("part", "joined")
+        parts = parts.union(wide.join(parts, "doc_id", "left_anti").select("doc_id", "root"))
+        parts = parts.join(joined, F.col("root") == F.col("part"), "left").select(
             "doc_id", F.coalesce("joined", "root").alias("root"))
     known = classes.select("set_key", "doc_id").join(parts, "doc_id", "left").select(
         "set_key", F.coalesce("root", "doc_id").alias("root"))
