@@ -30,6 +30,37 @@ def plain(text, threshold=0.8):
             ",".join(sorted(both)))
 
 
+def plain_quotes(text, threshold=0.8):
+    words, out = plain_words(text), []
+    for label, notice in NOTICES.items():
+        own = plain_words(notice)
+        span, found = 2 * len(own), []
+        for i in range(1 - span, len(words)):
+            places = [k for k in range(max(i, 0), min(i + span, len(words))) if words[k] in own]
+            share = len({words[k] for k in places}) / len(set(own))
+            if share >= threshold - 1e-9:
+                if found and places[0] <= found[-1][2]:
+                    found[-1] = (label, found[-1][1], max(found[-1][2], places[-1]), max(found[-1][3], share))
+                else:
+                    found.append((label, places[0], places[-1], share))
+        out += found
+    return out
+
+
+def test_every_quote_is_returned_with_its_place(spark):
+    rng = random.Random(4)
+    texts = [None, ""]
+    for notice in NOTICES.values():
+        part = " ".join(w for i, w in enumerate(notice.split()) if i % 8 != 3)
+        texts.append(notice + " filler" * 60 + " " + part + " filler" * 60 + " " + notice + " " + notice)
+    pool = sorted({w for n in NOTICES.values() for w in plain_words(n)})
+    texts += [" ".join(rng.choices(pool[:40], k=200)) for _ in range(10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [tuple(q) for q in r.quotes] for r in scan_licenses(docs).collect()}
+    assert got == {i: plain_quotes(t) for i, t in enumerate(texts)}
+    assert all(len(got[i]) >= 2 for i in range(2, 2 + len(NOTICES)))
+
+
 def test_labels_equal_a_plain_search(spark):
     rng = random.Random(3)
     pool = sorted({w for n in NOTICES.values() for w in plain_words(n)}) + ["other", "É", "cc", "by"]

@@ -37,6 +37,10 @@ NOTICES = {
                 "is hereby granted",
 }
 
+#: Where a document quotes a notice, and how much of it.
+QUOTE = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("share", pa.float64())])
+
+
 def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
 
@@ -60,20 +64,24 @@ class Notice:
         self.needed = max(1, math.ceil(threshold * len(self.words) - 1e-9))
         self.prefix = self.words[:len(self.words) - self.needed + 1]
 
-    def best(self, words: list[bytes], have: set[bytes]) -> float:
-        """Largest share of the notice in any stretch of ``words``; 0 if no stretch meets the threshold."""
+    def quotes(self, words: list[bytes], have: set[bytes]) -> list[tuple[int, int, float]]:
+        """Every part of ``words`` that meets the notice: first and last word, and the largest share in any stretch.
+
+        Stretches that overlap form one part, which begins and ends with a word of the notice.
+        """
         if len(have) < self.needed or have.isdisjoint(self.prefix):
-            return 0.0
+            return []
         missing = 0
         for word in self.words:
             missing += word not in have
             if len(self.words) - missing < self.needed:
-                return 0.0
+                return []
         # Slide over the places of the notice's words only.
         own = set(self.words)
         places = [(i, w) for i, w in enumerate(words) if w in own]
         inside: Counter[bytes] = Counter()
-        first = most = 0
+        first = 0
+        found: list[tuple[int, int, float]] = []
         for i, word in places:
             inside[word] += 1
             while places[first][0] <= i - self.span:
@@ -82,8 +90,13 @@ class Notice:
                 if not inside[gone]:
                     del inside[gone]
                 first += 1
-            most = max(most, len(inside))
-        return most / len(self.words) if most >= self.needed else 0.0
+            if len(inside) >= self.needed:
+                start, share = places[first][0], len(inside) / len(self.words)
+                if found and start <= found[-1][1]:
+                    start, _, before = found.pop()
+                    share = max(share, before)
+                found.append((start, i, share))
+        return found
 
 
 def _phrase_starts(words: list[bytes], phrase: list[bytes]) -> list[int]:
@@ -109,13 +122,15 @@ def _scan(batches: Iterator[pa.RecordBatch], notices: list[Notice], phrases: dic
                 if have.issuperset(phrase) and (found := _phrase_starts(words, phrase)):
                     starts += found
                     base.add(label)
-            met = {n.label: share for n in notices if (share := n.best(words, have))}
+            quotes = [{"label": n.label, "first_word": first, "last_word": last, "share": share}
+                      for n in notices for first, last, share in n.quotes(words, have)]
             rows.append({"n_words": len(words), "n_base": len(starts), "first_word": min(starts, default=None),
                          "last_word": max(starts, default=None), "base_labels": ",".join(sorted(base)),
-                         "labels": ",".join(sorted(base | met.keys())),
-                         "score": 1.0 if base else max(met.values(), default=0.0)})
+                         "labels": ",".join(sorted(base.union(q["label"] for q in quotes))),
+                         "score": 1.0 if base else max((q["share"] for q in quotes), default=0.0), "quotes": quotes})
         found = pa.array(rows, pa.struct([*[(n, pa.int64()) for n in ("n_words", "n_base", "first_word", "last_word")],
-                                          ("base_labels", pa.string()), ("labels", pa.string()), ("score", pa.float64())]))
+                                          ("base_labels", pa.string()), ("labels", pa.string()), ("score", pa.float64()),
+                                          ("quotes", pa.list_(QUOTE))]))
         ids = batch.column("doc_id")
         yield pa.RecordBatch.from_arrays([ids, *found.flatten()], ["doc_id", *[f.name for f in found.type]])
 
@@ -126,7 +141,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, phrase
 
     ``n_base`` counts the places of ``phrases``, ``first_word`` and ``last_word`` are the smallest and largest of them
     (null without any). ``labels`` adds the notices met, ``score`` is 1 for a phrase, else the largest share of a
-    notice found. A null text counts as empty and has no words or labels.
+    notice found. ``quotes`` lists every part of the text that meets a notice: ``label``, ``first_word``, ``last_word``
+    and ``share``. A null text counts as empty and has no words or labels.
     """
     notices = NOTICES if notices is None else notices
     phrases = PHRASES if phrases is None else phrases
@@ -138,4 +154,5 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, phrase
     return docs.select("doc_id", "text").mapInArrow(
         lambda b: _scan(b, compiled, phrases),
         f"doc_id {kind}, n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, "
-        "labels string, score double")
+        "labels string, score double, "
+        "quotes array<struct<label: string, first_word: bigint, last_word: bigint, share: double>>")
