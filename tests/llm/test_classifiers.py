@@ -33,6 +33,16 @@ def test_languages(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_language_of_a_few_much_copied_texts(spark):
+    rng = random.Random(2)
+    copied = [make(rng, "yy", 60) for _ in range(2)]
+    rows = [(i, make(rng, "xx", 60), "xx") for i in range(100)] + [(i, copied[i % 2], "yy") for i in range(100, 3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs, per_language=20)
+    found = identify_languages(docs, model).groupBy("lang_pred").count().collect()
+    assert {r.lang_pred: r["count"] for r in found} == {"xx": 100, "yy": 2900}
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame(ODD, "doc_id long, text string")
     none = docs.where("false")

@@ -93,23 +93,26 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
                   centroids: int = CENTROIDS_PER_LANGUAGE, seed: int = 11) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows where either is null, or the text has no letter, are left out.
 
-    Trigram frequencies cover all rows. Centroids are fitted on about ``per_language`` texts of each language, picked
-    by a hash of the text, and all of them where a language has fewer.
+    Trigram frequencies cover all rows. Centroids are fitted on about ``per_language`` distinct texts of each language,
+    picked by a hash of the text, and all of them where a language has fewer.
     """
     rows = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    total = sum(sizes.values())
+    key = F.xxhash64(F.lit(seed), "text")
+    texts = rows.groupBy("lang", key.alias("key")).agg(F.count("*").alias("copies"))
+    counted = texts.groupBy("lang").agg(F.count("*").alias("n"), F.sum("copies").alias("copies")).collect()
+    sizes = {r.lang: r.n for r in counted}
+    total = sum(r.copies for r in counted)
     grams = rows.select("text").mapInArrow(_frequencies, "gram int, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
     idf = np.zeros(DIMENSIONS, np.float32)
     for r in grams.collect():
         idf[r.gram] = np.log((1 + total) / (1 + r.n)) + 0.1
     languages = sorted(sizes)
-    part = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) / 1_000_000
+    part = F.pmod(key, F.lit(1_000_000)) / 1_000_000
     picked = F.lit(False)
     for lang, n in sizes.items():
         picked |= (F.col("lang") == lang) & (part < per_language / n)
     found: dict[str, list[np.ndarray]] = {lang: [] for lang in languages}
-    for r in rows.where(picked).select("lang", "text").mapInArrow(_sampled, "lang string, counts binary").collect():
+    for r in rows.where(picked).distinct().mapInArrow(_sampled, "lang string, counts binary").collect():
         found[r.lang].append(np.frombuffer(r.counts, "<u2"))
     centres, owner, nearest, lengths = [np.zeros((0, DIMENSIONS), np.float32)], [], [np.zeros(0)], [np.zeros(0)]
     for i, lang in enumerate(languages):
