@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (language_id, lexicon_bpe, license_scan, lsh_forest, quality_rules, source_mix, toxicity,
-                          warc)
+from tidemark.llm import (language_id, lexicon_bpe, license_scan, lsh_forest, quality_rules, repeated_passages, source_mix,
+                          toxicity, warc)
 from tidemark.llm.storage import bloom_filters
 
 
@@ -75,3 +75,12 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     files = warc.write_archives(spark, _table(spark, sf_dir, "pages"))
     return warc.read_archives(files).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document stands elsewhere too in passages of 200 bytes or more, and a digest of what is left."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["length"])
+    return repeated_passages.remove_repeats(spark, docs).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
