@@ -32,14 +32,14 @@ def _split_source(spark, root, name, tmp_path, pieces=4):
     return str(folder), parts + [replay]
 
 
-def _run_with_restart(spark, folder, parts, name, start_job):
+def _run_with_restart(spark, folder, parts, name, start_job, **last):
     os.makedirs(folder, exist_ok=True)
     for i, part in enumerate(parts[:2]):
         part.coalesce(1).write.mode("append").parquet(folder)
     start_job(read_table_stream(spark, folder, name, max_files_per_trigger=1))
     for part in parts[2:]:
         part.coalesce(1).write.mode("append").parquet(folder)
-    start_job(read_table_stream(spark, folder, name, max_files_per_trigger=1))
+    start_job(read_table_stream(spark, folder, name, max_files_per_trigger=1), **last)
 
 
 def test_industry_totals(spark, sf_small, tmp_path):
@@ -117,9 +117,10 @@ def test_retail_fanout(spark, sf_small, tmp_path):
 def test_session_counts(spark, sf_small, tmp_path):
     folder, parts = _split_source(spark, sf_small, "trades", tmp_path)
     work = str(tmp_path / "job")
-    _run_with_restart(spark, folder, parts, "trades", lambda s: jobs.session_counts_job(s, work))
+    _run_with_restart(spark, folder, parts, "trades", lambda s, **last: jobs.session_counts_job(s, work, **last),
+                      end_of_input=True)
     cols = ["customer_id", "symbol", "industry", "session_start", "session_end", "trade_count"]
-    assert_same_rows(spark_rows(jobs.drain_sessions(spark, work), cols),
+    assert_same_rows(spark_rows(jobs.session_counts_result(spark, work), cols),
                      spark_rows(windows.session_trade_counts(spark, sf_small), cols), [0, 1, 2, 3])
 
 
@@ -135,56 +136,54 @@ def test_correlated_purchases(spark, sf_small, tmp_path):
 
 def test_click_trade_cogroup(spark, sf_small, tmp_path):
     from tidemark.plans import cogroup
-    cfolder, cparts = _split_source(spark, sf_small, "page_clicks", tmp_path)
-    tfolder, tparts = _split_source(spark, sf_small, "trades", tmp_path)
     work = str(tmp_path / "job")
-    os.makedirs(cfolder, exist_ok=True)
-    os.makedirs(tfolder, exist_ok=True)
-
-    def start():
-        jobs.click_trade_cogroup_job(read_table_stream(spark, cfolder, "page_clicks", 1),
-                                     read_table_stream(spark, tfolder, "trades", 1), work)
-    for p in cparts[:2]:
-        p.coalesce(1).write.mode("append").parquet(cfolder)
-    for p in tparts[:2]:
-        p.coalesce(1).write.mode("append").parquet(tfolder)
-    start()
-    for p in cparts[2:]:
-        p.coalesce(1).write.mode("append").parquet(cfolder)
-    for p in tparts[2:]:
-        p.coalesce(1).write.mode("append").parquet(tfolder)
-    start()
+    sources = [(name, *_split_source(spark, sf_small, name, tmp_path)) for name in ("page_clicks", "trades")]
+    for pieces, last in ((slice(2), {}), (slice(2, None), {"end_of_input": True})):
+        for _, folder, parts in sources:
+            for part in parts[pieces]:
+                part.coalesce(1).write.mode("append").parquet(folder)
+        jobs.click_trade_cogroup_job(*[read_table_stream(spark, folder, name, 1) for name, folder, _ in sources], work, **last)
     cols = ["symbol", "bucket_start", "bucket_end", "clicks", "trades"]
-    assert_same_rows(spark_rows(jobs.drain_cogroup(spark, work), cols),
+    assert_same_rows(spark_rows(jobs.click_trade_cogroup_result(spark, work), cols),
                      spark_rows(cogroup.click_trade_cogroup(spark, sf_small), cols), [0, 1])
 
 
-def test_trend_alerts_single_check_equals_batch_rule(spark, sf_small, tmp_path):
-    """With all input in one check, the alerts are the latest row per symbol that is far off."""
-    from tidemark.operators import performance as pops
+def test_trend_alerts(spark, sf_small, tmp_path):
+    from tidemark.plans import performance
+    folder, parts = _split_source(spark, sf_small, "trades", tmp_path)
     work = str(tmp_path / "job")
-    src = str(tmp_path / "trades-in")
-    trading.trades(spark, sf_small).coalesce(1).write.parquet(src)
+    _run_with_restart(spark, folder, parts, "trades", lambda s, **last: jobs.trend_alerts_job(s, work, **last),
+                      end_of_input=True)
+    assert_same_rows(spark_rows(jobs.trend_alerts_result(spark, work), performance.ALERT_COLUMNS),
+                     spark_rows(performance.trend_alerts(spark, sf_small), performance.ALERT_COLUMNS), [0, 2])
+
+
+def test_trend_alert_comes_without_another_trade(spark, tmp_path):
+    """Made-up trades: S jumps and falls silent, and only O trades on."""
+    rows = [(i, f"2025-06-02 00:00:{i:02}", "S", 10.0, 5) for i in range(1, 4)] + [
+        (4, "2025-06-02 00:00:04", "S", 90.0, 5), (5, "2025-06-02 00:05:00", "O", 10.0, 5)]
+    work, src = str(tmp_path / "job"), str(tmp_path / "in")
+    made = spark.createDataFrame(rows, "seq long, at string, symbol string, share_price double, shares int")
+    made.withColumn("arrived", F.to_timestamp("at")).drop("at").coalesce(1).write.parquet(src)
     jobs.trend_alerts_job(read_table_stream(spark, src, "trades"), work)
-    got = {(r.symbol, r.seq) for r in jobs.trend_alerts_result(spark, work).collect()}
-    perf = pops.stock_performance(trading.trades(spark, sf_small), 3)
-    latest = perf.groupBy("symbol").agg(F.max_by(F.struct("seq", "price_change_pct", "volume_change_pct"), "seq")
-                                        .alias("r")).select("symbol", "r.*")
-    want = {(r.symbol, r.seq) for r in latest.where("abs(price_change_pct) >= 50 or abs(volume_change_pct) >= 50")
-            .collect()}
-    assert got == want
+    assert [(r.symbol, r.seq, r.price_average) for r in jobs.trend_alerts_result(spark, work).collect()] == [("S", 4, 36.67)]
 
 
-def test_session_news_messages(spark, sf_small, tmp_path):
+def test_session_news(spark, sf_small, tmp_path):
+    from tidemark.plans import news
     work = str(tmp_path / "job")
-    tsrc, nsrc = str(tmp_path / "t"), str(tmp_path / "n")
-    trading.trades(spark, sf_small).coalesce(1).write.parquet(tsrc)
-    read_table(spark, sf_small, "industry_news").coalesce(1).write.parquet(nsrc)
-    jobs.session_news_job(read_table_stream(spark, tsrc, "trades"), read_table_stream(spark, nsrc, "industry_news"),
-                          work)
-    out = jobs.session_news_result(spark, work)
-    assert out.count() > 0
-    assert out.where("message not like 'Customer: %'").count() == 0
+    folder, parts = _split_source(spark, sf_small, "trades", tmp_path)
+    reached = parts[1].agg(F.max("arrived")).first()[0]
+    table, news_folder = read_table(spark, sf_small, "industry_news"), str(tmp_path / "news")
+
+    def start(trades, **last):
+        # The news keeps pace with the trades: what was sent during the first half comes with it.
+        table.where((F.col("ts") > reached) if last else (F.col("ts") <= reached)).write.mode("append").parquet(news_folder)
+        jobs.session_news_job(trades, read_table_stream(spark, news_folder, "industry_news"), work, **last)
+    _run_with_restart(spark, folder, parts, "trades", start, end_of_input=True)
+    cols = ["customer_id", "symbol", "industry", "session_start", "session_end", "trade_count", "news", "message"]
+    assert_same_rows(spark_rows(jobs.session_news_result(spark, work), cols),
+                     spark_rows(news.session_news_enrichment(spark, sf_small), cols), [0, 1, 2, 3])
 
 
 def test_running_rewards_keyed_state(spark, sf_small, tmp_path):

@@ -98,6 +98,24 @@ def running_rewards(purchases: DataFrame, rows_per_block: int | None = None, bou
                           days.cast("int").alias("days_from_last_purchase"))
 
 
+def pairable(purchases: DataFrame, department: str) -> DataFrame:
+    """One department's purchases as a side of a pair, with their time ``_us`` and what they count for."""
+    counts = (F.col("price") > 0) & (F.col("quantity") > 0)
+    return (purchases.where(F.col("customer_id").isNotNull() & F.col("ts").isNotNull()
+                            & (F.lower(F.col("department")) == F.lit(department.lower())))
+            .withColumn("_us", ntz_micros("ts")).withColumn("_amount", F.when(counts, amount()).otherwise(F.lit(0.0))))
+
+
+def pair_columns() -> list[Column]:
+    """The columns of a pair of purchases ``b`` and ``k``."""
+    return [F.col("b.seq").alias("beer_seq"), F.col("k.seq").alias("book_seq"),
+            F.col("b.customer_id").alias("customer_id"),
+            customer_name(F.col("b.last_name"), F.col("b.first_name")).alias("customer_name"),
+            F.col("b.ts").alias("purchase_ts1"), F.col("k.ts").alias("purchase_ts2"),
+            F.array_compact(F.array(F.col("b.item"), F.col("k.item"))).alias("items"),
+            (F.col("b._amount") + F.col("k._amount")).alias("total_amount")]
+
+
 def correlated_purchases(purchases: DataFrame, window_minutes: float = 20.0,
                          left_department: str = "beer", right_department: str = "book") -> DataFrame:
     """Pair each customer's ``left_department`` purchase with their ``right_department``
@@ -109,25 +127,14 @@ def correlated_purchases(purchases: DataFrame, window_minutes: float = 20.0,
     window is ever formed.
     """
     width = int(window_minutes * 60 * 1_000_000)
-    side = (purchases.where(F.col("customer_id").isNotNull() & F.col("ts").isNotNull())
-            .withColumn("_us", ntz_micros("ts"))
-            .withColumn("_bucket", F.floor(F.col("_us") / F.lit(width)).cast("long"))
-            .withColumn("_amount", F.when((F.col("price") > 0) & (F.col("quantity") > 0), amount())
-                        .otherwise(F.lit(0.0))))
-    left = side.where(F.lower(F.col("department")) == F.lit(left_department.lower())).alias("b")
-    right = (side.where(F.lower(F.col("department")) == F.lit(right_department.lower()))
-             .withColumn("_bucket", F.explode(F.array(F.col("_bucket") - 1, F.col("_bucket"), F.col("_bucket") + 1)))
-             .alias("k"))
+    bucket = F.floor(F.col("_us") / F.lit(width)).cast("long")
+    left = pairable(purchases, left_department).withColumn("_bucket", bucket).alias("b")
+    right = (pairable(purchases, right_department)
+             .withColumn("_bucket", F.explode(F.array(bucket - 1, bucket, bucket + 1))).alias("k"))
     pairs = left.join(right, (F.col("b.customer_id") == F.col("k.customer_id"))
                       & (F.col("b._bucket") == F.col("k._bucket"))
                       & (F.abs(F.col("b._us") - F.col("k._us")) <= F.lit(width)))
-    return pairs.select(
-        F.col("b.seq").alias("beer_seq"), F.col("k.seq").alias("book_seq"),
-        F.col("b.customer_id").alias("customer_id"),
-        customer_name(F.col("b.last_name"), F.col("b.first_name")).alias("customer_name"),
-        F.col("b.ts").alias("purchase_ts1"), F.col("k.ts").alias("purchase_ts2"),
-        F.array_compact(F.array(F.col("b.item"), F.col("k.item"))).alias("items"),
-        (F.col("b._amount") + F.col("k._amount")).alias("total_amount"))
+    return pairs.select(*pair_columns())
 
 
 def department_affinity(purchases: DataFrame, window_minutes: float = 20.0) -> DataFrame:

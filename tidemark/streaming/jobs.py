@@ -8,11 +8,13 @@ read what the job has committed so far.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
 
 from tidemark.functions.scalar import amount, customer_name, points
 from tidemark.operators import retail as rops
@@ -22,8 +24,8 @@ from tidemark.operators import windows as wops
 from tidemark.operators.keyed import frame
 from tidemark.operators.sizing import broadcast_if_small
 from tidemark.sources import topics
-from tidemark.sources.tables import PAGE_CLICKS, PURCHASES, TRADES
-from tidemark.streaming.runner import BatchContext, read_output, read_state, run_stream
+from tidemark.sources.tables import INDUSTRY_NEWS, PURCHASES
+from tidemark.streaming.runner import BatchContext, read_output, read_state, run_stream, until_end
 
 INDUSTRY_TOTALS = T.StructType([T.StructField("industry", T.StringType()),
                                 T.StructField("total_shares", T.LongType()),
@@ -293,98 +295,53 @@ def retail_fanout_result(spark: SparkSession, work_dir: str, output: str = "arch
 
 # Sessions closed by event time ---------------------------------------------------
 
-OPEN_SESSIONS = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("symbol", T.StringType()),
-                              T.StructField("industry", T.StringType()),
-                              T.StructField("session_start", T.TimestampType()),
-                              T.StructField("session_end", T.TimestampType()),
-                              T.StructField("trade_count", T.LongType())])
-
+SESSIONS = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("symbol", T.StringType()),
+                         T.StructField("industry", T.StringType()), T.StructField("session_start", T.TimestampType()),
+                         T.StructField("session_end", T.TimestampType()), T.StructField("trade_count", T.LongType())])
 
-def merge_sessions(intervals: DataFrame, keys: Sequence[str], gap_us: int) -> DataFrame:
-    """Merge (start, end, count) intervals of each key lying at most ``gap_us`` apart.
 
-    Intervals are ordered by start; one starts a new session when its start is
-    more than the gap after the highest end before it. Both scans are blocked
-    prefix scans, so a busy key is split over tasks.
-    """
-    from tidemark.operators.prefix import Running, running_aggregates
-    staged = intervals.withColumn("_s", F.unix_micros("session_start")).withColumn("_e", F.unix_micros("session_end"))
-    prev = running_aggregates(staged, list(keys), ["_s", "_e"], [Running("_e", "max", "_prev_end", False)])
-    flagged = prev.withColumn("_new", F.when(F.col("_prev_end").isNull()
-                                             | (F.col("_s") - F.col("_prev_end") > gap_us), 1).otherwise(0))
-    numbered = running_aggregates(flagged, list(keys), ["_s", "_e"], [Running("_new", "sum", "_sid")])
-    return (numbered.groupBy(*keys, "_sid")
-            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-                 F.sum("trade_count").alias("trade_count"))
-            .drop("_sid"))
+def closed_sessions(trades: DataFrame, work_dir: str, gap_s: float, lateness_s: float, keys: Sequence[str]) -> DataFrame:
+    """Stream of the sessions that event time has left behind by the gap and the allowed lateness."""
+    rows = until_end(wops.with_event_time(trades).select("seq", *keys, "event_ts"), work_dir, "event_ts", lateness_s)
+    return (rows.dropDuplicates(["seq", "event_ts"])
+            .groupBy(*keys, F.session_window("event_ts", f"{wops.seconds(gap_s)} microseconds").alias("_s"))
+            .agg(F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
+                 F.count(F.lit(1)).alias("trade_count")).drop("_s"))
 
 
 def session_counts_job(trades: DataFrame, work_dir: str, gap_s: float = 10.0, lateness_s: float = 6 * 3600.0,
                        keys: Sequence[str] = wops.TRADE_KEY, **run) -> None:
-    """Count trades per key and session; a session is appended once the stream's event
-    time passes its end plus the gap plus the allowed lateness, and stays in state until then."""
-    gap = wops.seconds(gap_s)
-    hold = gap + wops.seconds(lateness_s)
+    """Count trades per key and session; each session is written once, when it closes.
 
-    def handle(ctx: BatchContext, batch: DataFrame) -> None:
-        fresh = wops.with_event_time(ctx.fresh(batch)).persist()
-        points_ = fresh.select(*keys, F.col("event_ts").alias("session_start"), F.col("event_ts").alias("session_end"),
-                               F.lit(1).cast("long").alias("trade_count"))
-        merged = merge_sessions(ctx.state("open", OPEN_SESSIONS).unionByName(points_), keys, gap).persist()
-        ctx.put_progress(fresh, time_col="event_ts")
-        now = ctx.spark.read.parquet(f"{ctx.work_dir}/state/progress/v={ctx.batch_id}").first()["max_time"]
-        closed = F.timestamp_add("MICROSECOND", F.lit(hold), F.col("session_end")) <= F.lit(now).cast("timestamp")
-        ctx.emit("sessions", merged.where(closed))
-        ctx.put_state("open", merged.where(~closed))
-        ctx.commit()
-        merged.unpersist()
-        fresh.unpersist()
-    return run_stream(trades, work_dir, handle, name="session_counts", **run)
+    Open sessions and the records seen are Spark's checkpointed state. With ``end_of_input``
+    the sessions still open are closed and written too.
+    """
+    return run_stream(closed_sessions(trades, work_dir, gap_s, lateness_s, keys), work_dir,
+                      lambda ctx, batch: ctx.emit("sessions", batch), name="session_counts", **run)
 
 
-def drain_sessions(spark: SparkSession, work_dir: str) -> DataFrame:
-    """At the end of input, emit the sessions still open, once, and return every emitted session."""
-    open_now = read_state(spark, work_dir, "open", OPEN_SESSIONS)
-    open_now.write.mode("overwrite").parquet(f"{work_dir.rstrip('/')}/out/sessions/batch={1 << 40}")
-    return read_output(spark, work_dir, "sessions", OPEN_SESSIONS)
+def session_counts_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    return read_output(spark, work_dir, "sessions", SESSIONS)
 
 
 # Correlated purchases ------------------------------------------------------------
 
-BUFFERED_PURCHASE = PURCHASES
-
-
 def correlated_purchases_job(purchases: DataFrame, work_dir: str, window_minutes: float = 20.0,
                              lateness_s: float = 6 * 3600.0, **run) -> None:
     """Pair beer and book purchases of one customer within the window as they arrive.
 
-    Each batch pairs its new rows with each other and with the rows kept from
-    earlier batches; a pair is emitted in the batch that brings its later side,
-    so exactly once. Kept rows are bounded: a row leaves state once the stream
-    time passes its own time plus the window plus the allowed lateness.
+    A join of two streams: a pair is written in the batch that brings its later side. Spark
+    keeps a purchase until event time has passed it by the window and the allowed lateness.
     """
-    from tidemark.functions.scalar import ntz_micros
-    keep_us = wops.seconds(window_minutes * 60 + lateness_s)
+    reach = F.make_interval(mins=F.lit(int(window_minutes)), secs=F.lit(round(window_minutes % 1 * 60, 6)))
 
-    def handle(ctx: BatchContext, batch: DataFrame) -> None:
-        last_seq, _ = ctx.progress()
-        fresh = ctx.fresh(batch)
-        dept = F.lower(F.col("department"))
-        relevant = fresh.where(F.col("customer_id").isNotNull() & F.col("ts").isNotNull()
-                               & dept.isin("beer", "book"))
-        buffered = ctx.state("buffer", BUFFERED_PURCHASE)
-        both = buffered.unionByName(relevant).persist()
-        pairs = rops.correlated_purchases(both, window_minutes)
-        if last_seq is not None:
-            pairs = pairs.where((F.col("beer_seq") > last_seq) | (F.col("book_seq") > last_seq))
-        ctx.emit("pairs", pairs)
-        newest = both.agg(F.max(ntz_micros("ts"))).first()[0]
-        kept = both if newest is None else both.where(ntz_micros("ts") >= F.lit(newest - keep_us))
-        ctx.put_state("buffer", kept)
-        ctx.put_progress(fresh)
-        ctx.commit()
-        both.unpersist()
-    return run_stream(purchases, work_dir, handle, name="correlated_purchases", **run)
+    def side(department: str) -> DataFrame:
+        rows = rops.pairable(purchases, department).withColumn("_at", F.timestamp_micros("_us"))
+        return rows.withWatermark("_at", f"{lateness_s} seconds").dropDuplicates(["seq", "_at"])
+    pairs = side("beer").alias("b").join(side("book").alias("k"), (F.col("b.customer_id") == F.col("k.customer_id")) & (
+        F.col("k._at") >= F.col("b._at") - reach) & (F.col("k._at") <= F.col("b._at") + reach))
+    return run_stream(pairs.select(*rops.pair_columns()), work_dir, lambda ctx, batch: ctx.emit("pairs", batch),
+                      name="correlated_purchases", **run)
 
 
 def correlated_purchases_result(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -395,207 +352,126 @@ def correlated_purchases_result(spark: SparkSession, work_dir: str) -> DataFrame
 
 def click_trade_cogroup_job(clicks: DataFrame, trades: DataFrame, work_dir: str, interval_s: float = 3.0,
                             lateness_s: float = 6 * 3600.0, **run) -> None:
-    """Cogroup streaming clicks and trades per symbol and time bucket; a bucket is emitted
-    once, complete, when the stream's event time passes its end plus the allowed lateness.
+    """Cogroup streaming clicks and trades per symbol and time bucket; a bucket is written
+    once, complete, when event time passes its end plus the allowed lateness.
 
-    Both sources are merged into one tagged stream; each keeps its own highest
-    seq for removing replayed copies. Buffered rows of open buckets are state.
+    The lists of open buckets are Spark's checkpointed state. With ``end_of_input`` the
+    buckets still open are written too.
     """
-    from tidemark.operators.joins import cogroup_buckets
+    from tidemark.operators.joins import side_by_side
     from tidemark.plans.cogroup import CLICK_FIELDS, TRADE_FIELDS
-    interval = wops.seconds(interval_s)
-    hold = wops.seconds(lateness_s)
-    tagged_schema = cogroup_buffer_schema(clicks.schema, trades.schema)
-    click_struct, trade_struct = tagged_schema["click"].dataType, tagged_schema["trade"].dataType
-    seen_schema = T.StructType([T.StructField("source", T.StringType()), T.StructField("max_seq", T.LongType())])
-    clock_schema = T.StructType([T.StructField("max_time", T.TimestampType())])
-    tagged = clicks.select("symbol", "ts", F.lit("click").alias("source"), "seq",
-                           F.struct(*CLICK_FIELDS).alias("click"),
-                           F.lit(None).cast(trade_struct).alias("trade")).unionByName(
-        trades.select("symbol", "ts", F.lit("trade").alias("source"), "seq",
-                      F.lit(None).cast(click_struct).alias("click"), F.struct(*TRADE_FIELDS).alias("trade")))
-
-    def handle(ctx: BatchContext, batch: DataFrame) -> None:
-        seen = ctx.state("seen", seen_schema)
-        fresh = (batch.dropDuplicates(["source", "seq"]).join(seen, "source", "left")
-                 .where(F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq"))).drop("max_seq")).persist()
-        ctx.put_state("seen", seen.unionByName(fresh.groupBy("source").agg(F.max("seq").alias("max_seq")))
-                      .groupBy("source").agg(F.max("max_seq").alias("max_seq")))
-        usable = fresh.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
-        buffered = ctx.state("buffer", tagged_schema).unionByName(usable).persist()
-        previous = ctx.state("clock", clock_schema).first()
-        newest = usable.agg(F.max("ts")).first()[0]
-        candidates = [t for t in (previous["max_time"] if previous else None, newest) if t is not None]
-        now = max(candidates) if candidates else None
-        ctx.put_state("clock", ctx.spark.createDataFrame([(now,)], clock_schema))
-        us = F.unix_micros("ts")
-        bucket_end = us - F.pmod(us, F.lit(interval)) + F.lit(interval)
-        ready = F.lit(False) if now is None else (
-            bucket_end + F.lit(hold) <= F.unix_micros(F.lit(now).cast("timestamp")))
-        done = buffered.where(ready)
-        ctx.emit("cogroups", _cogroup(done, cogroup_buckets, CLICK_FIELDS, TRADE_FIELDS))
-        ctx.put_state("buffer", buffered.where(~ready))
-        ctx.commit()
-        buffered.unpersist()
-        fresh.unpersist()
-
-    def _cogroup(rows, fn, cf, tf):
-        c = rows.where("source = 'click'").select("symbol", "click.*")
-        t = rows.where("source = 'trade'").select("symbol", "trade.*")
-        return fn(c, t, "symbol", "ts", interval_s, cf, tf, "clicks", "trades")
-
-    run_stream(tagged, work_dir, handle, name="click_trade_cogroup", **run)
-    return None
-
-
-def cogroup_buffer_schema(click_schema: T.StructType, trade_schema: T.StructType) -> T.StructType:
-    """Rows buffered by the cogroup job: the bucket key columns and one side's record."""
-    from tidemark.plans.cogroup import CLICK_FIELDS, TRADE_FIELDS
-    click_struct = T.StructType([click_schema[c] for c in CLICK_FIELDS])
-    trade_struct = T.StructType([trade_schema[c] for c in TRADE_FIELDS])
-    return T.StructType([T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType()),
-                         T.StructField("source", T.StringType()), T.StructField("seq", T.LongType()),
-                         T.StructField("click", click_struct), T.StructField("trade", trade_struct)])
-
-
-def drain_cogroup(spark: SparkSession, work_dir: str, interval_s: float = 3.0) -> DataFrame:
-    """At the end of input, emit the buckets still open, once, and return every emitted bucket."""
-    from tidemark.operators.joins import cogroup_buckets
-    from tidemark.plans.cogroup import CLICK_FIELDS, TRADE_FIELDS
-    rows = read_state(spark, work_dir, "buffer", cogroup_buffer_schema(PAGE_CLICKS, TRADES))
-    c = rows.where("source = 'click'").select("symbol", "click.*")
-    t = rows.where("source = 'trade'").select("symbol", "trade.*")
-    cogroup_buckets(c, t, "symbol", "ts", interval_s, CLICK_FIELDS, TRADE_FIELDS, "clicks", "trades") \
-        .write.mode("overwrite").parquet(f"{work_dir.rstrip('/')}/out/cogroups/batch={1 << 40}")
+    both = side_by_side(clicks, trades, "symbol", "ts", CLICK_FIELDS, TRADE_FIELDS)
+    seq = F.coalesce("_l.seq", "_r.seq")
+    rows = until_end(both.withColumn("_seq", seq).withColumn("_click", F.col("_l").isNotNull()), work_dir, "_t", lateness_s)
+    buckets = (rows.dropDuplicates(["_click", "_seq", "_t"])
+               .groupBy("symbol", F.window("_t", f"{wops.seconds(interval_s)} microseconds").alias("_w"))
+               .agg(F.sort_array(F.collect_list("_l")).alias("clicks"), F.sort_array(F.collect_list("_r")).alias("trades"))
+               .select("symbol", F.col("_w.start").alias("bucket_start"), F.col("_w.end").alias("bucket_end"),
+                       "clicks", "trades"))
+    return run_stream(buckets, work_dir, lambda ctx, batch: ctx.emit("cogroups", batch), name="click_trade_cogroup", **run)
+
+
+def click_trade_cogroup_result(spark: SparkSession, work_dir: str) -> DataFrame:
     return read_output(spark, work_dir, "cogroups")
 
 
 # Trend alerts on a schedule ----------------------------------------------------------
 
-PERF_HISTORY = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("seq", T.LongType()),
-                             T.StructField("share_price", T.DoubleType()), T.StructField("shares", T.IntegerType()),
-                             T.StructField("k", T.LongType())])
-
-
-def trend_alerts_job(trades: DataFrame, work_dir: str, n: int = 3, threshold: float = 50.0,
-                     interval_ms: int = 600, available_now: bool = True) -> object:
-    """Check symbol performance at every trigger (one check per ``interval_ms`` when live)
-    and alert on symbols whose latest price or volume is far off its moving average.
-
-    Each symbol's last ``n - 1`` samples and its sample count are state, so the
-    moving averages continue across batches and restarts.
+ALERTS = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("tick_end", T.TimestampType()),
+                       T.StructField("seq", T.LongType()), T.StructField("share_price", T.DoubleType()),
+                       T.StructField("shares", T.IntegerType()), T.StructField("price_average", T.DoubleType()),
+                       T.StructField("price_change_pct", T.DoubleType()), T.StructField("volume_average", T.DoubleType()),
+                       T.StructField("volume_change_pct", T.DoubleType())])
+
+#: The last samples (oldest first) and the sample that the next check looks at, if there is a new one.
+MONITORED = T.StructType([T.StructField("prices", T.ArrayType(T.DoubleType())),
+                          T.StructField("volumes", T.ArrayType(T.LongType())), T.StructField("last_seq", T.LongType()),
+                          T.StructField("check", T.LongType())])
+
+
+def _check_symbol(n: int, threshold: float, interval_ms: int):
+    """State function of the trend monitor: takes one symbol's samples and checks the latest one at every tick."""
+    def alert(symbol: str, prices: list, volumes: list, seq: int, check: int) -> list[tuple]:
+        row = []
+        for values in (prices, volumes):
+            total = 0.0  # added oldest first, as the batch form does; sum() would round otherwise
+            for value in values:
+                total += value
+            average = round(total / n, 2) if len(values) == n else 0.0
+            row += [average, round((values[-1] / average - 1.0) * 100.0, 2) if average > 0 else 0.0]
+        if max(abs(row[1]), abs(row[3])) < threshold:
+            return []
+        return [(symbol, pd.Timestamp((check + 1) * interval_ms, unit="ms", tz="UTC"), seq, prices[-1], volumes[-1], *row)]
+
+    def monitor(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        prices, volumes, last_seq, check = state.get if state.exists else ([], [], -1, None)
+        prices, volumes, alerts = list(prices), list(volumes), []
+        if state.hasTimedOut:
+            alerts, check = alert(key[0], prices, volumes, last_seq, check), None
+        else:
+            rows = pd.concat(list(frames)).drop_duplicates("seq").sort_values("seq")
+            rows = rows[rows["seq"] > last_seq]
+            for seq, price, shares, tick in zip(*(rows[c].tolist() for c in ("seq", "share_price", "shares", "tick"))):
+                if check is not None and tick > check:
+                    alerts += alert(key[0], prices, volumes, last_seq, check)
+                prices, volumes = [*prices, price][-n:], [*volumes, shares][-n:]
+                last_seq, check = seq, tick
+        state.update((prices, volumes, last_seq, check))
+        if check is not None:
+            state.setTimeoutTimestamp(max((check + 1) * interval_ms, state.getCurrentWatermarkMs() + 1))
+        if alerts:
+            yield pd.DataFrame(alerts, columns=ALERTS.fieldNames())
+    return monitor
+
+
+def trend_alerts_job(trades: DataFrame, work_dir: str, n: int = 3, threshold: float = 50.0, interval_ms: int = 600,
+                     delay_s: float = 10.0, **run) -> object:
+    """Check every symbol that traded once per ``interval_ms`` of the arrival clock, and write an
+    alert when its latest price or volume is far off its moving average.
+
+    Each symbol's last ``n`` samples are Spark's checkpointed state. A timer makes the check,
+    ``delay_s`` after the clock has passed, so a symbol need not trade again to be checked.
     """
-    from pyspark.sql import Window
-    from tidemark.operators.performance import _pct, sample_size
-    from tidemark.functions.scalar import round2
-    n = sample_size(n)
-
-    def handle(ctx: BatchContext, batch: DataFrame) -> None:
-        fresh = ctx.fresh(batch)
-        history = ctx.state("history", PERF_HISTORY)
-        counts = history.groupBy("symbol").agg(F.max("k").alias("_k0"))
-        new = (fresh.where(F.col("symbol").isNotNull())
-               .select("symbol", "seq", "share_price", "shares")
-               .join(counts, "symbol", "left")
-               .withColumn("k", F.coalesce("_k0", F.lit(0)) + F.row_number().over(
-                   Window.partitionBy("symbol").orderBy("seq")))
-               .drop("_k0"))
-        both = history.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True))).persist()
-        w = Window.partitionBy("symbol").orderBy("seq").rowsBetween(-(n - 1), 0)
-        perf = (both.withColumn("price_average", F.when(F.col("k") >= n, round2(F.avg("share_price").over(w)))
-                                .otherwise(F.lit(0.0)))
-                .withColumn("volume_average", F.when(F.col("k") >= n, round2(F.avg(F.col("shares").cast("double"))
-                                                                               .over(w))).otherwise(F.lit(0.0)))
-                .withColumn("price_change_pct", _pct(F.col("share_price"), F.col("price_average")))
-                .withColumn("volume_change_pct", _pct(F.col("shares").cast("double"), F.col("volume_average")))
-                .where("_new"))
-        latest = perf.groupBy("symbol").agg(F.max_by(F.struct(*[c for c in perf.columns if c not in ("symbol",)]),
-                                                     "seq").alias("r")).select("symbol", "r.*")
-        alerts = latest.where((F.abs("price_change_pct") >= threshold) | (F.abs("volume_change_pct") >= threshold))
-        ctx.emit("alerts", alerts.drop("_new", "k").withColumn("check", F.lit(ctx.batch_id)))
-        keep = both.withColumn("_r", F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("seq").desc())))
-        ctx.put_state("history", keep.where(F.col("_r") <= max(n - 1, 1)).select(*PERF_HISTORY.fieldNames()))
-        ctx.put_progress(fresh)
-        ctx.commit()
-        both.unpersist()
-
-    run = {"available_now": True} if available_now else {"available_now": False,
-                                                          "processing_time": f"{int(interval_ms)} milliseconds"}
-    return run_stream(trades, work_dir, handle, name="trend_alerts", **run)
+    from tidemark.operators.performance import sample_size
+    tick = F.floor(F.unix_micros("arrived") / F.lit(int(interval_ms) * 1000)).cast("long")
+    rows = until_end(trades.where("symbol is not null").select("seq", "symbol", "share_price", "shares", "arrived"),
+                     work_dir, "arrived", delay_s)
+    alerts = rows.withColumn("tick", tick).groupBy("symbol").applyInPandasWithState(
+        _check_symbol(sample_size(n), threshold, int(interval_ms)), ALERTS, MONITORED, "append", "EventTimeTimeout")
+    return run_stream(alerts, work_dir, lambda ctx, batch: ctx.emit("alerts", batch), name="trend_alerts", **run)
 
 
 def trend_alerts_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    return read_output(spark, work_dir, "alerts")
+    return read_output(spark, work_dir, "alerts", ALERTS)
 
 
-# Sessions joined to the news table as both change ------------------------------------
+# Sessions joined to the news as both change -------------------------------------------
 
-NEWS_TABLE = T.StructType([T.StructField("industry", T.StringType()), T.StructField("news", T.StringType()),
-                           T.StructField("seq", T.LongType())])
+NEWS = T.StructType([INDUSTRY_NEWS[c] for c in ("seq", "industry", "news", "ts")])
+MESSAGES = T.StructType([*SESSIONS.fields, T.StructField("news", T.StringType()), T.StructField("message", T.StringType())])
 
 
 def session_news_job(trades: DataFrame, news: DataFrame, work_dir: str, gap_s: float = 10.0,
                      lateness_s: float = 6 * 3600.0, **run) -> None:
-    """Close trade sessions as in :func:`session_counts_job` and enrich each closing
-    session with the industry's news as the news table stands in that batch.
+    """Write each closing session with the news of its industry that was current at its end.
 
-    Both streams are merged into one tagged stream; news records update the
-    news table (latest per industry, a null news deleting it) before the
-    batch's closing sessions read it.
+    The news stream is appended to a table first. Sessions close ``lateness_s`` after their last trade,
+    so the news of their time is in that table by then, unless the news lags behind the trades by more.
     """
-    from tidemark.plans.news import session_message
-    keys = list(wops.TRADE_KEY)
-    gap = wops.seconds(gap_s)
-    hold = gap + wops.seconds(lateness_s)
-    seen_schema = T.StructType([T.StructField("source", T.StringType()), T.StructField("max_seq", T.LongType())])
-    merged_stream = (trades.select(F.lit("trade").alias("source"), "seq", "customer_id", "symbol", "industry",
-                                   wops.event_time().alias("event_ts"),
-                                   F.lit(None).cast("string").alias("news"))
-                     .unionByName(news.select(F.lit("news").alias("source"), "seq",
-                                              F.lit(None).cast("string").alias("customer_id"),
-                                              F.lit(None).cast("string").alias("symbol"), "industry",
-                                              F.col("ts").alias("event_ts"), "news")))
+    from tidemark.plans.news import enrich_sessions
+    after_news = {k: v for k, v in run.items() if k != "end_of_input"}
+    run_stream(news.select(*NEWS.fieldNames()), work_dir, lambda ctx, batch: ctx.emit("news", batch), name="news", **after_news)
 
-    def handle(ctx: BatchContext, batch: DataFrame) -> None:
-        seen = ctx.state("seen", seen_schema)
-        fresh = (batch.dropDuplicates(["source", "seq"]).join(seen, "source", "left")
-                 .where(F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq"))).drop("max_seq")).persist()
-        ctx.put_state("seen", seen.unionByName(fresh.groupBy("source").agg(F.max("seq").alias("max_seq")))
-                      .groupBy("source").agg(F.max("max_seq").alias("max_seq")))
-        updates = fresh.where((F.col("source") == "news") & F.col("industry").isNotNull()).select(
-            "industry", "news", "seq")
-        table = (ctx.state("news", NEWS_TABLE).withColumn("_del", F.lit(False))
-                 .unionByName(updates.withColumn("_del", F.col("news").isNull()))
-                 .groupBy("industry").agg(F.max_by(F.struct("news", "seq", "_del"), "seq").alias("r"))
-                 .where(~F.col("r._del")).select("industry", "r.news", "r.seq"))
-        ctx.put_state("news", table)
-        table = ctx.spark.read.schema(NEWS_TABLE).parquet(f"{ctx.work_dir}/state/news/v={ctx.batch_id}")
-        trade_rows = fresh.where(F.col("source") == "trade")
-        points_ = trade_rows.select(*keys, F.col("event_ts").alias("session_start"),
-                                   F.col("event_ts").alias("session_end"), F.lit(1).cast("long").alias("trade_count"))
-        merged = merge_sessions(ctx.state("open", OPEN_SESSIONS).unionByName(points_), keys, gap).persist()
-        clock = ctx.state("clock", T.StructType([T.StructField("max_time", T.TimestampType())])).first()
-        newest = trade_rows.agg(F.max("event_ts")).first()[0]
-        times = [t for t in ((clock["max_time"] if clock else None), newest) if t is not None]
-        now = max(times) if times else None
-        ctx.put_state("clock", ctx.spark.createDataFrame(
-            [(now,)], T.StructType([T.StructField("max_time", T.TimestampType())])))
-        closed = F.lit(False) if now is None else (
-            F.timestamp_add("MICROSECOND", F.lit(hold), F.col("session_end")) <= F.lit(now).cast("timestamp"))
-        done = merged.where(closed & F.col("industry").isNotNull())
-        enriched = (done.join(table.select("industry", "news"), "industry", "left")
-                    .withColumn("message", session_message(F.col("customer_id"), F.col("symbol"),
-                                                           F.col("trade_count"), F.col("news"))))
-        ctx.emit("messages", enriched)
-        ctx.put_state("open", merged.where(~closed))
-        ctx.commit()
-        merged.unpersist()
-        fresh.unpersist()
-    return run_stream(merged_stream, work_dir, handle, name="session_news", **run)
+    def enrich(ctx: BatchContext, batch: DataFrame) -> None:
+        if not batch.isEmpty():
+            known = read_output(ctx.spark, ctx.work_dir, "news", NEWS).distinct()
+            ctx.emit("messages", enrich_sessions(batch, known).select(*MESSAGES.fieldNames()))
+    return run_stream(closed_sessions(trades, work_dir, gap_s, lateness_s, wops.TRADE_KEY), work_dir, enrich,
+                      name="session_news", **run)
 
 
 def session_news_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    return read_output(spark, work_dir, "messages")
+    return read_output(spark, work_dir, "messages", MESSAGES)
 
 
 # Running rewards on Spark's keyed state store -------------------------------------------

@@ -63,8 +63,8 @@ def retail_fanout_streaming(spark: SparkSession, root: str) -> DataFrame:
 
 def session_counts_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "session-counts")
-    jobs.session_counts_job(_stream(spark, root, "trades"), work)
-    return jobs.drain_sessions(spark, work)
+    jobs.session_counts_job(_stream(spark, root, "trades"), work, end_of_input=True)
+    return jobs.session_counts_result(spark, work)
 
 
 def correlated_purchases_streaming(spark: SparkSession, root: str) -> DataFrame:
@@ -75,19 +75,21 @@ def correlated_purchases_streaming(spark: SparkSession, root: str) -> DataFrame:
 
 def click_trade_cogroup_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "click-trade-cogroup")
-    jobs.click_trade_cogroup_job(_stream(spark, root, "page_clicks"), _stream(spark, root, "trades"), work)
-    return jobs.drain_cogroup(spark, work)
+    jobs.click_trade_cogroup_job(_stream(spark, root, "page_clicks"), _stream(spark, root, "trades"), work,
+                                 end_of_input=True)
+    return jobs.click_trade_cogroup_result(spark, work)
 
 
 def trend_alerts_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "trend-alerts")
-    jobs.trend_alerts_job(_stream(spark, root, "trades"), work)
+    jobs.trend_alerts_job(_stream(spark, root, "trades"), work, end_of_input=True)
     return jobs.trend_alerts_result(spark, work)
 
 
 def session_news_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "session-news")
-    jobs.session_news_job(_stream(spark, root, "trades"), _stream(spark, root, "industry_news"), work)
+    jobs.session_news_job(_stream(spark, root, "trades"), _stream(spark, root, "industry_news"), work,
+                          end_of_input=True)
     return jobs.session_news_result(spark, work)
 
 

@@ -119,12 +119,32 @@ def _delete(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+#: Event time of the marker that ends a job's input; later than any record.
+END_OF_INPUT = "9999-01-01 00:00:00"
+
+
+def until_end(stream: DataFrame, work_dir: str, time_col: str, lateness_s: float) -> DataFrame:
+    """``stream`` with a watermark ``lateness_s`` behind its highest ``time_col``, null times left out.
+
+    The job's own end marker, once written by :func:`run_stream`, moves the watermark past every
+    record, so that Spark closes whatever windows and timers are still open.
+    """
+    folder = f"{work_dir.rstrip('/')}/end"
+    schema = T.StructType([T.StructField(time_col, T.TimestampType())])
+    stream.sparkSession.createDataFrame([], schema).write.mode("ignore").parquet(folder)
+    marks = stream.sparkSession.readStream.schema(schema).parquet(folder)
+    return (stream.unionByName(marks, allowMissingColumns=True).withWatermark(time_col, f"{lateness_s} seconds")
+            .where(F.col(time_col) < F.lit(END_OF_INPUT).cast("timestamp")))
+
+
 def run_stream(source: DataFrame, work_dir: str, handle: Callable[[BatchContext, DataFrame], None],
-               available_now: bool = True, processing_time: str | None = None, name: str = "job"):
+               available_now: bool = True, processing_time: str | None = None, name: str = "job",
+               end_of_input: bool = False):
     """Run ``handle`` on every micro-batch of ``source``, checkpointed under ``work_dir``.
 
     With ``available_now`` the call returns once everything present has been
-    processed; otherwise the started query is returned.
+    processed; otherwise the started query is returned. ``end_of_input`` then says that
+    no record will follow: a source made by :func:`until_end` closes all it holds open.
     """
     spark = source.sparkSession
 
@@ -147,8 +167,12 @@ def run_stream(source: DataFrame, work_dir: str, handle: Callable[[BatchContext,
     writer = (source.writeStream.foreachBatch(each)
               .option("checkpointLocation", f"{work_dir.rstrip('/')}/checkpoint/{name}"))
     if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
+        writer = writer.trigger(availableNow=True)
+        writer.start().awaitTermination()
+        if end_of_input:
+            spark.sql(f"select timestamp'{END_OF_INPUT}' + interval 1 year as t") \
+                .toDF(*spark.read.parquet(f"{work_dir.rstrip('/')}/end").columns).write.mode("append").parquet(f"{work_dir.rstrip('/')}/end")
+            writer.start().awaitTermination()
         return None
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
