@@ -6,8 +6,9 @@ import datetime as dt
 from collections import defaultdict
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.operators.keyed import session_counts_with_grace
+from tidemark.operators.keyed import KeyedLogic, keyed_stateful_map, session_counts_with_grace
 from tidemark.plans.trading import trades
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -57,3 +58,30 @@ def test_late_record_dropped_and_counted(spark):
     got = sorted((r.customer_id, r.trade_count) for r in sessions.collect())
     assert got == [("A", 1), ("A", 1), ("B", 1)]
     assert [(r.customer_id, r.dropped_count) for r in dropped.collect()] == [("A", 1)]
+
+
+class _Silence(KeyedLogic):
+    """Reports a key that sends nothing for 10 ticks, while it is silent."""
+
+    def start(self, key):
+        return {"due": None}
+
+    def process(self, state, key, row):
+        state["due"] = row["at"] + 10
+        self.set_timer(state["due"])
+        return [{"key": key[0], "what": "row", "at": row["at"]}]
+
+    def on_timer(self, state, key, at):
+        return [{"key": key[0], "what": "silent", "at": at}] if at == state["due"] else []
+
+    def finish(self, state, key):
+        return [{"key": key[0], "what": "end", "at": None}]
+
+
+def test_timers_fire_between_rows_and_at_the_end(spark):
+    rows = [("a", 1), ("a", 5), ("a", 15), ("a", 40), ("b", 2)]
+    out = keyed_stateful_map(spark.createDataFrame(rows, "key string, at long"), ["key"], ["at"], _Silence(),
+                             T.StructType.fromDDL("key string, what string, at long"), 1, clock="at").collect()
+    assert [tuple(r) for r in out] == [
+        ("a", "row", 1), ("a", "row", 5), ("a", "silent", 15), ("a", "row", 15), ("a", "silent", 25), ("a", "row", 40),
+        ("a", "silent", 50), ("a", "end", None), ("b", "row", 2), ("b", "silent", 12), ("b", "end", None)]

@@ -7,11 +7,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows, spark_rows
+from tests.conftest import assert_same_rows, duck_rows, spark_rows
 from tidemark.operators.retail import masked
 from tidemark.plans import retail, sales, topics, trading, windows
 from tidemark.sources.tables import read_table, read_table_stream
-from tidemark.streaming import jobs
+from tidemark.plans import expected_sql
+from tidemark.streaming import jobs, rankings
 
 
 def _split_source(spark, root, name, tmp_path, pieces=4):
@@ -278,3 +279,31 @@ def test_uppercase_copy_stream_once(spark, sf_small, tmp_path):
     got = {r.seq: r.rec_value for r in spark.read.parquet(out).collect()}
     want = {r.seq: r.value for r in topics.uppercase_topic_copy(spark, sf_small).collect()}
     assert got == want
+
+
+def test_live_rankings(spark, sf_small, duck, tmp_path):
+    folder, parts = _split_source(spark, sf_small, "topic_records", tmp_path)
+    work = str(tmp_path / "job")
+    _run_with_restart(spark, folder, parts, "topic_records", lambda s: rankings.ranking_reports_job(s, work))
+    assert_same_rows(spark_rows(rankings.ranking_reports_result(spark, work), ["industry", "report"]),
+                     duck_rows(duck, expected_sql("live_ranking_reports"), ["industry", "report"]), [0])
+    cols = ["industry", "total_volume", "symbol_count"]
+    assert_same_rows(spark_rows(rankings.regrouped_volumes_result(spark, work), cols),
+                     spark_rows(trading.regroup_symbol_volumes(spark, sf_small), cols), [0])
+
+
+def test_last_symbol_leaves_its_industry(spark, tmp_path):
+    """Made-up records: A moves from food to toys, then is deleted."""
+    work, src = str(tmp_path / "job"), str(tmp_path / "in")
+    values = ['{"industry": "food", "volume": 1000}', '{"industry": "toys", "volume": 7}', None]
+    for seq, value in enumerate(values):
+        spark.createDataFrame([(seq, "share-volume", "A", value)], "seq long, topic string, rec_key string, rec_value string") \
+            .coalesce(1).write.mode("append").parquet(src)
+        rankings.ranking_reports_job(read_table_stream(spark, src, "topic_records"), work)
+        if seq == 0:
+            opened = rankings.ranking_reports_result(spark, work)
+    assert {tuple(r) for r in rankings.ranking_reports_result(spark, work).collect()} == {("food", ""), ("toys", "")}
+    published = spark.read.parquet(f"{work}/out/reports").orderBy("batch", "industry").collect()
+    assert [(r.industry, r.report) for r in published] == [
+        ("food", "[food]: 1)A:1,000 "), ("food", ""), ("toys", "[toys]: 1)A:7 "), ("toys", "")]
+    assert [tuple(r) for r in opened.collect()] == [("food", "[food]: 1)A:1,000 ")]  # still there two batches on

@@ -8,7 +8,9 @@ Spark handles the shuffle, the sort (which spills) and task retries.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import heapq
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, islice
 from typing import Any
 
 import pandas as pd
@@ -22,12 +24,16 @@ from tidemark.operators.prefix import Running, running_aggregates
 from tidemark.operators.windows import seconds, with_event_time, with_stream_time, TRADE_KEY
 
 
+ROWS_AT_ONCE = 10_000
+
+
 class KeyedLogic:
     """User logic for :func:`keyed_stateful_map`.
 
-    ``start`` makes a key's state, ``process`` takes the state and one row (a
-    dict) and returns the rows to emit, and ``finish`` runs when the key's rows
-    are exhausted (the batch form of a timer at the end of input).
+    ``start`` makes a key's state, ``process`` takes the state and one row (a dict) and
+    returns the rows to emit, and ``finish`` runs when the key's rows are exhausted. Both
+    ``process`` and ``on_timer`` may call ``set_timer``; ``on_timer`` then runs once the key's
+    clock reaches that time, before the row that moved it there, or at the end of the rows.
     """
 
     def start(self, key: tuple) -> Any:
@@ -36,37 +42,50 @@ class KeyedLogic:
     def process(self, state: Any, key: tuple, row: dict) -> Iterable[dict]:
         return ()
 
+    def on_timer(self, state: Any, key: tuple, at: Any) -> Iterable[dict]:
+        return ()
+
     def finish(self, state: Any, key: tuple) -> Iterable[dict]:
         return ()
 
+    def set_timer(self, at: Any) -> None:
+        """Ask for ``on_timer`` at clock time ``at``; asking twice for one time is asking once."""
+        if at not in self.timers:
+            heapq.heappush(self.timers, at)
+
+
+def _run_key(logic: KeyedLogic, key: tuple, rows: Iterable[dict], clock: str | None) -> Iterator[dict]:
+    """All output of one key: rows, and the timers due between them, in order."""
+    logic.timers = []
+    state = logic.start(key)
+    for row in rows:
+        now = row[clock] if clock else None
+        while now is not None and logic.timers and logic.timers[0] <= now:
+            yield from logic.on_timer(state, key, heapq.heappop(logic.timers))
+        yield from logic.process(state, key, row)
+    while logic.timers:
+        yield from logic.on_timer(state, key, heapq.heappop(logic.timers))
+    yield from logic.finish(state, key)
+
 
 def keyed_stateful_map(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], logic: KeyedLogic,
-                       schema: T.StructType, partitions: int | None = None) -> DataFrame:
-    """Run ``logic`` over each key's rows in ``order_cols`` order; emit rows of ``schema``."""
+                       schema: T.StructType, partitions: int | None = None, clock: str | None = None) -> DataFrame:
+    """Run ``logic`` over each key's rows in ``order_cols`` order; emit rows of ``schema``.
+
+    ``clock`` names the column whose values, as they pass, make the key's timers fire. A timer
+    that sets another one at the end of the rows must stop doing so at some point.
+    """
     keys = list(keys)
     parts = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartition(parts, *keys).sortWithinPartitions(*keys, *order_cols)
     arrow = to_arrow_schema(schema)
 
-    def run(batches):
-        current_key = None
-        state = None
-        started = False
-        for batch in batches:
-            out: list[dict] = []
-            for row in batch.to_pylist():
-                key = tuple(row[k] for k in keys)
-                if not started or key != current_key:
-                    if started:
-                        out.extend(logic.finish(state, current_key))
-                    current_key, state, started = key, logic.start(key), True
-                out.extend(logic.process(state, key, row))
-            if out:
-                yield pa.RecordBatch.from_pylist(out, arrow)
-        if started:
-            tail = list(logic.finish(state, current_key))
-            if tail:
-                yield pa.RecordBatch.from_pylist(tail, arrow)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        out = (made for key, own in groupby(rows, key=lambda row: tuple(row[k] for k in keys))
+               for made in _run_key(logic, key, own, clock))
+        while block := list(islice(out, ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(block, arrow)
 
     return ordered.mapInArrow(run, schema)
 

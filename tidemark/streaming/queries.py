@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import job_dir
 from tidemark.sources.tables import read_table, read_table_stream, table_path
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, rankings
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -101,3 +101,10 @@ def topic_replay(spark: SparkSession, root: str, topic: str = "stock-transaction
     existing = read_table(spark, root, "topic_records") if start == "latest" else None
     jobs.topic_replay_job(read_table_stream(spark, source, "topic_records", 1), work, topic, start, existing)
     return jobs.topic_replay_result(spark, work)
+
+
+def live_ranking_reports(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """Each industry's last published top-``n`` line, kept right as symbols change, move and are deleted."""
+    work = job_dir(spark, "ranking-reports")
+    rankings.ranking_reports_job(_stream(spark, root, "topic_records"), work, n)
+    return rankings.ranking_reports_result(spark, work)

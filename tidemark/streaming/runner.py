@@ -26,6 +26,10 @@ from pyspark.sql import types as T
 PROGRESS = T.StructType([T.StructField("max_seq", T.LongType()), T.StructField("max_time", T.TimestampType())])
 
 
+#: Batches whose tables stay readable, as many as Spark keeps of its own state; a reader may be that far behind.
+KEPT_VERSIONS = 100
+
+
 class BatchContext:
     """State and output access for one micro-batch of a job."""
 
@@ -57,6 +61,10 @@ class BatchContext:
         df.write.mode("overwrite").parquet(f"{self.work_dir}/state/{name}/v={self.batch_id}")
         self.written.append(f"{self.work_dir}/state/{name}/v={self.batch_id}")
 
+    def written_state(self, name: str, schema: T.StructType) -> DataFrame:
+        """The state table ``name`` as this batch has written it."""
+        return self.spark.read.schema(schema).parquet(f"{self.work_dir}/state/{name}/v={self.batch_id}")
+
     def commit(self) -> None:
         """Mark this batch's state complete; later batches read it from now on."""
         self.spark.createDataFrame([(self.batch_id,)], "b long").coalesce(1).write.mode("overwrite") \
@@ -158,8 +166,7 @@ def run_stream(source: DataFrame, work_dir: str, handle: Callable[[BatchContext,
         finally:
             batch.unpersist()
         made_here.append((batch_id, ctx.written))
-        # Keep the state of the two newest batches; older versions written by this run are no longer read.
-        while len(made_here) > 2:
+        while len(made_here) > KEPT_VERSIONS:
             _, paths = made_here.pop(0)
             for path in paths:
                 _delete(spark, path)
