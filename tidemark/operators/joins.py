@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalar import col_of
-from tidemark.operators.prefix import running_aggregates, Running
+from tidemark.operators.prefix import OrderBounds, Running, running_aggregates
 
 
 def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
                 right_order: str, value_cols: Sequence[str], out: str = "_asof",
                 rows_per_block: int | None = None,
-                bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
+                bounds: OrderBounds | None = None) -> DataFrame:
     """Attach to each left row the right row with the same ``key`` and the highest
     ``right_order`` among those whose ``right_time`` is at or before ``left_time``.
 
@@ -22,8 +22,8 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
     prefix scan, so neither side is broadcast and a hot key is split by time.
     A right row at exactly the left row's time counts. The match is a struct
     column ``out`` holding ``value_cols`` (null when nothing matches); left rows
-    with a null key match nothing. ``bounds`` (microseconds and a row count, see
-    ``prefix.order_bounds``) sizes the time ranges without a pass over the inputs.
+    with a null key match nothing. ``bounds`` (of the microseconds, see
+    ``prefix.order_bounds``) cuts the time ranges without a pass over the inputs.
     """
     left_cols = left.columns
     lhs = left.select(F.col(key).alias("_k"), F.unix_micros(left_time).alias("_t"), F.lit(1).alias("_kind"),

@@ -41,47 +41,54 @@ class Running:
     include_current: bool = True
 
 
-def order_bounds(values: DataFrame) -> tuple[int | None, int | None, int]:
-    """(1st percentile, 99th percentile, row count) of the single numeric column of ``values``.
+#: (value at every thousandth of the rows, lowest and highest included; number of rows)
+OrderBounds = tuple[list[int], int]
 
-    The few rows beyond them fall into further ranges, so one stray value far from
-    all others doesn't widen the ranges that hold the rest.
+
+def order_bounds(values: DataFrame) -> OrderBounds:
+    """How the single numeric column of ``values`` is spread.
 
     Pass a cheap projection of a raw table (one pruned column, no shuffle) to
-    size the ranges of a scan over data derived from it.
+    cut the ranges of a scan over data derived from it.
     """
     col = values.columns[0]
-    row = values.agg(F.percentile_approx(col, [0.01, 0.99], 1000).alias("span"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi = row["span"] or (None, None)
-    return lo, hi, row["n"]
+    shares = [i / 1000 for i in range(1001)]
+    row = values.agg(F.percentile_approx(col, shares, 10_000).alias("edges"), F.count(F.lit(1)).alias("n")).first()
+    return list(row["edges"] or []), row["n"]
+
+
+def _range_number(value: Column, edges: Sequence[int], parts: int, first: int = 0) -> Column:
+    """Number of the range between ``edges`` that holds ``value``, each cut into ``parts`` of equal width."""
+    if len(edges) > 2:
+        middle = len(edges) // 2
+        return F.when(value < F.lit(edges[middle]), _range_number(value, edges[:middle + 1], parts, first)).otherwise(
+            _range_number(value, edges[middle:], parts, first + middle))
+    if parts == 1:
+        return F.lit(first).cast("long")
+    inner = F.floor((value - F.lit(edges[0])) * parts / F.lit(max(1, edges[-1] - edges[0])))
+    return F.lit(first * parts) + F.greatest(F.lit(0), F.least(F.lit(parts - 1), inner))
 
 
 def add_order_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                     bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
+                     bounds: OrderBounds | None = None) -> DataFrame:
     """Tag each row with ``_block``, a range of the numeric ``order_col`` holding about
     ``rows_per_block`` rows.
 
-    Without ``bounds``, one aggregate pass over the order column fetches its
-    range and row count (three numbers) to size the ranges. The ranges only
-    need to be about right: values outside the bounds fall into further
-    ranges. Ranges are deterministic, so a recomputed task assigns the same
-    blocks.
+    Ranges are cut where equal numbers of rows lie between them, so busy hours
+    get many short ranges. Without ``bounds``, one aggregate pass over the order
+    column finds the cuts. They only need to be about right, and values beyond
+    them fall into the outer ranges. Ranges are deterministic, so a recomputed
+    task assigns the same blocks.
     """
-    lo, width, _ = block_plan(df, order_col, rows_per_block, bounds)
-    block = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
-    return df.withColumn(_BLOCK, F.coalesce(block, F.lit(-1).cast("long")))
-
-
-def block_plan(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-               bounds: tuple[int | None, int | None, int] | None = None) -> tuple[int, int, int]:
-    """(origin, width, number of ranges) for cutting ``order_col`` into ranges of about
-    ``rows_per_block`` rows."""
-    lo, hi, n = bounds if bounds is not None else order_bounds(df.select(order_col))
-    if lo is None or not n:
-        return 0, 1, 1
-    blocks = max(LEAST_RANGES, math.ceil(n / max(1, rows_per_block)))
-    width = max(1, math.ceil((hi - lo + 1) / blocks))
-    return lo, width, blocks
+    edges, n = bounds if bounds is not None else order_bounds(df.select(order_col))
+    if not edges:
+        return df.withColumn(_BLOCK, F.lit(0).cast("long"))
+    wanted = max(LEAST_RANGES, math.ceil(n / max(1, rows_per_block)))
+    ranges = min(wanted, len(edges) - 1)
+    cuts = [edges[round(i * (len(edges) - 1) / ranges)] for i in range(1, ranges)]
+    kept = [edges[0], *sorted(set(cuts)), edges[-1]]
+    number = _range_number(F.col(order_col), kept, math.ceil(wanted / ranges))
+    return df.withColumn(_BLOCK, F.when(F.col(order_col).isNull(), F.lit(-1)).otherwise(number).cast("long"))
 
 
 def _block_agg(how: str, value: Column, order: Column) -> Column:
@@ -120,7 +127,7 @@ def _combine(how: str, carried: Column, within: Column) -> Column:
 
 def running_aggregates(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                        specs: Sequence[Running], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                       bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
+                       bounds: OrderBounds | None = None) -> DataFrame:
     """Add one column per spec: the aggregate of its value over the rows of the same
     ``keys`` that come before this one in ``order_cols`` order (and this row too
     when ``include_current``). The order must be total within a key; its first
@@ -163,7 +170,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_cols: Sequence[
 def running_aggregate(df: DataFrame, keys: Sequence[str], order_col: str | Sequence[str], value: str | Column,
                       how: str, out_col: str, include_current: bool = True,
                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                      bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
+                      bounds: OrderBounds | None = None) -> DataFrame:
     """Single-aggregate form of :func:`running_aggregates`."""
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
     return running_aggregates(df, keys, order_cols, [Running(value, how, out_col, include_current)],
