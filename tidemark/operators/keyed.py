@@ -137,9 +137,10 @@ class _GraceSessions(KeyedLogic):
 
 def session_counts_with_grace(trades: DataFrame, gap_s: float = 10.0, grace_s: float = 1.0,
                               keys: Sequence[str] = TRADE_KEY, rows_per_block: int | None = None,
-                              seq_bounds=None, time_bounds=None) -> tuple[DataFrame, DataFrame]:
+                              seq_bounds=None, time_bounds=None, apart: bool = True):
     """Sessions per key built in arrival order with late records dropped, and the
-    per-key count of dropped records.
+    per-key count of dropped records. Without ``apart`` both come as one DataFrame,
+    which :func:`split_grace_sessions` takes apart once it is written.
 
     Stream time (the highest event time so far, this record included) is a
     blocked prefix scan. A key's records are split into islands, runs whose
@@ -163,6 +164,11 @@ def session_counts_with_grace(trades: DataFrame, gap_s: float = 10.0, grace_s: f
     logic = _GraceSessions(gap, seconds(grace_s), keys)
     out = keyed_stateful_map(islands.select(*keys, "_island", "seq", "_e", "_st"), list(keys) + ["_island"],
                              ["seq"], logic, schema)
+    return split_grace_sessions(out, keys) if apart else out
+
+
+def split_grace_sessions(out: DataFrame, keys: Sequence[str] = TRADE_KEY) -> tuple[DataFrame, DataFrame]:
+    """The sessions and the dropped records per key."""
     sessions = out.where(F.col("kind") == "session").select(
         *keys, F.timestamp_micros("start_us").alias("session_start"),
         F.timestamp_micros("end_us").alias("session_end"), F.col("n").alias("trade_count"))

@@ -75,6 +75,35 @@ def department_routing(purchases: DataFrame, branches: Sequence[str] = DEFAULT_B
             .select("seq", "route", "department", "customer_id", "item", "quantity", "price"))
 
 
+#: Columns of each output of the retail job, by the column of :func:`tagged_outputs` that holds them.
+OUTPUTS = {
+    "archive": {c: c for c in PURCHASE_COLUMNS},
+    "patterns": {"seq": "seq", "zip_code": "zip_code", "item": "item", "ts": "purchase_ts", "amount": "amount"},
+    "rewards": {"seq": "seq", "customer_id": "customer_id", "customer_name": "customer_name",
+                "amount": "purchase_total", "points": "points"},
+    "large_purchases": {c: c for c in ("seq", "customer_id", "item", "department", "quantity", "price", "amount", "ts",
+                                       "card_number")},
+    "security_alerts": {"seq": "seq", "employee_id": "employee_id", "ts": "purchase_ts", "item": "item",
+                        "store_id": "store_id", "customer_id": "customer_id"},
+    "departments": {c: c for c in ("seq", "route", "department", "customer_id", "item", "quantity", "price")},
+}
+
+
+def tagged_outputs(source: DataFrame, branches: Sequence[str] = DEFAULT_BRANCHES, employee: str = WATCHED_EMPLOYEE,
+                   minimum: float = LARGE_PURCHASE_MINIMUM) -> DataFrame:
+    """A row for each output (``output``) that a masked purchase belongs to, with that output's columns
+    filled and all others null, so that one pass and one write serve all outputs."""
+    due = {"archive": F.lit(True), "patterns": F.lit(True), "rewards": F.lit(True), "large_purchases": is_large(minimum),
+           "security_alerts": is_watched(employee), "departments": F.col("route").isNotNull()}
+    rows = source.withColumn("route", route_column("department", branches)).select(
+        "*", customer_name("last_name", "first_name").alias("customer_name"), amount().alias("amount"),
+        points(amount()).alias("points"),
+        F.explode(F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in due.items()]))).alias("output"))
+    return rows.select("output", *[
+        F.when(F.col("output").isin([name for name, columns in OUTPUTS.items() if c in columns]), F.col(c)).alias(c)
+        for c in rows.columns if c != "output"])
+
+
 def running_rewards(purchases: DataFrame, rows_per_block: int | None = None, bounds=None) -> DataFrame:
     """Each purchase's points, the customer's running point total in seq order, and the
     calendar days since the customer's previous purchase.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.joins import cogroup_buckets, tagged_union
 from tidemark.plans.trading import trades
+from tidemark.session import job_dir, publish
 from tidemark.sources import topics
 from tidemark.sources.tables import distinct_records, read_table
 
@@ -25,10 +26,9 @@ def click_trade_cogroup(spark: SparkSession, root: str, interval_s: float = 3.0)
                            CLICK_FIELDS, TRADE_FIELDS, "clicks", "trades")
 
 
-def run_click_trade_cogroup(spark: SparkSession, root: str, out_dir: str, interval_s: float = 3.0) -> DataFrame:
+def run_click_trade_cogroup(spark: SparkSession, root: str, out_dir: str | None = None, interval_s: float = 3.0) -> DataFrame:
     """Write the cogrouped lists to the output folder; return them."""
-    click_trade_cogroup(spark, root, interval_s).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return publish(click_trade_cogroup(spark, root, interval_s), out_dir, "cogroups")
 
 
 def tagged_click_trade_union(spark: SparkSession, root: str) -> DataFrame:
@@ -46,9 +46,10 @@ def topic_click_trade_cogroup(spark: SparkSession, root: str, interval_s: float
                            "clicks", "trades")
 
 
-def run_topic_click_trade_cogroup(spark: SparkSession, root: str, out_dir: str,
+def run_topic_click_trade_cogroup(spark: SparkSession, root: str, out_dir: str | None = None,
                                   interval_s: float = 3.0) -> DataFrame:
     """Write the cogrouped lists as typed records (Parquet), quarantining unreadable payloads."""
+    out_dir = out_dir or job_dir(spark, "topic-cogroups")
     records = read_table(spark, root, "topic_records")
     click_rows, bad_clicks = topics.decode_clicks(topics.topic(records, "click-events"))
     trade_rows, bad_trades = topics.decode_trades(topics.topic(records, "stock-transactions"))

@@ -9,6 +9,7 @@ from tidemark.operators import windows as wops
 from tidemark.operators.joins import asof_latest
 from tidemark.operators.prefix import order_bounds
 from tidemark.plans.trading import trades
+from tidemark.session import publish
 from tidemark.sources.tables import read_table
 from tidemark.sources.topics import latest_by_key
 
@@ -50,7 +51,6 @@ def session_news_enrichment(spark: SparkSession, root: str, gap_s: float = 10.0)
                       "news", "message")
 
 
-def run_session_news_enrichment(spark: SparkSession, root: str, out_dir: str, gap_s: float = 10.0) -> DataFrame:
+def run_session_news_enrichment(spark: SparkSession, root: str, out_dir: str | None = None, gap_s: float = 10.0) -> DataFrame:
     """Write the enriched messages to the output folder; return them."""
-    session_news_enrichment(spark, root, gap_s).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return publish(session_news_enrichment(spark, root, gap_s), out_dir, "session-news")

@@ -9,6 +9,7 @@ from tidemark.operators import performance as ops
 from tidemark.operators.joins import asof_latest
 from tidemark.operators.prefix import order_bounds
 from tidemark.plans.trading import seq_bounds, trades
+from tidemark.session import publish
 from tidemark.sources.tables import read_table
 
 PERFORMANCE_INPUT = ["seq", "symbol", "industry", "share_price", "shares", "arrived"]
@@ -41,11 +42,10 @@ def trend_alerts(spark: SparkSession, root: str, n: int = 3, threshold: float =
     return _alerts(spark, root, n, threshold, interval_ms).select(*ALERT_COLUMNS)
 
 
-def run_trend_alerts(spark: SparkSession, root: str, out_dir: str, n: int = 3, threshold: float = 50.0,
+def run_trend_alerts(spark: SparkSession, root: str, out_dir: str | None = None, n: int = 3, threshold: float = 50.0,
                      interval_ms: int = 600) -> DataFrame:
     """Write the alerts to the performance output folder; return them."""
-    trend_alerts(spark, root, n, threshold, interval_ms).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return publish(trend_alerts(spark, root, n, threshold, interval_ms), out_dir, "trend-alerts")
 
 
 def alerts_with_industry_news(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.scalar import local_to_epoch_seconds, next_workday as next_workday_of
 from tidemark.operators import retail as ops
+from tidemark.session import job_dir, publish
 from tidemark.sources.tables import distinct_records, read_table
 
 # Zone whose clocks a zone-less purchase time is read in, unless one is given.
@@ -98,14 +99,12 @@ def run_customer_colocation(spark: SparkSession, root: str, out_dir: str, files:
 def customer_colocation(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
     """Run the co-location job into a fresh folder under the shared folder and return the
     rows as written: every customer in one file, in seq order within it."""
-    from tidemark.session import job_dir
     return run_customer_colocation(spark, root, job_dir(spark, "customer-colocation"), files)
 
 
 def retail_purchase_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Run the retail job into a fresh folder under the shared folder and return the masked
     archive every output was fed from."""
-    from tidemark.session import job_dir
     return run_retail_fanout(spark, root, job_dir(spark, "retail-fanout"))["archive"]
 
 
@@ -113,36 +112,38 @@ def run_retail_fanout(spark: SparkSession, root: str, out_dir: str,
                       branches: Sequence[str] = ops.DEFAULT_BRANCHES,
                       employee: str = ops.WATCHED_EMPLOYEE,
                       minimum: float = ops.LARGE_PURCHASE_MINIMUM) -> dict[str, DataFrame]:
-    """The retail job: mask once, write the archive, then feed every output from it.
+    """The retail job: mask the purchases and write all outputs in one pass over them.
 
-    The archive is written first and read back, so the masked source is built
-    in one pass and every side output reads the same rows, with no lineage back
-    to the raw table. Outputs: archive, patterns, rewards, large_purchases, one
-    folder per department branch, and security_alerts.
+    Outputs: archive, patterns, rewards, large_purchases, security_alerts and departments,
+    each in its own folder, departments with one folder per branch.
     """
-    return fanout_from(spark, purchases(spark, root), out_dir, branches, employee, minimum)
-
-
-def fanout_from(spark: SparkSession, raw: DataFrame, out_dir: str,
-                branches: Sequence[str] = ops.DEFAULT_BRANCHES,
-                employee: str = ops.WATCHED_EMPLOYEE,
-                minimum: float = ops.LARGE_PURCHASE_MINIMUM, mode: str = "overwrite") -> dict[str, DataFrame]:
-    ops.masked(raw).write.mode(mode).parquet(f"{out_dir}/archive")
-    source = spark.read.parquet(f"{out_dir}/archive")
-    outputs = {
-        "patterns": ops.purchase_patterns(source),
-        "rewards": ops.purchase_rewards(source),
-        "large_purchases": ops.large_purchases(source, minimum),
-        "security_alerts": ops.security_alerts(source, employee),
-    }
-    for name, df in outputs.items():
-        df.write.mode(mode).parquet(f"{out_dir}/{name}")
-    routed = ops.department_routing(source, branches)
-    routed.write.mode(mode).partitionBy("route").parquet(f"{out_dir}/departments")
-    written = {name: spark.read.parquet(f"{out_dir}/{name}") for name in outputs}
-    written["archive"] = source
-    written["departments"] = spark.read.parquet(f"{out_dir}/departments")
-    return written
+    tagged = ops.tagged_outputs(ops.masked(purchases(spark, root)), branches, employee, minimum)
+    tagged.write.mode("overwrite").partitionBy("output", "route").parquet(out_dir)
+    written = spark.read.schema(tagged.schema).parquet(out_dir)
+    return {name: written.where(F.col("output") == name).select(*[F.col(c).alias(n) for c, n in columns.items()])
+            for name, columns in ops.OUTPUTS.items()}
+
+
+def run_running_rewards(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the running rewards; return them."""
+    return publish(running_rewards(spark, root), out_dir, "running-rewards")
+
+
+def run_large_purchases(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the large purchases; return them."""
+    return publish(large_purchases(spark, root), out_dir, "large-purchases")
+
+
+def run_department_routing(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the routed purchases, one folder per branch; return them."""
+    routed = department_routing(spark, root)
+    return publish(routed, out_dir, "departments", ["route"]).select(*routed.columns)
+
+
+def raise_security_alerts(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Add the alerts that the alert table lacks to it; return those added."""
+    source = purchases(spark, root, ["seq", "employee_id", "ts", "item", "store_id", "customer_id"])
+    return run_security_alerts(spark, source, table_dir or job_dir(spark, "security-alerts"))
 
 
 def run_security_alerts(spark: SparkSession, source: DataFrame, table_dir: str,
@@ -163,7 +164,6 @@ def run_security_alerts(spark: SparkSession, source: DataFrame, table_dir: str,
 
 def retail_output_audit(spark: SparkSession, root: str) -> DataFrame:
     """Run the retail job, then reconcile each written output with the written archive, day by day."""
-    from tidemark.session import job_dir
     written = run_retail_fanout(spark, root, job_dir(spark, "retail-audit"))
     outputs = {name: written[name] for name in ("patterns", "rewards", "large_purchases", "security_alerts")}
     outputs |= {branch: written["departments"].where(F.col("route") == branch) for branch in ops.DEFAULT_BRANCHES}

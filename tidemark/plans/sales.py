@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import sales as ops
+from tidemark.session import job_dir
 from tidemark.sources.tables import distinct_records, read_table
 
 
@@ -30,9 +31,10 @@ def beer_sales_routing(spark: SparkSession, root: str) -> DataFrame:
     return ops.convert_and_route(repaired, read_table(spark, root, "currency_rates"))
 
 
-def run_beer_sales_routing(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def run_beer_sales_routing(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write domestic and international sales to separate outputs and quarantine
     shipments left without a usable time; return the routed rows."""
+    out_dir = out_dir or job_dir(spark, "beer-sales")
     repaired = ops.repair_record_time(shipments(spark, root))
     repaired.write.mode("overwrite").parquet(f"{out_dir}/_repaired")
     staged = spark.read.parquet(f"{out_dir}/_repaired")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import retail as retail_ops
 from tidemark.plans.trading import trades
-from tidemark.session import job_dir
+from tidemark.session import job_dir, publish
 from tidemark.sources import topics
 from tidemark.sources.tables import read_table
 
@@ -20,32 +20,29 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "topic_records")
 
 
+def run_decode(spark: SparkSession, root: str, topic: str, out_dir: str | None = None) -> DataFrame:
+    """Decode one topic, writing its records and, apart, those that can't be read; return the decoded ones."""
+    decoder = {"stock-transactions": topics.decode_trades, "purchases": topics.decode_purchases,
+               "click-events": topics.decode_clicks}[topic]
+    out_dir = out_dir or job_dir(spark, f"decoded-{topic}")
+    decoded, rejected = decoder(topics.topic(records(spark, root), topic))
+    publish(rejected, f"{out_dir}/quarantine", topic)
+    return publish(decoded, f"{out_dir}/decoded", topic)
+
+
 def decode_trade_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed trades decoded from the transaction topic."""
-    decoded, _ = topics.decode_trades(topics.topic(records(spark, root), "stock-transactions"))
-    return decoded
+    return run_decode(spark, root, "stock-transactions")
 
 
 def decode_purchase_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed purchases decoded from the purchase topic."""
-    decoded, _ = topics.decode_purchases(topics.topic(records(spark, root), "purchases"))
-    return decoded
+    return run_decode(spark, root, "purchases")
 
 
 def decode_click_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed clicks decoded from the click topic."""
-    decoded, _ = topics.decode_clicks(topics.topic(records(spark, root), "click-events"))
-    return decoded.select("seq", "symbol", "ts", "page_link")
-
-
-def run_decode(spark: SparkSession, root: str, out_dir: str, topic: str) -> DataFrame:
-    """Decode one topic, writing typed rows and the quarantined records; return the typed rows."""
-    decoder = {"stock-transactions": topics.decode_trades, "purchases": topics.decode_purchases,
-               "click-events": topics.decode_clicks}[topic]
-    decoded, rejected = decoder(topics.topic(records(spark, root), topic))
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    decoded.write.mode("overwrite").parquet(f"{out_dir}/decoded")
-    return spark.read.parquet(f"{out_dir}/decoded")
+    return run_decode(spark, root, "click-events").select("seq", "symbol", "ts", "page_link")
 
 
 def encode_trade_records(spark: SparkSession, root: str) -> DataFrame:
@@ -53,10 +50,9 @@ def encode_trade_records(spark: SparkSession, root: str) -> DataFrame:
     return topics.encode_trades(trades(spark, root))
 
 
-def run_encode_trade_records(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def run_encode_trade_records(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the encoded trade records to the output folder; return them."""
-    encode_trade_records(spark, root).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return publish(encode_trade_records(spark, root), out_dir, "encoded-trades")
 
 
 def topic_sink_round_trip(spark: SparkSession, root: str, topic_dir: str | None = None,
@@ -113,11 +109,12 @@ def audit(recs: DataFrame, plain_text_topics=("src-topic",)) -> DataFrame:
                  F.max("rec_ts").alias("last_ts")))
 
 
-def run_record_audit(spark: SparkSession, root: str, audit_dir: str) -> DataFrame:
-    """Append this run's audit rows to the audit table, stamped with the run time."""
-    audit(records(spark, root)).withColumn("audited_at", F.current_timestamp()) \
-        .write.mode("append").parquet(audit_dir)
-    return spark.read.parquet(audit_dir)
+def run_record_audit(spark: SparkSession, root: str, audit_dir: str | None = None) -> DataFrame:
+    """Append this run's audit rows to the audit table, stamped with the run time; return them."""
+    table, run = audit_dir or job_dir(spark, "record-audit"), uuid.uuid4().hex
+    rows = record_audit(spark, root)
+    rows.withColumn("audited_at", F.current_timestamp()).withColumn("run", F.lit(run)).write.mode("append").parquet(table)
+    return spark.read.parquet(table).where(F.col("run") == run).select(*rows.columns)
 
 
 def uppercase_topic_copy(spark: SparkSession, root: str, source_topic: str = "src-topic") -> DataFrame:
@@ -126,9 +123,9 @@ def uppercase_topic_copy(spark: SparkSession, root: str, source_topic: str = "sr
     return src.select("seq", "rec_key", F.upper("rec_value").alias("value"))
 
 
-def run_uppercase_topic_copy(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    uppercase_topic_copy(spark, root).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+def run_uppercase_topic_copy(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the upper-cased copy; return it."""
+    return publish(uppercase_topic_copy(spark, root), out_dir, "uppercase-topic")
 
 
 def topic_replay(spark: SparkSession, root: str, topic: str = "stock-transactions",
@@ -157,12 +154,12 @@ def topic_purchase_rewards(spark: SparkSession, root: str) -> DataFrame:
     return retail_ops.running_rewards(decoded, bounds=order_bounds(raw.select("seq")))
 
 
-def run_topic_purchase_rewards(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Decode, quarantine the unreadable records, and write the reward records."""
-    decoded, rejected = topics.decode_purchases(topics.topic(records(spark, root), "purchases"))
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    retail_ops.running_rewards(decoded).write.mode("overwrite").parquet(f"{out_dir}/rewards")
-    return spark.read.parquet(f"{out_dir}/rewards")
+def run_topic_purchase_rewards(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Decode, quarantine the unreadable records, and write the reward records; return those."""
+    out_dir = out_dir or job_dir(spark, "topic-rewards")
+    _, rejected = topics.decode_purchases(topics.topic(records(spark, root), "purchases"))
+    publish(rejected, f"{out_dir}/quarantine", "rejected")
+    return publish(topic_purchase_rewards(spark, root), f"{out_dir}/rewards", "rewards")
 
 
 def labelled_lines(df: DataFrame, label: str, key_col: str, value: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import trades as ops
+from tidemark.session import job_dir, publish
 from tidemark.sources import topics
 from tidemark.sources.tables import distinct_records, read_table
 
@@ -42,24 +43,29 @@ def top_symbols_report(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     return ops.top_symbols_report(top_symbols_by_industry(spark, root, n))
 
 
-def run_top_symbols(spark: SparkSession, root: str, out_dir: str, n: int = 3) -> DataFrame:
+def run_top_symbols(spark: SparkSession, root: str, out_dir: str | None = None, n: int = 3) -> DataFrame:
     """Write the ranking table and the report lines under ``out_dir``; return the ranking."""
-    ranking = top_symbols_by_industry(spark, root, n)
-    ranking.write.mode("overwrite").parquet(f"{out_dir}/ranking")
-    written = spark.read.parquet(f"{out_dir}/ranking")
-    ops.top_symbols_report(written).write.mode("overwrite").parquet(f"{out_dir}/report")
+    out_dir = out_dir or job_dir(spark, "top-symbols")
+    written = publish(top_symbols_by_industry(spark, root, n), f"{out_dir}/ranking", "ranking")
+    publish(ops.top_symbols_report(written), f"{out_dir}/report", "report")
     return written
 
 
+def run_top_symbols_report(spark: SparkSession, root: str, out_dir: str | None = None, n: int = 3) -> DataFrame:
+    """As :func:`run_top_symbols`; return the report lines as published."""
+    out_dir = out_dir or job_dir(spark, "top-symbols")
+    run_top_symbols(spark, root, out_dir, n)
+    return spark.read.parquet(f"{out_dir}/report")
+
+
 def industry_share_totals(spark: SparkSession, root: str) -> DataFrame:
     """Total shares and trade count per industry."""
     return ops.industry_share_totals(trades(spark, root, ["seq", "industry", "shares"]))
 
 
-def run_industry_share_totals(spark: SparkSession, root: str, table_dir: str) -> DataFrame:
+def run_industry_share_totals(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
     """Write the totals table that lookups read; return it as written."""
-    industry_share_totals(spark, root).write.mode("overwrite").parquet(table_dir)
-    return spark.read.parquet(table_dir)
+    return publish(industry_share_totals(spark, root), table_dir, "industry-totals")
 
 
 def industry_share_changelog(spark: SparkSession, root: str) -> DataFrame:
@@ -111,8 +117,9 @@ def topic_top_symbols(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     return ops.top_symbols_by_industry(decoded, n)
 
 
-def run_topic_top_symbols(spark: SparkSession, root: str, out_dir: str, n: int = 3) -> DataFrame:
+def run_topic_top_symbols(spark: SparkSession, root: str, out_dir: str | None = None, n: int = 3) -> DataFrame:
     """Decode, quarantine the unreadable records, and write the ranking."""
+    out_dir = out_dir or job_dir(spark, "topic-top-symbols")
     decoded, rejected = decoded_topic_trades(spark, root)
     rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     ranking = ops.top_symbols_by_industry(decoded, n)
@@ -163,7 +170,6 @@ def run_trade_fanout(spark: SparkSession, root: str, out_dir: str) -> dict[str,
 def trade_fanout_shared_source(spark: SparkSession, root: str) -> DataFrame:
     """Run the trade fan-out into a fresh folder under the shared folder and report
     each output's row count."""
-    from tidemark.session import job_dir
     written = run_trade_fanout(spark, root, job_dir(spark, "trade-fanout"))
     counts = [df.select(F.lit(name).alias("output"), F.count(F.lit(1)).alias("rows")) for name, df in written.items()]
     out = counts[0]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import windows as ops
-from tidemark.session import job_dir
+from tidemark.session import job_dir, publish
 from tidemark.sources.tables import read_table
 from tidemark.plans.trading import seq_bounds, trades
 
@@ -28,10 +28,11 @@ def late_trade_flags(spark: SparkSession, root: str, size_s: float = 3.0, grace_
         "seq", "event_ts", "window_start", "window_end", "stream_time", "is_late")
 
 
-def run_late_trade_flags(spark: SparkSession, root: str, out_dir: str,
+def run_late_trade_flags(spark: SparkSession, root: str, out_dir: str | None = None,
                          size_s: float = 3.0, grace_s: float = 2.0) -> DataFrame:
-    """Write the late trades to a side table instead of losing them; return all flags."""
-    flags = ops.late_flags(trades(spark, root), size_s, grace_s)
+    """Write the late trades, whole, to a side table instead of losing them; return all flags."""
+    out_dir = out_dir or job_dir(spark, "late-trades")
+    flags = ops.late_flags(trades(spark, root), size_s, grace_s, bounds=seq_bounds(spark, root))
     flags.write.mode("overwrite").parquet(f"{out_dir}/flags")
     written = spark.read.parquet(f"{out_dir}/flags")
     written.where("is_late").write.mode("overwrite").parquet(f"{out_dir}/late")
@@ -62,10 +63,9 @@ def customer_session_spend(spark: SparkSession, root: str, gap_s: float = 5.0) -
         trades(spark, root, ["seq", "customer_id", "shares", "share_price", "ts", "arrived"]), gap_s)
 
 
-def run_customer_session_spend(spark: SparkSession, root: str, table_dir: str, gap_s: float = 5.0) -> DataFrame:
+def run_customer_session_spend(spark: SparkSession, root: str, table_dir: str | None = None, gap_s: float = 5.0) -> DataFrame:
     """Write the session table that lookups read; return it as written."""
-    customer_session_spend(spark, root, gap_s).write.mode("overwrite").parquet(table_dir)
-    return spark.read.parquet(table_dir)
+    return publish(customer_session_spend(spark, root, gap_s), table_dir, "customer-sessions")
 
 
 def customer_session_lookup(spark: SparkSession, root: str, customers: Sequence[str] = (),
@@ -79,7 +79,7 @@ def customer_session_lookup(spark: SparkSession, root: str, customers: Sequence[
     if session_table:
         found = spark.read.parquet(session_table)
     else:
-        found = run_customer_session_spend(spark, root, job_dir(spark, "customer-sessions"))
+        found = run_customer_session_spend(spark, root)
     if customers:
         found = found.where(F.col("customer_id").isin(list(dict.fromkeys(customers))))
     if start is not None:
@@ -102,11 +102,10 @@ def tumbling_shares_by_symbol(spark: SparkSession, root: str, size_s: float = 3.
                                      bounds=seq_bounds(spark, root))
 
 
-def run_tumbling_shares_by_symbol(spark: SparkSession, root: str, table_dir: str,
+def run_tumbling_shares_by_symbol(spark: SparkSession, root: str, table_dir: str | None = None,
                                   size_s: float = 3.0, grace_s: float = 2.0) -> DataFrame:
     """Write the queryable window table; return it as written."""
-    tumbling_shares_by_symbol(spark, root, size_s, grace_s).write.mode("overwrite").parquet(table_dir)
-    return spark.read.parquet(table_dir)
+    return publish(tumbling_shares_by_symbol(spark, root, size_s, grace_s), table_dir, "symbol-windows")
 
 
 def window_key_label(spark: SparkSession, root: str) -> DataFrame:
@@ -149,11 +148,15 @@ def event_time_bounds(spark: SparkSession, root: str):
     return order_bounds(raw.select(F.unix_micros(F.coalesce("ts", "arrived")).alias("e")))
 
 
-def run_session_trade_counts_with_grace(spark: SparkSession, root: str, out_dir: str, gap_s: float = 10.0,
+def run_session_trade_counts_with_grace(spark: SparkSession, root: str, out_dir: str | None = None, gap_s: float = 10.0,
                                         grace_s: float = 1.0) -> DataFrame:
-    """Write the sessions and, as a side output, the number of dropped records per key."""
-    from tidemark.operators.keyed import session_counts_with_grace
-    sessions, dropped = session_counts_with_grace(trades(spark, root), gap_s, grace_s)
-    sessions.write.mode("overwrite").parquet(f"{out_dir}/sessions")
+    """Write the sessions and, as a side output, the number of dropped records per key; return the sessions."""
+    out_dir = out_dir or job_dir(spark, "grace-sessions")
+    from tidemark.operators.keyed import session_counts_with_grace, split_grace_sessions
+    # Both outputs come from one pass over the ordered trades.
+    both = publish(session_counts_with_grace(
+        trades(spark, root, KEYED_COLUMNS), gap_s, grace_s, seq_bounds=seq_bounds(spark, root),
+        time_bounds=event_time_bounds(spark, root), apart=False), f"{out_dir}/all", "grace-sessions")
+    sessions, dropped = split_grace_sessions(both)
     dropped.write.mode("overwrite").parquet(f"{out_dir}/dropped")
-    return spark.read.parquet(f"{out_dir}/sessions")
+    return sessions

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -58,3 +58,10 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
     base = shared_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def publish(df: DataFrame, out_dir: str | None, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a job's output to ``out_dir`` (a fresh folder for ``name`` when None) and return it as written."""
+    path = out_dir or job_dir(df.sparkSession, name)
+    df.write.mode("overwrite").partitionBy(*partition_by or []).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
