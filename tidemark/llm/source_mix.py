@@ -133,12 +133,12 @@ def mix_texts(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] =
     planned, pieces = schedule(spark, docs, weights, limit)
     spans = pieces.groupBy(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), "epoch").agg(
         F.min("slot").alias("_slot"), F.min("first").alias("_first"), F.max("last").alias("_last"))
-    size = word_count(F.col("text"))
     same_id = Window.partitionBy("doc_id").orderBy("source", "_size")
-    numbered = docs.withColumn("_size", size).withColumn("_no", F.row_number().over(same_id))
+    numbered = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text", word_count(F.col("text")).alias("_size"))
+    numbered = numbered.withColumn("_no", F.row_number().over(same_id))
     taken = numbered.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_no") == F.col("_copy")))
-    words = F.split(F.ltrim("text"), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    words = F.split(F.ltrim("text", F.lit(" \t\n\v\f\r")), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     cut = F.array_join(F.slice(words, (F.col("_first") + 1).cast("int"), (F.col("_last") - F.col("_first")).cast("int")), "")
     text = F.when((F.col("_first") == 0) & (F.col("_last") == F.col("_size")), F.col("text")).otherwise(cut)
-    mixed = taken.withColumn("text", text).repartitionByRange("_slot").sortWithinPartitions("_slot")
-    return mixed.select(*docs.columns)
+    mixed = taken.select("_slot", F.col("row").withField("text", text).alias("row"))
+    return mixed.repartitionByRange("_slot").sortWithinPartitions("_slot").select("row.*")

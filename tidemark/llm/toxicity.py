@@ -13,6 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,8 +29,9 @@ COST = 0.1
 #: Least log-odds of a word that counts as toxic, and their least distance from zero in standard deviations.
 LEAST_ODDS = 2.0
 LEAST_Z = 3.0
-#: Most words and beginnings that a model keeps, by significance; this bounds what is sent to the executors.
-MODEL_WORDS = 50_000
+#: Words that may pass by chance. The more words are tested, the further from zero their log-odds must be, so that a
+#: model holds the toxic words of the languages and not more words the larger the corpus is.
+CHANCE_WORDS = 100
 #: Lengths of word beginnings that are learnt besides whole words, in bytes.
 STEMS = (5, 4)
 FLUSH = 500_000
@@ -166,12 +168,15 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
     counts = (rows.mapInArrow(_count, "word binary, toxic bigint, clean bigint")
               .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-              .where("toxic > 1")
+              .where("toxic > 1"))
+    counts = materialize(labelled.sparkSession, counts, "toxicity-words")
+    least = max(LEAST_Z, -NormalDist().inv_cdf(min(0.5, CHANCE_WORDS / max(counts.count(), 1))))
+    counts = (counts
               .withColumn("a", F.col("toxic") + PRIOR * share + 0.5).withColumn("b", F.col("clean") + PRIOR * share + 0.5)
               .withColumn("odds", F.log(F.col("a") / (toxic + 2 * PRIOR - F.col("a") + 1))
                           - F.log(F.col("b") / (clean + 2 * PRIOR - F.col("b") + 1)))
               .withColumn("z", F.col("odds") / F.sqrt(1 / F.col("a") + 1 / F.col("b")))
-              .where((F.col("z") >= LEAST_Z) & (F.col("odds") >= LEAST_ODDS)).orderBy(F.desc("z"), "word").limit(MODEL_WORDS))
+              .where((F.col("z") >= least) & (F.col("odds") >= LEAST_ODDS)))
     known = [(bytes(r.word), r.odds, r.clean) for r in counts.select("word", "odds", "clean").collect()]
     model = ToxicityModel({w: odds for w, odds, _ in known}, 1.0, [])
     model.scale = chance_scale([((n + 0.5) / (clean + 1) / 100, odds) for _, odds, n in known])
