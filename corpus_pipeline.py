@@ -16,30 +16,32 @@ from tidemark.llm.queries import toxicity_model
 from tidemark.llm.storage import materialize
 
 
-def _without(docs: DataFrame, refused: DataFrame) -> DataFrame:
-    """``docs`` less all rows of the refused ids."""
-    ids = refused.select(F.col("doc_id").alias("_refused"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_refused")), "left_anti")
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Documents with the whole row as their id, so that a scan returns it and no join must find it again."""
+    return docs.select(F.struct("*").alias("doc_id"), "text")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters or far from every known language."""
-    found = language_id.identify_languages(docs, language_id.fit_languages(docs))
-    return _without(docs, found.where("rejected"))
+    """Drops documents without letters (null and empty texts too) or far from every known language."""
+    found = language_id.identify_languages(_whole_rows(docs), language_id.fit_languages(docs))
+    return found.where("not rejected").select("doc_id.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents predicted as toxic."""
-    return _without(docs, toxicity.score_toxicity(docs, toxicity_model(spark, sf_dir)).where("predicted = 1"))
+    """Drops documents predicted as toxic; null and empty texts stay."""
+    return toxicity.score_toxicity(_whole_rows(docs), toxicity_model(spark, sf_dir)).where("predicted = 0").select("doc_id.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, once."""
-    return _without(docs, lsh_forest.near_duplicates(spark, docs).where("not kept")).dropDuplicates(["doc_id"])
+    """Keeps one document of each group of near duplicates, once; texts without words are in no group and stay."""
+    refused = lsh_forest.near_duplicates(spark, docs).where("not kept").select(F.col("doc_id").alias("_refused"))
+    kept = docs.join(refused, F.col("doc_id").eqNullSafe(F.col("_refused")), "left_anti")
+    return kept.dropDuplicates(["doc_id"])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Orders, repeats and leaves out documents so that sources reach their target shares."""
+    """Orders, repeats and leaves out documents so that sources reach their target shares; those
+    without words go."""
     return source_mix.mix_texts(spark, docs)
 
 
