@@ -30,12 +30,12 @@ from tidemark.llm.storage import materialize, resolve
 
 LENGTH = 200
 _PIECE = 32
-#: Places in a block of text whose suffixes are sorted at once; a place takes 21 bits of the sorted numbers.
-_BLOCK_BITS = 21
+#: Places in a block of text whose suffixes are sorted at once; a place takes 20 bits of the sorted numbers.
+_BLOCK_BITS = 20
 #: Bytes that one task extends at a time, about.
 _TASK_BYTES = 1 << 20
 #: More different runs than this at one anchor are compared by digests of all their strings.
-CROWDED = 5_000
+CROWDED = 2_500
 #: Ends every piece of text in a block; no UTF-8 text has this byte.
 _END = 0xFF
 _TEXT_BLOCK = 1 << 20
