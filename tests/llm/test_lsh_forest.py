@@ -88,6 +88,21 @@ def test_crowded_regions_need_no_neighbours(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain(rows)
 
 
+@pytest.mark.parametrize("counters, block", [(1, 20_000), (2**18, 3), (1, 3)])
+def test_limits_change_no_result(spark, monkeypatch, counters, block):
+    """Counters that tell nothing apart, and shingles dealt out in many parts, give the same pairs."""
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(60)]
+    rows = [(n, " ".join(words[:k] + [f"x{n}"] + words[k:])) for n in range(24) for k in [rng.randrange(60)]]
+    docs = spark.createDataFrame([(i, i, t) for i, t in rows], "doc_id long, root long, text string")
+    want = {frozenset((r.a, r.b)) for r in lsh_forest.rare_pairs(spark, docs).collect()}
+    monkeypatch.setattr(lsh_forest, "COUNTERS", counters)
+    monkeypatch.setattr(lsh_forest, "SHINGLE_BLOCK", block)
+    found = {r.doc_id: r.root for r in lsh_forest.join_parts(spark, docs).collect()}
+    assert {i: found.get(i, i) for i, _ in rows} == {i: part for i, (_, part) in plain(rows).items()}
+    assert want
+
+
 def test_repeated_rows_and_empty_table(spark):
     schema = "doc_id long, text string"
     rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "a b c"), (None, None)]

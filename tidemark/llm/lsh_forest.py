@@ -41,7 +41,7 @@ BLOCK_SHINGLES = 2_000_000
 #: Documents of each block, and blocks of each group, that are compared with all blocks of the group at first.
 SCOUTS = 2
 SCOUT_BLOCKS = 16
-#: Counters that shingles share by their hash, to tell rare from frequent ones.
+#: Counters that shingles share by their hash. They only put rare shingles before frequent ones; any order is right.
 COUNTERS = 2**18
 #: Documents with the same shingle that one task compares with as many others.
 SHINGLE_BLOCK = 20_000
@@ -271,20 +271,17 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rarest shingles of each set, so many that a similar set has one of them, and the parts each is dealt in."""
+    """The rarest shingles of each set, so many that a similar set has one of them."""
     memory: dict[bytes, int] = {}
     for batch in batches:
-        sizes, found, often = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        sizes, found = [], [np.zeros(0, np.uint64)]
         for text in batch.column("text").cast(pa.binary()).to_pylist():
             own = shingles(text, memory)
-            n = counts[own % np.uint64(COUNTERS)]
-            first = np.lexsort((own, n))[:int(len(own) * (1 - SIMILARITY)) + 1]
+            first = np.lexsort((own, counts[own % np.uint64(COUNTERS)]))[:int(len(own) * (1 - SIMILARITY)) + 1]
             sizes.append(len(own))
             found.append(own[first])
-            often.append(n[first])
         ends = np.cumsum([len(f) for f in found]).astype(np.int32)
-        rare = pa.StructArray.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(
-            (np.concatenate(often) // SHINGLE_BLOCK + 1).astype(np.int32))], ["shingle", "parts"])
+        rare = pa.array(np.concatenate(found).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("root"), pa.array(sizes, pa.int64()),
              pa.ListArray.from_arrays(pa.array(ends), rare)], ["doc_id", "root", "size", "rare"])
@@ -294,8 +291,8 @@ def rare_pairs(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """All pairs of ``docs`` (``doc_id``, ``root``, ``text``) with different roots that can reach the threshold.
 
     With shingles in one order for all sets, rarest first, the first common shingle of two similar sets stands early
-    in both: what follows it must still hold all that they share. A frequent shingle is dealt out in parts, each part
-    of the longer sets meeting each part of the shorter ones in a task of its own.
+    in both: what follows it must still hold all that they share. A shingle that stands early in very many sets is dealt
+    out in parts, each part of the longer sets meeting each part of the shorter ones in a task of its own.
     """
     counts = np.zeros(COUNTERS, np.int64)
     found = docs.select("text").mapInArrow(_count_shingles, "counter bigint, n bigint")
@@ -304,9 +301,12 @@ def rare_pairs(spark: SparkSession, docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     rare = materialize(spark, docs.select("doc_id", "root", "text").mapInArrow(
         lambda b: _rarest(b, counts),
-        f"doc_id {kind}, root {kind}, size bigint, rare array<struct<shingle: bigint, parts: int>>"), "near-rare")
-    rows = rare.select("doc_id", "root", "size", F.posexplode("rare").alias("place", "rare")).select(
-        "doc_id", "root", "size", (F.col("size") - F.col("place")).alias("left"), "rare.shingle", "rare.parts")
+        f"doc_id {kind}, root {kind}, size bigint, rare array<bigint>"), "near-rare")
+    rows = rare.select("doc_id", "root", "size", F.posexplode("rare").alias("place", "shingle")).select(
+        "doc_id", "root", "size", (F.col("size") - F.col("place")).alias("left"), "shingle")
+    hot = rows.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > SHINGLE_BLOCK)
+    hot = materialize(spark, hot.select("shingle", F.ceil(F.col("n") / SHINGLE_BLOCK).cast("int").alias("parts")), "near-hot")
+    rows = rows.join(hot, "shingle", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     own = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     enough = lambda left, sizes: (1 + SIMILARITY) * left >= SIMILARITY * sizes
