@@ -3,6 +3,7 @@
 import random
 import re
 
+from tidemark.llm import license_scan
 from tidemark.llm.license_scan import NOTICES, PHRASES, scan_licenses, split_words
 
 
@@ -77,6 +78,23 @@ def test_labels_equal_a_plain_search(spark):
     assert got == {i: plain(t) for i, t in enumerate(texts)}
 
 
+def test_notices_from_a_table(spark):
+    """Of several hundred made-up notices, each document is tested against those alone that share a rare word with it."""
+    rng = random.Random(6)
+    own = [" ".join([f"rare{n}x{i}" for i in range(12)] + rng.choices(["the", "software", "is", "provided"], k=12))
+           for n in range(400)]
+    rows = [(f"license-{n // 2}", text) for n, text in enumerate(own)] + [(None, "a b"), ("blank", " ."), ("none", None)]
+    notices = spark.createDataFrame(rows + rows[:5], "label string, text string")
+    docs = spark.createDataFrame([(n, f"before {own[n]} after") for n in range(0, 400, 9)] + [(-1, "the software is")],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in scan_licenses(docs, notices).collect()}
+    assert found == {n: f"license-{n // 2}" for n in range(0, 400, 9)} | {-1: ""}
+    often = dict.fromkeys([b"the", b"software", b"is", b"provided"], 9)
+    made = [license_scan.Notice(label, text, often, 0.8) for label, text in rows[:400]]
+    index = license_scan._by_rare_word(made)
+    assert max(len({i for w in set(split_words(t.encode())) & index.keys() for i in index[w]}) for t in own) == 1
+
+
 def test_words_are_split_like_the_pattern():
     text = "".join(map(chr, range(256))) + "Aß-b_c 9 x"
     assert [w.decode() for w in split_words(text.encode())] == plain_words(text)

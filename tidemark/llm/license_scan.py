@@ -3,14 +3,15 @@
 A notice is a set of words, and so is each stretch of a document's text of twice the notice's length. A stretch meets
 a notice if it holds at least ``threshold`` of the notice's words. Words are ordered by how many documents of the
 whole corpus have them: a stretch that meets a notice must hold one of its few rarest words (prefix filter), be long
-enough (length filter), and still be able to reach the count after each word checked (positional filter). So nearly
-every document is passed over after a look at a handful of rare words, and none that qualifies is missed.
+enough (length filter), and still be able to reach the count after each word checked (positional filter). An index
+from those rare words to the notices joins each document with the few notices it can meet, however many there are,
+and none that qualifies is missed.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -69,7 +70,7 @@ class Notice:
 
         Stretches that overlap form one part, which begins and ends with a word of the notice.
         """
-        if len(have) < self.needed or have.isdisjoint(self.prefix):
+        if len(have) < self.needed:
             return []
         missing = 0
         for word in self.words:
@@ -99,6 +100,15 @@ class Notice:
         return found
 
 
+def _by_rare_word(notices: list[Notice]) -> dict[bytes, list[int]]:
+    """For each of the rare words of all notices, the numbers of the notices that have it among theirs."""
+    index: dict[bytes, list[int]] = defaultdict(list)
+    for i, notice in enumerate(notices):
+        for word in notice.prefix:
+            index[word].append(i)
+    return dict(index)
+
+
 def _phrase_starts(words: list[bytes], phrase: list[bytes]) -> list[int]:
     starts, at = [], -1
     while True:
@@ -112,6 +122,7 @@ def _phrase_starts(words: list[bytes], phrase: list[bytes]) -> list[int]:
 
 def _scan(batches: Iterator[pa.RecordBatch], notices: list[Notice], phrases: dict[str, str]) -> Iterator[pa.RecordBatch]:
     named = [(p.encode().split(), label) for p, label in phrases.items()]
+    index = _by_rare_word(notices)
     for batch in batches:
         rows = []
         for text in _texts(batch):
@@ -122,8 +133,9 @@ def _scan(batches: Iterator[pa.RecordBatch], notices: list[Notice], phrases: dic
                 if have.issuperset(phrase) and (found := _phrase_starts(words, phrase)):
                     starts += found
                     base.add(label)
-            quotes = [{"label": n.label, "first_word": first, "last_word": last, "share": share}
-                      for n in notices for first, last, share in n.quotes(words, have)]
+            near = sorted({i for word in have & index.keys() for i in index[word]})
+            quotes = [{"label": notices[i].label, "first_word": first, "last_word": last, "share": share}
+                      for i in near for first, last, share in notices[i].quotes(words, have)]
             rows.append({"n_words": len(words), "n_base": len(starts), "first_word": min(starts, default=None),
                          "last_word": max(starts, default=None), "base_labels": ",".join(sorted(base)),
                          "labels": ",".join(sorted(base.union(q["label"] for q in quotes))),
@@ -135,21 +147,29 @@ def _scan(batches: Iterator[pa.RecordBatch], notices: list[Notice], phrases: dic
         yield pa.RecordBatch.from_arrays([ids, *found.flatten()], ["doc_id", *[f.name for f in found.type]])
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, phrases: dict[str, str] | None = None,
-                  threshold: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: DataFrame | dict[str, str] | None = None,
+                  phrases: dict[str, str] | None = None, threshold: float = 0.8) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with the licenses its text names or quotes.
 
     ``n_base`` counts the places of ``phrases``, ``first_word`` and ``last_word`` are the smallest and largest of them
     (null without any). ``labels`` adds the notices met, ``score`` is 1 for a phrase, else the largest share of a
     notice found. ``quotes`` lists every part of the text that meets a notice: ``label``, ``first_word``, ``last_word``
     and ``share``. A null text counts as empty and has no words or labels.
+
+    ``notices`` is a table of license texts (``label``, ``text``; several texts may have one label) or a dict from
+    label to text, by default ``NOTICES``. All of them go to every task, so it is for lists of licenses, some
+    thousand texts, not for a second corpus. Notices without a label or without words are never met.
     """
-    notices = NOTICES if notices is None else notices
+    if isinstance(notices, DataFrame):
+        texts = [(r.label, r.text) for r in notices.select("label", "text").dropna().distinct().sort("label", "text").collect()]
+    else:
+        texts = list((NOTICES if notices is None else notices).items())
+    texts = [(label, text) for label, text in texts if split_words(text.encode())]
     phrases = PHRASES if phrases is None else phrases
-    wanted = frozenset(w for text in notices.values() for w in split_words(text.encode()))
+    wanted = frozenset(w for _, text in texts for w in split_words(text.encode()))
     counts = docs.select("text").mapInArrow(lambda b: _count(b, wanted), "word string, n bigint")
     frequency = {r.word.encode(): r.n for r in counts.groupBy("word").agg(F.sum("n").alias("n")).collect()}
-    compiled = [Notice(label, text, frequency, threshold) for label, text in notices.items()]
+    compiled = [Notice(label, text, frequency, threshold) for label, text in texts]
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         lambda b: _scan(b, compiled, phrases),
