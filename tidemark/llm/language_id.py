@@ -66,6 +66,16 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.binary())], ["lang", "counts"])
 
 
+def _centroids(table: pa.Table, idf: np.ndarray, k: int) -> pa.Table:
+    """Centroids of one language's sample, and each sampled text's similarity to the nearest and number of trigrams."""
+    counts = np.array([np.frombuffer(c, "<u2") for c in sorted(table.column("counts").to_pylist())])
+    vectors = _vectors(counts, idf)
+    centres = cluster(vectors, k).astype("<f4")
+    return pa.table({"lang": table.column("lang")[:1], "centroids": pa.array([centres.tobytes()], pa.binary()),
+                     "nearest": pa.array([(vectors @ centres.T).max(axis=1)], pa.list_(pa.float32())),
+                     "grams": pa.array([counts.sum(axis=1, dtype=np.int64)], pa.list_(pa.int64()))})
+
+
 def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     """Centroids of unit vectors by k-means under cosine; starts from vectors far from each other."""
     chosen = [vectors.mean(axis=0)]
@@ -94,7 +104,8 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     """Learn from ``text`` and ``lang``; rows where either is null, or the text has no letter, are left out.
 
     Trigram frequencies cover all rows. Centroids are fitted on about ``per_language`` distinct texts of each language,
-    picked by a hash of the text, and all of them where a language has fewer.
+    picked by a hash of the text, and all of them where a language has fewer. Each language is clustered in a task of
+    its own, which returns the centroids and two numbers per sampled text.
     """
     rows = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     key = F.xxhash64(F.lit(seed), "text")
@@ -111,19 +122,17 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     picked = F.lit(False)
     for lang, n in sizes.items():
         picked |= (F.col("lang") == lang) & (part < per_language / n)
-    found: dict[str, list[np.ndarray]] = {lang: [] for lang in languages}
-    for r in rows.where(picked).distinct().mapInArrow(_sampled, "lang string, counts binary").collect():
-        found[r.lang].append(np.frombuffer(r.counts, "<u2"))
-    centres, owner, nearest, lengths = [np.zeros((0, DIMENSIONS), np.float32)], [], [np.zeros(0)], [np.zeros(0)]
-    for i, lang in enumerate(languages):
-        if found[lang]:
-            counts = np.array(found[lang])
-            vectors = _vectors(counts, idf)
-            centres.append(cluster(vectors, centroids))
-            owner += [i] * len(centres[-1])
-            nearest.append((vectors @ centres[-1].T).max(axis=1))
-            lengths.append(counts.sum(axis=1))
-    return LanguageModel(languages, idf, np.concatenate(centres).astype(np.float32), np.array(owner, int),
+    sample = rows.where(picked).distinct().mapInArrow(_sampled, "lang string, counts binary")
+    found = sample.groupBy("lang").applyInArrow(
+        lambda table: _centroids(table, idf, centroids),
+        "lang string, centroids binary, nearest array<float>, grams array<bigint>").sort("lang").collect()
+    centres, owner, nearest, lengths = [np.zeros((0, DIMENSIONS), np.float32)], [], [np.zeros(0)], [np.zeros(0, int)]
+    for r in found:
+        centres.append(np.frombuffer(r.centroids, "<f4").reshape(-1, DIMENSIONS))
+        owner += [languages.index(r.lang)] * len(centres[-1])
+        nearest.append(np.array(r.nearest))
+        lengths.append(np.array(r.grams))
+    return LanguageModel(languages, idf, np.concatenate(centres), np.array(owner, int),
                          _floor(np.concatenate(nearest), np.concatenate(lengths)))
 
 
