@@ -7,6 +7,9 @@ merge the same way after their counters are added (Agarwal et al., "Mergeable
 Summaries", PODS 2012), so a symbol's estimate v' satisfies
 ``v - T/(k+1) <= v' <= v`` for its industry's total T, i.e. ``|v' - v| <= eps*T``.
 Counts must be non-negative for the bound to hold; volumes are.
+
+Volumes are bounded, first industries are not: a symbol counts for the industry of its first record, which
+takes one row per symbol to know. With more symbols than a shuffled table can hold, this does not help.
 """
 
 from __future__ import annotations
