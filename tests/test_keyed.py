@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -60,6 +61,28 @@ def test_late_record_dropped_and_counted(spark):
     assert [(r.customer_id, r.dropped_count) for r in dropped.collect()] == [("A", 1)]
 
 
+def test_endless_session_is_cut_by_arrival(spark):
+    """A key that trades every second for hours, with late records, gives the same sessions in many stretches."""
+    rng = random.Random(5)
+    t0 = dt.datetime(2025, 6, 2)
+    times = []
+    for i in range(6000):
+        times.append(i if i % 900 > 40 else i // 900 * 900)  # a short silence every 15 minutes
+        if i % 7 == 0:
+            times.append(max(0, i - rng.choice([3, 30, 45, 400, 2500])))
+    rows = [(s, "sym", "ind", None if s % 3 else "A", t0 + dt.timedelta(seconds=x)) for s, x in enumerate(times)]
+    df = spark.createDataFrame([(*r, r[-1]) for r in rows],
+                               "seq long, symbol string, industry string, customer_id string, ts timestamp, arrived timestamp")
+    want = _brute_force_grace([(r[0], r[3], _us(r[4])) for r in rows], 10_000_000, 1_000_000)
+    sessions, dropped = session_counts_with_grace(df, 10, 1, rows_per_block=300)
+    got = defaultdict(list)
+    for r in sessions.collect():
+        got[r.customer_id].append((_us(r.session_start), _us(r.session_end), r.trade_count))
+    assert {k: sorted(v) for k, v in got.items()} == want
+    kept = sum(s[2] for v in want.values() for s in v)
+    assert sum(r.dropped_count for r in dropped.collect()) == len(rows) - kept > 0
+
+
 class _Silence(KeyedLogic):
     """Reports a key that sends nothing for 10 ticks, while it is silent."""
 

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tidemark.operators.prefix import Running, running_aggregates
+from tidemark.operators.prefix import Running, add_order_blocks, order_bounds, running_aggregates
 from tidemark.operators.windows import seconds, with_event_time, with_stream_time, TRADE_KEY
+from tidemark.session import publish
 
 
 ROWS_AT_ONCE = 10_000
@@ -103,35 +104,76 @@ def frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame(data, columns=schema.fieldNames())
 
 
+Session = tuple[int, int, int]
+
+
+def _merge(sessions: list[Session], new: Session, gap: int) -> tuple[Session, list[Session]]:
+    """``new`` (start, end, records) joined with the sessions it touches, and those it doesn't."""
+    near = [s for s in sessions if s[0] - gap <= new[1] and new[0] <= s[1] + gap]
+    whole = [new, *near]
+    joined = (min(s[0] for s in whole), max(s[1] for s in whole), sum(s[2] for s in whole))
+    return joined, [s for s in sessions if s not in near]
+
+
 class _GraceSessions(KeyedLogic):
     """Session merging as a live windowing job does it, dropping records whose merged
-    session already closed more than the grace period before the stream time."""
+    session already closed more than the grace period before the stream time.
+
+    Rows that are not ``_live`` come first: sessions open before this stretch of arrivals began."""
 
     def __init__(self, gap_us: int, grace_us: int, keys: Sequence[str]):
         self.gap, self.grace, self.keys = gap_us, grace_us, list(keys)
 
     def start(self, key):
-        return {"sessions": [], "dropped": 0}
+        return {"sessions": [], "dropped": 0, "earliest": None}
 
     def process(self, state, key, row):
         e, st = row["_e"], row["_st"]
-        touching = [s for s in state["sessions"] if s[0] - self.gap <= e <= s[1] + self.gap]
-        start = min([e] + [s[0] for s in touching])
-        end = max([e] + [s[1] for s in touching])
-        if end < st - self.grace:
-            state["dropped"] += 1
+        if not row["_live"]:
+            state["sessions"].append((e, st, 0))
             return ()
-        kept = [s for s in state["sessions"] if s not in touching]
-        kept.append((start, end, 1 + sum(s[2] for s in touching)))
-        state["sessions"] = kept
+        joined, others = _merge(state["sessions"], (e, e, 1), self.gap)
+        if joined[1] < st - self.grace:
+            state["dropped"] += 1
+            state["earliest"] = e if state["earliest"] is None else min(e, state["earliest"])
+        else:
+            state["sessions"] = [*others, joined]
         return ()
 
     def finish(self, state, key):
-        base = dict(zip(self.keys, key[:len(self.keys)]))
+        base = dict(zip(self.keys, key))
         rows = [{**base, "kind": "session", "start_us": s[0], "end_us": s[1], "n": s[2]}
-                for s in state["sessions"]]
+                for s in state["sessions"] if s[2]]
+        if state["dropped"]:
+            rows.append({**base, "kind": "dropped", "start_us": state["earliest"], "end_us": None, "n": state["dropped"]})
+        return rows
+
+
+class _Seams(KeyedLogic):
+    """Joins the sessions of successive stretches. A stretch that dropped records also gets the
+    sessions open before it (``carried``) that the dropped records might have belonged to."""
+
+    def __init__(self, gap_us: int, keys: Sequence[str]):
+        self.gap, self.keys = gap_us, list(keys)
+
+    def start(self, key):
+        return {"sessions": [], "dropped": 0}
+
+    def process(self, state, key, row):
+        if row["kind"] == "session":
+            joined, others = _merge(state["sessions"], (row["start_us"], row["end_us"], row["n"]), self.gap)
+            state["sessions"] = [*others, joined]
+            return ()
+        state["dropped"] += row["n"]
+        base = {**dict(zip(self.keys, key)), "_block": row["_block"], "kind": "carried"}
+        return [{**base, "start_us": s[0], "end_us": s[1]} for s in state["sessions"]
+                if s[1] >= row["start_us"] - self.gap]
+
+    def finish(self, state, key):
+        base = dict(zip(self.keys, key))
+        rows = [{**base, "kind": "session", "start_us": s[0], "end_us": s[1], "n": s[2]} for s in state["sessions"]]
         if state["dropped"]:
-            rows.append({**base, "kind": "dropped", "start_us": None, "end_us": None, "n": state["dropped"]})
+            rows.append({**base, "kind": "dropped", "n": state["dropped"]})
         return rows
 
 
@@ -140,30 +182,56 @@ def session_counts_with_grace(trades: DataFrame, gap_s: float = 10.0, grace_s: f
                               seq_bounds=None, time_bounds=None, apart: bool = True):
     """Sessions per key built in arrival order with late records dropped, and the
     per-key count of dropped records. Without ``apart`` both come as one DataFrame,
-    which :func:`split_grace_sessions` takes apart once it is written.
+    which :func:`split_grace_sessions` takes apart.
 
     Stream time (the highest event time so far, this record included) is a
     blocked prefix scan. A key's records are split into islands, runs whose
     sorted event times are at most one gap apart: no session can span two
     islands, so each island is processed on its own with a small state.
+
+    An island that never ends is also cut by arrival, into stretches that run in
+    parallel, each as if nothing had come before. That can only drop too many
+    records. Stretches that dropped some therefore run again, now with the sessions
+    the earlier stretches left open, until no further record is saved. One
+    repetition is enough unless saved records in turn save others in later stretches.
     """
-    gap = seconds(gap_s)
+    gap, keys = seconds(gap_s), list(keys)
     kwargs = {"rows_per_block": rows_per_block} if rows_per_block else {}
     staged = with_event_time(trades).withColumn("_e", F.unix_micros("event_ts"))
+    seq_bounds = seq_bounds if seq_bounds is not None else order_bounds(trades.select("seq"))
     staged = with_stream_time(staged, "_e", out_col="_st", include_current=True, rows_per_block=rows_per_block,
                               bounds=seq_bounds)
-    prev = running_aggregates(staged, list(keys), ["_e", "seq"], [Running("_e", "max", "_prev", False)],
+    prev = running_aggregates(staged, keys, ["_e", "seq"], [Running("_e", "max", "_prev", False)],
                               bounds=time_bounds, **kwargs)
     flagged = prev.withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("_e") - F.col("_prev") > gap), 1)
                               .otherwise(0))
-    islands = running_aggregates(flagged, list(keys), ["_e", "seq"], [Running("_start", "sum", "_island")],
+    islands = running_aggregates(flagged, keys, ["_e", "seq"], [Running("_start", "sum", "_island")],
                                  bounds=time_bounds, **kwargs)
-    schema = T.StructType([*(T.StructField(k, T.StringType()) for k in keys),
-                           T.StructField("kind", T.StringType()), T.StructField("start_us", T.LongType()),
-                           T.StructField("end_us", T.LongType()), T.StructField("n", T.LongType())])
-    logic = _GraceSessions(gap, seconds(grace_s), keys)
-    out = keyed_stateful_map(islands.select(*keys, "_island", "seq", "_e", "_st"), list(keys) + ["_island"],
-                             ["seq"], logic, schema)
+    island, stretch = [*keys, "_island"], [*keys, "_island", "_block"]
+    rows = publish(add_order_blocks(islands, "seq", bounds=seq_bounds, **kwargs).select(
+        *stretch, F.lit(True).alias("_live"), "seq", "_e", "_st"), None, "grace-records")
+    schema = T.StructType([*rows.select(*stretch).schema.fields, T.StructField("kind", T.StringType()),
+                           *(T.StructField(c, T.LongType()) for c in ("start_us", "end_us", "n"))])
+    logic, at = _GraceSessions(gap, seconds(grace_s), stretch), F.struct(*stretch).alias("_at")
+
+    found = publish(keyed_stateful_map(rows, stretch, ["_live", "seq"], logic, schema), None, "grace-stretches")
+    lost = None
+    while True:
+        # "dropped" sorts before "session": what a stretch is given excludes its own sessions.
+        joined = publish(keyed_stateful_map(found, island, ["_block", "kind"], _Seams(gap, island), schema), None,
+                         "grace-sessions")
+        carried = joined.where("kind = 'carried'")
+        before, lost = lost, joined.where("kind = 'dropped'").agg(F.sum("n")).first()[0]
+        if lost == before or carried.isEmpty():
+            break
+        again = carried.select(at).distinct()
+        opened = carried.select(*stretch, F.lit(False).alias("_live"), F.lit(None).cast("long").alias("seq"),
+                                F.col("start_us").alias("_e"), F.col("end_us").alias("_st"))
+        redone = rows.select("*", at).join(again, "_at", "left_semi").drop("_at").unionByName(opened)
+        kept = found.select("*", at).join(again, "_at", "left_anti").drop("_at")
+        found = publish(kept.unionByName(keyed_stateful_map(redone, stretch, ["_live", "seq"], logic, schema)), None,
+                        "grace-stretches")
+    out = joined.where("kind != 'carried'").drop("_island", "_block")
     return split_grace_sessions(out, keys) if apart else out
 
 
