@@ -151,13 +151,17 @@ def run_security_alerts(spark: SparkSession, source: DataFrame, table_dir: str,
     """Append alerts for the watched employee's purchases to the alert table, each
     purchase once: alerts already in the table are not raised again on a rerun.
     Returns the alerts added by this run."""
+    return append_once(ops.security_alerts(source, employee), table_dir)
+
+
+def append_once(alerts: DataFrame, table_dir: str) -> DataFrame:
+    """Append the alerts whose ``seq`` the alert table doesn't hold yet; return those."""
+    import uuid
     from tidemark.sources.jdbc import read_table_if_exists
-    alerts = ops.security_alerts(source, employee)
+    spark, run = alerts.sparkSession, uuid.uuid4().hex
     current = read_table_if_exists(spark, table_dir)
     if current is not None:
         alerts = alerts.join(current.select("seq"), on="seq", how="left_anti")
-    import uuid
-    run = uuid.uuid4().hex
     alerts.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(table_dir)
     return spark.read.parquet(table_dir).where(F.col("run") == run).drop("run")
 

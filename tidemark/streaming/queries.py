@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import job_dir
 from tidemark.sources.tables import read_table, read_table_stream, table_path
-from tidemark.streaming import jobs, rankings
+from tidemark.streaming import jobs, rankings, silence
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -108,3 +108,10 @@ def live_ranking_reports(spark: SparkSession, root: str, n: int = 3) -> DataFram
     work = job_dir(spark, "ranking-reports")
     rankings.ranking_reports_job(_stream(spark, root, "topic_records"), work, n)
     return rankings.ranking_reports_result(spark, work)
+
+
+def silent_symbol_alerts(spark: SparkSession, root: str, limit_s: float = 1800.0) -> DataFrame:
+    """Symbols that sent no trade for ``limit_s``, noticed while they were silent."""
+    work = job_dir(spark, "silent-symbols")
+    silence.silent_symbols_job(_stream(spark, root, "trades"), work, limit_s)
+    return silence.silent_symbols_result(spark, work)
