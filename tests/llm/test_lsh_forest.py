@@ -97,12 +97,26 @@ def test_limits_change_no_result(spark, monkeypatch, counters, block):
     docs = spark.createDataFrame([(i, i, t) for i, t in rows], "doc_id long, root long, text string")
     want = {frozenset((r.a, r.b)) for r in lsh_forest.rare_pairs(spark, docs).collect()}
     monkeypatch.setattr(lsh_forest, "COUNTERS", counters)
+    monkeypatch.setattr(lsh_forest, "FREQUENT", block)
     monkeypatch.setattr(lsh_forest, "SHINGLE_BLOCK", block)
     found = {r.doc_id: r.root for r in lsh_forest.join_parts(spark, docs).collect()}
     assert {i: found.get(i, i) for i, _ in rows} == {i: part for i, (_, part) in plain(rows).items()}
     assert want
 
 
+@pytest.mark.parametrize("block", [20_000, 3])
+def test_joined_copies_meet_only_others(spark, monkeypatch, block):
+    """Where a frequent shingle belongs mostly to one part, all its pairs with other parts are still found."""
+    words = [f"w{i}" for i in range(60)]
+    rows = [(n, 0 if n % 6 else n, " ".join(words[:2 * n] + [f"x{n}"] + words[2 * n:])) for n in range(24)]
+    docs = spark.createDataFrame(rows, "doc_id long, root long, text string")
+    want = {frozenset((r.a, r.b)) for r in lsh_forest.rare_pairs(spark, docs).collect()}
+    monkeypatch.setattr(lsh_forest, "FREQUENT", 1)
+    monkeypatch.setattr(lsh_forest, "SHINGLE_BLOCK", block)
+    assert {frozenset((r.a, r.b)) for r in lsh_forest.rare_pairs(spark, docs).collect()} == want
+    assert want
+
+
 def test_repeated_rows_and_empty_table(spark):
     schema = "doc_id long, text string"
     rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "a b c"), (None, None)]

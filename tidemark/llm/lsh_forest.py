@@ -37,7 +37,7 @@ EARLY_ORDERS = 12
 #: Agreement of signatures that is 4.5 standard deviations below the threshold.
 SUPPORT = 0.57
 #: Shingles in a block of a group.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 500_000
 #: Documents of each block, and blocks of each group, that are compared with all blocks of the group at first.
 SCOUTS = 2
 SCOUT_BLOCKS = 16
@@ -45,6 +45,8 @@ SCOUT_BLOCKS = 16
 COUNTERS = 2**18
 #: Documents with the same shingle that one task compares with as many others.
 SHINGLE_BLOCK = 20_000
+#: Documents with the same shingle from which on those already joined are not compared with each other.
+FREQUENT = 500
 
 _FACTORS = np.random.default_rng(1).integers(0, 2**32, (2, ORDERS * LEAST_DEPTH), np.uint32) | np.uint32(1)
 _PLACES = np.random.default_rng(2).integers(0, 2**63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -291,8 +293,9 @@ def rare_pairs(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """All pairs of ``docs`` (``doc_id``, ``root``, ``text``) with different roots that can reach the threshold.
 
     With shingles in one order for all sets, rarest first, the first common shingle of two similar sets stands early
-    in both: what follows it must still hold all that they share. A shingle that stands early in very many sets is dealt
-    out in parts, each part of the longer sets meeting each part of the shorter ones in a task of its own.
+    in both: what follows it must still hold all that they share. A shingle that stands early in many sets is dealt out
+    in parts, each part of the longer sets meeting each part of the shorter ones in a task of its own. Most of its sets
+    often have one root, as copies do; these get parts of their own, which only meet the parts of other sets.
     """
     counts = np.zeros(COUNTERS, np.int64)
     found = docs.select("text").mapInArrow(_count_shingles, "counter bigint, n bigint")
@@ -304,11 +307,17 @@ def rare_pairs(spark: SparkSession, docs: DataFrame) -> DataFrame:
         f"doc_id {kind}, root {kind}, size bigint, rare array<bigint>"), "near-rare")
     rows = rare.select("doc_id", "root", "size", F.posexplode("rare").alias("place", "shingle")).select(
         "doc_id", "root", "size", (F.col("size") - F.col("place")).alias("left"), "shingle")
-    hot = rows.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > SHINGLE_BLOCK)
-    hot = materialize(spark, hot.select("shingle", F.ceil(F.col("n") / SHINGLE_BLOCK).cast("int").alias("parts")), "near-hot")
-    rows = rows.join(hot, "shingle", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    own = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    hot = rows.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("most")).where(F.col("n") > FREQUENT)
+    parts = lambda n: F.ceil(n / SHINGLE_BLOCK).cast("int")
+    hot = materialize(spark, hot.select("shingle", F.col("most.root").alias("main"), parts(F.col("most.n")).alias("main_parts"),
+                                        parts(F.col("n") - F.col("most.n")).alias("parts")), "near-hot")
+    rows = rows.join(hot, "shingle", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).where("parts > 0")
+    # Parts of the main root are numbered after the others.
+    main, place = F.col("root").eqNullSafe(F.col("main")), F.xxhash64("doc_id")
+    own = F.when(main, F.col("parts") + F.pmod(place, "main_parts")).otherwise(F.pmod(place, "parts")).cast("int")
+    met = F.col("parts") + F.when(main, 0).otherwise(F.coalesce("main_parts", F.lit(0)))
+    every = F.explode(F.sequence(F.lit(0), met - 1))
     enough = lambda left, sizes: (1 + SIMILARITY) * left >= SIMILARITY * sizes
     a = rows.select("shingle", own.alias("part_a"), every.alias("part_b"), F.col("doc_id").alias("a"),
                     F.col("root").alias("root_a"), F.col("size").alias("size_a"), F.col("left").alias("left_a"))
