@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from tidemark.operators.prefix import running_aggregate
 
 
-def share_volume(trades: DataFrame) -> DataFrame:
-    """Project trades to (seq, industry, symbol, volume); sells count as positive."""
-    return trades.select("seq", "industry", "symbol", F.col("shares").cast("long").alias("volume"))
-
-
 def volume_by_symbol(trades: DataFrame) -> DataFrame:
     """Total volume per symbol, the industry of its first record (lowest seq) and its record count.
 
