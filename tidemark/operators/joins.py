@@ -58,9 +58,9 @@ def tagged_union(left: DataFrame, right: DataFrame, key: str, left_tag: str, rig
     return l_out.unionByName(r_out)
 
 
-def side_by_side(left: DataFrame, right: DataFrame, key: str, time_col: str, left_fields: Sequence[str],
-                 right_fields: Sequence[str]) -> DataFrame:
-    """Rows of both sides with their ``key`` and time ``_t``: a left row in ``_l``, a right one in ``_r``.
+def two_sides(left: DataFrame, right: DataFrame, key: str, time_col: str, left_fields: Sequence[str],
+              right_fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides in one shape, their ``key`` and time ``_t``, with a left row in ``_l`` and a right one in ``_r``.
     Rows without a key or a time are dropped."""
     lstruct = F.struct(*[F.col(c) for c in left_fields])
     rstruct = F.struct(*[F.col(c) for c in right_fields])
@@ -68,7 +68,8 @@ def side_by_side(left: DataFrame, right: DataFrame, key: str, time_col: str, lef
                       F.lit(None).cast(right.select(rstruct).schema[0].dataType).alias("_r"))
     r_t = right.select(F.col(key), F.col(time_col).alias("_t"),
                        F.lit(None).cast(left.select(lstruct).schema[0].dataType).alias("_l"), rstruct.alias("_r"))
-    return l_t.unionByName(r_t).where(F.col(key).isNotNull() & F.col("_t").isNotNull())
+    placed = F.col(key).isNotNull() & F.col("_t").isNotNull()
+    return l_t.where(placed), r_t.where(placed)
 
 
 def cogroup_buckets(left: DataFrame, right: DataFrame, key: str, time_col: str, interval_s: float,
@@ -83,7 +84,8 @@ def cogroup_buckets(left: DataFrame, right: DataFrame, key: str, time_col: str,
     lists.
     """
     interval = int(round(interval_s * 1_000_000))
-    both = side_by_side(left, right, key, time_col, left_fields, right_fields)
+    l_t, r_t = two_sides(left, right, key, time_col, left_fields, right_fields)
+    both = l_t.unionByName(r_t)
     us = F.unix_micros("_t")
     bucket = (us - F.pmod(us, F.lit(interval)))
     grouped = (both.withColumn("_b", bucket)

@@ -110,14 +110,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def _located(spark: SparkSession, path: str):
+    """``path`` and the file system that holds it (local, HDFS, object store)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the file system that holds it (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` is a folder."""
+    fs, hpath = _located(spark, path)
     return fs.getFileStatus(hpath).isDirectory()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of the file ``path``, or of all files in that folder."""
+    fs, hpath = _located(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
 def read_table_stream(spark: SparkSession, path: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landing table as a stream of appended Parquet files.

@@ -358,11 +358,13 @@ def click_trade_cogroup_job(clicks: DataFrame, trades: DataFrame, work_dir: str,
     The lists of open buckets are Spark's checkpointed state. With ``end_of_input`` the
     buckets still open are written too.
     """
-    from tidemark.operators.joins import side_by_side
+    from tidemark.operators.joins import two_sides
     from tidemark.plans.cogroup import CLICK_FIELDS, TRADE_FIELDS
-    both = side_by_side(clicks, trades, "symbol", "ts", CLICK_FIELDS, TRADE_FIELDS)
-    seq = F.coalesce("_l.seq", "_r.seq")
-    rows = until_end(both.withColumn("_seq", seq).withColumn("_click", F.col("_l").isNotNull()), work_dir, "_t", lateness_s)
+    # A watermark each: event time then follows the slower stream, and nothing of it is late.
+    clicked, traded = (until_end(side, work_dir, "_t", lateness_s)
+                       for side in two_sides(clicks, trades, "symbol", "ts", CLICK_FIELDS, TRADE_FIELDS))
+    both = clicked.unionByName(traded)
+    rows = both.withColumn("_seq", F.coalesce("_l.seq", "_r.seq")).withColumn("_click", F.col("_l").isNotNull())
     buckets = (rows.dropDuplicates(["_click", "_seq", "_t"])
                .groupBy("symbol", F.window("_t", f"{wops.seconds(interval_s)} microseconds").alias("_w"))
                .agg(F.sort_array(F.collect_list("_l")).alias("clicks"), F.sort_array(F.collect_list("_r")).alias("trades"))

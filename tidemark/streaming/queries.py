@@ -1,18 +1,49 @@
 """Streaming jobs run over a folder of landing tables until everything present is processed.
 
-Each function streams one landing table (a Parquet file or folder) into its
-job under a fresh folder of the shared working folder, waits for the
-available input to be processed, and returns the job's maintained result.
+Each function streams a landing table (a Parquet file or folder) into its job
+under a fresh folder of the shared working folder and returns the job's
+maintained result. Jobs take records in seq order, which the files of a folder
+need not have. A table small enough for one micro-batch is streamed as it is;
+a larger one is first put in order and arrives part by part, the job going on
+from its checkpoint each time.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.operators.prefix import order_bounds
 from tidemark.session import job_dir
-from tidemark.sources.tables import read_table, read_table_stream, table_path
+from tidemark.sources.tables import read_table, read_table_stream, stored_bytes, table_path
 from tidemark.streaming import jobs, rankings, silence
 
+#: Bytes of a landing table in one micro-batch. Every batch has a fixed cost, so small files share one; what a job must
+#: hold until event time has passed a batch stays bounded.
+BATCH_BYTES = 256 << 20
+
+
+def _feed(spark: SparkSession, root: str, names: list[str], job: Callable[..., object]) -> None:
+    """Call ``job(*streams, end_of_input)`` for each part of the tables ``names``, in seq order."""
+    parts = math.ceil(max(stored_bytes(spark, table_path(root, name)) for name in names) / BATCH_BYTES)
+    if parts <= 1:
+        job(*[read_table_stream(spark, table_path(root, name), name) for name in names], True)
+        return
+    landing = {name: job_dir(spark, f"{name}-in-order") for name in names}
+    edges = {name: order_bounds(read_table(spark, root, name).select("seq"))[0] for name in names}
+    for i in range(parts):
+        for name in names:
+            rows, cuts = read_table(spark, root, name), edges[name]
+            if i > 0:
+                rows = rows.where(F.col("seq") > cuts[i * (len(cuts) - 1) // parts])
+            if i < parts - 1:
+                rows = rows.where(F.col("seq") <= cuts[(i + 1) * (len(cuts) - 1) // parts])
+            rows.write.mode("append").parquet(landing[name])
+        job(*[read_table_stream(spark, landing[name], name) for name in names], i == parts - 1)
+
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table_stream(spark, table_path(root, name), name, max_files_per_trigger=1)
@@ -75,8 +106,8 @@ def correlated_purchases_streaming(spark: SparkSession, root: str) -> DataFrame:
 
 def click_trade_cogroup_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "click-trade-cogroup")
-    jobs.click_trade_cogroup_job(_stream(spark, root, "page_clicks"), _stream(spark, root, "trades"), work,
-                                 end_of_input=True)
+    _feed(spark, root, ["page_clicks", "trades"],
+          lambda clicks, trades, last: jobs.click_trade_cogroup_job(clicks, trades, work, end_of_input=last))
     return jobs.click_trade_cogroup_result(spark, work)
 
 
