@@ -30,6 +30,7 @@ def many_files(spark, sf_small, tmp_path_factory):
 
 JOBS = {
     "click_trade_cogroup_streaming": (cogroup.click_trade_cogroup, ["symbol", "bucket_start", "clicks", "trades"]),
+    "correlated_purchases_streaming": (retail.correlated_purchases, ["beer_seq", "book_seq", "total_amount"]),
 }
 
 

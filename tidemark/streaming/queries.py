@@ -100,7 +100,7 @@ def session_counts_streaming(spark: SparkSession, root: str) -> DataFrame:
 
 def correlated_purchases_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "correlated-purchases")
-    jobs.correlated_purchases_job(_stream(spark, root, "purchases"), work)
+    _feed(spark, root, ["purchases"], lambda purchases, _: jobs.correlated_purchases_job(purchases, work))
     return jobs.correlated_purchases_result(spark, work)
 
 
