@@ -137,7 +137,7 @@ def topic_replay(spark: SparkSession, root: str, topic: str = "stock-transaction
 def live_ranking_reports(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Each industry's last published top-``n`` line, kept right as symbols change, move and are deleted."""
     work = job_dir(spark, "ranking-reports")
-    rankings.ranking_reports_job(_stream(spark, root, "topic_records"), work, n)
+    _feed(spark, root, ["topic_records"], lambda records, _: rankings.ranking_reports_job(records, work, n))
     return rankings.ranking_reports_result(spark, work)
 
 
