@@ -69,7 +69,7 @@ def latest_ticker_streaming(spark: SparkSession, root: str) -> DataFrame:
 
 def running_rewards_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "running-rewards")
-    jobs.running_rewards_keyed_job(_stream(spark, root, "purchases"), work)
+    _feed(spark, root, ["purchases"], lambda purchases, _: jobs.running_rewards_keyed_job(purchases, work))
     return jobs.running_rewards_result(spark, work)
 
 
