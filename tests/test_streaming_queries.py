@@ -29,6 +29,8 @@ def many_files(spark, sf_small, tmp_path_factory):
 
 
 JOBS = {
+    "session_counts_streaming": (windows.session_trade_counts, [
+        "customer_id", "symbol", "industry", "session_start", "session_end", "trade_count"]),
     "click_trade_cogroup_streaming": (cogroup.click_trade_cogroup, ["symbol", "bucket_start", "clicks", "trades"]),
     "correlated_purchases_streaming": (retail.correlated_purchases, ["beer_seq", "book_seq", "total_amount"]),
 }

@@ -94,7 +94,7 @@ def retail_fanout_streaming(spark: SparkSession, root: str) -> DataFrame:
 
 def session_counts_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "session-counts")
-    jobs.session_counts_job(_stream(spark, root, "trades"), work, end_of_input=True)
+    _feed(spark, root, ["trades"], lambda trades, last: jobs.session_counts_job(trades, work, end_of_input=last))
     return jobs.session_counts_result(spark, work)
 
 
