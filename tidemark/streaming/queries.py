@@ -113,7 +113,7 @@ def click_trade_cogroup_streaming(spark: SparkSession, root: str) -> DataFrame:
 
 def trend_alerts_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "trend-alerts")
-    jobs.trend_alerts_job(_stream(spark, root, "trades"), work, end_of_input=True)
+    _feed(spark, root, ["trades"], lambda trades, last: jobs.trend_alerts_job(trades, work, end_of_input=last))
     return jobs.trend_alerts_result(spark, work)
 
 
