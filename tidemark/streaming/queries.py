@@ -88,7 +88,7 @@ def tumbling_shares_streaming(spark: SparkSession, root: str) -> DataFrame:
 
 def retail_fanout_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "retail-fanout")
-    jobs.retail_fanout_keyed_job(_stream(spark, root, "purchases"), work)
+    _feed(spark, root, ["purchases"], lambda purchases, _: jobs.retail_fanout_keyed_job(purchases, work))
     return jobs.retail_fanout_result(spark, work)
 
 
