@@ -119,8 +119,8 @@ def trend_alerts_streaming(spark: SparkSession, root: str) -> DataFrame:
 
 def session_news_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "session-news")
-    jobs.session_news_job(_stream(spark, root, "trades"), _stream(spark, root, "industry_news"), work,
-                          end_of_input=True)
+    news = read_table_stream(spark, table_path(root, "industry_news"), "industry_news")
+    _feed(spark, root, ["trades"], lambda trades, last: jobs.session_news_job(trades, news, work, end_of_input=last))
     return jobs.session_news_result(spark, work)
 
 
