@@ -29,6 +29,7 @@ def many_files(spark, sf_small, tmp_path_factory):
 
 
 JOBS = {
+    "top_symbols_streaming": (trading.top_symbols_by_industry, ["industry", "rank", "symbol", "volume"]),
     "session_counts_streaming": (windows.session_trade_counts, [
         "customer_id", "symbol", "industry", "session_start", "session_end", "trade_count"]),
     "click_trade_cogroup_streaming": (cogroup.click_trade_cogroup, ["symbol", "bucket_start", "clicks", "trades"]),

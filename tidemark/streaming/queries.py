@@ -57,7 +57,7 @@ def industry_totals_streaming(spark: SparkSession, root: str) -> DataFrame:
 
 def top_symbols_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "top-symbols")
-    jobs.top_symbols_job(_stream(spark, root, "trades"), work)
+    _feed(spark, root, ["trades"], lambda trades, _: jobs.top_symbols_job(trades, work))
     return jobs.top_symbols_result(spark, work)
 
 
