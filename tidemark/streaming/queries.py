@@ -128,9 +128,9 @@ def topic_replay(spark: SparkSession, root: str, topic: str = "stock-transaction
                  start: str = "earliest") -> DataFrame:
     """Replay one topic from the earliest (or latest) position with stored read positions."""
     work = job_dir(spark, "topic-replay")
-    source = table_path(root, "topic_records")
     existing = read_table(spark, root, "topic_records") if start == "latest" else None
-    jobs.topic_replay_job(read_table_stream(spark, source, "topic_records", 1), work, topic, start, existing)
+    _feed(spark, root, ["topic_records"],
+          lambda records, _: jobs.topic_replay_job(records, work, topic, start, existing))
     return jobs.topic_replay_result(spark, work)
 
 
