@@ -44,3 +44,9 @@ def test_parts_arrive_in_seq_order(spark, many_files, monkeypatch, name):
     batch, columns = JOBS[name]
     assert_same_rows(spark_rows(getattr(queries, name)(spark, many_files), columns),
                      spark_rows(batch(spark, many_files), columns), range(len(columns)))
+
+
+def test_small_files_share_a_batch(spark, many_files, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "job_dir", lambda _, name: str(tmp_path / name))
+    queries.industry_totals_streaming(spark, many_files)
+    assert len(glob.glob(str(tmp_path / "industry-totals/state/totals/v=*"))) == 1

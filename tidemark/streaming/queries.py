@@ -51,7 +51,7 @@ def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def industry_totals_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "industry-totals")
-    jobs.industry_totals_job(_stream(spark, root, "trades"), work)
+    _feed(spark, root, ["trades"], lambda trades, _: jobs.industry_totals_job(trades, work))
     return jobs.industry_totals_result(spark, work)
 
 
