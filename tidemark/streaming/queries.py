@@ -144,5 +144,5 @@ def live_ranking_reports(spark: SparkSession, root: str, n: int = 3) -> DataFram
 def silent_symbol_alerts(spark: SparkSession, root: str, limit_s: float = 1800.0) -> DataFrame:
     """Symbols that sent no trade for ``limit_s``, noticed while they were silent."""
     work = job_dir(spark, "silent-symbols")
-    silence.silent_symbols_job(_stream(spark, root, "trades"), work, limit_s)
+    _feed(spark, root, ["trades"], lambda trades, _: silence.silent_symbols_job(trades, work, limit_s))
     return silence.silent_symbols_result(spark, work)
