@@ -82,7 +82,7 @@ def beer_sales_routing_streaming(spark: SparkSession, root: str) -> DataFrame:
 
 def tumbling_shares_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "tumbling-shares")
-    jobs.tumbling_shares_job(_stream(spark, root, "trades"), work)
+    _feed(spark, root, ["trades"], lambda trades, _: jobs.tumbling_shares_job(trades, work))
     return jobs.tumbling_shares_result(spark, work)
 
 
