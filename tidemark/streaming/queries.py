@@ -63,7 +63,7 @@ def top_symbols_streaming(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_ticker_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "latest-ticker")
-    jobs.latest_ticker_job(_stream(spark, root, "topic_records"), work)
+    _feed(spark, root, ["topic_records"], lambda topic_records, _: jobs.latest_ticker_job(topic_records, work))
     return jobs.latest_ticker_result(spark, work)
 
 
