@@ -45,10 +45,6 @@ def _feed(spark: SparkSession, root: str, names: list[str], job: Callable[..., o
         job(*[read_table_stream(spark, landing[name], name) for name in names], i == parts - 1)
 
 
-def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table_stream(spark, table_path(root, name), name, max_files_per_trigger=1)
-
-
 def industry_totals_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "industry-totals")
     _feed(spark, root, ["trades"], lambda trades, _: jobs.industry_totals_job(trades, work))
@@ -75,8 +71,8 @@ def running_rewards_streaming(spark: SparkSession, root: str) -> DataFrame:
 
 def beer_sales_routing_streaming(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "beer-sales")
-    jobs.beer_sales_routing_job(_stream(spark, root, "beer_shipments"), read_table(spark, root, "currency_rates"),
-                                work)
+    rates = read_table(spark, root, "currency_rates")
+    _feed(spark, root, ["beer_shipments"], lambda shipments, _: jobs.beer_sales_routing_job(shipments, rates, work))
     return jobs.beer_sales_routing_result(spark, work)
 
 
