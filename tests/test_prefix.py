@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.prefix import add_order_blocks
+from tidemark.operators.prefix import add_order_blocks, running_aggregate
 
 
 @pytest.mark.parametrize("rows_per_block", [10_000, 400])
@@ -22,3 +22,11 @@ def test_one_value_and_nulls(spark):
     assert {tuple(r) for r in add_order_blocks(rows, "at").groupBy("at").agg(F.countDistinct("_block")).collect()} == {
         (5, 1), (None, 1)}
     assert add_order_blocks(rows.where("at < 0"), "at").collect() == []
+
+
+def test_a_scan_without_keys_gives_each_block_a_task(spark):
+    rows = spark.range(4000).withColumn("at", F.col("id") * 3)
+    scanned = running_aggregate(rows, [], "id", "at", "max", "highest", False, rows_per_block=100)
+    assert scanned.where("highest is distinct from if(id = 0, null, at - 3)").isEmpty()
+    sizes = scanned.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) <= 200

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BLOCK = 4_000_000
+# A scan without keys gives each block a task of its own, whose memory must not grow with the table.
+ROWS_PER_TASK = 250_000
 LEAST_RANGES = 8
 
 _BLOCK = "_block"
@@ -91,6 +93,11 @@ def add_order_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAUL
     return df.withColumn(_BLOCK, F.when(F.col(order_col).isNull(), F.lit(-1)).otherwise(number).cast("long"))
 
 
+def _task_per_block(blocked: DataFrame, n: int, rows_per_block: int) -> DataFrame:
+    """Deal the blocks of ``n`` rows over as many tasks, so that none gets several by chance."""
+    return blocked.repartitionById(max(LEAST_RANGES, math.ceil(n / rows_per_block)), F.col(_BLOCK))
+
+
 def _block_agg(how: str, value: Column, order: Column) -> Column:
     if how == "sum":
         return F.sum(value)
@@ -126,14 +133,15 @@ def _combine(how: str, carried: Column, within: Column) -> Column:
 
 
 def running_aggregates(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
-                       specs: Sequence[Running], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                       specs: Sequence[Running], rows_per_block: int | None = None,
                        bounds: OrderBounds | None = None) -> DataFrame:
     """Add one column per spec: the aggregate of its value over the rows of the same
     ``keys`` that come before this one in ``order_cols`` order (and this row too
     when ``include_current``). The order must be total within a key; its first
     column must be numeric and is the one cut into blocks. Null key values form
-    their own group, equal to each other.
+    their own group, equal to each other. Without ``keys``, every block is a task.
     """
+    rows_per_block = rows_per_block or (DEFAULT_ROWS_PER_BLOCK if keys else ROWS_PER_TASK)
     order_cols = list(order_cols)
     lead = order_cols[0]
     if bounds is None:
@@ -143,10 +151,10 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_cols: Sequence[
     for i, spec in enumerate(specs):
         value = F.col(spec.value) if isinstance(spec.value, str) else spec.value
         staged = staged.withColumn(f"_v{i}", value)
-    blocked = add_order_blocks(staged, lead, rows_per_block, bounds)
+    blocked = add_order_blocks(staged, lead, rows_per_block, bounds).withColumn(_BLOCK, F.col(_BLOCK).cast("int"))
 
     order_struct = F.struct(*[F.col(c) for c in order_cols])
-    with_within = blocked
+    with_within = blocked if keys else _task_per_block(blocked, bounds[1], rows_per_block)
     summary_aggs = []
     for i, spec in enumerate(specs):
         end = Window.currentRow if spec.include_current else -1
@@ -160,7 +168,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_cols: Sequence[
     carried = summaries.select(_GROUP, _BLOCK, *[
         _window_agg(spec.how, F.col(f"_b{i}")).over(carry_w).alias(f"_c{i}") for i, spec in enumerate(specs)])
 
-    out = with_within.join(carried, on=[_GROUP, _BLOCK], how="left")
+    out = with_within.join(carried if keys else F.broadcast(carried), on=[_GROUP, _BLOCK], how="left")
     for i, spec in enumerate(specs):
         out = out.withColumn(spec.out, _combine(spec.how, F.col(f"_c{i}"), F.col(f"_w{i}")))
     drop = [_GROUP, _BLOCK] + [f"_{p}{i}" for i in range(len(specs)) for p in "vwc"]
@@ -169,7 +177,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_cols: Sequence[
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order_col: str | Sequence[str], value: str | Column,
                       how: str, out_col: str, include_current: bool = True,
-                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                      rows_per_block: int | None = None,
                       bounds: OrderBounds | None = None) -> DataFrame:
     """Single-aggregate form of :func:`running_aggregates`."""
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
