@@ -83,6 +83,31 @@ def test_endless_session_is_cut_by_arrival(spark):
     assert sum(r.dropped_count for r in dropped.collect()) == len(rows) - kept > 0
 
 
+def test_short_stretches_are_not_replayed_record_by_record(spark, monkeypatch):
+    rng = random.Random(8)
+    t0 = dt.datetime(2025, 6, 2)
+    rows = [(s, f"s{rng.randrange(40)}", None, rng.choice("AB"), t0 + dt.timedelta(seconds=s // 500 * 60 + rng.random() * 9))
+            for s in range(4000)]
+    df = spark.createDataFrame([(*r, r[-1]) for r in rows],
+                               "seq long, symbol string, industry string, customer_id string, ts timestamp, arrived timestamp")
+    replayed = []
+
+    def counted(records, *rest):
+        replayed.append(records.count())
+        return keyed_stateful_map(records, *rest)
+
+    monkeypatch.setattr("tidemark.operators.keyed.keyed_stateful_map", counted)
+    sessions, dropped = session_counts_with_grace(df, 10, 1)
+    want = _brute_force_grace([(r[0], (r[1], r[3]), _us(r[4])) for r in rows], 10_000_000, 1_000_000)
+    got = defaultdict(list)
+    for r in sessions.collect():
+        got[r.symbol, r.customer_id].append((_us(r.session_start), _us(r.session_end), r.trade_count))
+    assert {k: sorted(v) for k, v in got.items()} == want
+    kept = sum(s[2] for v in want.values() for s in v)
+    assert sum(r.dropped_count for r in dropped.collect()) == len(rows) - kept > 0
+    assert sum(replayed) < len(rows) / 10
+
+
 class _Silence(KeyedLogic):
     """Reports a key that sends nothing for 10 ticks, while it is silent."""
 

@@ -15,7 +15,7 @@ from typing import Any
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -190,7 +190,12 @@ def session_counts_with_grace(trades: DataFrame, gap_s: float = 10.0, grace_s: f
     islands, so each island is processed on its own with a small state.
 
     An island that never ends is also cut by arrival, into stretches that run in
-    parallel, each as if nothing had come before. That can only drop too many
+    parallel, each as if nothing had come before. Where all records of a stretch lie within
+    one gap, they can only form one session, and a record is dropped when the highest event
+    time so far closed before the grace period: windows and sums do that. Only longer
+    stretches are replayed record by record, and only islands in several stretches joined.
+
+    A stretch that starts as if nothing had come before can only drop too many
     records. Stretches that dropped some therefore run again, now with the sessions
     the earlier stretches left open, until no further record is saved. One
     repetition is enough unless saved records in turn save others in later stretches.
@@ -201,6 +206,8 @@ def session_counts_with_grace(trades: DataFrame, gap_s: float = 10.0, grace_s: f
     seq_bounds = seq_bounds if seq_bounds is not None else order_bounds(trades.select("seq"))
     staged = with_stream_time(staged, "_e", out_col="_st", include_current=True, rows_per_block=rows_per_block,
                               bounds=seq_bounds)
+    # Written once: the scans below read it several times.
+    staged = publish(staged.select(*keys, "seq", "_e", "_st"), None, "grace-arrivals")
     prev = running_aggregates(staged, keys, ["_e", "seq"], [Running("_e", "max", "_prev", False)],
                               bounds=time_bounds, **kwargs)
     flagged = prev.withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("_e") - F.col("_prev") > gap), 1)
@@ -208,13 +215,26 @@ def session_counts_with_grace(trades: DataFrame, gap_s: float = 10.0, grace_s: f
     islands = running_aggregates(flagged, keys, ["_e", "seq"], [Running("_start", "sum", "_island")],
                                  bounds=time_bounds, **kwargs)
     island, stretch = [*keys, "_island"], [*keys, "_island", "_block"]
-    rows = publish(add_order_blocks(islands, "seq", bounds=seq_bounds, **kwargs).select(
-        *stretch, F.lit(True).alias("_live"), "seq", "_e", "_st"), None, "grace-records")
+    whole = Window.partitionBy(*stretch)
+    so_far = whole.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    judged = publish(add_order_blocks(islands, "seq", bounds=seq_bounds, **kwargs).select(
+        *stretch, F.lit(True).alias("_live"), "seq", "_e", "_st",
+        (F.max("_e").over(so_far) < F.col("_st") - seconds(grace_s)).alias("_late"),
+        (F.max("_e").over(whole) - F.min("_e").over(whole) > gap).alias("_long")), None, "grace-records")
+    rows = judged.drop("_late", "_long")
     schema = T.StructType([*rows.select(*stretch).schema.fields, T.StructField("kind", T.StringType()),
                            *(T.StructField(c, T.LongType()) for c in ("start_us", "end_us", "n"))])
     logic, at = _GraceSessions(gap, seconds(grace_s), stretch), F.struct(*stretch).alias("_at")
 
-    found = publish(keyed_stateful_map(rows, stretch, ["_live", "seq"], logic, schema), None, "grace-stretches")
+    short = judged.where("not _long").groupBy(*stretch, "_late").agg(
+        F.min("_e").alias("start_us"), F.max("_e").alias("end_us"), F.count("*").alias("n"))
+    short = short.select(*stretch, F.when(F.col("_late"), "dropped").otherwise("session").alias("kind"), "start_us",
+                         F.when(~F.col("_late"), F.col("end_us")).alias("end_us"), "n")
+    replayed = keyed_stateful_map(judged.where("_long").drop("_late", "_long"), stretch, ["_live", "seq"], logic, schema)
+    across = Window.partitionBy(*island)
+    found = publish(short.unionByName(replayed).withColumn(
+        "_cut", F.min("_block").over(across) < F.max("_block").over(across)), None, "grace-stretches")
+    settled, found = (found.where(F.col("_cut") == cut).drop("_cut") for cut in (False, True))
     lost = None
     while True:
         # "dropped" sorts before "session": what a stretch is given excludes its own sessions.
@@ -231,7 +251,7 @@ def session_counts_with_grace(trades: DataFrame, gap_s: float = 10.0, grace_s: f
         kept = found.select("*", at).join(again, "_at", "left_anti").drop("_at")
         found = publish(kept.unionByName(keyed_stateful_map(redone, stretch, ["_live", "seq"], logic, schema)), None,
                         "grace-stretches")
-    out = joined.where("kind != 'carried'").drop("_island", "_block")
+    out = joined.where("kind != 'carried'").unionByName(settled).drop("_island", "_block")
     return split_grace_sessions(out, keys) if apart else out
 
 
