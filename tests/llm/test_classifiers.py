@@ -2,10 +2,11 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidemark.llm.language_id import fit_languages, identify_languages
-from tidemark.llm.toxicity import fit_toxicity, rising_curve, score_toxicity, segments
+from tidemark.llm.toxicity import _count, fit_toxicity, rising_curve, score_toxicity, segments
 
 SYLLABLES = {"xx": ["ka", "ro", "mi", "tu"], "yy": ["sche", "ung", "ber", "ach"], "zz": ["éau", "oi", "que", "là"]}
 ODD = [(-1, None), (-2, ""), (-3, " \n1234 !!"), (-4, "漢字かな混じり文 " * 20), (-5, "karomitu " * 30_000), (-5, "karomitu")]
@@ -95,3 +96,13 @@ def test_segments_are_the_best_passages():
 def test_curve_never_falls():
     curve = rising_curve([(0, 5, 10), (1, 1, 10), (2, 9, 10), (3, 8, 10)])
     assert [y for _, y in curve] == sorted(y for _, y in curve) and len(curve) == 2
+
+
+def test_word_counts_are_handed_on_in_small_parts():
+    texts = [" ".join(f"{i * 50 + j:07d}" for j in range(50)) for i in range(3000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "toxic": [i % 2 for i in range(3000)]})
+    parts = list(_count(iter([batch])))
+    assert max(map(len, parts)) < 60_000
+    words = pa.Table.from_batches(parts).group_by("word").aggregate([("toxic", "sum"), ("clean", "sum")]).to_pylist()
+    whole = [w for w in words if not w["word"].endswith(b"*")]
+    assert len(whole) == 150_000 and all(w["toxic_sum"] + w["clean_sum"] == 1 for w in whole)

@@ -34,7 +34,8 @@ LEAST_Z = 3.0
 CHANCE_WORDS = 100
 #: Lengths of word beginnings that are learnt besides whole words, in bytes.
 STEMS = (5, 4)
-FLUSH = 500_000
+#: Words that a task holds at once, about; Spark adds up what it hands on.
+FLUSH = 50_000
 
 
 @dataclass
