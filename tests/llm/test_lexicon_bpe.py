@@ -1,12 +1,15 @@
 """BPE encoding against the tokenizers library, on rows made up here."""
 
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tidemark.llm.lexicon_bpe import Lexicon, compile_lexicon, decode_ids, encode_texts
+from tidemark.llm import lexicon_bpe
+from tidemark.llm.lexicon_bpe import Lexicon, WordBpe, compile_lexicon, decode_ids, encode_texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
@@ -46,3 +49,29 @@ def test_suffixes_are_shared():
     few = compile_lexicon([(a + b"ations", b"") for a in (b"st", b"r")])
     many = compile_lexicon([(a + b"ations", b"") for a in (b"st", b"r", b"n", b"d")])
     assert len(many) - len(few) == 2 * (3 * 8 + 8)  # one edge and one word each, no new states
+
+
+@pytest.fixture(scope="module")
+def bpe():
+    with open(PATH, encoding="utf-8") as f:
+        return WordBpe(f.read())
+
+
+def test_words_merged_together_equal_single_ones(bpe):
+    rng = random.Random(4)
+    words = ["".join(rng.choice("aaeinrstthé한!") for _ in range(rng.randrange(1, 30))) for _ in range(3000)]
+    words += ["<|endoftext|>", "a", "the", "x" * 500, "ab" * 32, "\x00"]
+    assert bpe.merge_all(words) == [np.array(bpe.merge(w), "<u4").tobytes() for w in words]
+    assert bpe.merge_all([]) == []
+
+
+def test_repeated_pieces_are_split_into_words_once(bpe, monkeypatch):
+    seen, split = [], bpe.words
+    monkeypatch.setattr(bpe, "words", lambda pieces: split(seen.extend(pieces) or pieces))
+    monkeypatch.setattr(lexicon_bpe, "_bpe", lambda name: bpe)
+    monkeypatch.setattr(lexicon_bpe, "_lexicon", lambda name: Lexicon(np.frombuffer(compile_lexicon([]), np.uint8)))
+    batch = pa.record_batch({"text": ["The cat's hat, the cat's mat"] * 50})
+    ids = next(lexicon_bpe._encode(iter([batch, batch]), "", "")).column("ids").to_pylist()
+    assert sorted(seen) == [b"The", b"cat's", b"hat,", b"mat", b"the"]
+    want = Tokenizer.from_file(PATH).encode("The cat's hat, the cat's mat", add_special_tokens=False).ids
+    assert ids == [np.array(want, "<u4").tobytes()] * 50

@@ -15,9 +15,11 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +30,15 @@ from tidemark.session import job_dir
 
 #: Words kept in the lexicon; the rest is merged when met.
 LEXICON_WORDS = 100_000
-#: Words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Bytes of texts' pieces that a worker remembers before it starts afresh, and what a piece takes besides its bytes.
+REMEMBERED_BYTES = 50_000_000
+_PIECE_BYTES = 200
+#: Bytes of text whose new pieces are looked up at once, about.
+_TEXTS_AT_ONCE = 1 << 20
+#: Bytes of a word that is merged together with others.
+_SHORT_WORD = 64
+_ID_BITS = 32
+_NO_RANK = 1 << 62
 
 
 def byte_letters() -> dict[int, str]:
@@ -51,16 +60,26 @@ class WordBpe:
         self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         names = {**self.vocab, **self.special}
-        self.tokens = [""] * (max(names.values()) + 1)
+        tokens = [""] * (max(names.values()) + 1)
         for name, number in names.items():
-            self.tokens[number] = name
+            tokens[number] = name
+        self.token_bytes = pa.array([t.encode() for t in tokens], pa.large_binary())
         split = next(p for p in data["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.find_words = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")).findall
+        self.find_words = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}") + r"|\n").findall
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.letters = byte_letters()
-
-    def words(self, text: str) -> list[str]:
-        """Normalised words in order; special tokens stand as their own strings."""
+        self.inner_ids, self.last_ids = (np.array([self.vocab[self.letters[b] + end] for b in range(256)])
+                                         for end in ("", self.suffix))
+        joined = sorted((self.vocab[a] << _ID_BITS | self.vocab[b], rank, self.vocab[a + b])
+                        for (a, b), rank in self.ranks.items())
+        self.pairs, self.pair_ranks, self.pair_ids = np.array(joined, np.int64).reshape(-1, 3).T.copy()
+
+    def words(self, pieces: Iterable[bytes]) -> list[str]:
+        """Normalised words of pieces of text without ASCII blanks, in order, with a line end after each piece.
+
+        Special tokens stand as their own strings.
+        """
+        text = b"\n".join([*pieces, b""]).decode()
         if "<|" not in text:
             return self._plain_words(text)
         out: list[str] = []
@@ -98,6 +117,49 @@ class WordBpe:
                     heapq.heappush(heap, (self.ranks[pair], a, *pair))
         return [self.vocab[p] for p in parts if p is not None]
 
+    def merge_all(self, words: list[str]) -> list[bytes]:
+        """Packed ids of many words: each round joins one pair in every word. Long words are merged on their own."""
+        encoded = [b"" if w in self.special else w.encode() for w in words]
+        short = [i for i, data in enumerate(encoded) if 0 < len(data) <= _SHORT_WORD]
+        out = [b""] * len(words)
+        for i in set(range(len(words))).difference(short):
+            out[i] = np.array(self.merge(words[i]), "<u4").tobytes()
+        if not short:
+            return out
+        ends = np.cumsum([len(encoded[i]) for i in short])
+        letters = np.frombuffer(b"".join(encoded[i] for i in short), np.uint8)
+        ids = self.inner_ids[letters]
+        ids[ends - 1] = self.last_ids[letters[ends - 1]]
+        word = np.repeat(np.arange(len(short)), np.diff(ends, prepend=0))
+        ranks = self._ranks_at(ids, word, np.arange(len(ids)))
+        while True:
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            lowest = np.minimum.reduceat(ranks, first)
+            # The leftmost pair of the lowest rank of its word.
+            places = np.flatnonzero((ranks == lowest[word]) & (ranks < _NO_RANK))
+            if not len(places):
+                break
+            places = places[np.diff(word[places], prepend=-1) > 0]
+            ids[places] = self.pair_ids[np.searchsorted(self.pairs, ids[places] << _ID_BITS | ids[places + 1])]
+            kept = np.ones(len(ids), bool)
+            kept[places + 1] = False
+            ids, word, ranks = ids[kept], word[kept], ranks[kept]
+            places -= np.arange(len(places))
+            changed = np.concatenate([places, places[places > 0] - 1])
+            ranks[changed] = self._ranks_at(ids, word, changed)
+        packed, ends = ids.astype("<u4").tobytes(), 4 * np.cumsum(np.bincount(word))
+        for i, start, end in zip(short, [0, *ends[:-1].tolist()], ends.tolist()):
+            out[i] = packed[start:end]
+        return out
+
+    def _ranks_at(self, ids: np.ndarray, word: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Rank of the pair that starts at each place."""
+        after = np.minimum(places + 1, len(ids) - 1)
+        wanted = ids[places] << _ID_BITS | ids[after]
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        joins = (self.pairs[at] == wanted) & (word[places] == word[after]) & (after > places)
+        return np.where(joins, self.pair_ranks[at], _NO_RANK)
+
 
 def compile_lexicon(entries: Iterable[tuple[bytes, bytes]]) -> bytes:
     """Build the transducer of (word, packed ids) entries with distinct words, as one block of bytes."""
@@ -184,7 +246,9 @@ class Lexicon:
             ended = lengths[live] == depth
             known[live[ended]] = self.final[state[live[ended]]] > 0
             live = live[~ended]
-        return [self.ids[self.ends[r]:self.ends[r + 1]].tobytes() if k else None for r, k in zip(row, known)]
+        row[~known] = 0
+        return [self.ids[a:b].tobytes() if k else None for a, b, k in zip(
+            self.ends[row].tolist(), self.ends[row + 1].tolist(), known.tolist())]
 
 
 @lru_cache(maxsize=4)
@@ -205,45 +269,81 @@ def _share(spark: SparkSession, folder: str, name: str, data: bytes) -> str:
     return name
 
 
+def _text_groups(texts: pa.Array) -> Iterator[list[list[bytes]]]:
+    """Pieces between blanks of each text, for some texts at a time; null is empty.
+
+    No word reaches over an ASCII blank and none depends on what stands beyond it, so equal pieces have equal words.
+    """
+    group, size = [], 0
+    for text in texts.cast(pa.large_binary()):
+        data = text.as_py() or b""
+        group.append(data.split())
+        size += len(data)
+        if size > _TEXTS_AT_ONCE:
+            yield group
+            group, size = [], 0
+    yield group
+
+
 def _count_words(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     words = _bpe(tokenizer).words
-    counts: Counter[str] = Counter()
+    pieces: Counter[bytes] = Counter()
 
     def flush() -> pa.RecordBatch:
-        out = pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()),
-                                          "n": pa.array(counts.values(), pa.int64())})
-        counts.clear()
-        return out
+        counts: Counter[str] = Counter()
+        times = iter(pieces.values())
+        n = next(times, 0)
+        for word in words(pieces):
+            if word == "\n":
+                n = next(times, 0)
+            else:
+                counts[word] += n
+        pieces.clear()
+        return pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()),
+                                           "n": pa.array(counts.values(), pa.int64())})
 
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            counts.update(words(text))
-            if len(counts) > REMEMBERED_WORDS // 2:
+        for group in _text_groups(batch.column(0)):
+            for text in group:
+                pieces.update(text)
+            if len(pieces) * _PIECE_BYTES > REMEMBERED_BYTES:
                 yield flush()
     yield flush()
 
 
 def _merge_words(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    merge = _bpe(tokenizer).merge
+    merge = _bpe(tokenizer).merge_all
     for batch in batches:
-        words = batch.column(0).to_pylist()
-        ids = [np.array(merge(w), "<u4").tobytes() for w in words]
-        yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()), "ids": pa.array(ids, pa.binary())})
+        ids = merge(batch.column(0).to_pylist())
+        yield pa.RecordBatch.from_pydict({"word": batch.column(0), "ids": pa.array(ids, pa.binary())})
+
+
+def _encode_pieces(pieces: list[bytes], bpe: WordBpe, known: Lexicon) -> dict[bytes, bytes]:
+    """Packed ids of each piece; words that the lexicon lacks are merged."""
+    words = bpe.words(pieces)
+    distinct = list(set(words) - {"\n"})
+    ids = dict(zip(distinct, known.find([w.encode() for w in distinct])))
+    rare = [word for word, found in ids.items() if found is None]
+    ids.update(zip(rare, bpe.merge_all(rare)))
+    packed = list(map(ids.get, words))  # None at the end of a piece
+    ends = [i for i, own in enumerate(packed) if own is None]
+    return {piece: packed[a] if b == a + 1 else b"".join(packed[a:b])
+            for piece, a, b in zip(pieces, [0, *(i + 1 for i in ends)], ends)}
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, lexicon: str) -> Iterator[pa.RecordBatch]:
     bpe, known = _bpe(tokenizer), _lexicon(lexicon)
-    ids: dict[str, bytes] = {}
+    ids: dict[bytes, bytes] = {}
+    size = 0
     for batch in batches:
         packed = []
-        for text in batch.column("text").to_pylist():
-            words = bpe.words(text or "")
-            if new := [w for w in set(words) if w not in ids]:
-                if len(ids) > REMEMBERED_WORDS:
-                    ids, new = {}, list(set(words))
-                for word, found in zip(new, known.find([w.encode() for w in new])):
-                    ids[word] = np.array(bpe.merge(word), "<u4").tobytes() if found is None else found
-            packed.append(b"".join(map(ids.__getitem__, words)))
+        for group in _text_groups(batch.column("text")):
+            if size > REMEMBERED_BYTES:
+                ids, size = {}, 0
+            new = _encode_pieces(list(set(chain.from_iterable(group)).difference(ids)), bpe, known)
+            size += sum(map(len, new)) + sum(map(len, new.values())) + _PIECE_BYTES * len(new)
+            ids.update(new)
+            packed.extend(b"".join(map(ids.__getitem__, text)) for text in group)
         at = batch.schema.get_field_index("text")
         columns = [*batch.columns[:at], *batch.columns[at + 1:], pa.array(packed, pa.binary())]
         names = [*batch.schema.names[:at], *batch.schema.names[at + 1:], "ids"]
@@ -272,28 +372,35 @@ def encode_texts(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
     return docs.mapInArrow(lambda b: _encode(b, tokenizer, lexicon), f"{schema}, ids binary"), tokenizer
 
 
+def _decoded(ids: pa.Array, tokens: pa.Array) -> Iterator[bytes]:
+    """Each row's tokens with a blank between, in UTF-8."""
+    for packed in ids:
+        numbers = np.frombuffer(packed.as_py() or b"", "<u4")
+        row = pa.ListArray.from_arrays(pa.array([0, len(numbers)], pa.int32()), tokens.take(pa.array(numbers)))
+        yield pc.binary_join(row, pa.scalar(b" ", pa.large_binary()))[0].as_py()
+
+
 def _digest(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    name = _bpe(tokenizer).tokens.__getitem__
+    tokens = _bpe(tokenizer).token_bytes
     for batch in batches:
-        packed = batch.column("ids").to_pylist()
-        texts = (" ".join(map(name, np.frombuffer(p, "<u4").tolist())) for p in packed)
+        packed = batch.column("ids")
         at = batch.schema.get_field_index("ids")
         columns = [c for i, c in enumerate(batch.columns) if i != at]
         names = [n for i, n in enumerate(batch.schema.names) if i != at]
         yield pa.RecordBatch.from_arrays(
-            [*columns, pa.array([len(p) // 4 for p in packed], pa.int64()),
-             pa.array([hashlib.sha256(p).hexdigest() for p in packed]),
-             pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts])],
+            [*columns, pa.array([len(p.as_py()) // 4 for p in packed], pa.int64()),
+             pa.array([hashlib.sha256(p.as_py()).hexdigest() for p in packed], pa.string()),
+             pa.array([hashlib.sha256(t).hexdigest() for t in _decoded(packed, tokens)], pa.string())],
             [*names, "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def _decode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    name = _bpe(tokenizer).tokens.__getitem__
+    tokens = _bpe(tokenizer).token_bytes
     for batch in batches:
         at = batch.schema.get_field_index("ids")
-        texts = [" ".join(map(name, np.frombuffer(p or b"", "<u4").tolist())) for p in batch.column(at).to_pylist()]
+        texts = pa.array(_decoded(batch.column(at), tokens), pa.binary()).cast(pa.string())
         yield pa.RecordBatch.from_arrays(
-            [*[c for i, c in enumerate(batch.columns) if i != at], pa.array(texts, pa.string())],
+            [*[c for i, c in enumerate(batch.columns) if i != at], texts],
             [*[n for i, n in enumerate(batch.schema.names) if i != at], "decoded"])
 
 
