@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tidemark.llm import repeated_passages
 from tidemark.llm.repeated_passages import LENGTH, common_prefix_groups, remove_repeats
 
 SCHEMA = "doc_id long, text string, kept string, part string"
@@ -48,6 +49,24 @@ def test_every_repeated_string_goes(spark, crowded):
     assert Counter((r.doc_id, r.n_bytes, sum(s.length for s in r.removed), len(r.removed), bytes(r.kept)) for r in got) == want
 
 
+def test_few_strings_of_a_common_passage_are_compared_one_by_one(spark, monkeypatch):
+    rng = random.Random(8)
+    def text(n):
+        return "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage = text(260)
+    texts = [text(300) + passage + text(300) for _ in range(60)]
+    rows, write = {}, repeated_passages.materialize
+    def counted(session, df, name):
+        out = write(session, df, name)
+        rows[name] = out.count()
+        return out
+    monkeypatch.setattr(repeated_passages, "materialize", counted)
+    got = remove_repeats(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3).collect()
+    want = Counter((i, *row) for i, row in enumerate(expected(texts)))
+    assert Counter((r.doc_id, r.n_bytes, sum(s.length for s in r.removed), len(r.removed), bytes(r.kept)) for r in got) == want
+    assert 0 < rows["passage-strings"] < 40 * len(texts)
+
+
 def test_no_documents(spark):
     assert remove_repeats(spark, spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

@@ -9,6 +9,8 @@ A string of ``LENGTH`` bytes that starts in two places is removed in both. The w
 3. The rest, mostly edges of passages, is read again and put together by anchor. The Burrows-Wheeler transform of
    these pieces is extended backwards, breadth first: common prefixes of 0, 1, 2 ... bytes end at ever more places, and
    what is not cut before ``LENGTH`` is repeated.
+4. Anchors with very many different runs are compared by digests of a few neighbouring strings together. Only where these
+   share their middle and differ at the ends, at the edges of passages, does each string get a digest of its own.
 
 Texts are written once and never shuffled; rows between the steps carry places and hashes.
 """
@@ -34,8 +36,10 @@ _PIECE = 32
 _BLOCK_BITS = 20
 #: Bytes that one task extends at a time, about.
 _TASK_BYTES = 1 << 20
-#: More different runs than this at one anchor are compared by digests of all their strings.
+#: More different runs than this at one anchor are compared by digests.
 CROWDED = 2_500
+#: Neighbouring strings that such a comparison takes together at first.
+_STRIDE = 8
 #: Ends every piece of text in a block; no UTF-8 text has this byte.
 _END = 0xFF
 _TEXT_BLOCK = 1 << 20
@@ -244,6 +248,31 @@ def _cut_pieces(batch: pa.RecordBatch, places: pa.Table) -> pa.Table:
     return places.select(["row", "start", "strings", "anchor"]).append_column("piece", pieces)
 
 
+def _digest_strides(batch: pa.RecordBatch, places: pa.Table) -> pa.Table:
+    """Cuts runs into strides of strings, with digests of all their bytes and of the bytes that every string shares.
+
+    Strides are counted from the anchor, which equal strings have at the same distance. So a string can only stand in
+    another run too if the shared bytes of its stride do.
+    """
+    data, begins, ends = _pieces(batch, places)
+    found = []
+    for row, start, begin, end in zip(places.column("row").to_pylist(), places.column("start").to_pylist(),
+                                      begins.tolist(), (ends - LENGTH + 1).tolist()):
+        first = np.frombuffer(data[begin:begin + LENGTH], dtype=np.uint8)
+        anchor = begin + int(_anchor_hashes(first).argmin())
+        at = begin
+        while at < end:
+            latest = anchor - (anchor - at) // _STRIDE * _STRIDE
+            after = min(latest + 1, end)
+            found.append((row, start + at - begin, after - at,
+                          xxhash.xxh3_128_digest(data[latest:latest - _STRIDE + 1 + LENGTH]),
+                          xxhash.xxh3_128_digest(data[at:after - 1 + LENGTH])))
+            at = after
+    schema = pa.schema([("row", pa.int64()), ("start", pa.int64()), ("strings", pa.int64()), ("shared", pa.binary()),
+                        ("whole", pa.binary())])
+    return pa.table(list(zip(*found)) or [[]] * 5, schema=schema)
+
+
 def _digest_strings(batch: pa.RecordBatch, places: pa.Table) -> pa.Table:
     data, begins, ends = _pieces(batch, places)
     strings = places.column("strings").to_numpy()
@@ -304,13 +333,20 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, crowded: int = CROWDED)
                          "row long, start long, strings long, anchor long, piece binary")
     compared = (pieces.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks))).repartition(tasks, "task")
                 .groupBy("task").applyInArrow(_compare_pieces, "row long, start long, strings long"))
-    strings = materialize(spark, texts.along(mixed.where(F.col("kinds") > crowded), _digest_strings,
-                                             "row long, start long, digest binary"), "passage-strings")
+    strides = materialize(spark, texts.along(
+        mixed.where(F.col("kinds") > crowded), _digest_strides,
+        "row long, start long, strings long, shared binary, whole binary"), "passage-strides")
+    wholes = strides.groupBy("whole").count().where("count > 1")
+    equal = strides.join(wholes, "whole", "left_semi").select("row", "start", "strings")
+    unlike = strides.groupBy("shared", "whole").agg(F.min(place).alias("place"))
+    edges = unlike.join(unlike.groupBy("shared").count().where("count > 1"), "shared", "left_semi").select("place.*")
+    strings = materialize(spark, texts.along(edges, _digest_strings, "row long, start long, digest binary"),
+                          "passage-strings")
     digests = strings.groupBy("digest").count().where("count > 1")
     single = strings.join(digests, "digest", "left_semi").select("row", "start", F.lit(1).cast("long"))
     # Every file is read to its end, those without repeats too.
     every = spark.createDataFrame([(part << 33, None, None) for part in texts.files], "row long, start long, strings long")
-    found = copied.union(compared).union(single).union(every)
+    found = copied.union(compared).union(equal).union(single).union(every)
     schema = T.StructType([T.StructField("other", texts.other_type), T.StructField("n_bytes", T.LongType()),
                            T.StructField("kept", T.BinaryType()),
                            T.StructField("removed", T.ArrayType(T.StructType([
