@@ -1,7 +1,9 @@
 """BPE encoding against the tokenizers library, on rows made up here."""
 
+import gc
 import os
 import random
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -75,3 +77,12 @@ def test_repeated_pieces_are_split_into_words_once(bpe, monkeypatch):
     assert sorted(seen) == [b"The", b"cat's", b"hat,", b"mat", b"the"]
     want = Tokenizer.from_file(PATH).encode("The cat's hat, the cat's mat", add_special_tokens=False).ids
     assert ids == [np.array(want, "<u4").tobytes()] * 50
+
+
+def test_a_worker_keeps_one_tokenizer(monkeypatch):
+    monkeypatch.setattr(lexicon_bpe.SparkFiles, "get", lambda name: PATH)
+    first = weakref.ref(lexicon_bpe._bpe("first.json"))
+    assert lexicon_bpe._bpe("second.json").vocab
+    gc.collect()
+    assert first() is None
+    lexicon_bpe._bpe.cache_clear()

@@ -138,10 +138,10 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
 
 def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch.column("text").to_pylist()
+        texts = batch.column("text")
         langs, scores, rejected = [], [], []
         for at in range(0, len(texts), 256):
-            part = texts[at:at + 256]
+            part = texts[at:at + 256].to_pylist()
             counts = np.array([trigram_counts(t or "") for t in part])
             near = _vectors(counts, model.idf) @ model.centroids.T if len(model.owner) else np.zeros((len(part), 1))
             best = near.argmax(axis=1)

@@ -251,13 +251,13 @@ class Lexicon:
             self.ends[row].tolist(), self.ends[row + 1].tolist(), known.tolist())]
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _bpe(name: str) -> WordBpe:
     with open(SparkFiles.get(name), encoding="utf-8") as f:
         return WordBpe(f.read())
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _lexicon(name: str) -> Lexicon:
     return Lexicon(np.memmap(SparkFiles.get(name), np.uint8, "r"))
 

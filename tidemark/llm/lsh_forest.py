@@ -48,6 +48,9 @@ SHINGLE_BLOCK = 20_000
 #: Documents with the same shingle from which on those already joined are not compared with each other.
 FREQUENT = 500
 
+#: Words that a task remembers before it starts afresh.
+REMEMBERED_WORDS = 200_000
+
 _FACTORS = np.random.default_rng(1).integers(0, 2**32, (2, ORDERS * LEAST_DEPTH), np.uint32) | np.uint32(1)
 _PLACES = np.random.default_rng(2).integers(0, 2**63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -57,7 +60,7 @@ def shingles(text: bytes | None, memory: dict[bytes, int]) -> np.ndarray:
     words = (text or b"").lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    if len(memory) > 1_000_000:
+    if len(memory) > REMEMBERED_WORDS:
         memory.clear()
     for word in set(words).difference(memory):
         memory[word] = xxhash.xxh3_64_intdigest(word)

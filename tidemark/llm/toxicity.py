@@ -91,6 +91,11 @@ def segments(hits: list[tuple[int, float]], cost: float = COST) -> list[tuple[in
     return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
+def _one_by_one(texts: pa.Array) -> Iterator[bytes | None]:
+    """Texts as bytes, each copied when it is its turn."""
+    return (text.as_py() for text in texts.cast(pa.binary()))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter[tuple[bytes, int]] = Counter()
 
@@ -103,7 +108,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return out
 
     for batch in batches:
-        for text, toxic in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist()):
+        for text, toxic in zip(_one_by_one(batch.column(0)), batch.column(1).to_pylist()):
             counts.update((f, toxic) for f in {f for w in set(split_words(text or b"")) for f in features(w)})
             if len(counts) > FLUSH:
                 yield flush()
@@ -132,7 +137,7 @@ def _scan(batches: Iterator[pa.RecordBatch], model: ToxicityModel, schema: pa.Sc
     memory: dict[bytes, float] = {}
     for batch in batches:
         rows = []
-        for text in batch.column("text").cast(pa.binary()).to_pylist():
+        for text in _one_by_one(batch.column("text")):
             if len(memory) > 2 * FLUSH:
                 memory = {}
             n, found = passages(text, model, memory)
