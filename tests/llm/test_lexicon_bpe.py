@@ -4,6 +4,7 @@ import gc
 import os
 import random
 import weakref
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,31 @@ def test_repeated_pieces_are_split_into_words_once(bpe, monkeypatch):
     assert ids == [np.array(want, "<u4").tobytes()] * 50
 
 
+def test_a_large_batch_is_handed_on_in_parts(bpe, monkeypatch):
+    monkeypatch.setattr(lexicon_bpe, "_bpe", lambda name: bpe)
+    monkeypatch.setattr(lexicon_bpe, "_lexicon", lambda name: Lexicon(np.frombuffer(compile_lexicon([]), np.uint8)))
+    texts = [f"w{i} " * 5000 if i % 3 else None for i in range(200)]
+    parts = list(lexicon_bpe._encode(iter([pa.record_batch({"doc_id": range(200), "text": texts, "n": range(200)})]), "", ""))
+    assert max(part.column("ids").nbytes for part in parts) < 4_000_000 < sum(part.column("ids").nbytes for part in parts)
+    library = Tokenizer.from_file(PATH)
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [(r["doc_id"], r["n"]) for r in rows] == [(i, i) for i in range(200)]
+    for row, text in zip(rows[:10], texts):
+        assert row["ids"] == np.array(library.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_many_words_are_counted_in_parts(bpe, monkeypatch):
+    monkeypatch.setattr(lexicon_bpe, "_bpe", lambda name: bpe)
+    words = ["".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(50_000)]
+    parts = list(lexicon_bpe._count_words(iter([pa.record_batch({"text": [" ".join(words), None, "aaaa's AAAA"]})]), ""))
+    assert max(part.num_rows for part in parts) <= 20_002
+    found = Counter()
+    for part in parts:
+        for row in part.to_pylist():
+            found[row["word"]] += row["n"]
+    assert found == Counter(words) + Counter({"aaaa": 2, "'s": 1})
+
+
 def test_a_worker_keeps_one_tokenizer(monkeypatch):
     monkeypatch.setattr(lexicon_bpe.SparkFiles, "get", lambda name: PATH)
     first = weakref.ref(lexicon_bpe._bpe("first.json"))

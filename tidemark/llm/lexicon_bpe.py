@@ -15,7 +15,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,9 @@ LEXICON_WORDS = 100_000
 REMEMBERED_BYTES = 50_000_000
 _PIECE_BYTES = 200
 #: Bytes of text whose new pieces are looked up at once, about.
-_TEXTS_AT_ONCE = 1 << 20
+_TEXTS_AT_ONCE = 1 << 18
+#: Counted pieces that are split into words at once.
+_PIECES_AT_ONCE = 20_000
 #: Bytes of a word that is merged together with others.
 _SHORT_WORD = 64
 _ID_BITS = 32
@@ -54,25 +56,25 @@ class WordBpe:
     def __init__(self, spec: str):
         data = json.loads(spec)
         model = data["model"]
-        self.vocab: dict[str, int] = model["vocab"]
-        self.suffix: str = model["end_of_word_suffix"] or ""
-        pairs = (tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"])
-        self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
+        numbers: dict[str, int] = model["vocab"]
+        suffix: str = model["end_of_word_suffix"] or ""
+        merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        names = {**self.vocab, **self.special}
+        names = {**numbers, **self.special}
         tokens = [""] * (max(names.values()) + 1)
         for name, number in names.items():
             tokens[number] = name
-        self.token_bytes = pa.array([t.encode() for t in tokens], pa.large_binary())
+        #: Tokens by id, in UTF-8.
+        self.vocab = pa.array([t.encode() for t in tokens], pa.large_binary())
         split = next(p for p in data["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.find_words = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}") + r"|\n").findall
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
-        self.letters = byte_letters()
-        self.inner_ids, self.last_ids = (np.array([self.vocab[self.letters[b] + end] for b in range(256)])
-                                         for end in ("", self.suffix))
-        joined = sorted((self.vocab[a] << _ID_BITS | self.vocab[b], rank, self.vocab[a + b])
-                        for (a, b), rank in self.ranks.items())
-        self.pairs, self.pair_ranks, self.pair_ids = np.array(joined, np.int64).reshape(-1, 3).T.copy()
+        letters = byte_letters()
+        self.inner_ids, self.last_ids = (np.array([numbers[letters[b] + end] for b in range(256)])
+                                         for end in ("", suffix))
+        joined = np.array([(numbers[a] << _ID_BITS | numbers[b], rank, numbers[a + b])
+                           for rank, (a, b) in enumerate(merges)], np.int64).reshape(-1, 3)
+        self.pairs, self.pair_ranks, self.pair_ids = joined[np.argsort(joined[:, 0])].T.copy()
 
     def words(self, pieces: Iterable[bytes]) -> list[str]:
         """Normalised words of pieces of text without ASCII blanks, in order, with a line end after each piece.
@@ -97,25 +99,34 @@ class WordBpe:
         """Ids of one word: the pair of lowest rank is joined first, the leftmost among equals."""
         if word in self.special:
             return [self.special[word]]
-        parts: list[str | None] = [self.letters[b] for b in word.encode()]
-        parts[-1] += self.suffix
+        letters = np.frombuffer(word.encode(), np.uint8)
+        ids = self.inner_ids[letters]
+        ids[-1] = self.last_ids[letters[-1]]
+        ranks = self._ranks_at(ids, np.zeros(len(ids), int), np.arange(len(ids)))
+        parts = ids.tolist()
         after = [*range(1, len(parts)), -1]
         before = [*range(-1, len(parts) - 1)]
-        heap = [(self.ranks[pair], i, *pair) for i, pair in enumerate(zip(parts, parts[1:])) if pair in self.ranks]
+        heap = [(int(ranks[i]), i, parts[i], parts[i + 1]) for i in np.flatnonzero(ranks < _NO_RANK).tolist()]
         heapq.heapify(heap)
         while heap:
             _, i, left, right = heapq.heappop(heap)
             j = after[i]
             if parts[i] != left or j < 0 or parts[j] != right:
                 continue
-            parts[i], parts[j] = left + right, None
+            parts[i], parts[j] = int(self.pair_ids[self._pair(left, right)]), -1
             after[i] = after[j]
             if after[i] >= 0:
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b >= 0 and (pair := (parts[a], parts[b])) in self.ranks:
-                    heapq.heappush(heap, (self.ranks[pair], a, *pair))
-        return [self.vocab[p] for p in parts if p is not None]
+                if a >= 0 and b >= 0 and (at := self._pair(parts[a], parts[b])) >= 0:
+                    heapq.heappush(heap, (int(self.pair_ranks[at]), a, parts[a], parts[b]))
+        return [p for p in parts if p >= 0]
+
+    def _pair(self, left: int, right: int) -> int:
+        """Row of a pair of ids among those that can be joined, or -1."""
+        wanted = left << _ID_BITS | right
+        at = int(np.searchsorted(self.pairs, wanted))
+        return at if at < len(self.pairs) and self.pairs[at] == wanted else -1
 
     def merge_all(self, words: list[str]) -> list[bytes]:
         """Packed ids of many words: each round joins one pair in every word. Long words are merged on their own."""
@@ -289,26 +300,27 @@ def _count_words(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[
     words = _bpe(tokenizer).words
     pieces: Counter[bytes] = Counter()
 
-    def flush() -> pa.RecordBatch:
-        counts: Counter[str] = Counter()
-        times = iter(pieces.values())
-        n = next(times, 0)
-        for word in words(pieces):
-            if word == "\n":
-                n = next(times, 0)
-            else:
-                counts[word] += n
+    def flush() -> Iterator[pa.RecordBatch]:
+        for part in batched(pieces.items(), _PIECES_AT_ONCE):
+            counts: Counter[str] = Counter()
+            times = (n for _, n in part)
+            n = next(times)
+            for word in words(piece for piece, _ in part):
+                if word == "\n":
+                    n = next(times, 0)
+                else:
+                    counts[word] += n
+            yield pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()),
+                                              "n": pa.array(counts.values(), pa.int64())})
         pieces.clear()
-        return pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()),
-                                           "n": pa.array(counts.values(), pa.int64())})
 
     for batch in batches:
         for group in _text_groups(batch.column(0)):
             for text in group:
                 pieces.update(text)
             if len(pieces) * _PIECE_BYTES > REMEMBERED_BYTES:
-                yield flush()
-    yield flush()
+                yield from flush()
+    yield from flush()
 
 
 def _merge_words(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
@@ -336,18 +348,20 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, lexicon: str) ->
     ids: dict[bytes, bytes] = {}
     size = 0
     for batch in batches:
-        packed = []
-        for group in _text_groups(batch.column("text")):
+        at = batch.schema.get_field_index("text")
+        names = [*batch.schema.names[:at], *batch.schema.names[at + 1:], "ids"]
+        done = 0
+        for group in _text_groups(batch.column(at)):
             if size > REMEMBERED_BYTES:
                 ids, size = {}, 0
             new = _encode_pieces(list(set(chain.from_iterable(group)).difference(ids)), bpe, known)
             size += sum(map(len, new)) + sum(map(len, new.values())) + _PIECE_BYTES * len(new)
             ids.update(new)
-            packed.extend(b"".join(map(ids.__getitem__, text)) for text in group)
-        at = batch.schema.get_field_index("text")
-        columns = [*batch.columns[:at], *batch.columns[at + 1:], pa.array(packed, pa.binary())]
-        names = [*batch.schema.names[:at], *batch.schema.names[at + 1:], "ids"]
-        yield pa.RecordBatch.from_arrays(columns, names)
+            packed = pa.array([b"".join(map(ids.__getitem__, text)) for text in group], pa.binary())
+            # Handed on group by group: the ids of a whole batch take as much memory as its texts.
+            part = batch.slice(done, len(group)).columns
+            yield pa.RecordBatch.from_arrays([*part[:at], *part[at + 1:], packed], names)
+            done += len(group)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
@@ -381,7 +395,7 @@ def _decoded(ids: pa.Array, tokens: pa.Array) -> Iterator[bytes]:
 
 
 def _digest(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    tokens = _bpe(tokenizer).token_bytes
+    tokens = _bpe(tokenizer).vocab
     for batch in batches:
         packed = batch.column("ids")
         at = batch.schema.get_field_index("ids")
@@ -395,7 +409,7 @@ def _digest(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Re
 
 
 def _decode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    tokens = _bpe(tokenizer).token_bytes
+    tokens = _bpe(tokenizer).vocab
     for batch in batches:
         at = batch.schema.get_field_index("ids")
         texts = pa.array(_decoded(batch.column(at), tokens), pa.binary()).cast(pa.string())
